@@ -1,0 +1,248 @@
+"""The whole mixed queue, with exactly the result of applying every command singly in ``cmd_id`` order.
+
+The queue is never walked in order. It is taken apart along what depends on what:
+
+* A record is deleted by its first entitled unlink whatever else happens, so lifetimes are known from the start.
+* The calls on one offer form a history, and so do the calls on one listing. The two kinds depend on each other: an
+  acceptance uses the offer's current price and listing, while a sale or a deletion hits the listing's current
+  offers. They are replayed in turn until they agree. Effects only run forwards in time, so they can only agree on
+  the true history, and each pass settles at least the earliest disagreement of every group of linked records.
+* Creates and copies read those histories but can't influence them, since no queued command knows a new id.
+
+Commands that share a ``request_id`` stand or fall on their own here; ``workflow.requests`` treats them as a whole.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from deedflow import reasons
+from deedflow.clock import Clock
+from deedflow.functions.dates import day, instant
+from deedflow.functions.rules import is_pending
+from deedflow.model import ACCEPTED, CALL_COLUMNS, OFFER, OFFER_COLUMNS, PROPERTY, PROPERTY_TYPE, REFUSED
+from deedflow.operators.access import Policy
+from deedflow.scaling.joins import keyed, lookup
+from deedflow.scaling.running import Ordering, as_of, highest, latest
+from deedflow.sources.scratch import materialize, materialize_counting
+from deedflow.tables import Patch, Tables, union_all
+from deedflow.workflow import commands as cmd
+from deedflow.workflow import invoicing, listings, offers, property_types, sales
+from deedflow.workflow.commands import Outcome, is_verb, sets, succeeded
+from deedflow.workflow.listing_replay import actions_as_writes, replay_listing_calls
+
+VERBS = {
+    PROPERTY: ("create", "write", "copy", "unlink", "sell", "cancel"),
+    OFFER: ("create", "write", "copy", "unlink", "accept", "refuse"),
+    PROPERTY_TYPE: property_types.VERBS,
+}
+
+_VERDICT = [*CALL_COLUMNS, "reason"]
+
+
+def _is(model: str, *verbs: str) -> Column:
+    """An authorized call of one kind; all verbs of the model if none is given."""
+    return succeeded() & (F.col("model") == model) & is_verb(*verbs or VERBS[model])
+
+
+def apply_command_log(tables: Tables, clock: Clock) -> Outcome:
+    """Verdicts name the ``record_id`` that a call made or acted on, and the ``invoice_id`` of each sale."""
+    policy = Policy(tables)
+    supported = _is(PROPERTY) | _is(OFFER) | _is(PROPERTY_TYPE)
+    calls = materialize(cmd.reject(policy.authorize(tables.commands), (~supported, reasons.UNKNOWN_ACTION)))
+    named = _named_records(tables, calls)
+
+    offer_history, listing_history = _agreed_histories(calls, named, policy, clock)
+    listing_history = sales.with_invoice_ids(listing_history, tables)
+    types = property_types.edit_types(calls.where(_is(PROPERTY_TYPE)), tables)
+    new_listings, new_offers = _new_records(calls, offer_history, listing_history, named, tables, clock)
+    unlinks = cmd.find_target(calls.where(_is(PROPERTY, "unlink")), named.listings, "property_id", "listing")
+
+    def verdicts(judged: DataFrame, record: Column | str, *more: str) -> DataFrame:
+        return judged.select(*_VERDICT, record, *more).toDF(*_VERDICT, "record_id", *more)
+
+    target = F.coalesce(*(F.when(F.col("model") == model, F.col(f"{model}_id")) for model in VERBS))
+    all_verdicts = union_all(
+        verdicts(calls.where(~succeeded()), F.when(~is_verb("create", "copy"), target)),
+        verdicts(types.verdicts, F.when(is_verb("create"), F.col("new_id")).otherwise(F.col("property_type_id"))),
+        verdicts(offer_history.where(~is_verb("accept", "copy")), "offer_id"),
+        verdicts(listing_history, F.when(is_verb("accept"), F.col("offer_id")).otherwise(F.col("property_id")), "invoice_id"),
+        verdicts(unlinks, "property_id"),
+        verdicts(new_listings.verdicts, "id"),
+        verdicts(new_offers.verdicts, "id"),
+    )
+    sold = listing_history.where(sales.is_sale())
+    changes = {
+        **types.changes,
+        "listings": _listings_patch(tables, named, listing_history, new_listings, clock),
+        "offers": _offers_patch(tables, named, offer_history, sold, new_offers, clock),
+        **invoicing.post(invoicing.bills(sold, clock)),
+    }
+    return Outcome(all_verdicts, changes)
+
+
+def _named_records(tables: Tables, calls: DataFrame) -> Tables:
+    """The stored records that the calls can reach, each with its ``deleted_at``.
+
+    From here on, judging costs in proportion to the queue and not to the tables.
+    """
+    allowed = calls.where(succeeded())
+
+    def named(table: DataFrame, ids: DataFrame, model: str) -> DataFrame:
+        rows = table.join(ids.toDF("id").distinct(), "id", "left_semi")
+        return materialize(cmd.until_deleted(rows, calls.where(_is(model)), f"{model}_id"))
+
+    named_offers = named(tables.offers, allowed.select("offer_id"), OFFER)
+    listing_ids = allowed.select("property_id").union(named_offers.select("property_id"))
+    types = cmd.until_deleted(tables.property_types, calls.where(_is(PROPERTY_TYPE)), "property_type_id")
+    return tables.after(
+        {"offers": named_offers, "listings": named(tables.listings, listing_ids, PROPERTY), "property_types": materialize(types)}
+    )
+
+
+def _deleted(records: DataFrame, key: str = "id") -> DataFrame:
+    return keyed(records.where(F.col("deleted_at").isNotNull()), key, "deleted_at")
+
+
+def _agreed_histories(calls: DataFrame, named: Tables, policy: Policy, clock: Clock) -> tuple[DataFrame, DataFrame]:
+    """The judged calls on stored offers and on stored listings, each with its record as it is just afterwards.
+
+    What the listings do to an offer is held in two flags on its calls: ``outsold`` when its listing was sold since
+    its previous call, and ``orphaned`` once it has gone with its listing.
+    """
+    offer_calls = materialize(_offer_calls(calls, named, policy, clock))
+    by_offer = Ordering(offer_calls, ["offer_id"], ["cmd_id"])
+    listing_columns = [*_VERDICT, "property_id", "set_cols", *listings.EDITABLE_FIELDS, "listing"]
+    writes = materialize(listings.screen_writes(calls.where(_is(PROPERTY, "write")), named).select(listing_columns))
+    own_actions = calls.where(_is(PROPERTY, "sell", "cancel")).select(*_VERDICT, "property_id")
+
+    flagged = offer_calls.withColumns({"outsold": F.lit(False), "orphaned": F.lit(False)})
+    while True:
+        alive = cmd.reject(flagged, (F.col("orphaned"), reasons.NOT_FOUND))
+        offer_history = materialize(_with_whereabouts(offers.replay_offer_calls(alive, by_offer, F.col("outsold")), by_offer))
+        acceptances = offer_history.where(is_verb("accept")).select(*_VERDICT, "offer_id", *sales.OFFER_TERMS)
+        actions = actions_as_writes(union_all(acceptances, own_actions))
+        actions = cmd.find_target(actions, named.listings, "property_id", "listing", *listings.EDITABLE_FIELDS)
+        listing_history = replay_listing_calls(union_all(writes, actions), listings.EDITABLE_FIELDS)
+
+        flags = _effects_on_offers(offer_history, listing_history, named, by_offer)
+        flags, revised = materialize_counting(flags, F.col("revised"))
+        if not revised:
+            return offer_history, materialize(listing_history)
+        flagged = offer_calls.join(flags.drop("revised"), "cmd_id", "left").fillna(False, ["outsold", "orphaned"])
+
+
+def _offer_calls(calls: DataFrame, named: Tables, policy: Policy, clock: Clock) -> DataFrame:
+    """All calls on stored offers, restated as writes. Accept, copy and unlink set nothing and only look at the offer."""
+    as_writes = calls.where(_is(OFFER) & ~is_verb("create")).withColumns(
+        {
+            "set_cols": F.when(is_verb("write"), F.col("set_cols")).when(is_verb("refuse"), F.lit(["status"])),
+            "status": F.when(is_verb("refuse"), REFUSED).otherwise(F.col("status")),
+        }
+    )
+    as_writes = as_writes.select(*_VERDICT, "offer_id", "set_cols", *offers.EDITABLE_FIELDS)
+    screened = offers.screen_writes(as_writes, named, policy.managers(), clock)
+    return screened.withColumn("by_manager", F.col("by_manager") | ~is_verb("write"))
+
+
+def _with_whereabouts(history: DataFrame, by_offer: Ordering) -> DataFrame:
+    """Add the offer's ``previous_call``, and the listing that it has been on since, as ``listing_before``."""
+    traced = by_offer.running(
+        history, previous_call=latest(F.col("cmd_id")).before(), listing_before=latest(F.col("property_id")).before()
+    )
+    return traced.withColumn("listing_before", F.coalesce("listing_before", "offer.property_id"))
+
+
+def _effects_on_offers(offer_history: DataFrame, listing_history: DataFrame, named: Tables, by_offer: Ordering) -> DataFrame:
+    """The two flags as they follow from the listings' history, and whether they are ``revised`` by it."""
+    stays = offer_history.where(F.col("offer").isNotNull()).select(
+        "cmd_id", "offer_id", "previous_call", F.col("listing_before").alias("property_id"), F.struct("outsold", "orphaned").alias("assumed")
+    )
+    sold = listing_history.where(sales.is_sale()).withColumn("last_sale", F.col("cmd_id"))
+    stays = lookup(as_of(stays, sold, "property_id", "cmd_id", "last_sale"), _deleted(named.listings, "property_id"), "property_id")
+    stays = by_offer.running(stays, orphaned=highest(F.col("deleted_at") < F.col("cmd_id")))
+    flags = stays.withColumn("outsold", _sold_since("previous_call")).fillna(False, ["outsold", "orphaned"])
+    return flags.select("cmd_id", "outsold", "orphaned", (F.struct("outsold", "orphaned") != F.col("assumed")).alias("revised"))
+
+
+def _sold_since(call: str) -> Column:
+    """Whether ``last_sale`` is the given call or follows it; any sale does when there is no such call."""
+    return F.col("last_sale") >= F.coalesce(call, "last_sale")
+
+
+def _new_records(
+    calls: DataFrame, offer_history: DataFrame, listing_history: DataFrame, named: Tables, tables: Tables, clock: Clock
+) -> tuple[Outcome, Outcome]:
+    """Judge the creates and copies of listings and of offers against the records as they were at the time."""
+    fields = listings.EDITABLE_FIELDS
+    readers = union_all(
+        calls.where(_is(OFFER, "create") | _is(PROPERTY, "copy")),
+        offer_history.where(is_verb("copy")).select(*_VERDICT, "offer_id", *offers.COPIED_FIELDS),
+    )
+    versions = listing_history.where(succeeded()).withColumn("edited", F.struct(F.col("property_id").alias("id"), *fields))
+    readers = as_of(readers, versions, "property_id", "cmd_id", "edited")
+    readers = cmd.attach(readers, named.listings, "property_id", "listing", *fields)
+    current = F.when(F.col("listing").isNotNull(), F.coalesce("edited", "listing"))
+    readers = materialize(readers.withColumn("listing", current).drop("edited"))
+
+    relistings = cmd.reject(readers.where(F.col("model") == PROPERTY), (F.col("listing").isNull(), reasons.NOT_FOUND))
+    relistings = cmd.take_from(relistings, "listing", listings.COPIED_FIELDS)
+    relistings = lookup(relistings, _deleted(named.property_types, "property_type_id"), "property_type_id")
+    surviving_type = F.when(F.col("deleted_at") < F.col("cmd_id"), None).otherwise(F.col("property_type_id"))
+    relistings = relistings.withColumn("property_type_id", surviving_type).drop("deleted_at")
+    judged_listings = union_all(
+        listings.judge_creates(calls.where(_is(PROPERTY, "create")), named.property_types),
+        listings.judge_copies(relistings, named.property_types),
+    )
+    bids = readers.where(F.col("model") == OFFER)
+    judged_offers = union_all(
+        offers.judge_creates(bids.where(is_verb("create")), tables, day(clock.today)),
+        offers.judge_copies(bids.where(is_verb("copy")), tables, clock),
+    )
+    return listings.add_listings(judged_listings, tables, clock), offers.add_offers(judged_offers, tables, instant(clock.now))
+
+
+def _listings_patch(tables: Tables, named: Tables, history: DataFrame, new_listings: Outcome, clock: Clock) -> Patch:
+    edited = sales.listings_after(history, listings.EDITABLE_FIELDS, named.listings.drop("deleted_at"), clock)
+    patch = Patch(upserts=materialize(union_all(edited, new_listings.changes["listings"].inserts)))
+    cleared = property_types.clear_types(patch.apply(tables.listings), _deleted(named.property_types))
+    return patch.then(Patch(upserts=materialize(cleared.upserts))).then(Patch(deletes=_deleted(named.listings)))
+
+
+def _offers_patch(
+    tables: Tables, named: Tables, history: DataFrame, sold: DataFrame, new_offers: Outcome, clock: Clock
+) -> Patch:
+    """Each offer as its own last call left it, followed by what became of its listing after that call."""
+    created = new_offers.verdicts.where(succeeded()).select(*OFFER_COLUMNS, F.col("cmd_id").alias("last_call"))
+    own = Patch(upserts=materialize(union_all(_offers_after(history, sold, named, clock), created)), deletes=_deleted(named.offers))
+
+    last_sales = sold.groupBy("property_id").agg(F.max("cmd_id").alias("last_sale"))
+    fates = last_sales.join(_deleted(named.listings, "property_id"), "property_id", "full")
+    orphaned = F.col("deleted_at").isNotNull()
+    hit = lookup(own.apply(tables.offers), fates, "property_id", "inner")
+    hit = materialize(hit.where(orphaned | (is_pending() & _sold_since("last_call"))))
+    aftermath = Patch(upserts=offers.decided(hit.where(~orphaned), REFUSED, clock), deletes=hit.where(orphaned).select("id"))
+    return Patch(upserts=own.upserts.drop("last_call"), deletes=own.deletes).then(aftermath)
+
+
+def _offers_after(history: DataFrame, sold: DataFrame, named: Tables, clock: Clock) -> DataFrame:
+    """The stored offers that were called on and not unlinked, as they are after their ``last_call``."""
+    won, cmd_id = F.col("won").isNotNull(), F.col("cmd_id")
+    calls = history.join(sold.select("cmd_id", F.lit(True).alias("won")), "cmd_id", "left")
+    status_set_at = F.when(won | (succeeded() & sets("status")), cmd_id)
+    endings = calls.groupBy(F.col("offer_id").alias("id")).agg(
+        F.max("cmd_id").alias("last_call"),
+        F.max_by(F.struct(*offers.EDITABLE_FIELDS), "cmd_id").alias("last"),
+        F.max(status_set_at).alias("status_set_at"),
+        F.max_by(F.when(won, ACCEPTED).otherwise(F.col("status")), status_set_at).alias("status_set"),
+        F.max(F.when(F.col("outsold"), cmd_id)).alias("outsold_before"),
+        F.bool_or(won | (succeeded() & is_verb("write", "refuse"))).alias("edited"),
+    )
+    never_set = F.col("status_set_at").isNull()
+    status = F.when(never_set, F.col("status")).otherwise(F.col("status_set"))
+    lost = status.isNull() & F.col("outsold_before").isNotNull() & (never_set | (F.col("outsold_before") > F.col("status_set_at")))
+    values = {field: F.col("last")[field] for field in offers.EDITABLE_FIELDS} | {
+        "status": F.when(lost, REFUSED).otherwise(status),
+        "write_date": F.when(lost | F.col("edited"), instant(clock.now)).otherwise(F.col("write_date")),
+    }
+    survivors = named.offers.where(F.col("deleted_at").isNull())
+    return survivors.join(endings, "id").withColumns(values).select(*OFFER_COLUMNS, "last_call")
