@@ -21,8 +21,9 @@ from deedflow.sources.scratch import materialize
 VOCABULARY_SIZE = 2_000
 RIDGE_PENALTY = 1e-3
 
-# Labels are pulled in to these quantiles, so that amounts typed in the wrong unit can't drag the fit.
-_TRUSTED_RANGE = (0.01, 0.99)
+# Labels more than this many interquartile ranges beyond the quartiles are taken for amounts typed in the wrong
+# unit. The model doesn't learn from them, and predicts nothing that far out.
+_FENCE = 3.0
 
 
 def selling_price_model(listings: DataFrame, path: str, test_from: datetime = TEST_FROM) -> Scored:
@@ -58,17 +59,14 @@ def _fit_log_linear(
         F.coalesce(number, F.lit(0.0)).alias("number"),
     )
     train = rows.where(in_split(TRAIN))
-    quantiles = train.agg(F.percentile_approx("label", [0.5, *_TRUSTED_RANGE])).first()[0]
-    if quantiles is None:
+    quartiles = train.agg(F.percentile_approx("label", [0.25, 0.5, 0.75])).first()[0]
+    if quartiles is None:
         median, scored = None, rows.withColumn(predicted, F.lit(None).cast("double"))
     else:
-        median, low, high = quantiles
-
-        def trusted(column: str) -> Column:
-            return F.least(F.greatest(column, F.lit(low)), F.lit(high))
-
-        model = fit_and_reload(_pipeline(), train.withColumn("label", trusted("label")), path)
-        scored = model.transform(rows).withColumn(predicted, F.exp(trusted("prediction")))
+        lower, median, upper = quartiles
+        low, high = F.lit(lower - _FENCE * (upper - lower)), F.lit(upper + _FENCE * (upper - lower))
+        model = fit_and_reload(_pipeline(), train.where(F.col("label").between(low, high)), path)
+        scored = model.transform(rows).withColumn(predicted, F.exp(F.least(F.greatest("prediction", low), high)))
 
     predictions = materialize(scored.select("id", "split", shown, predicted))
 
