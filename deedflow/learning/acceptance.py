@@ -30,7 +30,9 @@ def _inputs() -> dict[str, Column]:
     }
 
 
-def offer_acceptance_model(offers: DataFrame, listings: DataFrame, path: str, test_from: datetime = TEST_FROM) -> Scored:
+def offer_acceptance_model(
+    offers: DataFrame, listings: DataFrame, path: str, test_from: datetime = TEST_FROM
+) -> Scored:
     """Give every offer on an existing listing a ``probability``, learned from the offers decided in the past.
 
     The chance jumps at the price floor and falls again for implausibly high bids, which suits a tree. It is a
@@ -54,7 +56,9 @@ def offer_acceptance_model(offers: DataFrame, listings: DataFrame, path: str, te
 
     area = None
     if has_both_labels(TRAIN):
-        tree = DecisionTreeRegressor(predictionCol="probability", maxDepth=7, maxBins=64, minInstancesPerNode=50, seed=0)
+        tree = DecisionTreeRegressor(
+            predictionCol="probability", maxDepth=7, maxBins=64, minInstancesPerNode=50, seed=0
+        )
         pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(inputs), outputCol="features"), tree])
         scored = fit_and_reload(pipeline, rows.where(in_split(TRAIN)), path).transform(rows)
         if has_both_labels(TEST):

@@ -42,7 +42,8 @@ def days_to_sell_model(listings: DataFrame, path: str, test_from: datetime = TES
 
 def _traits(number: Column) -> Column:
     """Words and categories as one list of tokens. A missing value is a category of its own."""
-    categories = {name: F.col(name) for name in ("property_type_id", "bedrooms", "garden")} | {"known": number.isNotNull()}
+    categories = {name: F.col(name) for name in ("property_type_id", "bedrooms", "garden")}
+    categories["number_known"] = number.isNotNull()
     tokens = (F.concat_ws("=", F.lit(f"#{name}"), value.cast("string")) for name, value in categories.items())
     return F.concat(title_words(F.coalesce("name", F.lit(""))), F.array(*tokens))
 

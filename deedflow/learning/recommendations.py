@@ -21,8 +21,9 @@ ANY_TASTE = ""
 
 
 def recommend_properties(offers: DataFrame, listings: DataFrame, places: int = 5) -> DataFrame:
-    """Up to ``places`` listings per buyer, with the ``taste`` behind them and the ``similar_buyers`` who bid on each."""
-    described = keyed(listings, "property_id", title_words(F.col("name")).alias("words"), (F.col("state") == NEW).alias("for_sale"))
+    """Up to ``places`` listings per buyer, with the ``taste`` behind them and the ``similar_buyers`` who bid."""
+    words, for_sale = title_words(F.col("name")), F.col("state") == NEW
+    described = keyed(listings, "property_id", words.alias("words"), for_sale.alias("for_sale"))
     bids = lookup(offers.select("partner_id", "property_id").distinct(), described, "property_id")
     tastes = materialize(_tastes(bids, described, places))
     open_bids = materialize(lookup(bids.where("for_sale").select("partner_id", "property_id"), tastes, "partner_id"))
@@ -33,7 +34,9 @@ def recommend_properties(offers: DataFrame, listings: DataFrame, places: int = 5
 
     own_ranks = lookup(open_bids, ranking, ["taste", "property_id"], "inner").select("partner_id", "rank")
     picks = _first_free_ranks(tastes, own_ranks, places)
-    return lookup(picks, ranking, ["taste", "rank"], "inner").select("partner_id", "place", "property_id", "taste", "similar_buyers")
+    return lookup(picks, ranking, ["taste", "rank"], "inner").select(
+        "partner_id", "place", "property_id", "taste", "similar_buyers"
+    )
 
 
 def _tastes(bids: DataFrame, described: DataFrame, least_for_sale: int) -> DataFrame:
@@ -59,7 +62,9 @@ def _first_free_ranks(buyers: DataFrame, own_ranks: DataFrame, places: int) -> D
     """
     numbered = running(own_ranks, ["partner_id"], ["rank"], own=row_number())
     free_below, wanted = F.col("rank") - F.col("own"), list(range(1, places + 1))
-    shifted = numbered.groupBy("partner_id").agg(F.array(*(F.count_if(free_below < p) + p for p in wanted)).alias("ranks"))
+    shifted = numbered.groupBy("partner_id").agg(
+        F.array(*(F.count_if(free_below < p) + p for p in wanted)).alias("ranks")
+    )
     return (
         buyers.join(shifted, "partner_id", "left")
         .select(*buyers.columns, F.posexplode(F.coalesce("ranks", F.lit(wanted))).alias("place", "rank"))

@@ -41,4 +41,6 @@ def buyer_segments(offers: DataFrame, segments: int = 6) -> DataFrame:
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
     """Each segment's size and mean features."""
-    return segmented.groupBy("segment").agg(F.count("*").alias("buyers"), *(F.avg(name).alias(name) for name in FEATURES))
+    return segmented.groupBy("segment").agg(
+        F.count("*").alias("buyers"), *(F.avg(name).alias(name) for name in FEATURES)
+    )

@@ -8,7 +8,8 @@ NEW, SOLD, CANCELED = STATES = ("new", "sold", "canceled")
 ACCEPTED, REFUSED, EXPIRED = STATUSES = ("accepted", "refused", "expired")
 
 POSTED = "posted"
-CUSTOMER_INVOICE, CUSTOMER_REFUND = CUSTOMER_MOVES = ("out_invoice", "out_refund")
+CUSTOMER_INVOICE = "out_invoice"
+CUSTOMER_MOVES = (CUSTOMER_INVOICE, "out_refund")
 
 # How commands and the access policy name the three editable tables.
 PROPERTY, OFFER, PROPERTY_TYPE = "property", "offer", "property_type"

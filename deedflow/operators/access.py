@@ -14,7 +14,7 @@ from deedflow import reasons
 from deedflow.functions.rules import first_reason
 from deedflow.model import MANAGER, OFFER, PERMISSIONS, PROPERTY
 from deedflow.scaling.graphs import transitive_closure
-from deedflow.scaling.joins import lookup
+from deedflow.scaling.joins import fetch, lookup
 from deedflow.tables import Tables
 
 # The right to accept and refuse offers. It comes with the manager group and has no flag in access_rights.
@@ -93,7 +93,8 @@ class Policy:
         rows = self._tables.access_rights
         rows = rows.where(F.col("model") == model) if model else rows
         granted = rows.unpivot(["group_name", "model"], flags, "right", "granted").where("granted").drop("granted")
-        grants = lookup(self._memberships, self._inherited(granted), "group_name", "inner").drop("group_name").distinct()
+        held = lookup(self._memberships, self._inherited(granted), "group_name", "inner")
+        grants = held.select("user_id", "model", "right").distinct()
         return grants.unionByName(deciders) if _DECIDE in rights else grants
 
     def authorize(self, commands: DataFrame, model: str | None = None, verbs: Sequence[str] = ()) -> DataFrame:
@@ -113,11 +114,11 @@ class Policy:
             (refused & (F.col("right") == _DECIDE), reasons.NOT_MANAGER),
             (refused, reasons.ACCESS_DENIED),
         )
-        screened = lookup(calls, grants.withColumn("granted", F.lit(True)), ["user_id", "model", "right"])
+        screened = fetch(calls, grants.withColumn("granted", F.lit(True)), "user_id", "model", "right")
         return screened.withColumn("reason", reason).drop("right", "granted")
 
     def read_scopes(self, model: str) -> DataFrame:
-        """Per user: ``can_read``, whether their row rules leave them ``unrestricted``, and else the ``states`` admitted.
+        """Per user: ``can_read``, whether row rules leave them ``unrestricted``, and else the ``states`` admitted.
 
         A user to whom no rule applies is unrestricted. Predicates are data and are never run as code: null and
         ``true`` admit every row, ``state = 'X'`` admits that state, and anything else admits nothing.

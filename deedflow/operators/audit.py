@@ -28,8 +28,8 @@ def sale_audit(listings: DataFrame, offers: DataFrame, invoices: DataFrame) -> D
         .agg(F.count("*").alias("sales_billed"))
         .join(keyed(invoices, "invoice_id", F.struct("state", "partner_id").alias("invoice")), "invoice_id", "left")
     )
-    facts = keyed(listings, "property_id", "state", "selling_price", "invoice_id").join(offer_facts, "property_id", "left")
-    facts = lookup(facts, invoice_facts, "invoice_id")
+    facts = keyed(listings, "property_id", "state", "selling_price", "invoice_id")
+    facts = lookup(facts.join(offer_facts, "property_id", "left"), invoice_facts, "invoice_id")
 
     sold, accepted = rules.is_sold(), F.coalesce("accepted", F.lit(0))
     one_winner = sold & (accepted == 1)
@@ -50,7 +50,7 @@ def sale_audit(listings: DataFrame, offers: DataFrame, invoices: DataFrame) -> D
 
 
 def revenue_reconciliation(listings: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Priced sales by month and ``outcome``: whether their invoice adds the same amount to the same month, or why not."""
+    """Priced sales by month and ``outcome``: whether their invoice adds as much to the same month, or why not."""
     sales = listings.where(rules.is_priced_sale()).withColumn("month", month_of(rules.sale_time()))
     postings = keyed(
         invoices,

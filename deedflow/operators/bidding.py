@@ -14,13 +14,12 @@ from deedflow.sources.scratch import materialize
 
 
 def best_acceptable_offers(offers: DataFrame, listings: DataFrame, clock: Clock, places: int = 3) -> DataFrame:
-    """The best live offers that clear the price floor on each listing for sale, with ``place`` and ``qualifying_offers``."""
+    """The best live offers that clear the price floor on each listing for sale, and how many do so in all."""
     in_time = F.col("deadline").isNull() | (F.col("deadline") >= day(clock.today))
     live = offers.where(rules.is_pending() & in_time & (F.col("price") > 0))
     for_sale = keyed(listings.where(F.col("state") == NEW), "property_id", "expected_price")
-    qualifying = lookup(live, for_sale, "property_id", "inner").where(
-        ~rules.below_floor(F.col("price"), F.col("expected_price"))
-    )
+    bids = lookup(live.select("id", "property_id", "partner_id", "price", "deadline"), for_sale, "property_id", "inner")
+    qualifying = materialize(bids.where(~rules.below_floor(F.col("price"), F.col("expected_price"))))
     # Spark applies a limit on a row number before the shuffle too, so each task sends at most `places` per listing.
     place = F.row_number().over(Window.partitionBy("property_id").orderBy(F.desc("price"), "id"))
     shortlist = qualifying.withColumn("place", place).where(F.col("place") <= places)
@@ -28,7 +27,7 @@ def best_acceptable_offers(offers: DataFrame, listings: DataFrame, clock: Clock,
 
 
 def by_type_and_month(offers: DataFrame, listings: DataFrame, clock: Clock) -> DataFrame:
-    """The offers whose listing exists, with its ``property_type_id`` and the local ``month`` in which they were made."""
+    """The offers whose listing exists, with its ``property_type_id`` and the local ``month`` of the offer."""
     dated = offers.withColumn("month", local_month(F.col("create_date"), clock.zone))
     return lookup(dated, keyed(listings, "property_id", "property_type_id"), "property_id", "inner")
 

@@ -34,7 +34,9 @@ def newest_changes(log: DataFrame, merged: DataFrame | None = None) -> DataFrame
 
 def as_patch(newest: DataFrame) -> Patch:
     """A delete removes its row; any other operation replaces or adds the whole row."""
-    return Patch(upserts=newest.where(~_is_delete()).drop(*CHANGE_COLUMNS), deletes=newest.where(_is_delete()).select("id"))
+    return Patch(
+        upserts=newest.where(~_is_delete()).drop(*CHANGE_COLUMNS), deletes=newest.where(_is_delete()).select("id")
+    )
 
 
 def _merge(tables: Tables, batch: DataFrame, table: str, record: str) -> dict[str, Patch]:
@@ -84,7 +86,9 @@ def report_patch(tables: Tables, listings: Patch, offers: Patch) -> Patch:
     touched = _listings_of_changed_offers(tables.offers, offers).union(listings.upserts.select("id"))
     touched = materialize(touched.distinct())
     rows = property_report(
-        listings.apply(tables.listings).join(touched, "id", "left_semi"), offers_on(offers.apply(tables.offers), touched)
+        listings.apply(tables.listings).join(touched, "id", "left_semi"), offers_on(
+            offers.apply(tables.offers), touched
+        )
     )
     return Patch(upserts=rows, deletes=listings.deletes)
 
@@ -97,7 +101,9 @@ def listing_history(listings: DataFrame, log: DataFrame, columns: Sequence[str]
     """
     values, time = F.struct(*columns), F.col("time")
     stored = listings.select("id", F.lit(0), F.lit(0).cast("bigint"), "write_date", values)
-    logged = log.dropDuplicates(["change_id"]).select("id", F.lit(1), "change_id", "changed_at", F.when(~_is_delete(), values))
+    logged = log.dropDuplicates(["change_id"]).select(
+        "id", F.lit(1), "change_id", "changed_at", F.when(~_is_delete(), values)
+    )
     entries = stored.union(logged).toDF("id", "logged", "change_id", "time", "values")
 
     ordering = Ordering(entries, ["id"], ["logged", "change_id"])

@@ -47,7 +47,8 @@ def dashboard_kpis(listings: DataFrame, clock: Clock) -> DataFrame:
 
 def _invoiced(invoices: DataFrame, listings: DataFrame, by: Sequence[str]) -> DataFrame:
     postings = sale_invoices(invoices, listings, by)
-    return postings.select(*by, month_of(F.col("revenue_date")).alias("month"), F.col("amount").alias("invoice_revenue"))
+    month = month_of(F.col("revenue_date"))
+    return postings.select(*by, month.alias("month"), F.col("amount").alias("invoice_revenue"))
 
 
 def _sold(listings: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -77,7 +78,8 @@ def _series(amounts: DataFrame, columns: Sequence[str], clock: Clock, by: Sequen
 
 
 def _single_series(amounts: DataFrame, column: str, clock: Clock) -> DataFrame:
-    return _series(amounts, [column], clock, ()).select(F.inline(F.arrays_zip("month", column))).toDF("month", "revenue")
+    series = _series(amounts, [column], clock, ())
+    return series.select(F.inline(F.arrays_zip("month", column))).toDF("month", "revenue")
 
 
 def invoice_revenue(invoices: DataFrame, listings: DataFrame, clock: Clock) -> DataFrame:
@@ -124,7 +126,7 @@ def with_type_label(per_property: DataFrame, listings: DataFrame, types: DataFra
 
 
 def offers_by_type(offers: DataFrame, listings: DataFrame, types: DataFrame) -> DataFrame:
-    """Offers per type name; types that share a name merge. Bars are placed by their busiest property, not their total."""
+    """Offers per type name; types that share a name merge. Bars are placed by their busiest property."""
     bars = (
         with_type_label(_offer_counts(offers), listings, types)
         .groupBy("type_name")
@@ -136,10 +138,11 @@ def offers_by_type(offers: DataFrame, listings: DataFrame, types: DataFrame) ->
 
 def dashboard(tables: Tables, clock: Clock) -> DataFrame:
     """Everything that the dashboard shows, as ``section``, ``label`` and ``value``."""
+    bars = offers_by_type(tables.offers, tables.listings, tables.property_types)
     sections = {
         "kpi": kpis(tables.listings, clock).unpivot([], list(KPIS), "label", "value"),
         "revenue": monthly_revenue(tables.invoices, tables.listings, clock).select("month", "revenue"),
-        "offers": offers_by_type(tables.offers, tables.listings, tables.property_types).select("type_name", "offer_count"),
+        "offers": bars.select("type_name", "offer_count"),
     }
     return union_all(
         *(

@@ -83,7 +83,7 @@ def comparable_sales(listings: DataFrame, days: int = 180) -> DataFrame:
 
 
 def relisted_properties(listings: DataFrame) -> DataFrame:
-    """Link each listing to the last other listing of the same name and type that was canceled by the time it was listed."""
+    """Link each listing to the last other one of the same name and type that was canceled when it was listed."""
     same = ["name", "property_type_id"]
     named = listings.where(F.col("name") != "")
 

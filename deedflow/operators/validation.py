@@ -33,7 +33,9 @@ def check_required_and_unique(tables: Tables) -> None:
 
     def faults(table: str) -> DataFrame:
         required = [field.name for field in SCHEMAS[table] if not field.nullable]
-        per_id = tables[table].groupBy("id").agg(F.count("*").alias("rows"), *(F.count(c).alias(f"{c}_set") for c in required))
+        per_id = tables[table].groupBy("id").agg(
+            F.count("*").alias("rows"), *(F.count(c).alias(f"{c}_set") for c in required)
+        )
         found = [F.when(F.col(f"{c}_set") < F.col("rows"), f"{table}.{c} is null") for c in required]
         found.append(F.when(F.col("id_set") > 1, f"{table}.id is repeated"))
         return per_id.select("id", F.coalesce(*found).alias("fault")).where(F.col("fault").isNotNull())
@@ -43,44 +45,60 @@ def check_required_and_unique(tables: Tables) -> None:
         raise BrokenExtract("; ".join(sorted(f"{fault} ({ids} ids, such as {first})" for fault, ids, first in summary)))
 
 
-def _with_presence(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Add ``<key>_unknown``: the key is set, but ``table`` has no such id."""
-    joined = lookup(rows, keyed(table, key, F.lit(True).alias("found")), key)
-    return joined.withColumn(f"{key}_unknown", F.col(key).isNotNull() & F.col("found").isNull()).drop("found")
+def _dangling_links(tables: Tables) -> DataFrame:
+    """The distinct values of the four link columns that point at no row, each in the column of its own name."""
+    links = (
+        (tables.listings, "property_type_id", tables.property_types),
+        (tables.listings, "invoice_id", tables.invoices),
+        (tables.offers, "property_id", tables.listings),
+        (tables.offers, "partner_id", tables.partners),
+    )
+    return union_all(*(rows.select(key).distinct().join(keyed(to, key), key, "left_anti") for rows, key, to in links))
+
+
+def _with_link_check(rows: DataFrame, dangling: DataFrame, *keys: str) -> DataFrame:
+    """Add ``dangles``: whether any of the link columns points at no row."""
+    rows = rows.withColumn("dangles", F.lit(False))
+    for key in keys:
+        rows = lookup(rows, dangling.select(key, F.lit(True).alias("unknown")), key)
+        rows = rows.withColumn("dangles", F.coalesce("unknown", "dangles")).drop("unknown")
+    return rows
 
 
-def invalid_listings(tables: Tables) -> DataFrame:
-    """The listings that break a rule of the model, with the first such ``reason``."""
-    linked = _with_presence(tables.listings, tables.property_types, "property_type_id")
-    linked = _with_presence(linked, tables.invoices, "invoice_id")
+def _judge_listings(listings: DataFrame, dangling: DataFrame) -> DataFrame:
     reason = first_reason(
         (~F.col("state").isin(*STATES), reasons.INVALID_VALUE),
-        (F.col("property_type_id_unknown") | F.col("invoice_id_unknown"), reasons.UNKNOWN_REFERENCE),
+        (F.col("dangles"), reasons.UNKNOWN_REFERENCE),
         (below_floor(F.col("selling_price"), F.col("expected_price")), reasons.BELOW_PRICE_FLOOR),
     )
-    return linked.select(*tables.listings.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    checked = _with_link_check(listings, dangling, "property_type_id", "invoice_id")
+    return checked.select(*listings.columns, reason.alias("reason"))
 
 
-def invalid_offers(tables: Tables, rejected_listings: DataFrame) -> DataFrame:
-    """The offers that break a rule of the model, or whose listing does, with the first such ``reason``."""
-    parents = tables.listings.join(rejected_listings.select("id", "reason"), "id", "left")
-    parents = keyed(parents, "property_id", F.col("reason").isNotNull().alias("parent_rejected"))
-    linked = _with_presence(lookup(tables.offers, parents, "property_id"), tables.partners, "partner_id")
+def _judge_offers(offers: DataFrame, dangling: DataFrame, rejected_listings: DataFrame) -> DataFrame:
     reason = first_reason(
         (~F.col("status").isin(*STATUSES), reasons.INVALID_VALUE),
-        (F.col("parent_rejected").isNull() | F.col("partner_id_unknown"), reasons.UNKNOWN_REFERENCE),
+        (F.col("dangles"), reasons.UNKNOWN_REFERENCE),
         (F.col("parent_rejected"), reasons.PARENT_REJECTED),
     )
-    return linked.select(*tables.offers.columns, reason.alias("reason")).where(F.col("reason").isNotNull())
+    parents = keyed(rejected_listings, "property_id", F.lit(True).alias("parent_rejected"))
+    checked = lookup(_with_link_check(offers, dangling, "property_id", "partner_id"), parents, "property_id")
+    return checked.select(*offers.columns, reason.alias("reason"))
 
 
 def split_extract(tables: Tables) -> dict[str, DataFrame]:
-    """The five entity tables without their invalid rows, plus ``quarantined_listings`` and ``quarantined_offers``."""
-    bad_listings = materialize(invalid_listings(tables))
-    bad_offers = materialize(invalid_offers(tables, bad_listings))
+    """The five entity tables without their invalid rows, plus ``quarantined_listings`` and ``quarantined_offers``.
+
+    Links are checked on distinct keys, and rows are joined only to the keys that failed. As long as those are few,
+    no whole row is shuffled.
+    """
+    dangling, rejected = materialize(_dangling_links(tables)), F.col("reason").isNotNull()
+    listings = _judge_listings(tables.listings, dangling)
+    bad_listings = materialize(listings.where(rejected))
+    offers = _judge_offers(tables.offers, dangling, bad_listings)
     return {name: tables[name] for name in ENTITY_TABLES} | {
-        "listings": tables.listings.join(bad_listings, "id", "left_anti"),
-        "offers": tables.offers.join(bad_offers, "id", "left_anti"),
+        "listings": listings.where(~rejected).drop("reason"),
+        "offers": offers.where(~rejected).drop("reason"),
         "quarantined_listings": bad_listings,
-        "quarantined_offers": bad_offers,
+        "quarantined_offers": offers.where(rejected),
     }

@@ -22,7 +22,9 @@ def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return audit.revenue_reconciliation(tables.listings, tables.invoices)
 
 
-def best_acceptable_offers(spark: SparkSession, source: str, places: int = 3, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def best_acceptable_offers(
+    spark: SparkSession, source: str, places: int = 3, clock: Clock = EXTRACT_CLOCK
+) -> DataFrame:
     """A shortlist of the best live offers that would pass the price floor, for each property for sale."""
     tables = load_tables(spark, source)
     return bidding.best_acceptable_offers(tables.offers, tables.listings, clock, places).select(
@@ -81,7 +83,9 @@ def approx_distinct_buyers(spark: SparkSession, source: str, clock: Clock = EXTR
     return sketches.approx_distinct_buyers(tables.offers, tables.listings, clock)
 
 
-def approx_sale_quantiles(spark: SparkSession, source: str, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+def approx_sale_quantiles(
+    spark: SparkSession, source: str, percents: Sequence[int] = (10, 25, 50, 75, 90)
+) -> DataFrame:
     """The approximate median and spread of selling prices and days to sell, per property type."""
     return sketches.approx_sale_quantiles(load_tables(spark, source).listings, percents)
 

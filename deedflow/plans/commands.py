@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from deedflow.clock import EXTRACT_CLOCK, Clock
 from deedflow.model import LISTING_COLUMNS, STATUSES
-from deedflow.scaling.joins import keyed, lookup
+from deedflow.scaling.joins import fetch, keyed, lookup
 from deedflow.sources.snapshots import load_tables, publish_once
 from deedflow.tables import Changes, Tables
 from deedflow.workflow import batches, command_log, invoicing, listings, offers, property_types, requests, sales
@@ -21,7 +21,12 @@ from deedflow.workflow.commands import Outcome, is_verb, succeeded, without_hand
 
 
 def _apply(
-    decide: Callable[..., Outcome], spark: SparkSession, source: str, output: str | None, strict: bool, *parameters: object
+    decide: Callable[..., Outcome],
+    spark: SparkSession,
+    source: str,
+    output: str | None,
+    strict: bool,
+    *parameters: object,
 ) -> Tables:
     def work(tables: Tables) -> Changes:
         outcome = decide(without_handled_commands(tables), *parameters)
@@ -68,7 +73,7 @@ def mark_sold(
     """Mark listings as sold by hand. Returns each command's reason, and its listing after the whole batch."""
     after = _apply(listings.mark_sold, spark, source, output, strict, clock)
     shown = ("state", "selling_price", "invoice_id", "write_date")
-    verdicts = lookup(after.verdicts, keyed(after.listings, "property_id", *shown), "property_id")
+    verdicts = fetch(after.verdicts, keyed(after.listings, "property_id", *shown), "property_id")
     return verdicts.select("cmd_id", "property_id", "reason", *shown)
 
 
@@ -82,7 +87,7 @@ def cancel_properties(
 
 
 def delete_properties(spark: SparkSession, source: str, output: str | None = None, strict: bool = False) -> DataFrame:
-    """Delete listings with their offers. Returns each command's reason, the offers it deleted and the invoice it kept."""
+    """Delete listings with their offers. Returns each command's reason, offers deleted and invoice kept."""
     after = _apply(listings.delete_properties, spark, source, output, strict)
     verdicts = _with_effect_count(after.verdicts, after.deleted_offers, "property_id", "offers_deleted")
     return verdicts.select("cmd_id", "property_id", "reason", "offers_deleted", "kept_invoice_id")
@@ -132,7 +137,7 @@ def refuse_offers(
 ) -> DataFrame:
     """Apply managers' refusals. Returns each command's reason, and its offer's status before and after the batch."""
     after = _apply(offers.refuse_offers, spark, source, output, strict, clock)
-    verdicts = lookup(after.verdicts, keyed(after.offers, "offer_id", "status"), "offer_id")
+    verdicts = fetch(after.verdicts, keyed(after.offers, "offer_id", "status"), "offer_id")
     return verdicts.select("cmd_id", "offer_id", "reason", "old_status", "status")
 
 
@@ -144,9 +149,11 @@ def delete_offers(spark: SparkSession, source: str, output: str | None = None, s
 def accept_offers(
     spark: SparkSession, source: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK, strict: bool = False
 ) -> DataFrame:
-    """Apply managers' acceptances. Returns each command's reason, or the rivals it refused and the invoice it raised."""
-    verdicts = _apply(sales.accept_offers, spark, source, output, strict, clock).verdicts
-    return verdicts.select("cmd_id", "offer_id", *sales.OFFER_TERMS, "reason", "refused_offers", "invoice_id")
+    """Apply managers' acceptances. Returns each command's reason, or the rivals refused and invoice raised."""
+    after = _apply(sales.accept_offers, spark, source, output, strict, clock)
+    refused = F.when(succeeded(), F.col("refused_offers")).alias("refused_offers")
+    verdicts = lookup(after.verdicts, after.refusals, "property_id")
+    return verdicts.select("cmd_id", "offer_id", *sales.OFFER_TERMS, "reason", refused, "invoice_id")
 
 
 def accept_requests_atomic(
@@ -179,22 +186,23 @@ def sales_day_close(
     """Close a day: take in offers, expire overdue ones and apply acceptances. Returns the report of the result."""
     report = _apply(batches.close_sales_day, spark, source, output, strict, clock).day_report
     report.createOrReplaceTempView("day_report")
-    return report.select("id", "state", "selling_price", "sold_now", "best_offer", "offer_count", "pending", *STATUSES, "days_to_sell")
+    return report.select(
+        "id", "state", "selling_price", "sold_now", "best_offer", "offer_count", "pending", *STATUSES, "days_to_sell"
+    )
 
 
-def expire_offers(spark: SparkSession, source: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def expire_offers(
+    spark: SparkSession, source: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK
+) -> DataFrame:
     """The daily sweep that expires overdue offers. Returns all offers, with ``expired_now`` on those it changed."""
+    sweep = offers.expiry(clock)
+    publish_once(spark, "expire_offers", source, output, lambda _: {"offers": sweep}, clock)
+    return sweep.apply(sweep.flag(load_tables(spark, source).offers, "expired_now"))
 
-    def work(tables: Tables) -> Changes:
-        sweep = offers.expire_offers(tables.offers, clock)
-        return {"offers": sweep, "expired_offers": sweep.upserts.select("id")}
-
-    after = publish_once(spark, "expire_offers", source, output, work, clock)
-    expired = after.expired_offers.withColumn("expired_now", F.lit(True))
-    return after.offers.join(expired, "id", "left").fillna({"expired_now": False})
 
-
-def issue_invoices(spark: SparkSession, source: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def issue_invoices(
+    spark: SparkSession, source: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK
+) -> DataFrame:
     """Bill every accepted offer that has no invoice line yet. Returns each new invoice beside its line."""
 
     def work(tables: Tables) -> Changes:

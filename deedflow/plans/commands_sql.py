@@ -22,7 +22,9 @@ _LISTING_FIELDS = ("name", "expected_price", "selling_price", "state", "property
 
 
 def _new_id(table: str, key: str = "cmd_id", wanted: str = "reason IS NULL") -> str:
-    highest = ", ".join(f"(SELECT max({column}) FROM {name})" for name, column in ID_COLUMNS[table] if name != "invoice_lines")
+    highest = ", ".join(
+        f"(SELECT max({column}) FROM {name})" for name, column in ID_COLUMNS[table] if name != "invoice_lines"
+    )
     return f"CASE WHEN {wanted} THEN {key} - min({key}) FILTER ({wanted}) OVER () + greatest(0, {highest}) + 1 END"
 
 

@@ -24,7 +24,9 @@ def authorize_commands(spark: SparkSession, source: str) -> DataFrame:
     return Policy(tables).authorize(tables.commands.select("cmd_id", "user_id", "model", "verb"))
 
 
-def visible_rows(spark: SparkSession, source: str, user_id: int | None = None, member_of: str = "accountant") -> DataFrame:
+def visible_rows(
+    spark: SparkSession, source: str, user_id: int | None = None, member_of: str = "accountant"
+) -> DataFrame:
     """The listings that a user may read. Without a ``user_id``, the first direct member of a group stands in for it."""
     tables = load_tables(spark, source)
     if user_id is None:

@@ -45,7 +45,9 @@ def filter_by_state(spark: SparkSession, source: str, states: Sequence[str] = (N
 
 def search_by_name(spark: SparkSession, source: str, texts: Sequence[str] = ("VILLA", "CĂN HỘ")) -> DataFrame:
     """The listings whose name contains any of the texts, ignoring case."""
-    return search.search_by_name(load_tables(spark, source).listings, texts).select("id", "name", "state", "expected_price")
+    return search.search_by_name(load_tables(spark, source).listings, texts).select(
+        "id", "name", "state", "expected_price"
+    )
 
 
 def filter_by_type(
@@ -129,7 +131,8 @@ def sale_invoices(spark: SparkSession, source: str) -> DataFrame:
 def competing_offers(spark: SparkSession, source: str) -> DataFrame:
     """The pending offers on properties that already have an accepted one."""
     offers = load_tables(spark, source).offers
-    return relations.competing_offers(offers, offers.where(F.col("status") == ACCEPTED)).select(*_OPEN_OFFER, "winner_id")
+    winners = offers.where(F.col("status") == ACCEPTED)
+    return relations.competing_offers(offers, winners).select(*_OPEN_OFFER, "winner_id")
 
 
 def ordered(spark: SparkSession, source: str, table: str = "listings") -> DataFrame:
@@ -151,5 +154,7 @@ def compute_deadlines(spark: SparkSession, source: str, clock: Clock = EXTRACT_C
 
 def validity_from_deadline(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
     """Every offer's validity as the days left until its deadline, beside the stored one."""
-    offers = load_tables(spark, source).offers.select("id", "deadline", F.col("validity").alias("old_validity"), "validity")
+    offers = load_tables(spark, source).offers.select(
+        "id", "deadline", F.col("validity").alias("old_validity"), "validity"
+    )
     return offer_workflow.validity_from_deadline(offers, clock)

@@ -58,8 +58,9 @@ def load_snapshot(spark: SparkSession, source: str, output: str | None = None) -
         return validation.split_extract(tables)
 
     published = publish_once(spark, "load_snapshot", source, output, work)
-    parts = (
-        union_all(published[name].select("id"), published.get(f"quarantined_{name}")).withColumn("table_name", F.lit(name))
-        for name in ENTITY_TABLES
-    )
-    return union_all(*parts).select("table_name", "id", "reason")
+
+    def fates(name: str) -> DataFrame:
+        rows = union_all(published[name].select("id"), published.get(f"quarantined_{name}"))
+        return rows.withColumn("table_name", F.lit(name))
+
+    return union_all(*map(fates, ENTITY_TABLES)).select("table_name", "id", "reason")

@@ -19,7 +19,12 @@ from deedflow.tables import Changes, Tables
 
 
 def _train_and_score(
-    fit: Callable[..., Scored], inputs: list[str], spark: SparkSession, source: str, output: str | None, test_from: datetime
+    fit: Callable[..., Scored],
+    inputs: list[str],
+    spark: SparkSession,
+    source: str,
+    output: str | None,
+    test_from: datetime,
 ) -> DataFrame:
     output = output_folder(spark, fit.__name__, output)
 
@@ -31,12 +36,16 @@ def _train_and_score(
     return publish_once(spark, fit.__name__, source, output, work, test_from).predictions
 
 
-def selling_price_model(spark: SparkSession, source: str, output: str | None = None, test_from: datetime = TEST_FROM) -> DataFrame:
+def selling_price_model(
+    spark: SparkSession, source: str, output: str | None = None, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """Learn what properties sell for, and value every listing independently of its asking price."""
     return _train_and_score(listing_models.selling_price_model, ["listings"], spark, source, output, test_from)
 
 
-def days_to_sell_model(spark: SparkSession, source: str, output: str | None = None, test_from: datetime = TEST_FROM) -> DataFrame:
+def days_to_sell_model(
+    spark: SparkSession, source: str, output: str | None = None, test_from: datetime = TEST_FROM
+) -> DataFrame:
     """Learn how long properties take to sell, and predict it for every listing."""
     return _train_and_score(listing_models.days_to_sell_model, ["listings"], spark, source, output, test_from)
 

@@ -30,7 +30,9 @@ def report_this_month(spark: SparkSession, source: str, clock: Clock = EXTRACT_C
     return search.created_this_month(_report(spark, source), clock).drop("property_id")
 
 
-def report_page(spark: SparkSession, source: str, offset: int = paging.PAGE_SIZE, limit: int = paging.PAGE_SIZE) -> DataFrame:
+def report_page(
+    spark: SparkSession, source: str, offset: int = paging.PAGE_SIZE, limit: int = paging.PAGE_SIZE
+) -> DataFrame:
     """One page of the report, newest first. The page is chosen first, and only its own offers are grouped."""
     tables = load_tables(spark, source)
     page = paging.page(tables.listings, "report", offset, limit)

@@ -4,7 +4,7 @@ from collections import defaultdict
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.scaling.joins import lookup
@@ -77,9 +77,9 @@ def _undirected(edges: DataFrame) -> DataFrame:
 
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node picks its first neighbour in a random order, and joins that pick or the pick's own, whichever is first."""
+    """In a random order of the nodes, each picks its first neighbour and joins the earlier of that and its pick."""
 
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
 
     neighbours = edges.toDF("node", "pick").unionByName(edges.toDF("pick", "node"))

@@ -1,10 +1,24 @@
-"""The many-to-one join used wherever the many side can be skewed."""
+"""Many-to-one joins, for when the many side is skewed or far smaller than the table that it looks into."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.sources.scratch import materialize_counting
+
+# Below this size it is quicker to shuffle or rewrite a whole table than to run an extra job that might avoid it.
+LARGE_TABLE_BYTES = 128 * 2**20
+
+# The most 64-bit keys that are broadcast to filter a large table.
+BROADCAST_KEYS = 2_000_000
+
+
+def is_large(table: DataFrame) -> bool:
+    """Whether the files behind ``table`` are large. This asks the query plan and runs no job."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size())) >= LARGE_TABLE_BYTES
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key, or a bounded few. Null keys match nothing.
@@ -21,6 +35,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table, matches, how).drop(*keys.values())
 
 
+def narrow(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Prepare a join on ``key`` so that a small batch of ``rows`` doesn't make a large ``table`` shuffle.
+
+    Spark can't broadcast the side whose rows an outer join keeps. So the rows are counted, and if they are few, their
+    keys filter the table as it is scanned. If they are many, the table stays as it is.
+    """
+    if not is_large(table):
+        return rows, table
+    rows, count = materialize_counting(rows)
+    return rows, table.join(F.broadcast(rows.select(key)), key, "left_semi") if count <= BROADCAST_KEYS else table
+
+
+def fetch(rows: DataFrame, table: DataFrame, key: str, *more_keys: str) -> DataFrame:
+    """A left ``lookup`` for a batch of any size."""
+    return lookup(*narrow(rows, table, key), [key, *more_keys])
+
+
 def keyed(table: DataFrame, key: str, *columns) -> DataFrame:
     """Some columns of an entity table, with its ``id`` renamed to the foreign key that points at it."""
     return table.select(F.col("id").alias(key), *columns)

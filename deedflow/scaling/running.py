@@ -95,12 +95,12 @@ class Ordering:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by a binary search for the number of cuts below it."""
-        rows = rows.withColumn("_slice", F.lit(0))
-        cuts = F.from_json(F.lit(json.dumps(self._cuts)), self._cut_type)
-        point = F.struct(self._group.alias("_group"), *self._order)
+        rows = rows.withColumns({"_slice": F.lit(0), "_point": F.struct(self._group.alias("_group"), *self._order)})
+        cuts, found = F.from_json(F.lit(json.dumps(self._cuts)), self._cut_type), F.col("_slice")
         for bit in reversed(range(len(self._cuts).bit_length())):
-            further = F.col("_slice") + (1 << bit)
-            rows = rows.withColumn("_slice", F.when(F.get(cuts, further - 1) < point, further).otherwise(F.col("_slice")))
+            further = found + (1 << bit)
+            passed = F.get(cuts, further - 1) < F.col("_point")
+            rows = rows.withColumn("_slice", F.when(passed, further).otherwise(found))
         return rows
 
     def _with_carry(self, extended: DataFrame, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
@@ -143,6 +143,7 @@ def running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
 def as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Give each row the ``value`` of the latest version of its key that lies strictly before its ``time``."""
-    mixed = union_all(rows.withColumn("_version", F.lit(0)), versions.select(key, time, value, F.lit(1).alias("_version")))
+    versions = versions.select(key, time, value, F.lit(1).alias("_version"))
+    mixed = union_all(rows.withColumn("_version", F.lit(0)), versions)
     mixed = running(mixed, [key], [time, "_version"], **{value: latest(F.col(value))})
     return mixed.where(F.col("_version") == 0).drop("_version")

@@ -41,12 +41,18 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(self / name)
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a uniquely named subfolder, which is removed again when the Spark application ends."""
-        path = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(path))
-        self._system.deleteOnExit(self._path(path))
-        return path
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder. It is removed when the Spark application ends, unless that is done sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path(self.uri))
+        self._system.deleteOnExit(self._path(self.uri))
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._path(self.uri))
+        self._system.delete(self._path(self.uri), True)
 
 
 def literal_glob(path: str) -> str:

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.sources.files import Folder, literal_glob
+from deedflow.sources.files import TemporaryFolder, literal_glob
+
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,9 +32,21 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
     return str(chosen) if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """What is materialized inside this block is removed at its end. Outside any, it lasts as long as the session."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
+
+
 @cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    return Folder(spark, parent).make_temporary("scratch")
+def _session_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, parent)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -39,7 +56,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Spark knows the true size of the rows when it chooses a join strategy.
     """
     spark = spark or rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = (_scoped_folder.get() or _session_folder(spark, shared_folder(spark))) / uuid.uuid4().hex
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_glob(path))
 

@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedflow.model import SCHEMAS
+from deedflow.scaling.joins import is_large
 from deedflow.sources.files import Folder, literal_glob
-from deedflow.sources.scratch import materialize, output_folder
-from deedflow.tables import Changes, Patch, Tables, union_all
+from deedflow.sources.scratch import materialize, output_folder, scratch_scope
+from deedflow.tables import Changes, Patch, Tables, Update, union_all
 
 _MANIFESTS = "manifests"
 
@@ -111,14 +113,10 @@ class Snapshot(Mapping[str, DataFrame]):
         return union_all(*(reader.parquet(f"{parent}/{{{last}}}") for parent, _, last in parts))
 
     def publish(self, changes: Changes, path: str, origin: str, version: int = 0) -> Snapshot:
-        """Write the changed tables side by side, then make the result visible in ``path`` as ``version``."""
+        """Write the changed tables, then the ones derived from them, then make all visible in ``path``."""
         attempt = Folder(self.spark, path) / f"data/{version:010d}-{uuid.uuid4().hex}"
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, change, attempt)
-                for name, change in changes.items()
-            }
-        stored = self.stored | {name: write.result() for name, write in writes.items()}
+        edited = self._written({name: change for name, change in changes.items() if not callable(change)}, attempt)
+        stored = edited._written(Tables(edited).derive(changes), attempt).stored
         tables = {name: {"schema": table.schema.jsonValue(), "paths": table.paths} for name, table in stored.items()}
         manifest = json.dumps({"origin": origin, "version": version, "tables": tables})
         Folder(self.spark, f"{path}/{_MANIFESTS}").create_text(f"{version:010d}.json", manifest)
@@ -127,33 +125,38 @@ class Snapshot(Mapping[str, DataFrame]):
     def _read(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(literal_glob, paths))
 
-    def _write(self, name: str, change: DataFrame | Patch, folder: str) -> StoredTable:
-        kept, rows = self._patched(name, change) if isinstance(change, Patch) else ((), change)
-        path = f"{folder}/{name}.parquet"
-        rows.write.parquet(path)
-        return StoredTable(rows.schema, (*kept, path))
+    def _written(self, changes: Changes, folder: str) -> Snapshot:
+        """The tables are independent, so their Spark jobs run side by side."""
+
+        def write(name: str) -> StoredTable:
+            change, path = changes[name], f"{folder}/{name}.parquet"
+            kept, rows = ((), change) if isinstance(change, DataFrame) else self._edited(name, change)
+            rows.write.parquet(path)
+            return StoredTable(rows.schema, (*kept, path))
+
+        with ThreadPoolExecutor() as pool:
+            writes = {
+                name: pool.submit(copy_context().run, inheritable_thread_target(self.spark)(write), name)
+                for name in changes
+            }
+        return Snapshot(self.spark, self.stored | {name: done.result() for name, done in writes.items()})
 
-    def _patched(self, name: str, patch: Patch) -> tuple[tuple[str, ...], DataFrame]:
-        """The stored files that a patch leaves alone, and the rows that replace the other files."""
+    def _edited(self, name: str, edit: Patch | Update) -> tuple[tuple[str, ...], DataFrame]:
+        """The stored files that an edit leaves alone, and the rows that replace the other files."""
         if name not in self:
-            return (), patch.apply(None)
+            return (), edit.apply(None)
         table = self[name]
-        if patch.displaced_keys is None:
-            return self.stored[name].paths, patch.inserts.select(table.columns)
-        if len(table.inputFiles()) <= self.spark.sparkContext.defaultParallelism:
-            # One wave of tasks rewrites the table sooner than two waves could search it and rewrite a part.
-            return (), patch.apply(table)
-        if patch.upserts is not None:
-            patch = replace(patch, upserts=materialize(patch.upserts))
-        files = (
-            table.select(patch.key, F.col("_metadata.file_path").alias("file"))
-            .join(patch.displaced_keys.withColumn("hit", F.lit(True)), patch.key, "left")
-            .groupBy("file")
-            .agg(F.bool_or("hit").alias("hit"))
-            .collect()
-        )
-        hit = self._read(table.schema, (unquote(row.file) for row in files if row.hit))
-        return tuple(unquote(row.file) for row in files if not row.hit), patch.apply(hit)
+        if isinstance(edit, Patch) and edit.displaced_keys is None:
+            return self.stored[name].paths, edit.inserts.select(table.columns)
+        if not is_large(table):
+            return (), edit.apply(table)
+        if isinstance(edit, Patch) and edit.upserts is not None:
+            edit = replace(edit, upserts=materialize(edit.upserts))
+        # One row per file comes back, which is no more than Spark's own listing of the table holds.
+        flagged = edit.flag(table.withColumn("file", F.col("_metadata.file_path")), "hit")
+        files = flagged.groupBy("file").agg(F.bool_or("hit")).collect()
+        rewritten = self._read(table.schema, (unquote(file) for file, hit in files if hit))
+        return tuple(unquote(file) for file, hit in files if not hit), edit.apply(rewritten)
 
 
 def load_tables(spark: SparkSession, path: str) -> Tables:
@@ -166,7 +169,12 @@ def run_origin(spark: SparkSession, job: str, source: str, parameters: Iterable[
 
 
 def publish_once(
-    spark: SparkSession, job: str, source: str, output: str | None, work: Callable[[Tables], Changes], *parameters: object
+    spark: SparkSession,
+    job: str,
+    source: str,
+    output: str | None,
+    work: Callable[[Tables], Changes],
+    *parameters: object,
 ) -> Tables:
     """Publish what ``work`` makes of the source, unless the same run has already done so, and return the new tables.
 
@@ -176,6 +184,7 @@ def publish_once(
     snapshot = Snapshot.resume(spark, output, origin)
     if snapshot is None:
         before = Snapshot.open(spark, source)
-        changes = work(Tables(before))
-        snapshot = before.only([*SCHEMAS, *changes]).publish(changes, output, origin)
+        with scratch_scope(spark):
+            changes = work(Tables(before))
+            snapshot = before.only([*SCHEMAS, *changes]).publish(changes, output, origin)
     return Tables(snapshot)

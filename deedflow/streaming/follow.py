@@ -1,6 +1,6 @@
 """Running a stream so that each micro-batch publishes the next version of a snapshot.
 
-A batch's version number is its batch id. If Spark repeats a batch after a stop, its version is either published
+A batch's id fixes its version number. If Spark repeats a batch after a stop, its version is either published
 already and skipped, or was never visible, so every row takes effect exactly once. No watermark is used: rows may be
 late without bound and must still count.
 """
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.model import SCHEMAS
-from deedflow.sources.scratch import materialize, output_folder
+from deedflow.sources.scratch import materialize, output_folder, scratch_scope
 from deedflow.sources.snapshots import Snapshot, run_origin
 from deedflow.tables import Changes, Tables
 
@@ -21,7 +21,7 @@ OpenStream = Callable[[str], DataFrame]
 
 @dataclass(frozen=True)
 class Pace:
-    """With an ``interval`` such as ``"1 minute"`` a stream runs until it is stopped; without one it catches up and ends."""
+    """With an ``interval`` such as ``"1 minute"`` a stream runs until stopped; without one it catches up and ends."""
 
     interval: str | None = None
     files_per_batch: int | None = None
@@ -51,10 +51,11 @@ def follow(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         nonlocal current
-        # Even a repeated batch is read to its end, because that is what commits the stream's own state.
-        rows = materialize(batch, spark)
-        if batch_id >= current.version:
-            current = current.publish(step(Tables(current), rows), output, origin, batch_id + 1)
+        with scratch_scope(spark):
+            # Even a repeated batch is read to its end, because that is what commits the stream's own state.
+            rows = materialize(batch, spark)
+            if batch_id >= current.version:
+                current = current.publish(step(Tables(current), rows), output, origin, batch_id + 1)
 
     stream = read(lambda table: start.stream(table, pace.files_per_batch))
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -20,6 +20,14 @@ from deedflow.workflow import offers
 from deedflow.workflow.commands import without_handled_commands
 
 
+def _listing_log(open_stream: OpenStream) -> DataFrame:
+    return open_stream("listing_changes")
+
+
+def _offer_log(open_stream: OpenStream) -> DataFrame:
+    return open_stream("offer_changes")
+
+
 def _first_deliveries(commands: DataFrame, verb: str, *values: str) -> DataFrame:
     """The calls of one verb on offers. The stream's state remembers every ``cmd_id`` and drops repeats."""
     calls = commands.where((F.col("model") == OFFER) & (F.col("verb") == verb))
@@ -43,7 +51,9 @@ def stream_offer_intake(
     return published.verdicts.select("cmd_id", "reason", *offers.EDITABLE_FIELDS)
 
 
-def stream_sale_winners(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_sale_winners(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each listing's winning acceptance current; a late command with a lower ``cmd_id`` takes over."""
 
     def read(open_stream: OpenStream) -> DataFrame:
@@ -57,14 +67,15 @@ def stream_offer_expiry(
 ) -> DataFrame:
     """Keep the overdue offers current. Time is that of the change log; ``clock`` holds until the first change."""
     step = partial(steps.track_overdue_offers, clock=clock)
-    published = follow(spark, "stream_offer_expiry", source, output, pace, lambda read: read("offer_changes"), step, clock.zone)
-    return published.overdue_offers
+    return follow(spark, "stream_offer_expiry", source, output, pace, _offer_log, step, clock.zone).overdue_offers
 
 
-def merge_listing_changes(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def merge_listing_changes(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Merge the listing change log into the stored listings, batch by batch. Returns the listings afterwards."""
     step = changelog.merge_listing_changes
-    return follow(spark, "merge_listing_changes", source, output, pace, lambda read: read("listing_changes"), step).listings
+    return follow(spark, "merge_listing_changes", source, output, pace, _listing_log, step).listings
 
 
 def stream_report(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
@@ -91,10 +102,13 @@ def stream_dashboard_kpis(
     def read(open_stream: OpenStream) -> DataFrame:
         return open_stream("listing_changes").select(*CHANGE_COLUMNS, "id", "state", "selling_price", "write_date")
 
-    return follow(spark, "stream_dashboard_kpis", source, output, pace, read, partial(steps.refresh_kpis, clock=clock)).kpis
+    step = partial(steps.refresh_kpis, clock=clock)
+    return follow(spark, "stream_dashboard_kpis", source, output, pace, read, step).kpis
 
 
-def stream_invoice_revenue(spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_invoice_revenue(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep monthly sales revenue current as invoices arrive, backdated ones included."""
     step = steps.add_invoice_revenue
     return follow(spark, "stream_invoice_revenue", source, output, pace, lambda read: read("invoices"), step).revenue
@@ -104,5 +118,9 @@ def stream_offers_by_type(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP, zone: str = BUSINESS_ZONE
 ) -> DataFrame:
     """Keep daily offer counts and top prices per type name current as offers arrive."""
+
+    def read(open_stream: OpenStream) -> DataFrame:
+        return open_stream("offers").select("property_id", "price", "create_date")
+
     step = partial(steps.add_daily_offers, zone=zone)
-    return follow(spark, "stream_offers_by_type", source, output, pace, lambda read: read("offers"), step, zone).daily_offers
+    return follow(spark, "stream_offers_by_type", source, output, pace, read, step, zone).daily_offers

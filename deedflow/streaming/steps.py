@@ -9,6 +9,7 @@ from deedflow.functions.dates import day, local_day, month_label, month_of
 from deedflow.model import CHANGE_COLUMNS, OFFER
 from deedflow.operators import changelog, dashboard, relations
 from deedflow.operators.report import property_report
+from deedflow.scaling.joins import narrow
 from deedflow.sources.scratch import materialize
 from deedflow.tables import Changes, Patch, Tables, union_all
 from deedflow.workflow import commands as cmd
@@ -43,30 +44,37 @@ def revise_sale_winners(tables: Tables, commands: DataFrame) -> Changes:
     if "sale_winners" in tables:
         contested = contenders.select("property_id").distinct()
         contenders = contenders.unionByName(tables.sale_winners.join(contested, "property_id", "left_semi"))
-    winners = contenders.groupBy("property_id").agg(
-        F.min_by(F.struct(*terms), "cmd_id").alias("first"), (F.sum(F.col("outrun_commands") + 1) - 1).alias("outrun_commands")
+    outrun = F.sum(F.col("outrun_commands") + 1) - 1
+    winners = (
+        contenders.groupBy("property_id")
+        .agg(F.min_by(F.struct(*terms), "cmd_id").alias("first"), outrun.alias("outrun_commands"))
+        .select("property_id", "first.*", "outrun_commands")
     )
-    return {"sale_winners": Patch(upserts=winners.select("property_id", "first.*", "outrun_commands"), key="property_id")}
+    return {"sale_winners": Patch(upserts=winners, key="property_id")}
 
 
 def track_overdue_offers(tables: Tables, log: DataFrame, clock: Clock) -> Changes:
     """Keep the offers that can still expire, and pick the overdue ones by the date of the latest change seen."""
 
     def expiring(rows: DataFrame) -> DataFrame:
-        return rows.where(rules.is_pending() & F.col("deadline").isNotNull()).select("id", "property_id", "partner_id", "deadline")
+        return rows.where(rules.is_pending() & F.col("deadline").isNotNull()).select(
+            "id", "property_id", "partner_id", "deadline"
+        )
 
-    newest = materialize(changelog.newest_changes(log, tables.get("seen_offer_changes")))
-    before = tables.expiring_offers if "expiring_offers" in tables else expiring(tables.offers)
-    still_open = materialize(before.join(newest, "id", "left_anti").unionByName(expiring(changelog.as_patch(newest).upserts)))
+    def overdue(current: Tables) -> DataFrame:
+        today = current.latest_change.select(F.coalesce(local_day(F.col("changed_at"), clock.zone), day(clock.today)))
+        waiting = current.expiring_offers.withColumn("days_overdue", F.datediff(today.scalar(), "deadline"))
+        return waiting.where(F.col("days_overdue") > 0)
 
+    newest = materialize(changelog.newest_changes(log, tables.get("seen_offer_changes")))
+    still_open = expiring(changelog.as_patch(newest).upserts)
+    patch = Patch(upserts=still_open, deletes=newest.join(still_open, "id", "left_anti"))
     times = union_all(log.select("changed_at"), tables.get("latest_change"))
-    latest = times.agg(F.max("changed_at").alias("changed_at"))
-    today = latest.select(F.coalesce(local_day(F.col("changed_at"), clock.zone), day(clock.today))).scalar()
     return {
         "seen_offer_changes": Patch(upserts=newest.select(*CHANGE_COLUMNS, "id")),
-        "latest_change": latest,
-        "expiring_offers": still_open,
-        "overdue_offers": still_open.withColumn("days_overdue", F.datediff(today, "deadline")).where(F.col("days_overdue") > 0),
+        "latest_change": times.agg(F.max("changed_at").alias("changed_at")),
+        "expiring_offers": patch if "expiring_offers" in tables else patch.apply(expiring(tables.offers)),
+        "overdue_offers": overdue,
     }
 
 
@@ -87,8 +95,7 @@ def refresh_report(tables: Tables, listing_log: DataFrame, offer_log: DataFrame)
     changes = changelog.merge_listing_changes(tables, listing_log) | changelog.merge_offer_changes(tables, offer_log)
     if "report" in tables:
         return changes | {"report": changelog.report_patch(tables, changes["listings"], changes["offers"])}
-    merged = tables.after(changes)
-    return changes | {"report": property_report(merged.listings, merged.offers)}
+    return changes | {"report": lambda merged: property_report(merged.listings, merged.offers)}
 
 
 def _accumulated(tables: Tables, name: str, rows: DataFrame, keys: list[str], **totals: Column) -> Changes:
@@ -98,13 +105,15 @@ def _accumulated(tables: Tables, name: str, rows: DataFrame, keys: list[str], **
 
 def add_invoice_revenue(tables: Tables, invoices: DataFrame) -> Changes:
     """Add the batch's sale invoices to their months, however far back those lie."""
+    _, listings = narrow(invoices.select(F.col("id").alias("invoice_id")), tables.listings, "invoice_id")
     months = (
-        relations.sale_invoices(invoices, tables.listings)
+        relations.sale_invoices(invoices, listings)
         .groupBy(month_of(F.col("revenue_date")).alias("month"))
         .agg(F.count("*").alias("invoice_count"), F.sum("amount").alias("revenue"))
         .withColumn("month", month_label("month"))
     )
-    return _accumulated(tables, "revenue", months, ["month"], invoice_count=F.sum("invoice_count"), revenue=F.sum("revenue"))
+    totals = {"invoice_count": F.sum("invoice_count"), "revenue": F.sum("revenue")}
+    return _accumulated(tables, "revenue", months, ["month"], **totals)
 
 
 def add_daily_offers(tables: Tables, new_offers: DataFrame, zone: str) -> Changes:
@@ -112,6 +121,7 @@ def add_daily_offers(tables: Tables, new_offers: DataFrame, zone: str) -> Change
     per_property = new_offers.groupBy("property_id", local_day(F.col("create_date"), zone).alias("day")).agg(
         F.count("*").alias("offer_count"), F.max("price").alias("best_offer")
     )
-    labelled = dashboard.with_type_label(per_property, tables.listings, tables.property_types)
+    _, listings = narrow(new_offers.select(F.col("property_id").alias("id")), tables.listings, "id")
+    labelled = dashboard.with_type_label(per_property, listings, tables.property_types)
     totals = {"offer_count": F.sum("offer_count"), "best_offer": F.max("best_offer")}
     return _accumulated(tables, "daily_offers", labelled, ["day", "type_name"], **totals)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def union_all(*frames: DataFrame | None) -> DataFrame | None:
@@ -40,6 +41,10 @@ class Patch:
             table = table.join(displaced, self.key, "left_anti").select(table.columns)
         return union_all(table, self.upserts, self.inserts)
 
+    def flag(self, table: DataFrame, name: str) -> DataFrame:
+        """``table`` with a column that is true on the rows that the patch replaces or removes."""
+        return table.join(self.displaced_keys.withColumn(name, F.lit(True)), self.key, "left").fillna({name: False})
+
     def then(self, later: Patch) -> Patch:
         """One patch with the effect of this one followed by ``later``."""
         revived = union_all(later.inserts, later.upserts)
@@ -50,8 +55,27 @@ class Patch:
         return Patch(upserts=rows, deletes=union_all(deletes, later.deletes), key=self.key)
 
 
-# What a job does to each table that it touches: a DataFrame replaces the table, a Patch edits it.
-Changes = Mapping[str, DataFrame | Patch]
+@dataclass(frozen=True)
+class Update:
+    """New ``values`` for the rows that meet a condition. Unlike a patch, it is applied without any join."""
+
+    where: Column
+    values: Mapping[str, Column]
+
+    def apply(self, table: DataFrame) -> DataFrame:
+        return table.withColumns({c: F.when(self.where, new).otherwise(F.col(c)) for c, new in self.values.items()})
+
+    def flag(self, table: DataFrame, name: str) -> DataFrame:
+        """``table`` with a column that is true on the rows that the update changes."""
+        return table.withColumn(name, F.coalesce(self.where, F.lit(False)))
+
+    def as_patch(self, table: DataFrame) -> Patch:
+        return Patch(upserts=self.apply(table.where(self.where)))
+
+
+# What a job does to each table that it touches. A DataFrame replaces the table, and a Patch or an Update edits it.
+# A function derives the table from the others, as they are after their own changes.
+Changes = Mapping[str, DataFrame | Patch | Update | Callable[["Tables"], DataFrame]]
 
 
 class Tables:
@@ -79,8 +103,14 @@ class Tables:
 
     def after(self, changes: Changes) -> Tables:
         """The tables as they are once ``changes`` apply. Nothing is computed or written."""
-        changed = {
-            name: change.apply(self.get(name)) if isinstance(change, Patch) else change
+        edited = {
+            name: change if isinstance(change, DataFrame) else change.apply(self.get(name))
             for name, change in changes.items()
+            if not callable(change)
         }
-        return Tables(ChainMap(changed, self._frames))
+        frames = ChainMap(edited, self._frames)
+        return Tables(frames.new_child(Tables(frames).derive(changes)))
+
+    def derive(self, changes: Changes) -> dict[str, DataFrame]:
+        """The tables that ``changes`` derives from these."""
+        return {name: change(self) for name, change in changes.items() if callable(change)}

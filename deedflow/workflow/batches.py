@@ -1,5 +1,6 @@
 """Runs made of several kinds of command, one kind after the other."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.clock import Clock
@@ -19,17 +20,19 @@ def close_sales_day(tables: Tables, clock: Clock) -> Outcome:
     refused, but can't be accepted yet: no queued command knows their ids.
     """
     intake = offers.create_offers(tables, clock)
-    sweep = offers.expire_offers(tables.after(intake.changes).offers, clock)
+    sweep = offers.expiry(clock).as_patch(tables.after(intake.changes).offers)
     morning = Patch(upserts=materialize(intake.changes["offers"].then(sweep).upserts))
     selling = sales.accept_offers(tables.after({"offers": morning}), clock)
-    changes = {**selling.changes, "offers": morning.then(selling.changes["offers"])}
 
-    closed = tables.after(changes)
-    counts = {"pending": is_pending()} | {status: F.col("status") == status for status in STATUSES}
-    sold_now = selling.verdicts.where(sales.is_sale()).select("property_id", F.lit(True)).toDF("id", "sold_now")
-    report = property_report(closed.listings, closed.offers, **counts).join(sold_now, "id", "left")
+    def day_report(closed: Tables) -> DataFrame:
+        counts = {"pending": is_pending()} | {status: F.col("status") == status for status in STATUSES}
+        sold_now = selling.verdicts.where(sales.is_sale()).select("property_id", F.lit(True)).toDF("id", "sold_now")
+        report = property_report(closed.listings, closed.offers, **counts)
+        return report.join(sold_now, "id", "left").fillna({"sold_now": False})
+
     verdicts = union_all(*(stage.verdicts.select(*CALL_COLUMNS, "reason") for stage in (intake, selling)))
-    return Outcome(verdicts, {**changes, "day_report": report.fillna({"sold_now": False})})
+    all_day = morning.then(selling.changes["offers"])
+    return Outcome(verdicts, {**selling.changes, "offers": all_day, "day_report": day_report})
 
 
 def duplicate_records(tables: Tables, clock: Clock) -> Outcome:

@@ -37,6 +37,7 @@ VERBS = {
 }
 
 _VERDICT = [*CALL_COLUMNS, "reason"]
+_FLAGS = ["outsold", "orphaned"]
 
 
 def _is(model: str, *verbs: str) -> Column:
@@ -65,7 +66,9 @@ def apply_command_log(tables: Tables, clock: Clock) -> Outcome:
         verdicts(calls.where(~succeeded()), F.when(~is_verb("create", "copy"), target)),
         verdicts(types.verdicts, F.when(is_verb("create"), F.col("new_id")).otherwise(F.col("property_type_id"))),
         verdicts(offer_history.where(~is_verb("accept", "copy")), "offer_id"),
-        verdicts(listing_history, F.when(is_verb("accept"), F.col("offer_id")).otherwise(F.col("property_id")), "invoice_id"),
+        verdicts(
+            listing_history, F.when(is_verb("accept"), F.col("offer_id")).otherwise(F.col("property_id")), "invoice_id"
+        ),
         verdicts(unlinks, "property_id"),
         verdicts(new_listings.verdicts, "id"),
         verdicts(new_offers.verdicts, "id"),
@@ -95,7 +98,11 @@ def _named_records(tables: Tables, calls: DataFrame) -> Tables:
     listing_ids = allowed.select("property_id").union(named_offers.select("property_id"))
     types = cmd.until_deleted(tables.property_types, calls.where(_is(PROPERTY_TYPE)), "property_type_id")
     return tables.after(
-        {"offers": named_offers, "listings": named(tables.listings, listing_ids, PROPERTY), "property_types": materialize(types)}
+        {
+            "offers": named_offers,
+            "listings": named(tables.listings, listing_ids, PROPERTY),
+            "property_types": materialize(types),
+        }
     )
 
 
@@ -115,24 +122,29 @@ def _agreed_histories(calls: DataFrame, named: Tables, policy: Policy, clock: Cl
     writes = materialize(listings.screen_writes(calls.where(_is(PROPERTY, "write")), named).select(listing_columns))
     own_actions = calls.where(_is(PROPERTY, "sell", "cancel")).select(*_VERDICT, "property_id")
 
-    flagged = offer_calls.withColumns({"outsold": F.lit(False), "orphaned": F.lit(False)})
-    while True:
-        alive = cmd.reject(flagged, (F.col("orphaned"), reasons.NOT_FOUND))
-        offer_history = materialize(_with_whereabouts(offers.replay_offer_calls(alive, by_offer, F.col("outsold")), by_offer))
+    def replay_listings(offer_history: DataFrame) -> DataFrame:
         acceptances = offer_history.where(is_verb("accept")).select(*_VERDICT, "offer_id", *sales.OFFER_TERMS)
         actions = actions_as_writes(union_all(acceptances, own_actions))
         actions = cmd.find_target(actions, named.listings, "property_id", "listing", *listings.EDITABLE_FIELDS)
-        listing_history = replay_listing_calls(union_all(writes, actions), listings.EDITABLE_FIELDS)
+        return replay_listing_calls(union_all(writes, actions), listings.EDITABLE_FIELDS)
 
+    def replay_offers(flagged: DataFrame) -> DataFrame:
+        alive = cmd.reject(flagged, (F.col("orphaned"), reasons.NOT_FOUND))
+        return _with_whereabouts(offers.replay_offer_calls(alive, by_offer, F.col("outsold")), by_offer)
+
+    offer_history = materialize(replay_offers(offer_calls.withColumns(dict.fromkeys(_FLAGS, F.lit(False)))))
+    while True:
+        listing_history = replay_listings(offer_history)
         flags = _effects_on_offers(offer_history, listing_history, named, by_offer)
-        flags, revised = materialize_counting(flags, F.col("revised"))
-        if not revised:
+        flagged = materialize(offer_calls.join(flags, "cmd_id").fillna(False, _FLAGS))
+        overturned = ~F.col("reason").eqNullSafe(F.col("assumed_reason"))
+        offer_history, disagreements = materialize_counting(replay_offers(flagged), overturned)
+        if not disagreements:
             return offer_history, materialize(listing_history)
-        flagged = offer_calls.join(flags.drop("revised"), "cmd_id", "left").fillna(False, ["outsold", "orphaned"])
 
 
 def _offer_calls(calls: DataFrame, named: Tables, policy: Policy, clock: Clock) -> DataFrame:
-    """All calls on stored offers, restated as writes. Accept, copy and unlink set nothing and only look at the offer."""
+    """All calls on stored offers, restated as writes. Accept, copy and unlink set nothing and only read the offer."""
     as_writes = calls.where(_is(OFFER) & ~is_verb("create")).withColumns(
         {
             "set_cols": F.when(is_verb("write"), F.col("set_cols")).when(is_verb("refuse"), F.lit(["status"])),
@@ -152,16 +164,17 @@ def _with_whereabouts(history: DataFrame, by_offer: Ordering) -> DataFrame:
     return traced.withColumn("listing_before", F.coalesce("listing_before", "offer.property_id"))
 
 
-def _effects_on_offers(offer_history: DataFrame, listing_history: DataFrame, named: Tables, by_offer: Ordering) -> DataFrame:
-    """The two flags as they follow from the listings' history, and whether they are ``revised`` by it."""
-    stays = offer_history.where(F.col("offer").isNotNull()).select(
-        "cmd_id", "offer_id", "previous_call", F.col("listing_before").alias("property_id"), F.struct("outsold", "orphaned").alias("assumed")
-    )
-    sold = listing_history.where(sales.is_sale()).withColumn("last_sale", F.col("cmd_id"))
-    stays = lookup(as_of(stays, sold, "property_id", "cmd_id", "last_sale"), _deleted(named.listings, "property_id"), "property_id")
+def _effects_on_offers(
+    offer_history: DataFrame, listing_history: DataFrame, named: Tables, by_offer: Ordering
+) -> DataFrame:
+    """Each call's two flags as they follow from the listings' history, and the ``assumed_reason`` that it rests on."""
+    stays = offer_history.select("cmd_id", "offer_id", "previous_call", "listing_before", "reason")
+    stays = stays.withColumnsRenamed({"listing_before": "property_id", "reason": "assumed_reason"})
+    sold = listing_history.where(sales.is_sale()).select("property_id", "cmd_id", F.col("cmd_id").alias("last_sale"))
+    stays = as_of(stays, materialize(sold), "property_id", "cmd_id", "last_sale")
+    stays = lookup(stays, _deleted(named.listings, "property_id"), "property_id")
     stays = by_offer.running(stays, orphaned=highest(F.col("deleted_at") < F.col("cmd_id")))
-    flags = stays.withColumn("outsold", _sold_since("previous_call")).fillna(False, ["outsold", "orphaned"])
-    return flags.select("cmd_id", "outsold", "orphaned", (F.struct("outsold", "orphaned") != F.col("assumed")).alias("revised"))
+    return stays.select("cmd_id", "assumed_reason", "orphaned", _sold_since("previous_call").alias("outsold"))
 
 
 def _sold_since(call: str) -> Column:
@@ -178,7 +191,9 @@ def _new_records(
         calls.where(_is(OFFER, "create") | _is(PROPERTY, "copy")),
         offer_history.where(is_verb("copy")).select(*_VERDICT, "offer_id", *offers.COPIED_FIELDS),
     )
-    versions = listing_history.where(succeeded()).withColumn("edited", F.struct(F.col("property_id").alias("id"), *fields))
+    versions = listing_history.where(succeeded()).withColumn(
+        "edited", F.struct(F.col("property_id").alias("id"), *fields)
+    )
     readers = as_of(readers, versions, "property_id", "cmd_id", "edited")
     readers = cmd.attach(readers, named.listings, "property_id", "listing", *fields)
     current = F.when(F.col("listing").isNotNull(), F.coalesce("edited", "listing"))
@@ -198,7 +213,9 @@ def _new_records(
         offers.judge_creates(bids.where(is_verb("create")), tables, day(clock.today)),
         offers.judge_copies(bids.where(is_verb("copy")), tables, clock),
     )
-    return listings.add_listings(judged_listings, tables, clock), offers.add_offers(judged_offers, tables, instant(clock.now))
+    return listings.add_listings(judged_listings, tables, clock), offers.add_offers(
+        judged_offers, tables, instant(clock.now)
+    )
 
 
 def _listings_patch(tables: Tables, named: Tables, history: DataFrame, new_listings: Outcome, clock: Clock) -> Patch:
@@ -213,14 +230,19 @@ def _offers_patch(
 ) -> Patch:
     """Each offer as its own last call left it, followed by what became of its listing after that call."""
     created = new_offers.verdicts.where(succeeded()).select(*OFFER_COLUMNS, F.col("cmd_id").alias("last_call"))
-    own = Patch(upserts=materialize(union_all(_offers_after(history, sold, named, clock), created)), deletes=_deleted(named.offers))
+    own = Patch(
+        upserts=materialize(union_all(_offers_after(history, sold, named, clock), created)),
+        deletes=_deleted(named.offers),
+    )
 
     last_sales = sold.groupBy("property_id").agg(F.max("cmd_id").alias("last_sale"))
     fates = last_sales.join(_deleted(named.listings, "property_id"), "property_id", "full")
     orphaned = F.col("deleted_at").isNotNull()
     hit = lookup(own.apply(tables.offers), fates, "property_id", "inner")
     hit = materialize(hit.where(orphaned | (is_pending() & _sold_since("last_call"))))
-    aftermath = Patch(upserts=offers.decided(hit.where(~orphaned), REFUSED, clock), deletes=hit.where(orphaned).select("id"))
+    aftermath = Patch(
+        upserts=offers.decided(hit.where(~orphaned), REFUSED, clock), deletes=hit.where(orphaned).select("id")
+    )
     return Patch(upserts=own.upserts.drop("last_call"), deletes=own.deletes).then(aftermath)
 
 
@@ -239,7 +261,9 @@ def _offers_after(history: DataFrame, sold: DataFrame, named: Tables, clock: Clo
     )
     never_set = F.col("status_set_at").isNull()
     status = F.when(never_set, F.col("status")).otherwise(F.col("status_set"))
-    lost = status.isNull() & F.col("outsold_before").isNotNull() & (never_set | (F.col("outsold_before") > F.col("status_set_at")))
+    lost = status.isNull() & F.col("outsold_before").isNotNull() & (
+        never_set | (F.col("outsold_before") > F.col("status_set_at"))
+    )
     values = {field: F.col("last")[field] for field in offers.EDITABLE_FIELDS} | {
         "status": F.when(lost, REFUSED).otherwise(status),
         "write_date": F.when(lost | F.col("edited"), instant(clock.now)).otherwise(F.col("write_date")),

@@ -18,7 +18,7 @@ from deedflow.functions.dates import instant
 from deedflow.functions.rules import Check, first_reason
 from deedflow.model import CALL_COLUMNS, ID_COLUMNS
 from deedflow.operators.access import Policy
-from deedflow.scaling.joins import keyed, lookup
+from deedflow.scaling.joins import fetch, keyed
 from deedflow.scaling.running import Ordering, latest, row_number, running
 from deedflow.sources.scratch import materialize
 from deedflow.tables import Changes, Patch, Tables, union_all
@@ -101,7 +101,7 @@ def attach(calls: DataFrame, table: DataFrame, key: str, name: str, *columns: st
     deleted_at = F.col("deleted_at") if "deleted_at" in table.columns else F.lit(None)
     records = keyed(table, key, F.struct("id", *columns).alias(name), deleted_at.alias("deleted_at"))
     record = F.when(F.col("deleted_at").isNull() | (F.col("cmd_id") <= F.col("deleted_at")), F.col(name))
-    return lookup(calls, records, key).withColumn(name, record).drop("deleted_at")
+    return fetch(calls, records, key).withColumn(name, record).drop("deleted_at")
 
 
 def find_target(calls: DataFrame, table: DataFrame, key: str, name: str, *columns: str) -> DataFrame:
@@ -153,16 +153,21 @@ def settle(calls: DataFrame, always: Sequence[Column | str] = (), on_success: Se
 
 def ids_in_use(tables: Tables, table: str) -> DataFrame:
     """As ``used``, the ids of ``table`` and those that other tables point at, existing or not."""
-    return union_all(*(tables[name].select(F.col(column).alias("used")) for name, column in ID_COLUMNS[table] if name in tables))
+    return union_all(
+        *(tables[name].select(F.col(column).alias("used")) for name, column in ID_COLUMNS[table] if name in tables)
+    )
 
 
-def with_new_ids(rows: DataFrame, wanted: Column, tables: Tables, table: str, name: str, key: str = "cmd_id") -> DataFrame:
+def with_new_ids(
+    rows: DataFrame, wanted: Column, tables: Tables, table: str, name: str, key: str = "cmd_id"
+) -> DataFrame:
     """Give the ``wanted`` rows ids for ``table``, in the column ``name``. The same input always gets the same ids.
 
     They lie above every id in use, and above dangling links too, so that a new row never adopts orphans. Each is the
     row's unique ``key`` plus an offset, which needs no shuffle; only keys too far apart for that are ranked instead.
     """
-    numbers = union_all(rows.where(wanted).select(key, F.lit(0).cast("bigint").alias("used")), ids_in_use(tables, table))
+    keys = rows.where(wanted).select(key, F.lit(0).cast("bigint").alias("used"))
+    numbers = union_all(keys, ids_in_use(tables, table))
     top, first, last = (value or 0 for value in numbers.agg(F.max("used"), F.min(key), F.max(key)).first())
     if top + (last - first) < _HIGHEST_ID:
         return rows.withColumn(name, F.when(wanted, F.col(key) - first + (top + 1)))

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from deedflow.scaling import joins
 from deedflow.session import build_session
 from tests import samples
 from tests.support import write_extract
@@ -11,11 +12,12 @@ from tests.support import write_extract
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[8]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.log.level": "ERROR",
         # A zone with daylight saving, far from the business's own, shows that no result depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -25,6 +27,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def large_tables(monkeypatch) -> None:
+    """Treat every table as large, so that joins are narrowed and edits rewrite only the files that they touch."""
+    monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,13 +1,15 @@
 """Moving test rows in and out of Parquet, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -84,6 +86,21 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
+_finished_cases: dict[str, Future] = {}
+
+
+def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> None:
+    """Run ``check`` with the parameters of a parametrized test, and pass or fail as it does.
+
+    Jobs on tiny tables mostly wait for Spark to plan and schedule, so the first case runs all selected cases at once.
+    """
+    if request.node.nodeid not in _finished_cases:
+        cases = [item for item in request.session.items if item.function is request.function]
+        with ThreadPoolExecutor(6) as pool:
+            _finished_cases.update({case.nodeid: pool.submit(check, **case.callspec.params) for case in cases})
+    _finished_cases[request.node.nodeid].result()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}

@@ -25,7 +25,9 @@ def test_parameters_become_options():
 
 
 def test_the_clock_is_the_wall_clock_unless_given():
-    assert abs(arguments("dashboard_load in")["clock"].now.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=1)
+    assert abs(arguments("dashboard_load in")["clock"].now.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(
+        minutes=1
+    )
     clock = arguments("dashboard_load in --now 2024-04-01T01:00+02:00 --zone Europe/Berlin")["clock"]
     assert (clock.now, clock.today) == (datetime(2024, 3, 31, 23), date(2024, 4, 1))
     assert clock.month_start == datetime(2024, 3, 31, 22)
@@ -38,6 +40,17 @@ def test_jobs_that_publish_need_an_output():
 
 def test_the_daily_sweep_from_the_command_line(spark, village, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    cli.main(["expire_offers", village, "--output", f"{tmp_path}/out", "--now", "2024-03-15T17:00", "--save", f"{tmp_path}/rows"])
-    assert tuples(load_tables(spark, tmp_path / "out").expired_offers) == [(1,), (2,)]
+    cli.main(
+        [
+            "expire_offers",
+            village,
+            "--output",
+            f"{tmp_path}/out",
+            "--now",
+            "2024-03-15T17:00",
+            "--save",
+            f"{tmp_path}/rows",
+        ]
+    )
+    assert tuples(load_tables(spark, tmp_path / "out").offers.where("status = 'expired'"), "id") == [(1,), (2,), (3,)]
     assert spark.read.parquet(f"{tmp_path}/rows").count() == 8

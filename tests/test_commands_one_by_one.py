@@ -10,7 +10,7 @@ from deedflow.workflow import listing_replay
 from tests import samples
 from tests.one_by_one import FIELDS, Market, distinct_commands
 from tests.samples import NOW, command, table
-from tests.support import assert_same_rows, read_extract, rows_of, settings, write_extract
+from tests.support import assert_same_rows, read_extract, rows_of, settings, side_by_side, write_extract
 
 ACCEPT = ("offer", "accept")
 KINDS = {
@@ -62,14 +62,19 @@ def _untyped(market: Market) -> int:
 
 def _market(source: str, published) -> Market:
     columns = ("invoice_id", "new_id", "record_id", "id")
-    ids = {v["cmd_id"]: next((v[c] for c in columns if v.get(c) is not None), None) for v in rows_of(published.verdicts)}
+    ids = {
+        v["cmd_id"]: next((v[c] for c in columns if v.get(c) is not None), None) for v in rows_of(published.verdicts)
+    }
     return Market(read_extract(source), ids)
 
 
 def _assert_published(published, market: Market, reasons: dict[int, str | None]) -> None:
     for name, rows in market.rows.items():
         assert_same_rows(rows_of(published[name]) if name in published else [], rows.values())
-    journal = [(row["cmd_id"], row.get("reason")) for row in rows_of(published.applied_commands) + rows_of(published.rejected_commands)]
+    journal = [
+        (row["cmd_id"], row.get("reason"))
+        for row in rows_of(published.applied_commands) + rows_of(published.rejected_commands)
+    ]
     assert sorted(journal) == sorted(reasons.items())
 
 
@@ -80,7 +85,9 @@ def check_job(spark, job, source: str, output) -> None:
     for call in distinct_commands(market.source, KINDS[job]):
         untyped = _untyped(market) if job is jobs.maintain_types else 0
         reason = reasons[call["cmd_id"]] = market.apply(call)
-        expected.append({"cmd_id": call["cmd_id"], "reason": reason} | _expected_details(job, market, call, reason, untyped))
+        expected.append(
+            {"cmd_id": call["cmd_id"], "reason": reason} | _expected_details(job, market, call, reason, untyped)
+        )
     if expected and "cmd_id" in result[0]:
         assert_same_rows([{column: row[column] for column in expected[0]} for row in result], expected)
     _assert_published(published, market, reasons)
@@ -104,22 +111,24 @@ def check_requests(spark, source: str, output) -> list[dict]:
     return expected
 
 
+def _check_on(spark, source: str, tmp_path):
+    return lambda job: check_job(spark, job, source, tmp_path / job.__name__)
+
+
 @pytest.mark.parametrize("job", KINDS)
-def test_crowded_queue(spark, crowded_extract, tmp_path, job):
-    check_job(spark, job, crowded_extract, tmp_path)
+def test_queue_of_the_extract(request, spark, extract, tmp_path, job):
+    side_by_side(request, _check_on(spark, extract, tmp_path))
 
 
-@pytest.mark.parametrize(
-    "job", [jobs.update_properties, jobs.update_offers, jobs.maintain_types, jobs.replay_sale_commands, jobs.apply_command_log]
-)
-def test_queue_of_the_extract(spark, extract, tmp_path, job):
-    check_job(spark, job, extract, tmp_path)
+@pytest.mark.parametrize("job", KINDS)
+def test_crowded_queue_on_large_tables(request, spark, crowded_extract, large_tables, tmp_path, job):
+    side_by_side(request, _check_on(spark, crowded_extract, tmp_path))
 
 
 @pytest.mark.parametrize("job", [jobs.update_properties, jobs.replay_sale_commands])
-def test_chains_longer_than_a_block(spark, crowded_extract, tmp_path, monkeypatch, job):
+def test_chains_longer_than_a_block(request, spark, crowded_extract, tmp_path, monkeypatch, job):
     monkeypatch.setattr(listing_replay, "BLOCK_SIZE", 3)
-    check_job(spark, job, crowded_extract, tmp_path)
+    side_by_side(request, _check_on(spark, crowded_extract, tmp_path))
 
 
 def test_a_sale_reaches_through_offers_into_other_listings(spark, tmp_path):
@@ -147,7 +156,10 @@ def test_a_sale_reaches_through_offers_into_other_listings(spark, tmp_path):
 def _row_of_houses(count: int, requests: list[list[int]]) -> dict:
     """Listings for sale with one acceptable offer each, and requests that accept the offers on the given listings."""
     claims = [(request_id, listing) for request_id, request in enumerate(requests) for listing in request]
-    queue = [command(cmd_id, *ACCEPT, offer_id=listing, request_id=request) for cmd_id, (request, listing) in enumerate(claims)]
+    queue = [
+        command(cmd_id, *ACCEPT, offer_id=listing, request_id=request)
+        for cmd_id, (request, listing) in enumerate(claims)
+    ]
     return samples.village(*queue) | {
         "listings": table("listings", *((n, "House", 10.0, None, "new", 1, 2, False, None, NOW) for n in range(count))),
         "offers": table("offers", *((n, n, 1, 10.0) for n in range(count))),

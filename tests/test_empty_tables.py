@@ -4,7 +4,7 @@ import pytest
 
 from deedflow.catalog import JOBS
 from tests import samples
-from tests.support import write_extract
+from tests.support import side_by_side, write_extract
 
 # Jobs whose result has a fixed shape, and the number of rows in it.
 FIXED_ROWS = {
@@ -28,5 +28,8 @@ def empty_extract(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_on_empty_tables(spark, empty_extract, name):
-    assert len(JOBS[name](spark, empty_extract).collect()) == FIXED_ROWS.get(name, 0)
+def test_job_on_empty_tables(request, spark, empty_extract, name):
+    def check(name: str) -> None:
+        assert len(JOBS[name](spark, empty_extract).collect()) == FIXED_ROWS.get(name, 0)
+
+    side_by_side(request, check)

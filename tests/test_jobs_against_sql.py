@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from deedflow.catalog import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 
 
 def _statement(name: str) -> str | None:
@@ -17,11 +17,15 @@ def _statement(name: str) -> str | None:
 STATED = [name for name in JOBS if _statement(name)]
 
 
+def _check_on(spark, folder: str):
+    return lambda name: assert_matches_sql(JOBS[name](spark, folder), folder, _statement(name))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_extract(spark, extract, name):
-    assert_matches_sql(JOBS[name](spark, extract), extract, _statement(name))
+def test_on_the_extract(request, spark, extract, name):
+    side_by_side(request, _check_on(spark, extract))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_ties_nulls_and_hot_keys(spark, crowded_extract, name):
-    assert_matches_sql(JOBS[name](spark, crowded_extract), crowded_extract, _statement(name))
+def test_on_ties_nulls_and_hot_keys(request, spark, crowded_extract, name):
+    side_by_side(request, _check_on(spark, crowded_extract))

@@ -45,7 +45,9 @@ def test_held_out_prices_do_not_leak_into_predictions(spark, crowded_extract, tm
         if before[listing["id"]]["split"] == "test":
             listing["selling_price"] *= 50
     after = rows_of(models.selling_price_model(spark, write_extract(tmp_path, tables)))
-    assert [row["predicted_price"] for row in after] == pytest.approx([before[row["id"]]["predicted_price"] for row in after])
+    assert [row["predicted_price"] for row in after] == pytest.approx(
+        [before[row["id"]]["predicted_price"] for row in after]
+    )
 
 
 def test_without_training_rows_nothing_is_predicted(spark, village):
@@ -78,7 +80,9 @@ def test_segments_are_tight_and_settled(spark, extract, tmp_path):
     assert list(means.index) == list(range(6))
     assert (own <= distances.min(axis=1)).mean() >= 0.95
     assert own.sum() <= 0.45 * (points.to_numpy() ** 2).sum()
-    assert tuples(load_tables(spark, tmp_path).segment_profiles, "segment", "buyers") == sorted(Counter(buyers.segment).items())
+    assert tuples(load_tables(spark, tmp_path).segment_profiles, "segment", "buyers") == sorted(
+        Counter(buyers.segment).items()
+    )
 
 
 def test_identical_buyers_share_a_segment(spark, tmp_path):
@@ -113,7 +117,9 @@ def test_recommendations_are_the_top_of_each_taste_without_own_bids(spark, reque
 def test_recommendations_find_hidden_bids_better_than_popularity(spark, extract):
     tables = load_tables(spark, extract)
     is_hidden = F.pmod(F.xxhash64("partner_id", "property_id"), F.lit(5)) == 0
-    known, hidden = (set(tuples(tables.offers.where(part), "partner_id", "property_id")) for part in (~is_hidden, is_hidden))
+    known, hidden = (
+        set(tuples(tables.offers.where(part), "partner_id", "property_id")) for part in (~is_hidden, is_hidden)
+    )
     suggested = recommendations.recommend_properties(tables.offers.where(~is_hidden), tables.listings)
 
     for_sale = {listing for (listing,) in tuples(tables.listings.where("state = 'new'"), "id")}

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from deedflow.catalog import JOBS
-from deedflow.scaling import graphs
+from deedflow.scaling import graphs, joins
 from deedflow.scaling.joins import lookup
 from deedflow.scaling.running import as_of, highest, latest, row_number, running, total
 from tests.support import final_plan, settings, tuples
@@ -36,7 +36,9 @@ def skewed(spark):
 def test_running_measures_equal_a_walk_through_each_group(spark, size, seed):
     draw = random.Random(seed)
     keys, times = ["hot", "hot", "hot", None, None, "rare", ""], [-0.0, 0.0, 0.1, -1e300, 7.0]
-    rows = [(draw.choice(keys), draw.choice(times), n * 2**53 + 1, draw.choice([None] * 9 + [-n, n])) for n in range(size)]
+    rows = [
+        (draw.choice(keys), draw.choice(times), n * 2**53 + 1, draw.choice([None] * 9 + [-n, n])) for n in range(size)
+    ]
 
     expected, earlier = [], defaultdict(list)
     for key, _, id_, value in sorted(rows, key=lambda row: row[1:3]):
@@ -63,7 +65,12 @@ def test_a_hot_group_is_spread_over_many_tasks(spark, skewed, keys):
 def test_as_of_takes_the_last_version_strictly_before(spark):
     rows = spark.createDataFrame([(1, 5), (1, 10), (1, 11), (2, 50)], "key int, time int")
     versions = spark.createDataFrame([(1, 5, "a"), (1, 10, "b"), (3, 1, "c")], "key int, time int, value string")
-    assert tuples(as_of(rows, versions, "key", "time", "value")) == [(1, 5, None), (1, 10, "a"), (1, 11, "b"), (2, 50, None)]
+    assert tuples(as_of(rows, versions, "key", "time", "value")) == [
+        (1, 5, None),
+        (1, 10, "a"),
+        (1, 11, "b"),
+        (2, 50, None),
+    ]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -74,6 +81,17 @@ def test_a_lookup_between_aggregations_on_its_key_is_still_split(spark, skewed,
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.hash(*joined.columns))))
 
 
+@pytest.mark.parametrize(("limit", "narrowed"), [(3, True), (2, False)])
+def test_a_batch_filters_a_large_table_only_if_its_keys_are_few(
+    spark, skewed, large_tables, monkeypatch, limit, narrowed
+):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", limit)
+    with settings(spark, NO_BROADCAST):
+        fetched = joins.fetch(spark.createDataFrame([(4,), (4,), (-1,)], "id bigint"), skewed, "id")
+        assert ("BroadcastHashJoin" in final_plan(fetched)) == narrowed
+    assert tuples(fetched) == [(-1, None), (4, 4), (4, 4)]
+
+
 def test_null_keys_look_up_nothing(spark):
     rows = spark.createDataFrame([(None,), (1,)], "key int")
     assert tuples(lookup(rows, rows.withColumn("found", F.lit(True)), "key")) == [(None, None), (1, True)]
@@ -113,7 +131,8 @@ def test_the_shortlist_is_cut_before_its_shuffle(spark, extract):
 
 
 @pytest.mark.parametrize(
-    "name", ["ordered_offers", "type_properties", "comparable_sales", "relisted_properties", "buyer_exposure", "report_pivot"]
+    "name",
+    ["ordered_offers", "type_properties", "comparable_sales", "relisted_properties", "buyer_exposure", "report_pivot"],
 )
 def test_large_results_need_no_single_task_no_pairing_and_no_python(spark, extract, name):
     plan = final_plan(JOBS[name](spark, extract))

@@ -12,7 +12,7 @@ from deedflow.model import ENTITY_TABLES
 from deedflow.operators.validation import BrokenExtract
 from deedflow.plans import commands, loading, merges, reports
 from deedflow.sources.files import Folder
-from deedflow.sources.scratch import materialize, shared_folder
+from deedflow.sources.scratch import materialize, scratch_scope, shared_folder
 from deedflow.sources.snapshots import Snapshot
 from deedflow.workflow.commands import CommandsRejected
 from tests import samples
@@ -101,7 +101,16 @@ def test_new_listings_do_not_adopt_orphaned_offers(spark, tmp_path, cmd_ids):
     assert tuples(commands.create_properties(spark, write_extract(tmp_path, tables)), "id") == [(8,), (9,)]
 
 
-def test_a_patch_rewrites_only_the_files_that_it_touches(spark, tmp_path):
+def test_the_sweep_rewrites_only_the_files_with_overdue_offers(spark, large_tables, tmp_path):
+    for offer in samples.village()["offers"]:
+        write_table(tmp_path / "in" / "offers.parquet" / f"{offer['id']}.parquet", "offers", [offer])
+    swept = commands.expire_offers(spark, str(tmp_path / "in"), tmp_path / "out")
+    published = load_tables(spark, tmp_path / "out").offers
+    assert tuples(published) == tuples(swept.drop("expired_now"))
+    assert sum("/in/" in file for file in published.inputFiles()) == 7
+
+
+def test_a_patch_rewrites_only_the_files_that_it_touches(spark, large_tables, tmp_path):
     source = tmp_path / "odd [name] 100%"
     for part in range(20):
         rows = samples.table("partners", *((part * 10 + n, "old") for n in range(10)))
@@ -144,7 +153,11 @@ def test_merging_the_offer_log_again_changes_nothing(spark, crowded_extract, tmp
     assert tuples(merges.merge_offer_changes(spark, str(tmp_path))) == tuples(once)
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    rows = materialize(spark.range(3).withColumn("noise", F.rand()))
-    assert all(Path(shared_folder(spark)).name in file for file in rows.inputFiles())
-    assert tuples(rows) == tuples(rows.repartition(2))
+def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    with scratch_scope(spark):
+        rows = materialize(spark.range(3).withColumn("noise", F.rand()))
+        assert all(str(shared) in file for file in rows.inputFiles())
+        assert tuples(rows) == tuples(rows.repartition(2))
+    assert set(shared.iterdir()) == before

@@ -12,7 +12,7 @@ from deedflow.sources.snapshots import Snapshot
 from deedflow.streaming import jobs, jobs_sql
 from deedflow.streaming.follow import Pace
 from tests import samples
-from tests.support import assert_matches_sql, read_extract, tuples, write_extract, write_table
+from tests.support import assert_matches_sql, read_extract, side_by_side, tuples, write_extract, write_table
 
 FOLLOWED = {
     jobs.stream_offer_intake: ["commands"],
@@ -27,17 +27,38 @@ FOLLOWED = {
 FILE_BY_FILE = Pace(files_per_batch=1)
 
 
-def _stopping(publish, after_publishing: bool):
-    def stop(*arguments):
-        if after_publishing:
-            publish(*arguments)
-        raise InterruptedError("stopped by the test")
+@pytest.fixture
+def stops(monkeypatch) -> dict[str, bool]:
+    """The output folders whose next batch is to be stopped, and whether that happens after it is published."""
+    planned, publish = {}, Snapshot.publish
 
-    return stop
+    def publish_or_stop(snapshot, changes, path, *arguments):
+        after_publishing = planned.pop(path, None)
+        published = None if after_publishing is False else publish(snapshot, changes, path, *arguments)
+        if after_publishing is not None:
+            raise InterruptedError("stopped by the test")
+        return published
+
+    monkeypatch.setattr(Snapshot, "publish", publish_or_stop)
+    return planned
+
+
+def test_a_stream_without_files_publishes_the_stored_state(spark, tmp_path):
+    source = write_extract(tmp_path / "in", {"listings": samples.village()["listings"]})
+    (tmp_path / "in" / "listing_changes.parquet").mkdir()
+    assert tuples(jobs.stream_dashboard_kpis(spark, source, tmp_path / "out")) == [(6, 2, 2, 1401, 901)]
+
+    deletion = samples.table("listing_changes", (1, "delete", samples.NOW, 2))
+    write_table(tmp_path / "in" / "listing_changes.parquet" / "first.parquet", "listing_changes", deletion)
+    assert tuples(jobs.stream_dashboard_kpis(spark, source, tmp_path / "out")) == [(5, 2, 2, 901, 901)]
 
 
 @pytest.mark.parametrize("job", FOLLOWED)
-def test_late_files_and_stops_change_nothing(spark, crowded_extract, tmp_path, monkeypatch, job):
+def test_late_files_and_stops_change_nothing(request, spark, crowded_extract, large_tables, stops, tmp_path, job):
+    side_by_side(request, lambda job: _check_interrupted(spark, job, crowded_extract, stops, tmp_path / job.__name__))
+
+
+def _check_interrupted(spark, job, crowded_extract, stops, tmp_path):
     tables, output = read_extract(crowded_extract), tmp_path / "out"
     logs = {name: random.Random(0).sample(tables[name], len(tables[name])) for name in FOLLOWED[job]}
     source = write_extract(tmp_path / "in", {name: rows for name, rows in tables.items() if name not in logs})
@@ -48,11 +69,13 @@ def test_late_files_and_stops_change_nothing(spark, crowded_extract, tmp_path, m
 
     for part, after_publishing in enumerate([True, False]):
         deliver(part)
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            patched.setattr(Snapshot, "publish", _stopping(Snapshot.publish, after_publishing))
+        stops[str(output)] = after_publishing
+        with pytest.raises(StreamingQueryException, match="stopped by the test"):
             job(spark, source, output, FILE_BY_FILE)
     deliver(2)
-    assert_matches_sql(job(spark, source, output, FILE_BY_FILE), crowded_extract, getattr(jobs_sql, job.__name__.upper()))
+    assert_matches_sql(
+        job(spark, source, output, FILE_BY_FILE), crowded_extract, getattr(jobs_sql, job.__name__.upper())
+    )
     assert Snapshot.open(spark, output).version == 3
 
     if job is jobs.stream_offer_intake:
@@ -61,16 +84,6 @@ def test_late_files_and_stops_change_nothing(spark, crowded_extract, tmp_path, m
         assert len(set(offer_ids)) == len(offer_ids) == len(tables["offers"]) + published.applied_commands.count()
 
 
-def test_a_stream_without_files_publishes_the_stored_state(spark, tmp_path):
-    source = write_extract(tmp_path / "in", {"listings": samples.village()["listings"]})
-    (tmp_path / "in" / "listing_changes.parquet").mkdir()
-    assert tuples(jobs.stream_dashboard_kpis(spark, source, tmp_path / "out")) == [(6, 2, 2, 1401, 901)]
-
-    deletion = samples.table("listing_changes", (1, "delete", samples.NOW, 2))
-    write_table(tmp_path / "in" / "listing_changes.parquet" / "first.parquet", "listing_changes", deletion)
-    assert tuples(jobs.stream_dashboard_kpis(spark, source, tmp_path / "out")) == [(5, 2, 2, 901, 901)]
-
-
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, village, tmp_path):
     with ThreadPoolExecutor() as pool:
         run = pool.submit(jobs.stream_invoice_revenue, spark, village, tmp_path, Pace(interval="1 second"))

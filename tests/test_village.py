@@ -48,7 +48,11 @@ def test_publishing_the_report_again_replaces_its_views(spark, village, crowded_
 
 
 def test_trend_uses_local_months_but_this_month_starts_at_utc_midnight(spark, village):
-    assert tuples(reports.monthly_trend(spark, village)) == [("2024-01", 1900, 5), ("2024-02", 901, 1), ("2024-03", 0, 2)]
+    assert tuples(reports.monthly_trend(spark, village)) == [
+        ("2024-01", 1900, 5),
+        ("2024-02", 901, 1),
+        ("2024-03", 0, 2),
+    ]
     assert ids(reports.report_this_month(spark, village)) == [5, 6]
 
 
@@ -91,7 +95,9 @@ def test_searches(spark, village):
     assert ids(lists.overdue_offers(spark, village)) == [2]
     assert ids(lists.actionable_offers(spark, village)) == [1, 2, 7, 8]
     assert ids(lists.price_floor_violations(spark, village, ratio=0.95)) == [3]
-    assert tuples(lists.search_read(spark, village, "offers", ["price > 1000", "partner_id = 1"], ["price"])) == [(4, 1900)]
+    assert tuples(lists.search_read(spark, village, "offers", ["price > 1000", "partner_id = 1"], ["price"])) == [
+        (4, 1900)
+    ]
 
 
 @pytest.mark.parametrize("top_k_rows", [0, 100])
@@ -136,7 +142,11 @@ def test_the_first_eligible_acceptance_wins_not_the_highest(run):
         (3, "already_sold", None),
         (4, "already_sold", None),
     ]
-    assert tuples(after.offers.where("property_id = 1"), "id", "status") == [(1, "accepted"), (2, "refused"), (3, "expired")]
+    assert tuples(after.offers.where("property_id = 1"), "id", "status") == [
+        (1, "accepted"),
+        (2, "refused"),
+        (3, "expired"),
+    ]
     assert tuples(after.listings.where("id = 1"), "state", "selling_price", "invoice_id") == [("sold", 900, 3)]
     assert tuples(after.invoice_lines, "move_id", "name", "price_unit") == [(3, "Sale of River Villa", 900)]
 
@@ -153,7 +163,9 @@ def test_a_new_offer_gets_its_buyer_and_deadline(run):
         (2, "offer_on_sold", None, None, None),
         (4, None, 2, 7, date(2024, 3, 22)),
     ]
-    assert tuples(after.rejected_commands, "cmd_id", "message") == [(2, "The listing is sold and takes no more offers.")]
+    assert tuples(after.rejected_commands, "cmd_id", "message") == [
+        (2, "The listing is sold and takes no more offers.")
+    ]
 
 
 def test_at_the_close_of_day_an_overdue_rival_expires_and_a_new_one_is_refused(run):
