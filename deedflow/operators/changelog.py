@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from deedflow.model import CHANGE_COLUMNS
 from deedflow.operators.report import offers_on, property_report, with_offer_measures
+from deedflow.scaling.joins import fetch
 from deedflow.scaling.running import Ordering, latest, total
 from deedflow.sources.scratch import materialize
-from deedflow.tables import Changes, Patch, Tables, union_all
+from deedflow.tables import Changes, InOrder, Patch, Tables, union_all
 
 VERSIONED_COLUMNS = ("state", "expected_price", "selling_price")
 
@@ -27,7 +28,7 @@ def newest_changes(log: DataFrame, merged: DataFrame | None = None) -> DataFrame
     others = [column for column in log.columns if column != "id"]
     newest = log.groupBy("id").agg(F.max_by(F.struct(*others), "change_id").alias("change")).select("id", "change.*")
     if merged is not None:
-        newest = newest.join(merged.select("id", F.col("change_id").alias("merged_id")), "id", "left")
+        newest = fetch(newest, merged.select("id", F.col("change_id").alias("merged_id")), "id")
         newest = newest.where(F.col("merged_id").isNull() | (F.col("change_id") > F.col("merged_id")))
     return newest.select(log.columns)
 
@@ -58,12 +59,12 @@ def merge_offers_and_cascade(tables: Tables, offer_log: DataFrame, listing_log:
     listing_fates = union_all(listing_log.select(*CHANGE_COLUMNS, "id"), tables.get("merged_listing_changes"))
     deleted_listings = newest_changes(listing_fates).where(_is_delete())
     orphans = materialize(offers_on(tables.after(changes).offers, deleted_listings).select("id"))
-    return changes | {"offers": changes["offers"].then(Patch(deletes=orphans))}
+    return changes | {"offers": InOrder(changes["offers"], Patch(deletes=orphans))}
 
 
 def _listings_of_changed_offers(offers: DataFrame, patch: Patch) -> DataFrame:
     """Where the changed offers were and where they are now, as ``id``; an offer that moves affects both."""
-    before = offers.join(patch.displaced_keys, "id", "left_semi")
+    before = offers.join(patch.touched_keys, "id", "left_semi")
     return before.select("property_id").union(patch.upserts.select("property_id")).toDF("id")
 
 
@@ -90,7 +91,7 @@ def report_patch(tables: Tables, listings: Patch, offers: Patch) -> Patch:
             offers.apply(tables.offers), touched
         )
     )
-    return Patch(upserts=rows, deletes=listings.deletes)
+    return Patch(upserts=materialize(rows), deletes=listings.deletes)
 
 
 def listing_history(listings: DataFrame, log: DataFrame, columns: Sequence[str] = VERSIONED_COLUMNS) -> DataFrame:

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
@@ -24,8 +24,8 @@ from pyspark.sql.types import StructType
 from deedflow.model import SCHEMAS
 from deedflow.scaling.joins import is_large
 from deedflow.sources.files import Folder, literal_glob
-from deedflow.sources.scratch import materialize, output_folder, scratch_scope
-from deedflow.tables import Changes, Patch, Tables, Update, union_all
+from deedflow.sources.scratch import output_folder, scratch_scope
+from deedflow.tables import Changes, Edit, Patch, Tables, union_all
 
 _MANIFESTS = "manifests"
 
@@ -141,17 +141,15 @@ class Snapshot(Mapping[str, DataFrame]):
             }
         return Snapshot(self.spark, self.stored | {name: done.result() for name, done in writes.items()})
 
-    def _edited(self, name: str, edit: Patch | Update) -> tuple[tuple[str, ...], DataFrame]:
+    def _edited(self, name: str, edit: Edit) -> tuple[tuple[str, ...], DataFrame]:
         """The stored files that an edit leaves alone, and the rows that replace the other files."""
         if name not in self:
             return (), edit.apply(None)
         table = self[name]
-        if isinstance(edit, Patch) and edit.displaced_keys is None:
+        if isinstance(edit, Patch) and edit.touched_keys is None:
             return self.stored[name].paths, edit.inserts.select(table.columns)
         if not is_large(table):
             return (), edit.apply(table)
-        if isinstance(edit, Patch) and edit.upserts is not None:
-            edit = replace(edit, upserts=materialize(edit.upserts))
         # One row per file comes back, which is no more than Spark's own listing of the table holds.
         flagged = edit.flag(table.withColumn("file", F.col("_metadata.file_path")), "hit")
         files = flagged.groupBy("file").agg(F.bool_or("hit")).collect()

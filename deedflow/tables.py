@@ -6,6 +6,7 @@ from collections import ChainMap
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,43 +22,49 @@ def union_all(*frames: DataFrame | None) -> DataFrame | None:
 class Patch:
     """The rows that a job changes in one table, so that the unchanged ones need not pass through the job.
 
-    ``inserts`` have keys that are new to the table, ``upserts`` replace the row with their key or add it, and
-    ``deletes`` holds keys to remove. A key appears in at most one of the three.
+    ``inserts`` are rows with new keys, and ``upserts`` replace the row with their key or add it. ``updates`` hold the
+    key and just the columns to set, and ``deletes`` the keys to remove. A key appears in at most one of the four.
     """
 
     inserts: DataFrame | None = None
     upserts: DataFrame | None = None
+    updates: DataFrame | None = None
     deletes: DataFrame | None = None
     key: str = "id"
 
     @property
-    def displaced_keys(self) -> DataFrame | None:
-        """The keys whose stored rows have to go; None when the patch only appends."""
-        return union_all(*(rows.select(self.key) for rows in (self.upserts, self.deletes) if rows is not None))
-
-    def apply(self, table: DataFrame | None) -> DataFrame | None:
-        displaced = self.displaced_keys
-        if table is not None and displaced is not None:
-            table = table.join(displaced, self.key, "left_anti").select(table.columns)
-        return union_all(table, self.upserts, self.inserts)
+    def touched_keys(self) -> DataFrame | None:
+        """The keys of the stored rows that may change; None when the patch only appends."""
+        return self._keys(self.upserts, self.updates, self.deletes)
+
+    def _keys(self, *parts: DataFrame | None) -> DataFrame | None:
+        return union_all(*(rows.select(self.key) for rows in parts if rows is not None))
+
+    def apply(self, table: DataFrame | None) -> DataFrame:
+        """The patched table. A table that doesn't exist yet is made of the patch's rows."""
+        return union_all(None if table is None else self._edit_stored(table), self.upserts, self.inserts)
+
+    def _edit_stored(self, table: DataFrame) -> DataFrame:
+        rows, displaced = table, self._keys(self.upserts, self.deletes)
+        if displaced is not None:
+            rows = rows.join(displaced, self.key, "left_anti")
+        if self.updates is not None:
+            columns, new = self.updates.drop(self.key).columns, F.col("_new")
+            rows = rows.join(self.updates.select(self.key, F.struct(columns).alias("_new")), self.key, "left")
+            rows = Sweep(new.isNotNull(), {column: new[column] for column in columns}).apply(rows)
+        return rows.select(table.columns)
 
     def flag(self, table: DataFrame, name: str) -> DataFrame:
-        """``table`` with a column that is true on the rows that the patch replaces or removes."""
-        return table.join(self.displaced_keys.withColumn(name, F.lit(True)), self.key, "left").fillna({name: False})
-
-    def then(self, later: Patch) -> Patch:
-        """One patch with the effect of this one followed by ``later``."""
-        revived = union_all(later.inserts, later.upserts)
-        deletes = self.deletes
-        if deletes is not None and revived is not None:
-            deletes = deletes.join(revived, self.key, "left_anti")
-        rows = later.apply(union_all(self.inserts, self.upserts))
-        return Patch(upserts=rows, deletes=union_all(deletes, later.deletes), key=self.key)
+        """``table`` with a column that is true on the rows that the patch touches."""
+        keys = self.touched_keys
+        if keys is None:
+            return table.withColumn(name, F.lit(False))
+        return table.join(keys.withColumn(name, F.lit(True)), self.key, "left").fillna({name: False})
 
 
 @dataclass(frozen=True)
-class Update:
-    """New ``values`` for the rows that meet a condition. Unlike a patch, it is applied without any join."""
+class Sweep:
+    """New ``values`` for all rows that meet a condition. Unlike a patch, it never shuffles the table by its key."""
 
     where: Column
     values: Mapping[str, Column]
@@ -66,16 +73,31 @@ class Update:
         return table.withColumns({c: F.when(self.where, new).otherwise(F.col(c)) for c, new in self.values.items()})
 
     def flag(self, table: DataFrame, name: str) -> DataFrame:
-        """``table`` with a column that is true on the rows that the update changes."""
         return table.withColumn(name, F.coalesce(self.where, F.lit(False)))
 
-    def as_patch(self, table: DataFrame) -> Patch:
-        return Patch(upserts=self.apply(table.where(self.where)))
 
+class InOrder:
+    """Several edits of one table, each applied to the result of the one before. The table is still written once."""
+
+    def __init__(self, *edits: Edit) -> None:
+        self._edits = edits
+
+    def apply(self, table: DataFrame) -> DataFrame:
+        return reduce(lambda rows, edit: edit.apply(rows), self._edits, table)
+
+    def flag(self, table: DataFrame, name: str) -> DataFrame:
+        """The first edit to change a row sees it as stored, so each edit can be asked about the stored rows."""
+        flags = [f"{name}_{number}" for number in range(len(self._edits))]
+        for edit, flag in zip(self._edits, flags):
+            table = edit.flag(table, flag)
+        return table.withColumn(name, reduce(or_, map(F.col, flags))).drop(*flags)
+
+
+Edit = Patch | Sweep | InOrder
 
-# What a job does to each table that it touches. A DataFrame replaces the table, and a Patch or an Update edits it.
-# A function derives the table from the others, as they are after their own changes.
-Changes = Mapping[str, DataFrame | Patch | Update | Callable[["Tables"], DataFrame]]
+# What a job does to each table that it touches: a DataFrame replaces the table, an edit changes some of its rows,
+# and a function derives it from the other tables as they are after their own changes.
+Changes = Mapping[str, DataFrame | Edit | Callable[["Tables"], DataFrame]]
 
 
 class Tables:

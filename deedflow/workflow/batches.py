@@ -7,8 +7,7 @@ from deedflow.clock import Clock
 from deedflow.functions.rules import is_pending
 from deedflow.model import CALL_COLUMNS, STATUSES
 from deedflow.operators.report import property_report
-from deedflow.sources.scratch import materialize
-from deedflow.tables import Patch, Tables, union_all
+from deedflow.tables import InOrder, Tables, union_all
 from deedflow.workflow import listings, offers, sales
 from deedflow.workflow.commands import Outcome
 
@@ -20,8 +19,7 @@ def close_sales_day(tables: Tables, clock: Clock) -> Outcome:
     refused, but can't be accepted yet: no queued command knows their ids.
     """
     intake = offers.create_offers(tables, clock)
-    sweep = offers.expiry(clock).as_patch(tables.after(intake.changes).offers)
-    morning = Patch(upserts=materialize(intake.changes["offers"].then(sweep).upserts))
+    morning = InOrder(intake.changes["offers"], offers.expiry(clock))
     selling = sales.accept_offers(tables.after({"offers": morning}), clock)
 
     def day_report(closed: Tables) -> DataFrame:
@@ -31,7 +29,7 @@ def close_sales_day(tables: Tables, clock: Clock) -> Outcome:
         return report.join(sold_now, "id", "left").fillna({"sold_now": False})
 
     verdicts = union_all(*(stage.verdicts.select(*CALL_COLUMNS, "reason") for stage in (intake, selling)))
-    all_day = morning.then(selling.changes["offers"])
+    all_day = InOrder(morning, selling.changes["offers"])
     return Outcome(verdicts, {**selling.changes, "offers": all_day, "day_report": day_report})
 
 

@@ -12,6 +12,8 @@ The queue is never walked in order. It is taken apart along what depends on what
 Commands that share a ``request_id`` stand or fall on their own here; ``workflow.requests`` treats them as a whole.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from deedflow.operators.access import Policy
 from deedflow.scaling.joins import keyed, lookup
 from deedflow.scaling.running import Ordering, as_of, highest, latest
 from deedflow.sources.scratch import materialize, materialize_counting
-from deedflow.tables import Patch, Tables, union_all
+from deedflow.tables import InOrder, Patch, Tables, union_all
 from deedflow.workflow import commands as cmd
 from deedflow.workflow import invoicing, listings, offers, property_types, sales
 from deedflow.workflow.commands import Outcome, is_verb, sets, succeeded
@@ -76,8 +78,8 @@ def apply_command_log(tables: Tables, clock: Clock) -> Outcome:
     sold = listing_history.where(sales.is_sale())
     changes = {
         **types.changes,
-        "listings": _listings_patch(tables, named, listing_history, new_listings, clock),
-        "offers": _offers_patch(tables, named, offer_history, sold, new_offers, clock),
+        "listings": _listing_edits(named, listing_history, new_listings, clock),
+        "offers": _offer_edits(tables, named, offer_history, sold, new_offers, clock),
         **invoicing.post(invoicing.bills(sold, clock)),
     }
     return Outcome(all_verdicts, changes)
@@ -218,32 +220,33 @@ def _new_records(
     )
 
 
-def _listings_patch(tables: Tables, named: Tables, history: DataFrame, new_listings: Outcome, clock: Clock) -> Patch:
-    edited = sales.listings_after(history, listings.EDITABLE_FIELDS, named.listings.drop("deleted_at"), clock)
-    patch = Patch(upserts=materialize(union_all(edited, new_listings.changes["listings"].inserts)))
-    cleared = property_types.clear_types(patch.apply(tables.listings), _deleted(named.property_types))
-    return patch.then(Patch(upserts=materialize(cleared.upserts))).then(Patch(deletes=_deleted(named.listings)))
+def _listing_edits(named: Tables, history: DataFrame, new_listings: Outcome, clock: Clock) -> InOrder:
+    return InOrder(
+        sales.replayed_listings(history, listings.EDITABLE_FIELDS, clock),
+        Patch(deletes=_deleted(named.listings)),
+        new_listings.changes["listings"],
+        property_types.clear_types(_deleted(named.property_types)),
+    )
 
 
-def _offers_patch(
+def _offer_edits(
     tables: Tables, named: Tables, history: DataFrame, sold: DataFrame, new_offers: Outcome, clock: Clock
-) -> Patch:
+) -> InOrder:
     """Each offer as its own last call left it, followed by what became of its listing after that call."""
     created = new_offers.verdicts.where(succeeded()).select(*OFFER_COLUMNS, F.col("cmd_id").alias("last_call"))
-    own = Patch(
-        upserts=materialize(union_all(_offers_after(history, sold, named, clock), created)),
-        deletes=_deleted(named.offers),
-    )
+    called = materialize(union_all(_offers_after(history, sold, named, clock), created))
+    own = Patch(upserts=called, deletes=_deleted(named.offers))
 
     last_sales = sold.groupBy("property_id").agg(F.max("cmd_id").alias("last_sale"))
     fates = last_sales.join(_deleted(named.listings, "property_id"), "property_id", "full")
-    orphaned = F.col("deleted_at").isNotNull()
-    hit = lookup(own.apply(tables.offers), fates, "property_id", "inner")
-    hit = materialize(hit.where(orphaned | (is_pending() & _sold_since("last_call"))))
-    aftermath = Patch(
-        upserts=offers.decided(hit.where(~orphaned), REFUSED, clock), deletes=hit.where(orphaned).select("id")
+    orphaned, outsold = F.col("deleted_at").isNotNull(), is_pending() & _sold_since("last_call")
+    hit = lookup(own.apply(tables.offers), fates, "property_id", "inner").where(orphaned | outsold)
+    hit = materialize(hit.select("id", "deleted_at"))
+    return InOrder(
+        replace(own, upserts=called.drop("last_call")),
+        cmd.edited(hit.where(~orphaned).select("id", F.lit(REFUSED).alias("status")), clock),
+        Patch(deletes=hit.where(orphaned)),
     )
-    return Patch(upserts=own.upserts.drop("last_call"), deletes=own.deletes).then(aftermath)
 
 
 def _offers_after(history: DataFrame, sold: DataFrame, named: Tables, clock: Clock) -> DataFrame:

@@ -132,14 +132,14 @@ def last_call(calls: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return calls.groupBy(F.col(key).alias("id")).agg(last).select("id", "last.*")
 
 
-def touched(rows: DataFrame, clock: Clock) -> DataFrame:
-    return rows.withColumn("write_date", instant(clock.now))
+def edited(values: DataFrame, clock: Clock) -> Patch:
+    """The patch that gives each ``id`` the values beside it, and renews its ``write_date``."""
+    return Patch(updates=values.withColumn("write_date", instant(clock.now)))
 
 
-def edited_rows(table: DataFrame, edits: DataFrame, clock: Clock) -> DataFrame:
-    """The rows of ``table`` that ``edits`` names by ``id``, with its other columns set and ``write_date`` renewed."""
-    unchanged = table.drop(*(column for column in edits.columns if column != "id"))
-    return touched(unchanged.join(edits, "id"), clock).select(table.columns)
+def targets(verdicts: DataFrame, key: str) -> DataFrame:
+    """The distinct records, as ``id``, on which a call succeeded."""
+    return verdicts.where(succeeded()).select(F.col(key).alias("id")).distinct()
 
 
 def settle(calls: DataFrame, always: Sequence[Column | str] = (), on_success: Sequence[str] = ()) -> DataFrame:

@@ -27,5 +27,5 @@ def test_on_the_extract(request, spark, extract, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_ties_nulls_and_hot_keys(request, spark, crowded_extract, name):
+def test_on_ties_nulls_and_hot_keys(request, spark, crowded_extract, large_tables, name):
     side_by_side(request, _check_on(spark, crowded_extract))

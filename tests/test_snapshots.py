@@ -14,6 +14,7 @@ from deedflow.plans import commands, loading, merges, reports
 from deedflow.sources.files import Folder
 from deedflow.sources.scratch import materialize, scratch_scope, shared_folder
 from deedflow.sources.snapshots import Snapshot
+from deedflow.tables import InOrder, Sweep
 from deedflow.workflow.commands import CommandsRejected
 from tests import samples
 from tests.samples import at, command
@@ -125,14 +126,19 @@ def test_a_patch_rewrites_only_the_files_that_it_touches(spark, large_tables, tm
     assert sum("/data/" not in file for file in after.inputFiles()) == 18
 
 
-def test_patches_compose(spark):
+def test_edits_apply_in_order_and_flag_the_stored_rows_that_they_touch(spark):
     def rows(label, *ids):
         return spark.createDataFrame([(n, label) for n in ids], "id int, label string")
 
-    first = Patch(inserts=rows("first", 5, 6), upserts=rows("first", 1, 2), deletes=rows("", 3, 4))
-    second = Patch(inserts=rows("second", 3), upserts=rows("second", 1, 5), deletes=rows("", 2, 6))
-    stored = rows("stored", 0, 1, 2, 3, 4)
-    assert tuples(first.then(second).apply(stored)) == tuples(second.apply(first.apply(stored)))
+    edits = InOrder(
+        Patch(inserts=rows("first", 6, 7)),
+        Patch(upserts=rows("first", 1, 2), deletes=rows("", 3, 4)),
+        Patch(inserts=rows("second", 3), updates=rows(None, 1, 6, 99), deletes=rows("", 2)),
+        Sweep((F.col("label") == "first") | (F.col("id") == 5), {"label": F.lit("swept")}),
+    )
+    stored = rows("stored", *range(6))
+    assert dict(tuples(edits.apply(stored))) == {0: "stored", 1: None, 3: "second", 5: "swept", 6: None, 7: "swept"}
+    assert tuples(edits.flag(stored, "hit").where("NOT hit"), "id") == [(0,)]
 
 
 def test_a_written_snapshot_needs_no_earlier_folder(spark, village, tmp_path):
