@@ -71,4 +71,4 @@ def offer_acceptance_model(
         F.count_if(in_split(TEST)).alias("test_rows"),
         F.lit(area).cast("double").alias("area_under_roc"),
     )
-    return Scored(scored.select("id", "split", "label", "probability"), quality)
+    return Scored(scored.select("id", "split", "label", "probability"), quality, fitted=has_both_labels(TRAIN))

@@ -80,7 +80,7 @@ def _fit_log_linear(
         median_error(F.log(predicted)).alias("median_log_error"),
         median_error(F.lit(median)).alias("baseline_log_error"),
     )
-    return Scored(predictions, quality)
+    return Scored(predictions, quality, fitted=quartiles is not None)
 
 
 def _pipeline() -> Pipeline:

@@ -17,10 +17,14 @@ TEST_FROM = datetime(2023, 10, 1)
 
 @dataclass(frozen=True)
 class Scored:
-    """A prediction for every row, and one row that describes the model's quality on the held-out ones."""
+    """A prediction for every row, and one row that describes the model's quality on the held-out ones.
+
+    Without anything to learn from, no model is ``fitted`` and the predictions are null.
+    """
 
     predictions: DataFrame
     quality: DataFrame
+    fitted: bool
 
 
 def split_by_time(label: Column, time: Column, test_from: datetime) -> Column:

@@ -13,6 +13,7 @@ from deedflow.clock import Clock
 from deedflow.functions import rules
 from deedflow.functions.dates import local_month, month_label, months_from_to
 from deedflow.scaling.joins import keyed, lookup
+from deedflow.tables import Tables
 
 MEASURES = ("selling_price", "expected_price", "best_offer", "offer_count", "days_to_sell")
 REPORT_COLUMNS = (
@@ -51,6 +52,11 @@ def property_report(listings: DataFrame, offers: DataFrame, **counts: Column) ->
     return measured.withColumn("property_id", F.col("id")).select(*REPORT_COLUMNS, *counts)
 
 
+def report_of(tables: Tables) -> DataFrame:
+    """The ``report`` table where a snapshot keeps one up to date; else the report of its listings and offers."""
+    return tables.report if "report" in tables else property_report(tables.listings, tables.offers)
+
+
 def offers_on(offers: DataFrame, listings: DataFrame) -> DataFrame:
     """The offers of some listings. When those are few, this spares the report from grouping all offers."""
     return lookup(offers, keyed(listings, "property_id"), "property_id", "left_semi")

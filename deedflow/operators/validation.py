@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedflow import reasons
-from deedflow.functions.rules import below_floor, first_reason
+from deedflow.functions.rules import Check, below_floor, first_reason
 from deedflow.model import ENTITY_TABLES, SCHEMAS, STATES, STATUSES
 from deedflow.scaling.joins import keyed, lookup
 from deedflow.sources.scratch import materialize
@@ -56,34 +56,19 @@ def _dangling_links(tables: Tables) -> DataFrame:
     return union_all(*(rows.select(key).distinct().join(keyed(to, key), key, "left_anti") for rows, key, to in links))
 
 
-def _with_link_check(rows: DataFrame, dangling: DataFrame, *keys: str) -> DataFrame:
-    """Add ``dangles``: whether any of the link columns points at no row."""
-    rows = rows.withColumn("dangles", F.lit(False))
+def _with_faults(rows: DataFrame, faults: DataFrame, *keys: str) -> DataFrame:
+    """Add ``<key>_fault`` for each link column: what is wrong with the row that it points at, if anything."""
     for key in keys:
-        rows = lookup(rows, dangling.select(key, F.lit(True).alias("unknown")), key)
-        rows = rows.withColumn("dangles", F.coalesce("unknown", "dangles")).drop("unknown")
+        rows = lookup(rows, faults.select(key, F.col("fault").alias(f"{key}_fault")), key)
     return rows
 
 
-def _judge_listings(listings: DataFrame, dangling: DataFrame) -> DataFrame:
-    reason = first_reason(
-        (~F.col("state").isin(*STATES), reasons.INVALID_VALUE),
-        (F.col("dangles"), reasons.UNKNOWN_REFERENCE),
-        (below_floor(F.col("selling_price"), F.col("expected_price")), reasons.BELOW_PRICE_FLOOR),
-    )
-    checked = _with_link_check(listings, dangling, "property_type_id", "invoice_id")
-    return checked.select(*listings.columns, reason.alias("reason"))
+def _rejected(rows: DataFrame, columns: list[str], *checks: Check) -> DataFrame:
+    return materialize(rows.select(*columns, first_reason(*checks).alias("reason")).dropna(subset="reason"))
 
 
-def _judge_offers(offers: DataFrame, dangling: DataFrame, rejected_listings: DataFrame) -> DataFrame:
-    reason = first_reason(
-        (~F.col("status").isin(*STATUSES), reasons.INVALID_VALUE),
-        (F.col("dangles"), reasons.UNKNOWN_REFERENCE),
-        (F.col("parent_rejected"), reasons.PARENT_REJECTED),
-    )
-    parents = keyed(rejected_listings, "property_id", F.lit(True).alias("parent_rejected"))
-    checked = lookup(_with_link_check(offers, dangling, "property_id", "partner_id"), parents, "property_id")
-    return checked.select(*offers.columns, reason.alias("reason"))
+def _dangles(key: str) -> Check:
+    return F.col(f"{key}_fault") == reasons.UNKNOWN_REFERENCE, reasons.UNKNOWN_REFERENCE
 
 
 def split_extract(tables: Tables) -> dict[str, DataFrame]:
@@ -92,13 +77,27 @@ def split_extract(tables: Tables) -> dict[str, DataFrame]:
     Links are checked on distinct keys, and rows are joined only to the keys that failed. As long as those are few,
     no whole row is shuffled.
     """
-    dangling, rejected = materialize(_dangling_links(tables)), F.col("reason").isNotNull()
-    listings = _judge_listings(tables.listings, dangling)
-    bad_listings = materialize(listings.where(rejected))
-    offers = _judge_offers(tables.offers, dangling, bad_listings)
+    dangling = materialize(_dangling_links(tables)).withColumn("fault", F.lit(reasons.UNKNOWN_REFERENCE))
+    bad_listings = _rejected(
+        _with_faults(tables.listings, dangling, "property_type_id", "invoice_id"),
+        tables.listings.columns,
+        (~F.col("state").isin(*STATES), reasons.INVALID_VALUE),
+        _dangles("property_type_id"),
+        _dangles("invoice_id"),
+        (below_floor(F.col("selling_price"), F.col("expected_price")), reasons.BELOW_PRICE_FLOOR),
+    )
+    bad_parents = keyed(bad_listings, "property_id", F.lit(reasons.PARENT_REJECTED).alias("fault"))
+    bad_offers = _rejected(
+        _with_faults(tables.offers, union_all(dangling, bad_parents), "property_id", "partner_id"),
+        tables.offers.columns,
+        (~F.col("status").isin(*STATUSES), reasons.INVALID_VALUE),
+        _dangles("property_id"),
+        _dangles("partner_id"),
+        (F.col("property_id_fault").isNotNull(), reasons.PARENT_REJECTED),
+    )
     return {name: tables[name] for name in ENTITY_TABLES} | {
-        "listings": listings.where(~rejected).drop("reason"),
-        "offers": offers.where(~rejected).drop("reason"),
+        "listings": tables.listings.join(bad_listings, "id", "left_anti"),
+        "offers": tables.offers.join(bad_offers, "id", "left_anti"),
         "quarantined_listings": bad_listings,
-        "quarantined_offers": offers.where(rejected),
+        "quarantined_offers": bad_offers,
     }

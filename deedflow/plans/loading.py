@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from deedflow.model import ENTITY_TABLES
 from deedflow.operators import validation
-from deedflow.operators.report import property_report
+from deedflow.operators.report import report_of
 from deedflow.sources.snapshots import Snapshot, publish_once
 from deedflow.tables import Changes, Tables, union_all
 
 REPORT_VIEW = "property_report"
 
+# How a compact copy sorts its large tables. With a listing's offers side by side, grouping them is nearly done before
+# the shuffle; ``id`` comes second so that a very busy listing still spreads over many files.
+_SORT_KEYS = {"listings": ["id"], "offers": ["property_id", "id"], "invoices": ["id"]}
+
 
 def _inventory(tables: dict[str, DataFrame]) -> DataFrame:
     sizes = F.count("*").alias("row_count"), F.min("id").alias("lowest_id"), F.max("id").alias("highest_id")
@@ -27,7 +31,7 @@ def publish_views(tables: Tables, names: list[str]) -> None:
     """Make some tables, and the report as ``property_report``, available to SQL. Earlier definitions are replaced."""
     for name in names:
         tables[name].createOrReplaceTempView(name)
-    property_report(tables.listings, tables.offers).createOrReplaceTempView(REPORT_VIEW)
+    report_of(tables).createOrReplaceTempView(REPORT_VIEW)
 
 
 def register_views(spark: SparkSession, source: str) -> DataFrame:
@@ -37,9 +41,18 @@ def register_views(spark: SparkSession, source: str) -> DataFrame:
     return _inventory({name: spark.table(name) for name in (*ENTITY_TABLES, REPORT_VIEW)})
 
 
+def _compacted(name: str, rows: DataFrame) -> DataFrame:
+    keys = _SORT_KEYS.get(name)
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows
+
+
 def write_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write a compact copy of all tables that needs no earlier folder. Returns the copy's inventory."""
-    published = publish_once(spark, "write_snapshot", source, output, lambda _: Snapshot.open(spark, source))
+
+    def work(_: Tables) -> Changes:
+        return {name: _compacted(name, rows) for name, rows in Snapshot.open(spark, source).items()}
+
+    published = publish_once(spark, "write_snapshot", source, output, work)
     return _inventory({name: published[name] for name in ENTITY_TABLES})
 
 

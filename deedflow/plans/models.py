@@ -31,7 +31,8 @@ def _train_and_score(
     def work(tables: Tables) -> Changes:
         path = f"{output}/models/{uuid.uuid4().hex}"
         scored = fit(*(tables[name] for name in inputs), path, test_from)
-        return {"predictions": scored.predictions, "quality": scored.quality.withColumn("model_path", F.lit(path))}
+        quality = scored.quality.withColumn("model_path", F.when(F.lit(scored.fitted), path))
+        return {"predictions": scored.predictions, "quality": quality}
 
     return publish_once(spark, fit.__name__, source, output, work, test_from).predictions
 

@@ -15,8 +15,7 @@ _GROUP_TOTALS = ("row_count", "expected_price", "selling_price", "best_offer", "
 
 
 def _report(spark: SparkSession, source: str) -> DataFrame:
-    tables = load_tables(spark, source)
-    return report.property_report(tables.listings, tables.offers)
+    return report.report_of(load_tables(spark, source))
 
 
 def property_report(spark: SparkSession, source: str) -> DataFrame:
@@ -53,7 +52,7 @@ def group_report(
 ) -> DataFrame:
     """The report grouped by type, as it opens, or by any of ``property_type_id``, ``state`` and ``month``."""
     tables = load_tables(spark, source)
-    groups = report.group_report(report.property_report(tables.listings, tables.offers), clock, by)
+    groups = report.group_report(report.report_of(tables), clock, by)
     if "property_type_id" not in by:
         return groups.select(*by, *_GROUP_TOTALS)
     return with_type_name(groups, tables.property_types).select(*by, "type_name", *_GROUP_TOTALS)
@@ -70,9 +69,9 @@ def report_drilldown(
 ) -> DataFrame:
     """Search the report by name, type name and state at once, and group what is found."""
     tables = load_tables(spark, source)
-    found = search.search_by_name(search.filter_by_state(tables.listings, states), names)
+    found = search.search_by_name(search.filter_by_state(report.report_of(tables), states), names)
     found = search.filter_by_type(found, tables.property_types, texts=types)
-    return report.group_report(report.property_report(found, tables.offers), clock, by).select(*by, *_GROUP_TOTALS)
+    return report.group_report(found, clock, by).select(*by, *_GROUP_TOTALS)
 
 
 def report_pivot(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:

@@ -1,8 +1,11 @@
 """Running a stream so that each micro-batch publishes the next version of a snapshot.
 
-A batch's id fixes its version number. If Spark repeats a batch after a stop, its version is either published
-already and skipped, or was never visible, so every row takes effect exactly once. No watermark is used: rows may be
-late without bound and must still count.
+A batch's id fixes its version number. If Spark repeats a batch after a stop, its version is either published already
+and skipped, or was never visible, so every row takes effect exactly once.
+
+Rows may be late or repeated without bound and must still count, so no watermark could ever retire any state. What a
+job has to remember is therefore kept in tables of its snapshot, which need no executor memory and change together
+with its results.
 """
 
 from collections.abc import Callable
@@ -51,11 +54,11 @@ def follow(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         nonlocal current
+        if batch_id < current.version:
+            return
         with scratch_scope(spark):
-            # Even a repeated batch is read to its end, because that is what commits the stream's own state.
-            rows = materialize(batch, spark)
-            if batch_id >= current.version:
-                current = current.publish(step(Tables(current), rows), output, origin, batch_id + 1)
+            changes = step(Tables(current), materialize(batch, spark))
+            current = current.publish(changes, output, origin, batch_id + 1)
 
     stream = read(lambda table: start.stream(table, pace.files_per_batch))
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -4,6 +4,7 @@ Each follows one or two tables of ``source`` and publishes a new version of its
 batch, where ``load_tables`` finds the newest. Started again with the same ``output``, a job goes on where it stopped.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,10 @@ from pyspark.sql import functions as F
 from deedflow.clock import BUSINESS_ZONE, EXTRACT_CLOCK, Clock
 from deedflow.model import CALL_COLUMNS, CHANGE_COLUMNS, OFFER
 from deedflow.operators import changelog
-from deedflow.sources.snapshots import load_tables
 from deedflow.streaming import steps
 from deedflow.streaming.follow import CATCH_UP, OpenStream, Pace, follow
 from deedflow.tables import Changes, Tables, union_all
 from deedflow.workflow import offers
-from deedflow.workflow.commands import without_handled_commands
 
 
 def _listing_log(open_stream: OpenStream) -> DataFrame:
@@ -28,25 +27,17 @@ def _offer_log(open_stream: OpenStream) -> DataFrame:
     return open_stream("offer_changes")
 
 
-def _first_deliveries(commands: DataFrame, verb: str, *values: str) -> DataFrame:
-    """The calls of one verb on offers. The stream's state remembers every ``cmd_id`` and drops repeats."""
-    calls = commands.where((F.col("model") == OFFER) & (F.col("verb") == verb))
-    return calls.select(*CALL_COLUMNS, "offer_id", *values).dropDuplicates(["cmd_id"])
+def _offer_commands(open_stream: OpenStream, verb: str, values: Sequence[str] = ()) -> DataFrame:
+    calls = open_stream("commands").where((F.col("model") == OFFER) & (F.col("verb") == verb))
+    return calls.select(*CALL_COLUMNS, "offer_id", *values)
 
 
 def stream_offer_intake(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP, zone: str = BUSINESS_ZONE
 ) -> DataFrame:
     """Take in new offers from the command stream, creating each exactly once. Returns all verdicts so far."""
-    at_start = load_tables(spark, source)
-
-    def read(open_stream: OpenStream) -> DataFrame:
-        return _first_deliveries(open_stream("commands"), "create", *offers.EDITABLE_FIELDS)
-
-    def step(tables: Tables, commands: DataFrame) -> Changes:
-        unhandled = without_handled_commands(at_start.after({"commands": commands})).commands
-        return steps.take_in_offers(tables, unhandled, zone)
-
+    read = partial(_offer_commands, verb="create", values=offers.EDITABLE_FIELDS)
+    step = partial(steps.take_in_offers, zone=zone)
     published = follow(spark, "stream_offer_intake", source, output, pace, read, step, zone)
     return published.verdicts.select("cmd_id", "reason", *offers.EDITABLE_FIELDS)
 
@@ -55,10 +46,7 @@ def stream_sale_winners(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each listing's winning acceptance current; a late command with a lower ``cmd_id`` takes over."""
-
-    def read(open_stream: OpenStream) -> DataFrame:
-        return _first_deliveries(open_stream("commands"), "accept")
-
+    read = partial(_offer_commands, verb="accept")
     return follow(spark, "stream_sale_winners", source, output, pace, read, steps.revise_sale_winners).sale_winners
 
 
@@ -97,7 +85,10 @@ def stream_report(spark: SparkSession, source: str, output: str | None = None, p
 def stream_dashboard_kpis(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP, clock: Clock = EXTRACT_CLOCK
 ) -> DataFrame:
-    """Publish the dashboard's five headline figures after every batch of listing changes."""
+    """Publish the dashboard's five headline figures after every batch of listing changes.
+
+    "This month" is that of ``clock``. To move on to the next, start the job again on the same output with a new clock.
+    """
 
     def read(open_stream: OpenStream) -> DataFrame:
         return open_stream("listing_changes").select(*CHANGE_COLUMNS, "id", "state", "selling_price", "write_date")

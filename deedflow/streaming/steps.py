@@ -18,7 +18,8 @@ from deedflow.workflow import offers, sales
 
 def take_in_offers(tables: Tables, commands: DataFrame, zone: str) -> Changes:
     """Judge each new offer as of the day on which it was issued, and append the accepted ones to ``offers``."""
-    calls = offers.with_listing(cmd.calls_of(tables.after({"commands": commands}), OFFER, "create"), tables.listings)
+    queue = cmd.without_handled_commands(tables.after({"commands": commands}))
+    calls = offers.with_listing(cmd.calls_of(queue, OFFER, "create"), tables.listings)
     judged = offers.judge_creates(calls, tables, local_day(F.col("issued_at"), zone))
     # The highest id is remembered, so that only the first batch has to search the offers for it.
     numbered = Tables({"offers": tables.highest_offer_id}) if "highest_offer_id" in tables else tables
@@ -34,7 +35,8 @@ def take_in_offers(tables: Tables, commands: DataFrame, zone: str) -> Changes:
 
 def revise_sale_winners(tables: Tables, commands: DataFrame) -> Changes:
     """Let each listing's standing winner meet the batch's eligible acceptances; the lowest ``cmd_id`` wins."""
-    calls = sales.screen_acceptances(tables.after({"commands": commands}))
+    uncounted = cmd.not_among(commands, tables.get("counted_commands"))
+    calls = sales.screen_acceptances(tables.after({"commands": uncounted}))
     terms = ["cmd_id", "issued_at", "offer_id", "partner_id", "selling_price"]
     contenders = (
         calls.where(cmd.succeeded() & ~F.col("too_cheap"))
@@ -50,7 +52,10 @@ def revise_sale_winners(tables: Tables, commands: DataFrame) -> Changes:
         .agg(F.min_by(F.struct(*terms), "cmd_id").alias("first"), outrun.alias("outrun_commands"))
         .select("property_id", "first.*", "outrun_commands")
     )
-    return {"sale_winners": Patch(upserts=winners, key="property_id")}
+    return {
+        "sale_winners": Patch(upserts=winners, key="property_id"),
+        "counted_commands": Patch(inserts=calls.select("cmd_id")),
+    }
 
 
 def track_overdue_offers(tables: Tables, log: DataFrame, clock: Clock) -> Changes:

@@ -18,7 +18,7 @@ from deedflow.functions.dates import instant
 from deedflow.functions.rules import Check, first_reason
 from deedflow.model import CALL_COLUMNS, ID_COLUMNS
 from deedflow.operators.access import Policy
-from deedflow.scaling.joins import fetch, keyed
+from deedflow.scaling.joins import fetch, keyed, lookup, narrow
 from deedflow.scaling.running import Ordering, latest, row_number, running
 from deedflow.sources.scratch import materialize
 from deedflow.tables import Changes, Patch, Tables, union_all
@@ -55,12 +55,17 @@ class Outcome:
             raise CommandsRejected(f"command {first.cmd_id} was rejected ({first.reason}): {first.message}")
 
 
+def not_among(commands: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """The commands whose ``cmd_id`` isn't in ``seen``."""
+    if seen is None:
+        return commands
+    return lookup(*narrow(commands, seen.select("cmd_id"), "cmd_id"), "cmd_id", "left_anti")
+
+
 def without_handled_commands(tables: Tables) -> Tables:
     """The same tables, with the queue reduced to the commands that no earlier job has applied or rejected."""
     handled = union_all(tables.get("applied_commands"), tables.get("rejected_commands"))
-    if handled is None:
-        return tables
-    return tables.after({"commands": tables.commands.dropDuplicates(["cmd_id"]).join(handled, "cmd_id", "left_anti")})
+    return tables.after({"commands": not_among(tables.commands, handled)})
 
 
 def calls_of(tables: Tables, model: str, *verbs: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from deedflow import Clock, Patch, load_tables
 from deedflow.model import ENTITY_TABLES
+from deedflow.operators.report import property_report
 from deedflow.operators.validation import BrokenExtract
 from deedflow.plans import commands, loading, merges, reports
 from deedflow.sources.files import Folder
@@ -150,7 +151,9 @@ def test_a_written_snapshot_needs_no_earlier_folder(spark, village, tmp_path):
 
 def test_a_refreshed_report_equals_a_rebuilt_one(spark, crowded_extract, tmp_path):
     assert merges.refresh_report(spark, crowded_extract, tmp_path).count() > 0
-    assert tuples(load_tables(spark, tmp_path).report) == tuples(reports.property_report(spark, str(tmp_path)))
+    published, served = load_tables(spark, tmp_path), reports.property_report(spark, str(tmp_path))
+    assert tuples(served) == tuples(property_report(published.listings, published.offers))
+    assert set(served.inputFiles()) == set(published.report.inputFiles())
     assert merges.refresh_report(spark, str(tmp_path)).count() == 0
 
 
