@@ -45,23 +45,34 @@ def dashboard_kpis(listings: DataFrame, clock: Clock) -> DataFrame:
     return kpis(listings, clock).withColumns({f"{name}_fmt": dotted_thousands(F.col(name)) for name in KPIS})
 
 
-def _invoiced(invoices: DataFrame, listings: DataFrame, by: Sequence[str]) -> DataFrame:
-    postings = sale_invoices(invoices, listings, by)
+def _shown_months(clock: Clock) -> tuple[Column, Column]:
+    last = day(clock.first_of_month)
+    return F.add_months(last, 1 - REVENUE_MONTHS), last
+
+
+def _may_be_recent(column: str, start: Column) -> Column:
+    """Drops the years before the series at the scan. A row without this date may still have another."""
+    return F.col(column).isNull() | (F.col(column) >= start)
+
+
+def _invoiced(invoices: DataFrame, listings: DataFrame, clock: Clock, by: Sequence[str] = ()) -> DataFrame:
+    first, _ = _shown_months(clock)
+    postings = sale_invoices(invoices.where(_may_be_recent("invoice_date", first)), listings, by)
     month = month_of(F.col("revenue_date"))
     return postings.select(*by, month.alias("month"), F.col("amount").alias("invoice_revenue"))
 
 
-def _sold(listings: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sales fall in the UTC month of their time. Unsold listings stay, without an amount, to keep their group."""
-    amount = F.when(rules.is_priced_sale(), F.col("selling_price"))
-    listings = listings if by else listings.where(rules.is_priced_sale())
-    return listings.select(*by, month_of(rules.sale_time()).alias("month"), amount.alias("sales_revenue"))
+def _sold(listings: DataFrame, clock: Clock, by: Sequence[str] = ()) -> DataFrame:
+    """Sales fall in the UTC month of their time. In groups, the other listings stay too, so that no group is lost."""
+    first, _ = _shown_months(clock)
+    counts = rules.is_priced_sale() & _may_be_recent("write_date", first.cast("timestamp_ntz"))
+    amount = F.when(counts, F.col("selling_price")).alias("sales_revenue")
+    return (listings if by else listings.where(counts)).select(*by, month_of(rules.sale_time()).alias("month"), amount)
 
 
 def _series(amounts: DataFrame, columns: Sequence[str], clock: Clock, by: Sequence[str]) -> DataFrame:
     """One row per group, in which ``month`` and each amount column are arrays over the last twelve months."""
-    last = day(clock.first_of_month)
-    first = F.add_months(last, 1 - REVENUE_MONTHS)
+    first, last = _shown_months(clock)
     months = months_from_to(first, last)
     shown_month = F.when(F.col("month").between(first, last), F.col("month")).alias("month")
     monthly = amounts.groupBy(*by, shown_month).agg(F.struct(*(F.sum(c).alias(c) for c in columns)).alias("sums"))
@@ -84,12 +95,12 @@ def _single_series(amounts: DataFrame, column: str, clock: Clock) -> DataFrame:
 
 def invoice_revenue(invoices: DataFrame, listings: DataFrame, clock: Clock) -> DataFrame:
     """Twelve rows of ``month`` and ``revenue``, ending with this month, from the invoices of sold listings."""
-    return _single_series(_invoiced(invoices, listings, ()), "invoice_revenue", clock)
+    return _single_series(_invoiced(invoices, listings, clock), "invoice_revenue", clock)
 
 
 def sales_revenue(listings: DataFrame, clock: Clock) -> DataFrame:
     """Twelve rows of ``month`` and ``revenue``, ending with this month, from selling prices."""
-    return _single_series(_sold(listings, ()), "sales_revenue", clock)
+    return _single_series(_sold(listings, clock), "sales_revenue", clock)
 
 
 def monthly_revenue(invoices: DataFrame, listings: DataFrame, clock: Clock, by: Sequence[str] = ()) -> DataFrame:
@@ -98,7 +109,8 @@ def monthly_revenue(invoices: DataFrame, listings: DataFrame, clock: Clock, by:
     The choice is all or nothing: selling prices are used only when the invoices sum to zero in all twelve months.
     """
     columns = ["invoice_revenue", "sales_revenue"]
-    series = _series(union_all(_invoiced(invoices, listings, by), _sold(listings, by)), columns, clock, by)
+    amounts = union_all(_invoiced(invoices, listings, clock, by), _sold(listings, clock, by))
+    series = _series(amounts, columns, clock, by)
     invoiced = F.exists("invoice_revenue", lambda amount: amount != 0).alias("invoiced")
     return series.select(*by, invoiced, F.inline(F.arrays_zip("month", *columns))).select(
         *by,

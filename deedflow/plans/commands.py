@@ -160,8 +160,22 @@ def accept_requests_atomic(
     spark: SparkSession, source: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK, strict: bool = False
 ) -> DataFrame:
     """Apply acceptances as all-or-nothing requests. Returns each request's amount, or its first failure."""
-    summary = requests.request_summary(_apply(requests.accept_requests, spark, source, output, strict, clock).verdicts)
-    return summary.select("request_id", "command_count", "committed", "failed_cmd_id", "reason", "amount")
+    verdicts = _apply(requests.accept_requests, spark, source, output, strict, clock).verdicts
+    return requests.request_summary(verdicts, F.sum(F.when(succeeded(), F.col("price")).otherwise(0.0)).alias("amount"))
+
+
+def sell_requests_atomic(
+    spark: SparkSession, source: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK, strict: bool = False
+) -> DataFrame:
+    """Mark listings as sold in all-or-nothing requests. Returns whether each committed, or its first failure."""
+    return requests.request_summary(_apply(listings.sell_requests, spark, source, output, strict, clock).verdicts)
+
+
+def cancel_requests_atomic(
+    spark: SparkSession, source: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK, strict: bool = False
+) -> DataFrame:
+    """Cancel listings in all-or-nothing requests. Returns whether each committed, or its first failure."""
+    return requests.request_summary(_apply(listings.cancel_requests, spark, source, output, strict, clock).verdicts)
 
 
 def replay_sale_commands(

@@ -74,16 +74,29 @@ afterwards AS (
     FROM listings)"""
 
 
+_SELLING = _state_change("sell", "sold", "canceled", "canceled_cannot_sell")
+_CANCELING = _state_change("cancel", "canceled", "sold", "sold_cannot_cancel")
+
 MARK_SOLD = f"""
-WITH {_state_change("sell", "sold", "canceled", "canceled_cannot_sell")}
+WITH {_SELLING}
 SELECT j.*, state, selling_price, invoice_id, write_date FROM judged j LEFT JOIN afterwards ON id = property_id"""
 
 CANCEL_PROPERTIES = f"""
-WITH {_state_change("cancel", "canceled", "sold", "sold_cannot_cancel")}
+WITH {_CANCELING}
 SELECT *, (SELECT count(*) FROM judged WHERE property_id = id AND reason IS NULL) AS applied,
        (SELECT count(reason) FROM judged WHERE property_id = id) AS rejected
 FROM afterwards"""
 
+_REQUEST_SUMMARY = """
+SELECT request_id, count(*) AS command_count, count(reason) = 0 AS committed,
+       min(cmd_id) FILTER (reason IS NOT NULL) AS failed_cmd_id,
+       first(reason ORDER BY cmd_id) FILTER (reason IS NOT NULL) AS reason
+FROM judged JOIN c USING (cmd_id) GROUP BY request_id"""
+
+SELL_REQUESTS_ATOMIC = f"WITH {_SELLING} {_REQUEST_SUMMARY}"
+
+CANCEL_REQUESTS_ATOMIC = f"WITH {_CANCELING} {_REQUEST_SUMMARY}"
+
 DELETE_PROPERTIES = f"""
 WITH {calls("property", "unlink")},
 screened AS (SELECT *, {lacks("perm_unlink")} AS denied FROM c),

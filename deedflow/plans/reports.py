@@ -9,6 +9,7 @@ from deedflow.model import NEW, SOLD
 from deedflow.operators import paging, report, search
 from deedflow.operators.relations import with_type_name
 from deedflow.plans.loading import REPORT_VIEW, publish_views
+from deedflow.sources.scratch import materialize
 from deedflow.sources.snapshots import load_tables
 
 _GROUP_TOTALS = ("row_count", "expected_price", "selling_price", "best_offer", "offer_count", "days_to_sell")
@@ -34,7 +35,7 @@ def report_page(
 ) -> DataFrame:
     """One page of the report, newest first. The page is chosen first, and only its own offers are grouped."""
     tables = load_tables(spark, source)
-    page = paging.page(tables.listings, "report", offset, limit)
+    page = materialize(paging.page(tables.listings, "report", offset, limit))
     rows = report.with_measures(page, report.offers_on(tables.offers, page))
     return with_type_name(rows, tables.property_types).select(
         *("position", "id", "name", "type_name", "state", "expected_price"),

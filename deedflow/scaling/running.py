@@ -105,13 +105,13 @@ class Ordering:
 
     def _with_carry(self, extended: DataFrame, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         place = F.struct(*self._order)
+        totals = [measure.summarize(F.col(f"_value_{name}"), place).alias(name) for name, measure in measures.items()]
         summaries = (
             sliced.where(self._group.isin({cut["_group"] for cut in self._cuts}))
             .groupBy(*self._keys, "_slice")
-            .agg(*(m.summarize(F.col(f"_value_{name}"), place).alias(name) for name, m in measures.items()))
+            .agg(F.min(self._group).alias("_group"), *totals)
         )
-        earlier = Window.partitionBy(*self._keys or [self._group]).orderBy("_slice")
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy("_group", *self._keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
         carries = summaries.select(
             *(F.col(column).alias(f"_carry_to_{column}") for column in (*self._keys, "_slice")),
             *(m.accumulate(F.col(name)).over(earlier).alias(f"_carry_{name}") for name, m in measures.items()),

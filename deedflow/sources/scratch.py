@@ -7,8 +7,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from deedflow.sources.files import TemporaryFolder, literal_glob
 
@@ -62,7 +61,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and, in the same pass, count them or the ones that meet a condition."""
-    seen = Observation()
-    count = F.count("*") if where is None else F.count(F.when(where, True))
-    return materialize(rows.observe(seen, count.alias("rows"))), seen.get["rows"]
+    """Materialize ``rows``, and count what was written or the part of it that meets a condition."""
+    written = materialize(rows)
+    return written, (written if where is None else written.where(where)).count()

@@ -193,9 +193,8 @@ def _new_records(
         calls.where(_is(OFFER, "create") | _is(PROPERTY, "copy")),
         offer_history.where(is_verb("copy")).select(*_VERDICT, "offer_id", *offers.COPIED_FIELDS),
     )
-    versions = listing_history.where(succeeded()).withColumn(
-        "edited", F.struct(F.col("property_id").alias("id"), *fields)
-    )
+    as_edited = F.struct(F.col("property_id").alias("id"), *fields)
+    versions = listing_history.where(succeeded()).withColumn("edited", as_edited)
     readers = as_of(readers, versions, "property_id", "cmd_id", "edited")
     readers = cmd.attach(readers, named.listings, "property_id", "listing", *fields)
     current = F.when(F.col("listing").isNotNull(), F.coalesce("edited", "listing"))
@@ -215,9 +214,8 @@ def _new_records(
         offers.judge_creates(bids.where(is_verb("create")), tables, day(clock.today)),
         offers.judge_copies(bids.where(is_verb("copy")), tables, clock),
     )
-    return listings.add_listings(judged_listings, tables, clock), offers.add_offers(
-        judged_offers, tables, instant(clock.now)
-    )
+    new_listings = listings.add_listings(judged_listings, tables, clock)
+    return new_listings, offers.add_offers(judged_offers, tables, instant(clock.now))
 
 
 def _listing_edits(named: Tables, history: DataFrame, new_listings: Outcome, clock: Clock) -> InOrder:
@@ -262,11 +260,9 @@ def _offers_after(history: DataFrame, sold: DataFrame, named: Tables, clock: Clo
         F.max(F.when(F.col("outsold"), cmd_id)).alias("outsold_before"),
         F.bool_or(won | (succeeded() & is_verb("write", "refuse"))).alias("edited"),
     )
-    never_set = F.col("status_set_at").isNull()
-    status = F.when(never_set, F.col("status")).otherwise(F.col("status_set"))
-    lost = status.isNull() & F.col("outsold_before").isNotNull() & (
-        never_set | (F.col("outsold_before") > F.col("status_set_at"))
-    )
+    status = F.when(F.col("status_set_at").isNull(), F.col("status")).otherwise(F.col("status_set"))
+    outsold_later = F.coalesce(F.col("outsold_before") > F.col("status_set_at"), F.col("outsold_before").isNotNull())
+    lost = status.isNull() & outsold_later
     values = {field: F.col("last")[field] for field in offers.EDITABLE_FIELDS} | {
         "status": F.when(lost, REFUSED).otherwise(status),
         "write_date": F.when(lost | F.col("edited"), instant(clock.now)).otherwise(F.col("write_date")),

@@ -90,6 +90,12 @@ def reject(calls: DataFrame, *checks: Check) -> DataFrame:
     return calls.withColumn("reason", F.coalesce("reason", first_reason(*checks)))
 
 
+def by_whole_requests(calls: DataFrame) -> DataFrame:
+    """Undo every request that has a failure: all its calls get the first one's ``failed_cmd_id`` and reason."""
+    first = F.min("cmd_id").alias("failed_cmd_id"), F.min_by("reason", "cmd_id").alias("reason")
+    return lookup(calls.drop("reason"), calls.where(~succeeded()).groupBy("request_id").agg(*first), "request_id")
+
+
 def deletions(calls: DataFrame, key: str) -> DataFrame:
     """``id`` and ``deleted_at``: for each target of an entitled unlink, the first such ``cmd_id``."""
     unlinks = calls.where(succeeded() & is_verb("unlink"))

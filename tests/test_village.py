@@ -156,6 +156,13 @@ def test_expired_offers_canceled_listings_and_zero_prices_can_be_accepted(run):
     assert tuples(verdicts, "reason") == [(None,)] * 3
 
 
+def test_one_sold_listing_undoes_a_whole_cancel_request(run):
+    queue = [command(n, "property", "cancel", property_id=n, request_id=r) for n, r in [(1, 7), (2, 7), (6, 8)]]
+    requests, after = run(commands.cancel_requests_atomic, *queue)
+    assert tuples(requests) == [(7, 2, False, 2, "sold_cannot_cancel"), (8, 1, True, None, None)]
+    assert ids(after.listings.where("state = 'canceled'")) == [4, 6]
+
+
 def test_a_new_offer_gets_its_buyer_and_deadline(run):
     queue = [command(n, "offer", "create", BUYER, property_id=n, price=1.0) for n in (2, 4)]
     verdicts, after = run(commands.create_offers, *queue)
