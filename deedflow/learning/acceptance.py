@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deedflow.functions.dates import days_between
 from deedflow.learning.training import TEST, TEST_FROM, TRAIN, Scored, fit_and_reload, in_split, split_by_time
 from deedflow.model import ACCEPTED, STATUSES
-from deedflow.scaling.joins import keyed, lookup
+from deedflow.scaling.joins import keyed, salted_lookup
 from deedflow.sources.scratch import materialize
 
 # A tree only compares values, so a value below all real ones lets it treat "unknown" as a case of its own.
@@ -42,7 +42,7 @@ def offer_acceptance_model(
     described = keyed(listings, "property_id", "expected_price", "bedrooms", F.col("create_date").alias("listed_at"))
     label = F.when(F.col("status").isin(*STATUSES), (F.col("status") == ACCEPTED).cast("int"))
     inputs = _inputs()
-    rows = lookup(offers, described, "property_id", "inner").select(
+    rows = salted_lookup(offers, described, "property_id", "inner").select(
         "id",
         split_by_time(label, F.col("create_date"), test_from).alias("split"),
         label.alias("label"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from deedflow.functions import rules
 from deedflow.functions.dates import month_label, month_of
 from deedflow.model import ACCEPTED, POSTED
-from deedflow.scaling.joins import keyed, lookup
+from deedflow.scaling.joins import keyed, salted_lookup
 
 
 def sale_audit(listings: DataFrame, offers: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def sale_audit(listings: DataFrame, offers: DataFrame, invoices: DataFrame) -> D
         .join(keyed(invoices, "invoice_id", F.struct("state", "partner_id").alias("invoice")), "invoice_id", "left")
     )
     facts = keyed(listings, "property_id", "state", "selling_price", "invoice_id")
-    facts = lookup(facts.join(offer_facts, "property_id", "left"), invoice_facts, "invoice_id")
+    facts = facts.join(offer_facts, "property_id", "left")
+    facts = salted_lookup(facts, invoice_facts, "invoice_id", row_id="property_id", source=listings)
 
     sold, accepted = rules.is_sold(), F.coalesce("accepted", F.lit(0))
     one_winner = sold & (accepted == 1)
@@ -69,7 +70,7 @@ def revenue_reconciliation(listings: DataFrame, invoices: DataFrame) -> DataFram
         (F.col("amount") != F.col("selling_price"), "other_amount"),
     )
     return (
-        lookup(sales, billed, "invoice_id")
+        salted_lookup(sales, billed, "invoice_id")
         .groupBy("month", F.coalesce(not_invoiced, difference, F.lit("matched")).alias("outcome"))
         .agg(
             F.count("*").alias("sale_count"),

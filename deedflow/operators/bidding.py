@@ -8,7 +8,7 @@ from deedflow.functions import rules
 from deedflow.functions.dates import day, epoch_micros, local_month, month_label
 from deedflow.model import ACCEPTED, EXPIRED, NEW, REFUSED, STATUSES
 from deedflow.scaling.graphs import connected_components
-from deedflow.scaling.joins import keyed, lookup
+from deedflow.scaling.joins import keyed, lookup, salted_lookup
 from deedflow.scaling.running import Ordering, highest, latest, row_number, running, total
 from deedflow.sources.scratch import materialize
 
@@ -18,7 +18,7 @@ def best_acceptable_offers(offers: DataFrame, listings: DataFrame, clock: Clock,
     in_time = F.col("deadline").isNull() | (F.col("deadline") >= day(clock.today))
     live = offers.where(rules.is_pending() & in_time & (F.col("price") > 0))
     for_sale = keyed(listings.where(F.col("state") == NEW), "property_id", "expected_price")
-    bids = lookup(live.select("id", "property_id", "partner_id", "price", "deadline"), for_sale, "property_id", "inner")
+    bids = salted_lookup(live.drop("validity", "create_date", "write_date"), for_sale, "property_id", "inner")
     qualifying = materialize(bids.where(~rules.below_floor(F.col("price"), F.col("expected_price"))))
     # Spark applies a limit on a row number before the shuffle too, so each task sends at most `places` per listing.
     place = F.row_number().over(Window.partitionBy("property_id").orderBy(F.desc("price"), "id"))
@@ -29,7 +29,7 @@ def best_acceptable_offers(offers: DataFrame, listings: DataFrame, clock: Clock,
 def by_type_and_month(offers: DataFrame, listings: DataFrame, clock: Clock) -> DataFrame:
     """The offers whose listing exists, with its ``property_type_id`` and the local ``month`` of the offer."""
     dated = offers.withColumn("month", local_month(F.col("create_date"), clock.zone))
-    return lookup(dated, keyed(listings, "property_id", "property_type_id"), "property_id", "inner")
+    return salted_lookup(dated, keyed(listings, "property_id", "property_type_id"), "property_id", "inner")
 
 
 def offer_outcomes(offers: DataFrame, listings: DataFrame, clock: Clock) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions import rules
 from deedflow.operators.paging import PAGE_SIZE, default_order
-from deedflow.scaling.joins import keyed, lookup
+from deedflow.scaling.joins import keyed, lookup, salted_lookup
 from deedflow.scaling.running import row_number, running
 
 _NESTED_OFFER = ("id", "partner_id", "price", "validity", "deadline", "status")
@@ -27,8 +27,9 @@ def offer_listing(offers: DataFrame, listings: DataFrame, partners: DataFrame) -
     """The offers whose listing and buyer both exist, with ``property_name`` and ``buyer_name``."""
     buyers = keyed(partners, "partner_id", F.col("name").alias("buyer_name"))
     titles = keyed(listings, "property_id", F.col("name").alias("property_name"))
+    named = salted_lookup(offers, buyers, "partner_id", "inner")
     # Titles can be long, so they are joined last and never travel with the offers.
-    return lookup(lookup(offers, buyers, "partner_id", "inner"), titles, "property_id", "inner")
+    return salted_lookup(named, titles, "property_id", "inner", source=offers)
 
 
 def _nested(table: str, columns: Sequence[str]) -> Column:
@@ -94,5 +95,5 @@ def sale_invoices(invoices: DataFrame, listings: DataFrame, by: Sequence[str] =
 def competing_offers(offers: DataFrame, winners: DataFrame) -> DataFrame:
     """The other pending offers on the listings of the winning offers, with the lowest ``winner_id``."""
     first = winners.groupBy("property_id").agg(F.min("id").alias("winner_id"))
-    rivals = lookup(offers.where(rules.is_pending()), first, "property_id", "inner")
+    rivals = salted_lookup(offers.where(rules.is_pending()), first, "property_id", "inner")
     return rivals.where(F.col("id") != F.col("winner_id"))

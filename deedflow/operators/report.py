@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deedflow.clock import Clock
 from deedflow.functions import rules
 from deedflow.functions.dates import local_month, month_label, months_from_to
-from deedflow.scaling.joins import keyed, lookup
+from deedflow.scaling.joins import keyed, salted_lookup
 from deedflow.tables import Tables
 
 MEASURES = ("selling_price", "expected_price", "best_offer", "offer_count", "days_to_sell")
@@ -59,7 +59,7 @@ def report_of(tables: Tables) -> DataFrame:
 
 def offers_on(offers: DataFrame, listings: DataFrame) -> DataFrame:
     """The offers of some listings. When those are few, this spares the report from grouping all offers."""
-    return lookup(offers, keyed(listings, "property_id"), "property_id", "left_semi")
+    return salted_lookup(offers, keyed(listings, "property_id"), "property_id", "left_semi")
 
 
 def _sums(columns: Sequence[str]) -> list[Column]:

@@ -12,7 +12,7 @@ from deedflow.functions import rules
 from deedflow.functions.dates import day, instant
 from deedflow.functions.text import contains_any
 from deedflow.model import CANCELED, SOLD
-from deedflow.scaling.joins import keyed, lookup
+from deedflow.scaling.joins import keyed, lookup, salted_lookup
 
 
 def _with_id(columns: Sequence[str]) -> list[str]:
@@ -69,7 +69,7 @@ def overdue_offers(offers: DataFrame, clock: Clock) -> DataFrame:
 def actionable_offers(offers: DataFrame, listings: DataFrame) -> DataFrame:
     """Pending offers, unless their listing is sold. Those on canceled listings can still be accepted."""
     sold = keyed(listings.where(rules.is_sold()), "property_id")
-    return lookup(offers.where(rules.is_pending()), sold, "property_id", "left_anti")
+    return salted_lookup(offers.where(rules.is_pending()), sold, "property_id", "left_anti")
 
 
 def property_actions(listings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from deedflow import reasons
 from deedflow.functions.rules import Check, below_floor, first_reason
 from deedflow.model import ENTITY_TABLES, SCHEMAS, STATES, STATUSES
-from deedflow.scaling.joins import keyed, lookup
+from deedflow.scaling.joins import keyed, salted_lookup
 from deedflow.sources.scratch import materialize
 from deedflow.tables import Tables, union_all
 
@@ -58,9 +58,10 @@ def _dangling_links(tables: Tables) -> DataFrame:
 
 def _with_faults(rows: DataFrame, faults: DataFrame, *keys: str) -> DataFrame:
     """Add ``<key>_fault`` for each link column: what is wrong with the row that it points at, if anything."""
+    checked = rows
     for key in keys:
-        rows = lookup(rows, faults.select(key, F.col("fault").alias(f"{key}_fault")), key)
-    return rows
+        checked = salted_lookup(checked, faults.select(key, F.col("fault").alias(f"{key}_fault")), key, source=rows)
+    return checked
 
 
 def _rejected(rows: DataFrame, columns: list[str], *checks: Check) -> DataFrame:

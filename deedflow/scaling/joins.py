@@ -1,23 +1,40 @@
-"""Many-to-one joins, for when the many side is skewed or far smaller than the table that it looks into."""
+"""Many-to-one joins, for when the many side is skewed or far smaller than the table that it looks into.
+
+``salted_lookup`` is for rows that come straight from a table, where hot keys are cheap to find in advance. ``lookup``
+is for derived rows, and leaves hot keys to adaptive execution. ``fetch`` is for batches, which may be of any size.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.sources.scratch import materialize_counting
 
 # Below this size it is quicker to shuffle or rewrite a whole table than to run an extra job that might avoid it.
-LARGE_TABLE_BYTES = 128 * 2**20
+LARGE_TABLE_BYTES = 64 * 2**20
+
+# Below this size Spark will broadcast a table, and hot keys on the other side do no harm.
+TINY_TABLE_BYTES = 2**20
 
 # The most 64-bit keys that are broadcast to filter a large table.
-BROADCAST_KEYS = 2_000_000
+BROADCAST_KEYS = 1_000_000
 
+# A key gets one salt for every so many of its rows, as estimated from a sample with SAMPLES_PER_SALT of them.
+ROWS_PER_SALT = 50_000
+SAMPLES_PER_SALT = 25
+MAX_SALTS = 65_536
+MAX_SALTED_KEYS = 200
 
-def is_large(table: DataFrame) -> bool:
-    """Whether the files behind ``table`` are large. This asks the query plan and runs no job."""
+
+def _stored_bytes(table: DataFrame) -> int:
+    """The size of the files behind ``table``. This asks the query plan and runs no job."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size())) >= LARGE_TABLE_BYTES
+    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+
+
+def is_large(table: DataFrame) -> bool:
+    return _stored_bytes(table) >= LARGE_TABLE_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -35,6 +52,31 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table, matches, how).drop(*keys.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", row_id: str = "id", source: DataFrame | None = None
+) -> DataFrame:
+    """A ``lookup`` that spreads each hot key's rows by their ``row_id``, and repeats only that key's row of ``table``.
+
+    Hot keys are found in ``rows``, or in their ``source`` table if they have been joined already.
+    """
+    value, identity, sampled = F.col(key), rows[row_id], rows if source is None else source
+    salts = _salts_of_hot_keys(sampled, key) if is_large(sampled) and _stored_bytes(table) >= TINY_TABLE_BYTES else []
+    if not salts:
+        return lookup(rows, table, key, how)
+    ways = F.coalesce(*(F.when(value.eqNullSafe(hot), count) for hot, count in salts), F.lit(1))
+    ways = F.when(value.isNull() | value.isin([hot for hot, _ in salts]), ways).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(identity), ways))
+    repeated = table.where(value.isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return lookup(salted, repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _salts_of_hot_keys(rows: DataFrame, key: str) -> list[tuple]:
+    """The busiest keys, each with its number of salts. Keys beyond those are left to adaptive execution."""
+    sampled = rows.select(key).sample(SAMPLES_PER_SALT / ROWS_PER_SALT, seed=0).groupBy(key).count()
+    busiest = sampled.where(F.col("count") >= 2 * SAMPLES_PER_SALT).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
+    return [(hot, min(count // SAMPLES_PER_SALT, MAX_SALTS)) for hot, count in busiest]
+
+
 def narrow(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Prepare a join on ``key`` so that a small batch of ``rows`` doesn't make a large ``table`` shuffle.
 
@@ -52,6 +94,6 @@ def fetch(rows: DataFrame, table: DataFrame, key: str, *more_keys: str) -> DataF
     return lookup(*narrow(rows, table, key), [key, *more_keys])
 
 
-def keyed(table: DataFrame, key: str, *columns) -> DataFrame:
+def keyed(table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """Some columns of an entity table, with its ``id`` renamed to the foreign key that points at it."""
     return table.select(F.col("id").alias(key), *columns)

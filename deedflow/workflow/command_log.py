@@ -23,7 +23,7 @@ from deedflow.functions.dates import day, instant
 from deedflow.functions.rules import is_pending
 from deedflow.model import ACCEPTED, CALL_COLUMNS, OFFER, OFFER_COLUMNS, PROPERTY, PROPERTY_TYPE, REFUSED
 from deedflow.operators.access import Policy
-from deedflow.scaling.joins import keyed, lookup
+from deedflow.scaling.joins import keyed, lookup, salted_lookup
 from deedflow.scaling.running import Ordering, as_of, highest, latest
 from deedflow.sources.scratch import materialize, materialize_counting
 from deedflow.tables import InOrder, Patch, Tables, union_all
@@ -238,8 +238,8 @@ def _offer_edits(
     last_sales = sold.groupBy("property_id").agg(F.max("cmd_id").alias("last_sale"))
     fates = last_sales.join(_deleted(named.listings, "property_id"), "property_id", "full")
     orphaned, outsold = F.col("deleted_at").isNotNull(), is_pending() & _sold_since("last_call")
-    hit = lookup(own.apply(tables.offers), fates, "property_id", "inner").where(orphaned | outsold)
-    hit = materialize(hit.select("id", "deleted_at"))
+    bids = salted_lookup(own.apply(tables.offers), fates, "property_id", "inner", source=tables.offers)
+    hit = materialize(bids.where(orphaned | outsold).select("id", "deleted_at"))
     return InOrder(
         replace(own, upserts=called.drop("last_call")),
         cmd.edited(hit.where(~orphaned).select("id", F.lit(REFUSED).alias("status")), clock),

@@ -29,8 +29,11 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def large_tables(monkeypatch) -> None:
-    """Treat every table as large, so that joins are narrowed and edits rewrite only the files that they touch."""
+    """Treat every table as large: joins are narrowed and salted, and edits rewrite only the files that they touch."""
     monkeypatch.setattr(joins, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "TINY_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    monkeypatch.setattr(joins, "SAMPLES_PER_SALT", 4)
 
 
 @pytest.fixture(scope="session")

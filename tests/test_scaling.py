@@ -92,6 +92,16 @@ def test_a_batch_filters_a_large_table_only_if_its_keys_are_few(
     assert tuples(fetched) == [(-1, None), (4, 4), (4, 4)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(spark, skewed, large_tables, how):
+    rows = skewed.withColumn("key", F.when(F.col("id") % 3 != 1, F.col("key")))
+    table = spark.range(0, 10_000, 2).select(F.col("id").alias("key"), (F.col("id") * 7).alias("value"))
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.salted_lookup(rows, table, "key", how)
+        assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 90_000 / 16
+    assert tuples(joined) == tuples(rows.join(table, "key", how), *joined.columns)
+
+
 def test_null_keys_look_up_nothing(spark):
     rows = spark.createDataFrame([(None,), (1,)], "key int")
     assert tuples(lookup(rows, rows.withColumn("found", F.lit(True)), "key")) == [(None, None), (1, True)]
