@@ -113,6 +113,9 @@ SCHEMAS = {
 
 ENTITY_TABLES = ("listings", "offers", "property_types", "partners", "invoices")
 
+# Tables that other systems fill and that jobs only read.
+INBOUND_TABLES = ("commands", "listing_changes", "offer_changes")
+
 LISTING_COLUMNS = tuple(_LISTING)
 OFFER_COLUMNS = tuple(_OFFER)
 INVOICE_COLUMNS = tuple(_INVOICE)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedflow.model import SCHEMAS
+from deedflow.model import INBOUND_TABLES, SCHEMAS
 from deedflow.scaling.joins import is_large
 from deedflow.sources.files import Folder, literal_glob
 from deedflow.sources.scratch import output_folder, scratch_scope
@@ -45,20 +45,22 @@ class Snapshot(Mapping[str, DataFrame]):
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Snapshot:
-        """The newest snapshot published in ``path``, or the extract that lies there."""
-        published = cls.published(spark, path)
-        if published is not None:
-            return published
-        folder = Folder(spark, path)
+        """The newest snapshot published in ``path``, or the extract that lies there.
+
+        A queue or change log that was put into a snapshot's folder is its next batch, and replaces the one handed on.
+        """
+        folder, published = Folder(spark, path), cls.published(spark, path)
         files = set(folder.names())
-        stored = {
-            name: StoredTable(schema, (folder / f"{name}.parquet",))
-            for name, schema in SCHEMAS.items()
+        found = {
+            name: StoredTable(SCHEMAS[name], (folder / f"{name}.parquet",))
+            for name in (SCHEMAS if published is None else INBOUND_TABLES)
             if f"{name}.parquet" in files
         }
-        if not stored:
+        if published is not None:
+            return cls(spark, published.stored | found, published.origin, published.version)
+        if not found:
             raise FileNotFoundError(f"{path} holds neither an extract nor a published snapshot")
-        return cls(spark, stored)
+        return cls(spark, found)
 
     @classmethod
     def published(cls, spark: SparkSession, path: str) -> Snapshot | None:
@@ -162,8 +164,14 @@ def load_tables(spark: SparkSession, path: str) -> Tables:
     return Tables(Snapshot.open(spark, path))
 
 
-def run_origin(spark: SparkSession, job: str, source: str, parameters: Iterable[object]) -> str:
-    return " ".join([job, Folder(spark, source).uri, *map(repr, parameters)])
+def locate_run(
+    spark: SparkSession, job: str, source: str, output: str | None, parameters: Iterable[object]
+) -> tuple[str, str]:
+    """Where a run publishes, and the origin by which a second attempt recognizes what the first has published."""
+    source, output = Folder(spark, source).uri, output_folder(spark, job, output)
+    if Folder(spark, output).uri == source:
+        raise ValueError(f"{job} can't publish into its own source, {source}")
+    return output, " ".join([job, source, *map(repr, parameters)])
 
 
 def publish_once(
@@ -178,7 +186,7 @@ def publish_once(
 
     The model's tables are handed on from the source. Results of earlier jobs are not, as they may be out of date now.
     """
-    output, origin = output_folder(spark, job, output), run_origin(spark, job, source, parameters)
+    output, origin = locate_run(spark, job, source, output, parameters)
     snapshot = Snapshot.resume(spark, output, origin)
     if snapshot is None:
         before = Snapshot.open(spark, source)

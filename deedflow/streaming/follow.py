@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.model import SCHEMAS
-from deedflow.sources.scratch import materialize, output_folder, scratch_scope
-from deedflow.sources.snapshots import Snapshot, run_origin
+from deedflow.sources.scratch import materialize, scratch_scope
+from deedflow.sources.snapshots import Snapshot, locate_run
 from deedflow.tables import Changes, Tables
 
 # Opens a table of the source as a stream, by name.
@@ -48,7 +48,7 @@ def follow(
     ``step`` gets the previous version's tables and the new rows. It runs as an ordinary batch query, so its joins
     have adaptive execution and skew handling, which a stream's own joins lack.
     """
-    output, origin = output_folder(spark, job, output), run_origin(spark, job, source, parameters)
+    output, origin = locate_run(spark, job, source, output, parameters)
     start = Snapshot.open(spark, source).only(SCHEMAS)
     current = Snapshot.resume(spark, output, origin) or start
 

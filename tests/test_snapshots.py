@@ -84,6 +84,18 @@ def test_chained_jobs_skip_what_is_already_done(spark, tmp_path):
     assert tuples(load_tables(spark, source).invoice_lines, "offer_id") == [(1,), (4,), (6,)]
 
 
+def test_the_next_batch_is_put_into_the_snapshots_folder(spark, tmp_path):
+    first, second = (command(n, "offer", "refuse", offer_id=n) for n in (1, 2))
+    commands.refuse_offers(spark, write_extract(tmp_path / "in", samples.village(first)), tmp_path / "out")
+    source = write_extract(tmp_path / "out", {"commands": [first, second]})
+    assert tuples(commands.refuse_offers(spark, source), "cmd_id", "reason") == [(2, None)]
+
+
+def test_a_job_does_not_publish_into_its_source(spark, village):
+    with pytest.raises(ValueError, match="its own source"):
+        commands.expire_offers(spark, village, f"{village}/")
+
+
 def test_a_second_sweep_changes_nothing(spark, village, tmp_path):
     assert tuples(commands.expire_offers(spark, village, tmp_path).where("expired_now"), "id") == [(2,)]
     assert commands.expire_offers(spark, str(tmp_path)).where("expired_now").count() == 0
