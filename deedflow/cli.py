@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import get_args, get_origin
@@ -65,6 +66,8 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("deedflow").setLevel(logging.INFO)
     result = JOBS[options.job](build_session(f"deedflow {options.job}"), options.source, **job_arguments(options))
     if options.save:
         result.write.parquet(options.save)

@@ -4,6 +4,7 @@ A supervised job publishes ``predictions`` and a one-row ``quality`` table in ``
 folder of the saved model.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 from datetime import datetime
@@ -17,6 +18,8 @@ from deedflow.sources.scratch import output_folder
 from deedflow.sources.snapshots import load_tables, publish_once
 from deedflow.tables import Changes, Tables
 
+log = logging.getLogger(__name__)
+
 
 def _train_and_score(
     fit: Callable[..., Scored],
@@ -34,7 +37,9 @@ def _train_and_score(
         quality = scored.quality.withColumn("model_path", F.when(F.lit(scored.fitted), path))
         return {"predictions": scored.predictions, "quality": quality}
 
-    return publish_once(spark, fit.__name__, source, output, work, test_from).predictions
+    published = publish_once(spark, fit.__name__, source, output, work, test_from)
+    log.info("held-out quality of %s: %s", fit.__name__, published.quality.first().asDict())
+    return published.predictions
 
 
 def selling_price_model(

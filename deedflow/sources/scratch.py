@@ -26,11 +26,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
-    """The folder that the caller chose for a job's output, or else a new one in the shared folder."""
-    return str(chosen) if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """What is materialized inside this block is removed at its end. Outside any, it lasts as long as the session."""
@@ -48,6 +43,11 @@ def _session_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)
 
 
+def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
+    """The folder that the caller chose for a job's output. Without one it's a trial run, kept only for the session."""
+    return str(chosen) if chosen else _session_folder(spark, shared_folder(spark)) / f"{job}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written table, in their own session unless another is given.
 

@@ -9,6 +9,7 @@ be started again. Files that a job didn't change are listed where they are inste
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,6 +30,8 @@ from deedflow.tables import Changes, Edit, Patch, Tables, union_all
 
 _MANIFESTS = "manifests"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -107,7 +110,8 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream: the files that it has now, and those that arrive in its directory later."""
-        reader = self.spark.readStream.schema(self.stored[name].schema)
+        # By default Spark ignores a new file that is dated a week before the newest one it has seen.
+        reader = self.spark.readStream.schema(self.stored[name].schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a directory or a pattern, but no single file. "parent/{name}" serves for both.
@@ -122,6 +126,7 @@ class Snapshot(Mapping[str, DataFrame]):
         tables = {name: {"schema": table.schema.jsonValue(), "paths": table.paths} for name, table in stored.items()}
         manifest = json.dumps({"origin": origin, "version": version, "tables": tables})
         Folder(self.spark, f"{path}/{_MANIFESTS}").create_text(f"{version:010d}.json", manifest)
+        log.info("published version %d in %s, changing %s", version, path, ", ".join(changes))
         return Snapshot(self.spark, stored, origin, version)
 
     def _read(self, schema: StructType, paths: Iterable[str]) -> DataFrame:

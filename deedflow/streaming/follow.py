@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.model import SCHEMAS
+from deedflow.sources.files import Folder
 from deedflow.sources.scratch import materialize, scratch_scope
 from deedflow.sources.snapshots import Snapshot, locate_run
 from deedflow.tables import Changes, Tables
@@ -51,6 +52,9 @@ def follow(
     output, origin = locate_run(spark, job, source, output, parameters)
     start = Snapshot.open(spark, source).only(SCHEMAS)
     current = Snapshot.resume(spark, output, origin) or start
+    checkpoint = Folder(spark, f"{output}/checkpoint")
+    if current.version and not checkpoint.names():
+        raise FileNotFoundError(f"{checkpoint.uri} is gone, so it is unknown which files {output} already holds")
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         nonlocal current
@@ -62,8 +66,11 @@ def follow(
 
     stream = read(lambda table: start.stream(table, pace.files_per_batch))
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(advance).option("checkpointLocation", f"{output}/checkpoint")
-    writer.trigger(**trigger).start().awaitTermination()
+    query = stream.writeStream.foreachBatch(advance).trigger(**trigger).start(checkpointLocation=checkpoint.uri)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
     if current is start:
         current = start.publish(step(Tables(start), spark.createDataFrame([], stream.schema)), output, origin)
     return Tables(current)

@@ -17,7 +17,7 @@ from deedflow.workflow import offers, sales
 
 
 def take_in_offers(tables: Tables, commands: DataFrame, zone: str) -> Changes:
-    """Judge each new offer as of the day on which it was issued, and append the accepted ones to ``offers``."""
+    """Judge each new offer as of the day on which it was issued, and append the valid ones to ``offers``."""
     queue = cmd.without_handled_commands(tables.after({"commands": commands}))
     calls = offers.with_listing(cmd.calls_of(queue, OFFER, "create"), tables.listings)
     judged = offers.judge_creates(calls, tables, local_day(F.col("issued_at"), zone))
@@ -62,9 +62,8 @@ def track_overdue_offers(tables: Tables, log: DataFrame, clock: Clock) -> Change
     """Keep the offers that can still expire, and pick the overdue ones by the date of the latest change seen."""
 
     def expiring(rows: DataFrame) -> DataFrame:
-        return rows.where(rules.is_pending() & F.col("deadline").isNotNull()).select(
-            "id", "property_id", "partner_id", "deadline"
-        )
+        can_expire = rules.is_pending() & F.col("deadline").isNotNull()
+        return rows.where(can_expire).select("id", "property_id", "partner_id", "deadline")
 
     def overdue(current: Tables) -> DataFrame:
         today = current.latest_change.select(F.coalesce(local_day(F.col("changed_at"), clock.zone), day(clock.today)))

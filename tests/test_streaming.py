@@ -1,7 +1,9 @@
 """Streams must end at the batch answer, however their rows are cut up, repeated or interrupted."""
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor
+from shutil import copytree
 from time import monotonic, sleep
 
 import pytest
@@ -65,7 +67,8 @@ def _check_interrupted(spark, job, crowded_extract, stops, tmp_path):
 
     def deliver(part: int) -> None:
         for name, rows in logs.items():
-            write_table(tmp_path / "in" / f"{name}.parquet" / f"part-{part}.parquet", name, rows[part::3])
+            file = tmp_path / "in" / f"{name}.parquet" / f"part-{part}.parquet"
+            write_table(file, name, rows[part::3])
 
     for part, after_publishing in enumerate([True, False]):
         deliver(part)
@@ -84,6 +87,23 @@ def _check_interrupted(spark, job, crowded_extract, stops, tmp_path):
         assert len(set(offer_ids)) == len(offer_ids) == len(tables["offers"]) + published.applied_commands.count()
 
 
+def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
+    tables = samples.village()
+    source = write_extract(tmp_path / "in", {"listings": tables["listings"]})
+    for invoice, modified in zip(tables["invoices"], [1_700_000_000, 1_000_000_000]):
+        file = tmp_path / "in" / "invoices.parquet" / f"{invoice['id']}.parquet"
+        write_table(file, "invoices", [invoice])
+        os.utime(file, (modified, modified))
+        assert jobs.stream_invoice_revenue(spark, source, tmp_path / "out").count() == invoice["id"]
+
+
+def test_a_stream_does_not_resume_without_its_checkpoint(spark, village, tmp_path):
+    jobs.stream_invoice_revenue(spark, village, tmp_path / "out")
+    copytree(tmp_path / "out" / "manifests", tmp_path / "restored" / "manifests")
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        jobs.stream_invoice_revenue(spark, village, tmp_path / "restored")
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, village, tmp_path):
     with ThreadPoolExecutor() as pool:
         run = pool.submit(jobs.stream_invoice_revenue, spark, village, tmp_path, Pace(interval="1 second"))
