@@ -24,22 +24,34 @@ KPI_AVERAGES = ("avg_selling_price_all", "avg_selling_price_month")
 KPIS = KPI_COUNTS + KPI_AVERAGES
 
 
-def kpis(listings: DataFrame, clock: Clock) -> DataFrame:
-    """The five figures as one row, from one scan. The month starts at local midnight on the first and has no end."""
-    this_month = F.col("write_date") >= instant(clock.month_start)
-
-    def whole_average(condition: Column) -> Column:
-        return F.coalesce(F.round(F.avg(F.when(condition, F.col("selling_price")))).cast("bigint"), F.lit(0))
-
+def kpi_totals(listings: DataFrame, clock: Clock, sum_type: str = "double") -> DataFrame:
+    """The counts and sums behind the figures, from one scan. The month starts at local midnight and has no end."""
+    this_month, priced = F.col("write_date") >= instant(clock.month_start), rules.is_priced_sale()
+    price = F.col("selling_price").cast(sum_type)
     return listings.agg(
         F.count("*").alias("total_properties"),
         F.count_if(F.col("state") == NEW).alias("for_sale"),
         F.count_if(rules.is_sold() & this_month).alias("sold_this_month"),
-        whole_average(rules.is_priced_sale()).alias("avg_selling_price_all"),
-        whole_average(rules.is_priced_sale() & this_month).alias("avg_selling_price_month"),
+        F.count_if(priced).alias("sales_all"),
+        F.count_if(priced & this_month).alias("sales_month"),
+        F.sum(F.when(priced, price)).alias("proceeds_all"),
+        F.sum(F.when(priced & this_month, price)).alias("proceeds_month"),
     )
 
 
+def kpis_of_totals(totals: DataFrame) -> DataFrame:
+    def whole_average(period: str) -> Column:
+        mean = F.try_divide(f"proceeds_{period}", f"sales_{period}")
+        return F.coalesce(F.round(mean).cast("bigint"), F.lit(0)).alias(f"avg_selling_price_{period}")
+
+    return totals.select(*KPI_COUNTS, whole_average("all"), whole_average("month"))
+
+
+def kpis(listings: DataFrame, clock: Clock) -> DataFrame:
+    """The five figures as one row. Averages are whole numbers, with halves going up, and zero without sales."""
+    return kpis_of_totals(kpi_totals(listings, clock))
+
+
 def dashboard_kpis(listings: DataFrame, clock: Clock) -> DataFrame:
     """The five figures, each with its display text in a ``_fmt`` column."""
     return kpis(listings, clock).withColumns({f"{name}_fmt": dotted_thousands(F.col(name)) for name in KPIS})

@@ -16,8 +16,9 @@ from deedflow.model import LISTING_COLUMNS, STATUSES
 from deedflow.scaling.joins import fetch, keyed, lookup
 from deedflow.sources.snapshots import load_tables, publish_once
 from deedflow.tables import Changes, Tables
-from deedflow.workflow import batches, command_log, invoicing, listings, offers, property_types, requests, sales
+from deedflow.workflow import batches, invoicing, listings, offers, property_types, requests, sales
 from deedflow.workflow.commands import Outcome, is_verb, succeeded, without_handled_commands
+from deedflow.workflow.mixed_queue import apply as mixed_queue
 
 
 def _apply(
@@ -190,7 +191,7 @@ def apply_command_log(
     spark: SparkSession, source: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK, strict: bool = False
 ) -> DataFrame:
     """Apply the whole mixed queue in order. Returns each command's reason, its record, and the invoice of a sale."""
-    verdicts = _apply(command_log.apply_command_log, spark, source, output, strict, clock).verdicts
+    verdicts = _apply(mixed_queue.apply_command_log, spark, source, output, strict, clock).verdicts
     return verdicts.select("cmd_id", "model", "verb", "reason", "record_id", "invoice_id")
 
 

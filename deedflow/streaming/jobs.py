@@ -94,7 +94,7 @@ def stream_dashboard_kpis(
         return open_stream("listing_changes").select(*CHANGE_COLUMNS, "id", "state", "selling_price", "write_date")
 
     step = partial(steps.refresh_kpis, clock=clock)
-    return follow(spark, "stream_dashboard_kpis", source, output, pace, read, step).kpis
+    return follow(spark, "stream_dashboard_kpis", source, output, pace, read, step, clock.zone).kpis
 
 
 def stream_invoice_revenue(

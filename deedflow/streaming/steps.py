@@ -1,5 +1,7 @@
 """What one micro-batch does to the published tables. Each step also builds its tables when they don't exist yet."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,15 +85,24 @@ def track_overdue_offers(tables: Tables, log: DataFrame, clock: Clock) -> Change
 
 
 def refresh_kpis(tables: Tables, log: DataFrame, clock: Clock) -> Changes:
-    """Recompute the figures from the stored listings and the last change of each changed one.
+    """Take the changed listings' earlier values out of the running totals, and put their new ones in.
 
-    The listings are read, four columns of them, but never rewritten. Nothing is subtracted from a running sum, so a
-    price that is corrected later leaves no rounding error behind.
+    Sums are decimal, so a price that is corrected later leaves no rounding error behind. The totals are named after
+    their month, and are counted afresh when that changes. The stored listings are never rewritten.
     """
-    earlier = tables.get("last_listing_changes")
-    patch = Patch(upserts=materialize(changelog.newest_changes(log, earlier)))
-    listings = changelog.as_patch(patch.apply(earlier)).apply(tables.listings)
-    return {"last_listing_changes": patch, "kpis": dashboard.kpis(listings, clock)}
+    earlier, name = tables.get("last_listing_changes"), f"kpi_totals_{clock.today:%Y_%m}"
+    newest = materialize(changelog.newest_changes(log, earlier))
+    totals_of = partial(dashboard.kpi_totals, clock=clock, sum_type="decimal(38, 10)")
+    patch = Patch(upserts=newest)
+    if name in tables:
+        stored, changed = (rows.join(newest, "id", "left_semi") for rows in (tables.listings, earlier))
+        outgoing = totals_of(changelog.as_patch(changed).apply(stored))
+        negated = outgoing.withColumns({column: -F.col(column) for column in outgoing.columns})
+        parts = union_all(tables[name], negated, totals_of(changelog.as_patch(newest).upserts))
+        totals = parts.agg(*(F.sum(column).alias(column) for column in parts.columns))
+    else:
+        totals = totals_of(changelog.as_patch(patch.apply(earlier)).apply(tables.listings))
+    return {"last_listing_changes": patch, name: totals, "kpis": lambda after: dashboard.kpis_of_totals(after[name])}
 
 
 def refresh_report(tables: Tables, listing_log: DataFrame, offer_log: DataFrame) -> Changes:

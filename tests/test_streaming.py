@@ -9,7 +9,7 @@ from time import monotonic, sleep
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from deedflow import load_tables
+from deedflow import Clock, load_tables
 from deedflow.sources.snapshots import Snapshot
 from deedflow.streaming import jobs, jobs_sql
 from deedflow.streaming.follow import Pace
@@ -87,6 +87,21 @@ def _check_interrupted(spark, job, crowded_extract, stops, tmp_path):
         assert len(set(offer_ids)) == len(offer_ids) == len(tables["offers"]) + published.applied_commands.count()
 
 
+def test_corrected_prices_leave_no_trace_and_a_new_month_starts_afresh(spark, tmp_path):
+    listings = samples.village()["listings"]
+    source = write_extract(tmp_path / "in", {"listings": listings})
+
+    def figures_after(change_id: int, price: float, clock: Clock) -> tuple:
+        change = listings[2] | {"change_id": change_id, "op": "update", "selling_price": price}
+        write_table(tmp_path / "in" / "listing_changes.parquet" / f"{change_id}.parquet", "listing_changes", [change])
+        return tuple(jobs.stream_dashboard_kpis(spark, source, tmp_path / "out", clock=clock).first())
+
+    march, april = Clock(samples.NOW), Clock(samples.at("2024-04-02"))
+    assert figures_after(1, 4e18, march)[-1] == 4 * 10**18
+    assert figures_after(2, 901.0, march) == (6, 2, 2, 1401, 901)
+    assert figures_after(3, 1100.0, april) == (6, 2, 0, 1500, 0)
+
+
 def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
     tables = samples.village()
     source = write_extract(tmp_path / "in", {"listings": tables["listings"]})
