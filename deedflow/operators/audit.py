@@ -1,12 +1,14 @@
-"""Cross-checks between listings, offers and invoices."""
+"""Cross-checks between listings, offers, invoices and the command queue."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions import rules
 from deedflow.functions.dates import month_label, month_of
-from deedflow.model import ACCEPTED, POSTED
-from deedflow.scaling.joins import keyed, salted_lookup
+from deedflow.model import ACCEPTED, OFFER, POSTED
+from deedflow.operators.access import Policy
+from deedflow.scaling.joins import fetch, keyed, lookup, salted_lookup
+from deedflow.tables import Tables
 
 
 def sale_audit(listings: DataFrame, offers: DataFrame, invoices: DataFrame) -> DataFrame:
@@ -79,3 +81,40 @@ def revenue_reconciliation(listings: DataFrame, invoices: DataFrame) -> DataFram
         )
         .withColumn("month", month_label("month"))
     )
+
+
+def unlinked_postings(invoices: DataFrame, listings: DataFrame) -> DataFrame:
+    """By month and kind, the posted customer invoices and refunds that no sold listing points at.
+
+    The dashboard's revenue leaves them out. A sale links only its own invoice, so most credit notes end up here.
+    """
+    linked = listings.where(rules.is_sold()).select(F.col("invoice_id").alias("id")).distinct()
+    return (
+        invoices.where(rules.is_customer_posting())
+        .join(linked, "id", "left_anti")
+        .groupBy(month_of(rules.revenue_date()).alias("month"), "move_type")
+        .agg(F.count("*").alias("invoice_count"), F.sum(rules.invoice_amount()).alias("amount"))
+        .withColumn("month", month_label("month"))
+    )
+
+
+def repeated_offers(offers: DataFrame) -> DataFrame:
+    """The offers that equal one with a lower id in all other columns, with that ``first_id`` and the ``times_sent``."""
+    forms = offers.withColumn("form", F.struct(offers.drop("id").columns))
+    repeated = (
+        forms.groupBy("form")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("times_sent"))
+        .where(F.col("times_sent") > 1)
+    )
+    return lookup(forms, repeated, "form", "inner").where(F.col("id") > F.col("first_id")).drop("form")
+
+
+def edits_of_others_offers(tables: Tables) -> DataFrame:
+    """Queued writes by which a user who is no manager, but may edit offers, aims at a stored offer of another buyer."""
+    policy = Policy(tables)
+    writes = policy.authorize(tables.commands, OFFER, ["write"]).where(F.col("reason").isNull())
+    writes = writes.select("cmd_id", "user_id", "offer_id", "set_cols")
+    writes = lookup(writes, policy.managers(), "user_id", "left_anti")
+    aimed = fetch(writes, keyed(tables.offers, "offer_id", "property_id", "partner_id"), "offer_id")
+    own_contacts = tables.user_groups.select("user_id", "partner_id")
+    return lookup(aimed.where(F.col("partner_id").isNotNull()), own_contacts, ["user_id", "partner_id"], "left_anti")

@@ -16,8 +16,6 @@ from deedflow.scaling.running import Ordering, latest, total
 from deedflow.sources.scratch import materialize
 from deedflow.tables import Changes, InOrder, Patch, Tables, union_all
 
-VERSIONED_COLUMNS = ("state", "expected_price", "selling_price")
-
 
 def _is_delete() -> Column:
     return F.col("op") == "delete"
@@ -94,14 +92,14 @@ def report_patch(tables: Tables, listings: Patch, offers: Patch) -> Patch:
     return Patch(upserts=materialize(rows), deletes=listings.deletes)
 
 
-def listing_history(listings: DataFrame, log: DataFrame, columns: Sequence[str] = VERSIONED_COLUMNS) -> DataFrame:
-    """Numbered versions of each listing, with ``valid_from``, ``valid_to`` and ``is_current``.
+def version_history(table: DataFrame, log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Numbered versions of each row, with ``valid_from``, ``valid_to`` and ``is_current``.
 
     The stored row comes first and changes follow by ``change_id``, whatever their times. A version lasts until one of
-    ``columns`` changes or the listing is deleted.
+    ``columns`` changes or the row is deleted.
     """
     values, time = F.struct(*columns), F.col("time")
-    stored = listings.select("id", F.lit(0), F.lit(0).cast("bigint"), "write_date", values)
+    stored = table.select("id", F.lit(0), F.lit(0).cast("bigint"), "write_date", values)
     logged = log.dropDuplicates(["change_id"]).select(
         "id", F.lit(1), "change_id", "changed_at", F.when(~_is_delete(), values)
     )

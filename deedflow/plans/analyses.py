@@ -22,6 +22,25 @@ def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return audit.revenue_reconciliation(tables.listings, tables.invoices)
 
 
+def unlinked_postings(spark: SparkSession, source: str) -> DataFrame:
+    """Month by month, the customer invoices and refunds that the dashboard's revenue leaves out."""
+    tables = load_tables(spark, source)
+    return audit.unlinked_postings(tables.invoices, tables.listings)
+
+
+def repeated_offers(spark: SparkSession, source: str) -> DataFrame:
+    """The offers that come from a form sent more than once, and so inflate every offer count."""
+    repeats = audit.repeated_offers(load_tables(spark, source).offers)
+    return repeats.select("id", "first_id", "times_sent", "property_id", "partner_id", "price", "status")
+
+
+def edits_of_others_offers(spark: SparkSession, source: str) -> DataFrame:
+    """The queued edits by which a buyer would change another buyer's offer, which the access policy doesn't prevent."""
+    edits = audit.edits_of_others_offers(load_tables(spark, source))
+    columns = F.concat_ws(",", F.sort_array("set_cols")).alias("edited_columns")
+    return edits.select("cmd_id", "user_id", "offer_id", "property_id", "partner_id", columns)
+
+
 def best_acceptable_offers(
     spark: SparkSession, source: str, places: int = 3, clock: Clock = EXTRACT_CLOCK
 ) -> DataFrame:

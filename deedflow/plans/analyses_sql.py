@@ -1,6 +1,6 @@
 """What the analysis jobs return, in DuckDB SQL. Pools and sketches are tested by other means."""
 
-from deedflow.plans.common_sql import POSTINGS, TODAY, local, month
+from deedflow.plans.common_sql import NOT_MANAGER, POSTINGS, TODAY, calls, lacks, local, month
 
 SALE_AUDIT = """
 WITH facts AS (
@@ -44,6 +44,25 @@ SELECT month, outcome, count(*) AS sale_count, sum(selling_price) AS selling_tot
        sum(if(outcome IN ('no_invoice', 'not_counted', 'shared'), 0, amount)) AS invoiced_total
 FROM judged GROUP BY month, outcome"""
 
+UNLINKED_POSTINGS = f"""
+WITH {POSTINGS}
+SELECT {month("revenue_date")} AS month, move_type, count(*) AS invoice_count, sum(amount) AS amount
+FROM postings p WHERE NOT EXISTS (SELECT 1 FROM listings WHERE state = 'sold' AND invoice_id = p.id) GROUP BY 1, 2"""
+
+REPEATED_OFFERS = """
+SELECT id, min(id) OVER form AS first_id, count(*) OVER form AS times_sent, property_id, partner_id, price, status
+FROM offers
+WINDOW form AS (PARTITION BY property_id, partner_id, price, status, validity, deadline, create_date, write_date)
+QUALIFY id > first_id"""
+
+EDITS_OF_OTHERS_OFFERS = f"""
+WITH {calls("offer", "write")}
+SELECT cmd_id, user_id, offer_id, o.property_id, o.partner_id,
+       coalesce(array_to_string(list_sort(set_cols), ','), '') AS edited_columns
+FROM c JOIN offers o ON o.id = c.offer_id
+WHERE NOT {lacks("perm_write")} AND {NOT_MANAGER}
+  AND o.partner_id NOT IN (SELECT partner_id FROM user_groups u WHERE u.user_id = c.user_id)"""
+
 BEST_ACCEPTABLE_OFFERS = f"""
 SELECT property_id, (row_number() OVER (PARTITION BY property_id ORDER BY price DESC, o.id))::INT AS place,
        o.id AS offer_id, partner_id, price, deadline, count(*) OVER (PARTITION BY property_id) AS qualifying_offers

@@ -1,5 +1,7 @@
 """Batch jobs over the change logs. Each publishes a snapshot in ``output``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedflow.operators import changelog
@@ -40,10 +42,30 @@ def refresh_report(spark: SparkSession, source: str, output: str | None = None)
     return publish_once(spark, "refresh_report", source, output, refresh).report_differences
 
 
-def listing_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the version history of each listing's state and prices."""
-
+def _history(
+    spark: SparkSession, name: str, source: str, output: str | None, table: str, log: str, columns: Sequence[str]
+) -> DataFrame:
     def work(tables: Tables) -> Changes:
-        return {"listing_history": changelog.listing_history(tables.listings, tables.listing_changes)}
+        return {name: changelog.version_history(tables[table], tables[log], columns)}
+
+    return publish_once(spark, name, source, output, work, *columns)[name]
+
+
+def listing_history(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    columns: Sequence[str] = ("state", "expected_price", "selling_price"),
+) -> DataFrame:
+    """Write the version history of each listing, so that later edits no longer hide when it was sold or repriced."""
+    return _history(spark, "listing_history", source, output, "listings", "listing_changes", columns)
+
 
-    return publish_once(spark, "listing_history", source, output, work).listing_history
+def offer_history(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    columns: Sequence[str] = ("property_id", "price", "status", "deadline"),
+) -> DataFrame:
+    """Write the version history of each offer: when it was raised, extended, moved or decided."""
+    return _history(spark, "offer_history", source, output, "offers", "offer_changes", columns)

@@ -14,18 +14,23 @@ later AS (WITH {report(offers="current_offers")} SELECT * FROM report)
 SELECT id, e.best_offer AS old_best_offer, l.best_offer, e.offer_count AS old_offer_count, l.offer_count
 FROM earlier e JOIN later l USING (id) WHERE e.best_offer <> l.best_offer OR e.offer_count <> l.offer_count"""
 
-LISTING_HISTORY = """
+
+def _history(table: str, log: str, *columns: str) -> str:
+    values = ", ".join(columns)
+    return f"""
 WITH entries AS (
-    SELECT id, NULL AS change_id, 'stored' AS op, write_date AS moment, state, expected_price, selling_price
-    FROM listings
-    UNION SELECT id, change_id, op, changed_at, state, expected_price, selling_price FROM listing_changes),
+    SELECT id, NULL AS change_id, 'stored' AS op, write_date AS moment, {values} FROM {table}
+    UNION SELECT id, change_id, op, changed_at, {values} FROM {log}),
 boundaries AS (
     SELECT * FROM entries
     WINDOW w AS (PARTITION BY id ORDER BY change_id NULLS FIRST)
     QUALIFY op = 'delete' OR lag(op, 1, 'delete') OVER w = 'delete'
-         OR lag(state) OVER w IS DISTINCT FROM state
-         OR lag(expected_price) OVER w IS DISTINCT FROM expected_price
-         OR lag(selling_price) OVER w IS DISTINCT FROM selling_price)
-SELECT id, (count(*) FILTER (op <> 'delete') OVER w)::INT AS version, state, expected_price, selling_price,
+         OR {" OR ".join(f"lag({column}) OVER w IS DISTINCT FROM {column}" for column in columns)})
+SELECT id, (count(*) FILTER (op <> 'delete') OVER w)::INT AS version, {values},
        moment AS valid_from, lead(moment) OVER w AS valid_to, lead(op) OVER w IS NULL AS is_current
 FROM boundaries WINDOW w AS (PARTITION BY id ORDER BY change_id NULLS FIRST) QUALIFY op <> 'delete'"""
+
+
+LISTING_HISTORY = _history("listings", "listing_changes", "state", "expected_price", "selling_price")
+
+OFFER_HISTORY = _history("offers", "offer_changes", "property_id", "price", "status", "deadline")

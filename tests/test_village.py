@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from deedflow import Clock, load_tables
 from deedflow.clock import EXTRACT_CLOCK
 from deedflow.operators import dashboard, paging
-from deedflow.plans import commands, dashboards, entitlements, lists, reports
+from deedflow.plans import analyses, commands, dashboards, entitlements, lists, reports
 from tests import samples
 from tests.samples import BUYER, command
 from tests.support import tuples, write_extract
@@ -132,6 +132,13 @@ def test_visible_rows(spark, village, user, visible):
     assert ids(entitlements.visible_rows(spark, village, user)) == visible
 
 
+def test_forms_sent_twice_match_also_where_they_are_null(spark, tmp_path):
+    offers = samples.village()["offers"]
+    offers += [offers[6] | {"id": 20}, offers[6] | {"id": -1}, offers[6] | {"id": 21, "validity": None}]
+    repeats = analyses.repeated_offers(spark, write_extract(tmp_path, {"offers": offers}))
+    assert tuples(repeats, "id", "first_id", "times_sent") == [(7, -1, 3), (20, -1, 3)]
+
+
 def test_the_first_eligible_acceptance_wins_not_the_highest(run):
     queue = [command(n, "offer", "accept", offer_id=offer) for n, offer in enumerate([2, 1, 3, 2], 1)]
     verdicts, after = run(commands.accept_offers, *queue, command(0, "offer", "accept", BUYER, offer_id=3))
