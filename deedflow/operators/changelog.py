@@ -98,14 +98,28 @@ def version_history(table: DataFrame, log: DataFrame, columns: Sequence[str]) ->
     The stored row comes first and changes follow by ``change_id``, whatever their times. A version lasts until one of
     ``columns`` changes or the row is deleted.
     """
-    values, time = F.struct(*columns), F.col("time")
-    stored = table.select("id", F.lit(0), F.lit(0).cast("bigint"), "write_date", values)
-    logged = log.dropDuplicates(["change_id"]).select(
-        "id", F.lit(1), "change_id", "changed_at", F.when(~_is_delete(), values)
+    values = F.struct(*columns)
+    logged = materialize(
+        log.dropDuplicates(["change_id"]).select(
+            "id", "change_id", F.col("changed_at").alias("time"), F.when(~_is_delete(), values).alias("values")
+        )
+    )
+    stored = table.select("id", F.col("write_date").alias("time"), values.alias("values"))
+    changed = logged.select("id").distinct()
+    # Most rows never change. Their single version needs no ordering.
+    untouched = stored.join(changed, "id", "left_anti").withColumns({"version": F.lit(1), "valid_from": F.col("time")})
+    entries = union_all(materialize(stored.join(changed, "id", "left_semi")), logged)
+    return (
+        union_all(_versions(entries), untouched)
+        .select("id", F.col("version").cast("int"), "values.*", "valid_from", "valid_to")
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
-    entries = stored.union(logged).toDF("id", "logged", "change_id", "time", "values")
 
-    ordering = Ordering(entries, ["id"], ["logged", "change_id"])
+
+def _versions(entries: DataFrame) -> DataFrame:
+    """A stored entry has no ``change_id``, and a delete has no ``values``."""
+    time, is_change = F.col("time"), F.col("change_id").isNotNull().cast("int")
+    ordering = Ordering(entries, ["id"], [is_change, F.coalesce("change_id", F.lit(0))])
     entries = ordering.running(entries, previous=latest(F.struct("values")).before())
     deleted = F.col("values").isNull()
     boundaries = entries.where(deleted | ~F.col("values").eqNullSafe(F.col("previous.values")))
@@ -123,6 +137,4 @@ def version_history(table: DataFrame, log: DataFrame, columns: Sequence[str]) ->
             F.max(F.when(starts, time)).alias("valid_from"),
             F.min_by(time, F.when(~starts, F.col("change_id"))).alias("valid_to"),
         )
-        .select("id", F.col("version").cast("int"), "values.*", "valid_from", "valid_to")
-        .withColumn("is_current", F.col("valid_to").isNull())
     )
