@@ -39,5 +39,6 @@ WHERE EXISTS (SELECT 1 FROM readers
               WHERE user_id = (SELECT min(user_id) FROM user_groups WHERE group_name = 'accountant') AND {_SEES})"""
 
 VISIBLE_ROW_COUNTS = f"""
-WITH {_READERS}
-SELECT user_id, can_read, (SELECT count(*) FROM listings l WHERE {_SEES}) AS visible_listings FROM readers"""
+WITH {_READERS}, states AS (SELECT state, count(*) AS n FROM listings GROUP BY state)
+SELECT user_id, can_read, (SELECT coalesce(sum(n), 0)::BIGINT FROM states l WHERE {_SEES}) AS visible_listings
+FROM readers"""
