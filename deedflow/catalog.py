@@ -2,20 +2,24 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from deedflow.plans import analyses, commands, dashboards, entitlements, lists, loading, merges, models, reports
 from deedflow.streaming import jobs as streams
 
-_MODULES = (loading, reports, dashboards, lists, commands, entitlements, merges, analyses, models, streams)
 
-# A job is a public function of one of these modules that starts with the parameters (spark, source).
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and not name.startswith("_")
-    and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
-}
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """A job is a public function that starts with the parameters ``(spark, source)``."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
+    }
+
+
+JOBS = jobs_of(loading, reports, dashboards, lists, commands, entitlements, merges, analyses, models, streams)

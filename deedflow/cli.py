@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from typing import get_args, get_origin
 
@@ -13,8 +13,8 @@ from deedflow.session import build_session
 from deedflow.streaming.follow import Pace
 
 
-def _job_parameters(job: str) -> list[inspect.Parameter]:
-    return list(inspect.signature(JOBS[job]).parameters.values())[2:]
+def _job_parameters(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[2:]
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -40,15 +40,16 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(catalog: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="deedflow", description="Run one job on an extract or a published snapshot.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in catalog.items():
         purpose = inspect.getdoc(job)
         job_parser = jobs.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         job_parser.add_argument("source", help="folder of an extract, or an earlier job's output")
         job_parser.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
-        for parameter in _job_parameters(name):
+        job_parser.set_defaults(run=job)
+        for parameter in _job_parameters(job):
             _add_option(job_parser, parameter)
     return parser
 
@@ -61,14 +62,14 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
             return Pace(options.interval, options.files_per_batch)
         return getattr(options, parameter.name)
 
-    return {parameter.name: value(parameter) for parameter in _job_parameters(options.job)}
+    return {parameter.name: value(parameter) for parameter in _job_parameters(options.run)}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Callable] = JOBS) -> None:
+    options = build_parser(catalog).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("deedflow").setLevel(logging.INFO)
-    result = JOBS[options.job](build_session(f"deedflow {options.job}"), options.source, **job_arguments(options))
+    result = options.run(build_session(f"deedflow {options.job}"), options.source, **job_arguments(options))
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -1,17 +1,23 @@
 """Reachability and connected components over tables of ``(src, dst)`` edges."""
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.scaling.joins import lookup
+from deedflow.session import ship_library
 from deedflow.sources.scratch import materialize, materialize_counting
 
 SMALL_GRAPH_EDGES = 500
 
+# Contraction goes on until no more than this many edges are left, which one task then resolves in a few megabytes.
+LAST_PASS_EDGES = 250_000
+
 
 def transitive_closure(edges: DataFrame, small: int = SMALL_GRAPH_EDGES) -> DataFrame:
     """Every distinct ``(src, dst)`` joined by a path of one or more edges. Cycles are fine.
@@ -45,17 +51,17 @@ def _reachable_pairs(edges: list[tuple]) -> list[tuple]:
     return [(src, dst) for src, reached in targets.items() for dst in reached]
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, last_pass: int = LAST_PASS_EDGES) -> DataFrame:
     """``(node, component)`` for the nodes that have an edge to another node; a component is named by one of its nodes.
 
     Each pass merges neighbouring nodes and keeps only the edges between the merged nodes, so the graph shrinks
     geometrically and even a long chain needs a logarithmic number of passes. Nothing gathers a node's neighbours
-    in one place, so a node may have any degree.
+    in one place, so a node may have any degree. Nodes are 64-bit integers.
     """
     edges, remaining = materialize_counting(_undirected(edges))
     merges = []
     for seed in count():
-        if not remaining:
+        if remaining <= last_pass:
             break
         merge = materialize(_merge_neighbours(edges, seed))
         merges.append(merge)
@@ -63,7 +69,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = lookup(edges, merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         edges, remaining = materialize_counting(_undirected(edges))
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    ship_library(edges.sparkSession)
+    components = materialize(edges.coalesce(1).mapInArrow(_resolve, "node bigint, component bigint"))
     for merge in reversed(merges):
         components = lookup(merge, components.toDF("component", "final"), "component").select(
             "node", F.coalesce("final", "component").alias("component")
@@ -71,6 +78,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def unite(roots: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Union-find over arrays. ``roots`` gives each position the lowest one of its set; so does the result, after
+    the sets at both ends of every edge have been joined."""
+    roots = roots.copy()
+    while (apart := roots[src] != roots[dst]).any():
+        src, dst = roots[src[apart]], roots[dst[apart]]
+        np.minimum.at(roots, np.maximum(src, dst), np.minimum(src, dst))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots
+
+
+def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := [np.column_stack([batch["src"], batch["dst"]]) for batch in batches]:
+        nodes, ends = np.unique(np.concatenate(edges), return_inverse=True)
+        roots = unite(np.arange(len(nodes)), *ends.reshape(-1, 2).T)
+        yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()

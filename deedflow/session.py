@@ -1,7 +1,18 @@
-"""The Spark session that the command line runs in."""
+"""Setting up a Spark session for the jobs."""
+
+import io
+import threading
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from deedflow.sources.files import Folder
+from deedflow.sources.scratch import output_folder
+
+_ARCHIVE = "deedflow-library.zip"
+_shipping = threading.Lock()
+
 # The jobs give the same results in any session; these settings only affect speed and memory.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -19,3 +30,21 @@ SETTINGS = {
 def build_session(name: str = "deedflow", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The master and the cluster's size come from ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that their Python workers can import it.
+
+    A package that was itself imported from an archive came with ``--py-files`` and is there already.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, output_folder(spark, "library", None))
+        folder.create(_ARCHIVE, content.getvalue())
+        context.addPyFile(folder / _ARCHIVE)

@@ -31,11 +31,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Add a file that appears complete or not at all. An existing file is never replaced."""
         draft, final = self._path(self / f"_draft-{uuid.uuid4().hex}"), self._path(self / name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from deedflow.sources.files import TemporaryFolder, literal_glob
 
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder", default=None)
+_local_folder: str | None = None
+
+
+def use_local_folder(folder: str | None) -> None:
+    """Choose the folder for local sessions that lack ``spark.checkpoint.dir``, in place of their warehouse."""
+    global _local_folder
+    _local_folder = folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,10 +26,9 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="deedflow-"))
-    return context.getCheckpointDir()
+    return _local_folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
 
 
 @contextmanager

@@ -114,11 +114,13 @@ def test_transitive_closure_of_a_chain_into_a_cycle(spark, small):
     assert tuples(graphs.transitive_closure(edges, small)) == expected
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+@pytest.mark.parametrize("last_pass", [0, 100, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, last_pass):
     parts = [range(2000), range(5000, 8000), range(9000, 9002)]
     edges = [(n, n + 1) for n in parts[0][:-1]] + [(n, 6000) for n in parts[1]] + [(9001, 9000), (9000, 9001), (-1, -1)]
     found = defaultdict(list)
-    for node, component in tuples(graphs.connected_components(spark.createDataFrame(edges, "src bigint, dst bigint"))):
+    components = graphs.connected_components(spark.createDataFrame(edges, "src bigint, dst bigint"), last_pass)
+    for node, component in tuples(components):
         found[component].append(node)
     assert sorted(found.values()) == [list(part) for part in parts]
 
