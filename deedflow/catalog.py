@@ -11,12 +11,13 @@ from deedflow.streaming import jobs as streams
 
 
 def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """A job is a public function that starts with the parameters ``(spark, source)``."""
+    """A job is a public function of one of the modules that starts with the parameters ``(spark, source)``."""
     return {
         name: member
         for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member)
+        and member.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(member).parameters)[:2] == ["spark", "source"]
     }
