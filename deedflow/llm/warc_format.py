@@ -137,9 +137,9 @@ def _read_frame(stream: BinaryIO) -> bytes:
 
 
 def _inflate(frame: bytes, decompressor: zstandard.ZstdDecompressor) -> bytes:
-    if not 0 <= zstandard.frame_content_size(frame) <= MAX_RECORD_BYTES:
-        raise WarcError("the frame's content size is missing or too large")
-    return decompressor.decompress(frame)
+    if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
+        raise WarcError("the frame's content is too large")
+    return decompressor.decompress(frame, max_output_size=MAX_RECORD_BYTES)
 
 
 def _with_dictionary(content: bytes, offset: int) -> zstandard.ZstdDecompressor:
