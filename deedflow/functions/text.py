@@ -16,8 +16,8 @@ def contains_any(text: Column, pieces: Iterable[str]) -> Column:
 
 
 def title_words(title: Column) -> Column:
-    """The distinct lower-case words of a title. Numbers and single letters, as in lot codes, are left out."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{M}]{2,}"), 0))
+    """The distinct lower-case words and numbers of a title."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
 
 
 def type_label(name: Column) -> Column:

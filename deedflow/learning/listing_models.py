@@ -1,13 +1,14 @@
 """What a listing will sell for, and how long that will take.
 
-Both are ridge regressions of a logarithm, so the words of the title, the type, the bedrooms and the garden each act
-as a factor. With a bounded vocabulary, the normal equations are summed in one pass over the data.
+Both regress a logarithm, so the words of the title, the type, the bedrooms and the garden each act as a factor. Every
+train row and every word reaches the fit. Words are hashed, categories have columns of their own, and the Huber loss
+lets amounts typed in the wrong unit pull no harder than any other miss.
 """
 
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,14 @@ from deedflow.functions.text import title_words
 from deedflow.learning.training import TEST, TEST_FROM, TRAIN, Scored, fit_and_reload, in_split, split_by_time
 from deedflow.sources.scratch import materialize
 
-VOCABULARY_SIZE = 2_000
-RIDGE_PENALTY = 1e-3
+# The ridge penalty, before it is divided by the number of rows: it holds back words that only a few titles have.
+PRIOR_STRENGTH = 20.0
 
-# Labels more than this many interquartile ranges beyond the quartiles are taken for amounts typed in the wrong
-# unit. The model doesn't learn from them, and predicts nothing that far out.
-_FENCE = 3.0
+_CATEGORIES = ["property_type_id", "bedrooms", "garden", "number_known"]
+_MOST_HASH_BITS = 20
+
+# The exponential of anything further from zero is not a positive, finite double.
+_LOG_RANGE = 700.0
 
 
 def selling_price_model(listings: DataFrame, path: str, test_from: datetime = TEST_FROM) -> Scored:
@@ -40,36 +43,28 @@ def days_to_sell_model(listings: DataFrame, path: str, test_from: datetime = TES
     return _fit_log_linear(timed, "days_to_sell", target, F.log("expected_price"), "predicted_days", path, test_from)
 
 
-def _traits(number: Column) -> Column:
-    """Words and categories as one list of tokens. A missing value is a category of its own."""
-    categories = {name: F.col(name) for name in ("property_type_id", "bedrooms", "garden")}
-    categories["number_known"] = number.isNotNull()
-    tokens = (F.concat_ws("=", F.lit(f"#{name}"), value.cast("string")) for name, value in categories.items())
-    return F.concat(title_words(F.coalesce("name", F.lit(""))), F.array(*tokens))
-
-
 def _fit_log_linear(
     listings: DataFrame, shown: str, target: Column, number: Column, predicted: str, path: str, test_from: datetime
 ) -> Scored:
-    rows = listings.select(
+    rows = listings.withColumn("number_known", number.isNotNull()).select(
         "id",
         split_by_time(target, F.col("write_date"), test_from).alias("split"),
         shown,
         F.log(target).alias("label"),
-        _traits(number).alias("traits"),
-        F.coalesce(number, F.lit(0.0)).alias("number"),
+        title_words(F.coalesce("name", F.lit(""))).alias("words"),
+        *(F.concat_ws("=", F.lit(name), F.col(name).cast("string")).alias(name) for name in _CATEGORIES),
+        number.alias("number"),
     )
-    train = rows.where(in_split(TRAIN))
-    quartiles = train.agg(F.percentile_approx("label", [0.25, 0.5, 0.75])).first()[0]
-    if quartiles is None:
-        median, scored = None, rows.withColumn(predicted, F.lit(None).cast("double"))
+    medians = (F.percentile_approx(column, 0.5) for column in ("label", "number"))
+    train_rows, median, usual_number = rows.where(in_split(TRAIN)).agg(F.count("*"), *medians).first()
+    if train_rows:
+        words = rows.where(in_split(TRAIN)).select(F.explode("words")).agg(F.approx_count_distinct("col")).first()[0]
+        pipeline = _pipeline(train_rows, words, median, usual_number or 0.0)
+        scored = fit_and_reload(pipeline, rows.where(in_split(TRAIN)), path).transform(rows)
     else:
-        lower, median, upper = quartiles
-        low, high = F.lit(lower - _FENCE * (upper - lower)), F.lit(upper + _FENCE * (upper - lower))
-        model = fit_and_reload(_pipeline(), train.where(F.col("label").between(low, high)), path)
-        scored = model.transform(rows).withColumn(predicted, F.exp(F.least(F.greatest("prediction", low), high)))
+        scored = rows.withColumn("estimate", F.lit(None).cast("double"))
 
-    predictions = materialize(scored.select("id", "split", shown, predicted))
+    predictions = materialize(scored.select("id", "split", shown, F.col("estimate").alias(predicted)))
 
     def median_error(guess: Column) -> Column:
         return F.percentile_approx(F.when(in_split(TEST), F.abs(guess - F.log(shown))), 0.5)
@@ -80,14 +75,25 @@ def _fit_log_linear(
         median_error(F.log(predicted)).alias("median_log_error"),
         median_error(F.lit(median)).alias("baseline_log_error"),
     )
-    return Scored(predictions, quality, fitted=quartiles is not None)
+    return Scored(predictions, quality, fitted=train_rows > 0)
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(rows: int, words: int, usual_label: float, usual_number: float) -> Pipeline:
+    """Label and number are centred on their medians, from where the solver needs few steps."""
+    indexes, columns = ([f"{name}_{form}" for name in _CATEGORIES] for form in ("index", "columns"))
+    centred = f"label - ({usual_label!r}D) AS excess, coalesce(number - ({usual_number!r}D), 0) AS centred"
+    estimate = f"exp(least(greatest(prediction + ({usual_label!r}D), -{_LOG_RANGE}), {_LOG_RANGE}))"
+    buckets = 2 ** min((8 * words).bit_length(), _MOST_HASH_BITS)
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="traits", outputCol="present", vocabSize=VOCABULARY_SIZE, binary=True),
-            VectorAssembler(inputCols=["present", "number"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=RIDGE_PENALTY),
+            SQLTransformer(statement=f"SELECT *, {centred} FROM __THIS__"),
+            StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexes, outputCols=columns),
+            HashingTF(inputCol="words", outputCol="present", numFeatures=buckets, binary=True),
+            VectorAssembler(inputCols=["centred", *columns, "present"], outputCol="features"),
+            LinearRegression(
+                labelCol="excess", loss="huber", regParam=PRIOR_STRENGTH / rows, standardization=False, tol=1e-4
+            ),
+            SQLTransformer(statement=f"SELECT *, {estimate} AS estimate FROM __THIS__"),
         ]
     )

@@ -2,8 +2,8 @@
 
 A buyer's *taste* is the title word that best sets their bids apart from the market, usually a district or a kind of
 house. Each taste ranks the listings for sale by how many of its buyers bid on them, and a buyer is shown the top of
-that ranking without their own bids. Buyers are never paired with each other or with all listings, so the work grows
-in step with the number of offers.
+that ranking without their own bids. Where it runs out, the ranking of the whole market fills the remaining places.
+Buyers are never paired with each other or with all listings, so the work grows in step with the number of offers.
 """
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,17 @@ from deedflow.operators.paging import descending
 from deedflow.scaling.joins import keyed, lookup
 from deedflow.scaling.running import row_number, running
 from deedflow.sources.scratch import materialize
+from deedflow.tables import union_all
 
-# The taste of buyers whose bids reveal none. Its ranking counts every buyer.
+# The taste of buyers whose bids reveal none. Its ranking counts every buyer and holds every listing for sale.
 ANY_TASTE = ""
 
 
 def recommend_properties(offers: DataFrame, listings: DataFrame, places: int = 5) -> DataFrame:
-    """Up to ``places`` listings per buyer, with the ``taste`` behind them and the ``similar_buyers`` who bid."""
+    """``places`` listings per buyer, with the ``taste`` behind each and the ``similar_buyers`` who bid on it.
+
+    A buyer gets fewer only if there are no more listings for sale on which they haven't bid.
+    """
     words, for_sale = title_words(F.col("name")), F.col("state") == NEW
     described = keyed(listings, "property_id", words.alias("words"), for_sale.alias("for_sale"))
     bids = lookup(offers.select("partner_id", "property_id").distinct(), described, "property_id")
@@ -29,16 +33,28 @@ def recommend_properties(offers: DataFrame, listings: DataFrame, places: int = 5
     open_bids = materialize(lookup(bids.where("for_sale").select("partner_id", "property_id"), tastes, "partner_id"))
 
     votes = open_bids.withColumn("taste", F.explode(F.array_distinct(F.array("taste", F.lit(ANY_TASTE)))))
-    demand = materialize(votes.groupBy("taste", "property_id").agg(F.count("*").alias("similar_buyers")))
-    ranking = materialize(running(demand, ["taste"], [descending("similar_buyers"), "property_id"], rank=row_number()))
+    unbid = described.where("for_sale").select("property_id", F.lit(ANY_TASTE).alias("taste"))
+    demand = union_all(votes, unbid).groupBy("taste", "property_id").agg(F.count("partner_id").alias("similar_buyers"))
+    order = [descending("similar_buyers"), "property_id"]
+    ranking = materialize(running(materialize(demand), ["taste"], order, rank=row_number()))
 
-    own_ranks = lookup(open_bids, ranking, ["taste", "property_id"], "inner").select("partner_id", "rank")
-    picks = _first_free_ranks(tastes, own_ranks, places)
-    return lookup(picks, ranking, ["taste", "rank"], "inner").select(
+    by_taste = materialize(_top_of_ranking(tastes, open_bids, ranking, places))
+    filled = by_taste.groupBy("partner_id").agg(F.max("place").alias("filled"))
+    short = tastes.join(filled, "partner_id", "left").fillna({"filled": 0}).where(F.col("filled") < places)
+    short = materialize(short.withColumn("taste", F.lit(ANY_TASTE)))
+    known = lookup(union_all(open_bids, by_taste).select("partner_id", "property_id"), short, "partner_id", "inner")
+    by_market = _top_of_ranking(short, known, ranking, places).withColumn("place", F.col("place") + F.col("filled"))
+    return union_all(by_taste, by_market.where(F.col("place") <= places)).select(
         "partner_id", "place", "property_id", "taste", "similar_buyers"
     )
 
 
+def _top_of_ranking(buyers: DataFrame, known: DataFrame, ranking: DataFrame, places: int) -> DataFrame:
+    """For each buyer, the best listings of their ``taste`` that aren't ``known`` to them."""
+    own_ranks = materialize(lookup(known, ranking, ["taste", "property_id"], "inner").select("partner_id", "rank"))
+    return lookup(_first_free_ranks(buyers, own_ranks, places), ranking, ["taste", "rank"], "inner")
+
+
 def _tastes(bids: DataFrame, described: DataFrame, least_for_sale: int) -> DataFrame:
     """Each buyer's word of highest tf-idf, among the words that enough listings for sale carry."""
     titles = described.agg(F.count("*")).scalar()

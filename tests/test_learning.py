@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -50,6 +51,19 @@ def test_held_out_prices_do_not_leak_into_predictions(spark, crowded_extract, tm
     )
 
 
+def test_a_rare_type_and_a_district_number_are_learned_among_many_words_and_wrong_units(spark, tmp_path):
+    def listing(n: int) -> tuple:
+        kind, district = 2 if n % 500 == 0 else 1, 7 if n % 3 else 1
+        price = 100.0 * {1: 1, 2: 3}[kind] * {1: 2, 7: 1}[district] * (1 + n % 11 / 500)
+        name = f"District {district} " + " ".join(f"w{(n * step + step) % 6007}" for step in range(1, 15))
+        sale = (price * (1e6 if n % 97 == 1 else 1), "sold") if n < 10_000 else (None, "new")
+        return n, name, 1.0, *sale, kind, 2, False, None, at("2023-01-01"), at("2023-02-01")
+
+    source = write_extract(tmp_path, {"listings": samples.table("listings", *map(listing, range(10_003)))})
+    unsold = tuples(models.selling_price_model(spark, source).where("split = 'score'"), "id", "predicted_price")
+    assert [price for _, price in unsold] == pytest.approx([300, 100, 200], rel=0.1)
+
+
 def test_without_training_rows_nothing_is_predicted(spark, village):
     assert tuples(models.selling_price_model(spark, village), "predicted_price") == [(None,)] * 6
     assert tuples(models.offer_acceptance_model(spark, village), "split", "probability") == [("score", None)] * 8
@@ -107,10 +121,13 @@ def test_recommendations_are_the_top_of_each_taste_without_own_bids(spark, reque
         for taste in {tastes[buyer], ""}:
             votes[taste].update(own & for_sale)
 
-    expected = []
+    expected, market = [], sorted(for_sale, key=lambda listing: (-votes[""][listing], listing))
     for buyer, taste in tastes.items():
         best = sorted(set(votes[taste]) - bids[buyer], key=lambda listing: (-votes[taste][listing], listing))[:3]
-        expected += [(buyer, place, listing, taste, votes[taste][listing]) for place, listing in enumerate(best, 1)]
+        others = islice((listing for listing in market if listing not in bids[buyer] and listing not in best), 3)
+        shown = [*((listing, taste) for listing in best), *((listing, "") for listing in others)][:3]
+        expected += [(buyer, place, listing, why, votes[why][listing]) for place, (listing, why) in enumerate(shown, 1)]
+        assert len(shown) == min(3, len(for_sale - bids[buyer]))
     assert tuples(models.recommend_properties(spark, folder, places=3)) == sorted(expected)
 
 
