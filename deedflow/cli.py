@@ -27,6 +27,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     elif kind is Pace:
         parser.add_argument("--interval", help="keep running with a batch this often, such as '1 minute'")
         parser.add_argument("--files-per-batch", type=int, help="most input files to take into one batch")
+        parser.add_argument("--keep-versions", type=int, help="remove this run's files that only older versions need")
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     else:
@@ -59,7 +60,7 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
         if parameter.annotation is Clock:
             return Clock(options.now or datetime.now(UTC), options.zone)
         if parameter.annotation is Pace:
-            return Pace(options.interval, options.files_per_batch)
+            return Pace(options.interval, options.files_per_batch, options.keep_versions)
         return getattr(options, parameter.name)
 
     return {parameter.name: value(parameter) for parameter in _job_parameters(options.run)}

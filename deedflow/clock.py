@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
+from time import monotonic
 from zoneinfo import ZoneInfo
 
 BUSINESS_ZONE = "Asia/Ho_Chi_Minh"
@@ -36,6 +38,11 @@ class Clock:
         """Local midnight on the first of this month, in UTC."""
         return _naive_utc(datetime.combine(self.first_of_month, time(), ZoneInfo(self.zone)))
 
+    def ticking(self) -> Callable[[], Clock]:
+        """A source of clocks that starts at this one and keeps pace with the time that passes."""
+        started = monotonic()
+        return lambda: Clock(self.now + timedelta(seconds=monotonic() - started), self.zone)
+
 
 def _naive_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None)

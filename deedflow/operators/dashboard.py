@@ -19,6 +19,9 @@ from deedflow.tables import Tables, union_all
 
 REVENUE_MONTHS = 12
 
+# Sums of this type can be added to and taken from without leaving a rounding error behind.
+EXACT_SUM = "decimal(38, 10)"
+
 KPI_COUNTS = ("total_properties", "for_sale", "sold_this_month")
 KPI_AVERAGES = ("avg_selling_price_all", "avg_selling_price_month")
 KPIS = KPI_COUNTS + KPI_AVERAGES
@@ -39,12 +42,12 @@ def kpi_totals(listings: DataFrame, clock: Clock, sum_type: str = "double") -> D
     )
 
 
-def kpis_of_totals(totals: DataFrame) -> DataFrame:
+def kpis_of_totals(totals: DataFrame, *keys: str) -> DataFrame:
     def whole_average(period: str) -> Column:
         mean = F.try_divide(f"proceeds_{period}", f"sales_{period}")
         return F.coalesce(F.round(mean).cast("bigint"), F.lit(0)).alias(f"avg_selling_price_{period}")
 
-    return totals.select(*KPI_COUNTS, whole_average("all"), whole_average("month"))
+    return totals.select(*keys, *KPI_COUNTS, whole_average("all"), whole_average("month"))
 
 
 def kpis(listings: DataFrame, clock: Clock) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.session import shuffle_tasks
 from deedflow.sources.scratch import materialize_counting
 
 # Below this size it is quicker to shuffle or rewrite a whole table than to run an extra job that might avoid it.
@@ -23,18 +24,18 @@ BROADCAST_KEYS = 1_000_000
 # A key gets one salt for every so many of its rows, as estimated from a sample with SAMPLES_PER_SALT of them.
 ROWS_PER_SALT = 50_000
 SAMPLES_PER_SALT = 25
-MAX_SALTS = 65_536
+SALTS_PER_TASK = 8
 MAX_SALTED_KEYS = 200
 
 
-def _stored_bytes(table: DataFrame) -> int:
+def stored_bytes(table: DataFrame) -> int:
     """The size of the files behind ``table``. This asks the query plan and runs no job."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
 def is_large(table: DataFrame) -> bool:
-    return _stored_bytes(table) >= LARGE_TABLE_BYTES
+    return stored_bytes(table) >= LARGE_TABLE_BYTES
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -60,7 +61,7 @@ def salted_lookup(
     Hot keys are found in ``rows``, or in their ``source`` table if they have been joined already.
     """
     value, identity, sampled = F.col(key), rows[row_id], rows if source is None else source
-    salts = _salts_of_hot_keys(sampled, key) if is_large(sampled) and _stored_bytes(table) >= TINY_TABLE_BYTES else []
+    salts = _salts_of_hot_keys(sampled, key) if is_large(sampled) and stored_bytes(table) >= TINY_TABLE_BYTES else []
     if not salts:
         return lookup(rows, table, key, how)
     ways = F.coalesce(*(F.when(value.eqNullSafe(hot), count) for hot, count in salts), F.lit(1))
@@ -74,7 +75,8 @@ def _salts_of_hot_keys(rows: DataFrame, key: str) -> list[tuple]:
     """The busiest keys, each with its number of salts. Keys beyond those are left to adaptive execution."""
     sampled = rows.select(key).sample(SAMPLES_PER_SALT / ROWS_PER_SALT, seed=0).groupBy(key).count()
     busiest = sampled.where(F.col("count") >= 2 * SAMPLES_PER_SALT).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    return [(hot, min(count // SAMPLES_PER_SALT, MAX_SALTS)) for hot, count in busiest]
+    most_salts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    return [(hot, min(count // SAMPLES_PER_SALT, most_salts)) for hot, count in busiest]
 
 
 def narrow(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

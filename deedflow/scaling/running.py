@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from deedflow.session import shuffle_tasks
 from deedflow.tables import union_all
 
 SLICES_PER_TASK = 2
-MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 24
 
 
@@ -116,7 +116,7 @@ class Ordering:
             *(F.col(column).alias(f"_carry_to_{column}") for column in (*self._keys, "_slice")),
             *(m.accumulate(F.col(name)).over(earlier).alias(f"_carry_{name}") for name, m in measures.items()),
         )
-        # There is one carry per slice of a cut group: about 2 * MAX_SLICES rows at most, however large the data.
+        # There is one carry per slice of a cut group: a few rows per shuffle task at most, however large the data.
         same_slice = [F.col(column).eqNullSafe(F.col(f"_carry_to_{column}")) for column in (*self._keys, "_slice")]
         return extended.join(F.broadcast(carries), same_slice, "left").withColumns(
             {name: measure.carry(F.col(f"_carry_{name}"), F.col(name)) for name, measure in measures.items()}
@@ -125,9 +125,7 @@ class Ordering:
 
 def _choose_cuts(points: DataFrame) -> list[dict]:
     """Every n-th sampled row of each group, in order. A group smaller than a slice gets no cut."""
-    spark = points.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    sample_size = min(tasks * SLICES_PER_TASK, MAX_SLICES) * SAMPLES_PER_SLICE
+    sample_size = shuffle_tasks(points.sparkSession) * SLICES_PER_TASK * SAMPLES_PER_SLICE
     sample = points.sample(sample_size / max(points.count(), sample_size), seed=0).dropna().collect()
     return [
         point.asDict()

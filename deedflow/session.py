@@ -32,6 +32,11 @@ def build_session(name: str = "deedflow", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session can spread a shuffle."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that their Python workers can import it.
 

@@ -23,6 +23,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(self.uri)))
 
+    def fingerprint(self) -> str:
+        """Changes when a file is added here, removed, or replaced by another."""
+        path = self._path(self.uri)
+        content, status = self._system.getContentSummary(path), self._system.getFileStatus(path)
+        return f"{content.getFileCount()} files, {content.getLength()} bytes, changed at {status.getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(self / name))
         try:
@@ -45,19 +51,26 @@ class Folder:
             raise FileExistsError(self / name)
 
 
-class TemporaryFolder(Folder):
-    """A new, uniquely named folder. It is removed when the Spark application ends, unless that is done sooner."""
+class NewFolder(Folder):
+    """A uniquely named folder that is made here. Only such a folder can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path(self.uri))
-        self._system.deleteOnExit(self._path(self.uri))
 
     def remove(self) -> None:
         self._system.cancelDeleteOnExit(self._path(self.uri))
         self._system.delete(self._path(self.uri), True)
 
 
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the Spark application ends, unless that is done sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent, "scratch")
+        self._system.deleteOnExit(self._path(self.uri))
+
+
 def literal_glob(path: str) -> str:
     """Spark treats input paths as glob patterns; this is the pattern that matches just ``path``."""
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)

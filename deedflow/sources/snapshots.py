@@ -10,40 +10,43 @@ from __future__ import annotations
 
 import json
 import logging
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedflow.model import INBOUND_TABLES, SCHEMAS
-from deedflow.scaling.joins import is_large
-from deedflow.sources.files import Folder, literal_glob
+from deedflow.sources.files import Folder, NewFolder, literal_glob
 from deedflow.sources.scratch import output_folder, scratch_scope
-from deedflow.tables import Changes, Edit, Patch, Tables, union_all
+from deedflow.sources.stored import StoredTable
+from deedflow.tables import Changes, Tables
 
 _MANIFESTS = "manifests"
 
-log = logging.getLogger(__name__)
-
+# By default a stream ignores a new file that is dated a week before the newest one it has seen.
+_ANY_AGE = "36500d"
 
-@dataclass(frozen=True)
-class StoredTable:
-    schema: StructType
-    paths: tuple[str, ...]
+log = logging.getLogger(__name__)
 
 
 class Snapshot(Mapping[str, DataFrame]):
-    """One consistent version of a set of Parquet tables. ``origin`` says which run published it."""
+    """One consistent version of a set of Parquet tables.
 
-    def __init__(self, spark: SparkSession, stored: dict[str, StoredTable], origin: str = "", version: int = 0):
-        self.spark, self.stored, self.origin, self.version = spark, stored, origin, version
+    ``origin`` says which run published it, and ``notes`` hold what that run needs in order to go on.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        stored: dict[str, StoredTable],
+        origin: str = "",
+        version: int = 0,
+        notes: dict | None = None,
+    ) -> None:
+        self.spark, self.stored, self.origin, self.version, self.notes = spark, stored, origin, version, notes or {}
         self._frames: dict[str, DataFrame] = {}
 
     @classmethod
@@ -60,7 +63,7 @@ class Snapshot(Mapping[str, DataFrame]):
             if f"{name}.parquet" in files
         }
         if published is not None:
-            return cls(spark, published.stored | found, published.origin, published.version)
+            return cls(spark, published.stored | found, published.origin, published.version, published.notes)
         if not found:
             raise FileNotFoundError(f"{path} holds neither an extract nor a published snapshot")
         return cls(spark, found)
@@ -72,11 +75,8 @@ class Snapshot(Mapping[str, DataFrame]):
         if not manifests:
             return None
         manifest = json.loads(folder.read_text(manifests[-1]))
-        stored = {
-            name: StoredTable(StructType.fromJson(table["schema"]), tuple(table["paths"]))
-            for name, table in manifest["tables"].items()
-        }
-        return cls(spark, stored, manifest["origin"], manifest["version"])
+        stored = {name: StoredTable.from_json(table) for name, table in manifest["tables"].items()}
+        return cls(spark, stored, manifest["origin"], manifest["version"], manifest.get("notes"))
 
     @classmethod
     def resume(cls, spark: SparkSession, path: str, origin: str) -> Snapshot | None:
@@ -88,7 +88,7 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self._read(self.stored[name].schema, self.stored[name].paths)
+            self._frames[name] = self.stored[name].read(self.spark)
         return self._frames[name]
 
     def __contains__(self, name: object) -> bool:
@@ -104,42 +104,62 @@ class Snapshot(Mapping[str, DataFrame]):
         """The same snapshot without the tables that aren't named."""
         return Snapshot(self.spark, {name: self.stored[name] for name in names if name in self.stored})
 
+    def uses(self, folder: Folder) -> bool:
+        """Whether any table has files inside ``folder``."""
+        return any(path.startswith(folder / "") for table in self.stored.values() for path in table.paths + table.deltas)
+
+    def fingerprint(self) -> dict[str, object]:
+        """Changes with the content. Published files never do, so only those that others deliver are looked at."""
+        delivered = (name for name in self.stored if name in INBOUND_TABLES or not self.origin)
+        files = {name: Folder(self.spark, self.stored[name].paths[0]).fingerprint() for name in delivered}
+        return {"version": self.version, **files}
+
     def schema_on_disk(self, name: str) -> StructType:
         """The columns that a table's files really have, whatever is declared."""
         return self.spark.read.parquet(*map(literal_glob, self.stored[name].paths), mergeSchema=True).schema
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream: the files that it has now, and those that arrive in its directory later."""
-        # By default Spark ignores a new file that is dated a week before the newest one it has seen.
-        reader = self.spark.readStream.schema(self.stored[name].schema).option("maxFileAge", "36500d")
+        """A delivered table as a stream: the files that it has now, and those that arrive in its directory later."""
+        reader = self.spark.readStream.schema(self.stored[name].schema).option("maxFileAge", _ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream takes a directory or a pattern, but no single file. "parent/{name}" serves for both.
-        parts = (literal_glob(path).rpartition("/") for path in self.stored[name].paths)
-        return union_all(*(reader.parquet(f"{parent}/{{{last}}}") for parent, _, last in parts))
-
-    def publish(self, changes: Changes, path: str, origin: str, version: int = 0) -> Snapshot:
-        """Write the changed tables, then the ones derived from them, then make all visible in ``path``."""
-        attempt = Folder(self.spark, path) / f"data/{version:010d}-{uuid.uuid4().hex}"
-        edited = self._written({name: change for name, change in changes.items() if not callable(change)}, attempt)
-        stored = edited._written(Tables(edited).derive(changes), attempt).stored
-        tables = {name: {"schema": table.schema.jsonValue(), "paths": table.paths} for name, table in stored.items()}
-        manifest = json.dumps({"origin": origin, "version": version, "tables": tables})
+        [(parent, _, last)] = (literal_glob(path).rpartition("/") for path in self.stored[name].paths)
+        return reader.parquet(f"{parent}/{{{last}}}")
+
+    def publish(
+        self,
+        changes: Changes,
+        path: str,
+        origin: str,
+        version: int = 0,
+        notes: dict | None = None,
+        delta_folder: Folder | None = None,
+    ) -> Snapshot:
+        """Write the changed tables, then the ones derived from them, then make all visible in ``path``.
+
+        Given a new ``delta_folder``, everything is written there, and patches are written as deltas.
+        """
+        folder, as_delta = delta_folder or NewFolder(self.spark, f"{path}/data", f"{version:010d}"), bool(delta_folder)
+        direct = {name: change for name, change in changes.items() if not callable(change)}
+        edited = self._written(direct, folder, as_delta)
+        stored = edited._written(Tables(edited).derive(changes), folder, as_delta).stored
+        tables = {name: table.to_json() for name, table in stored.items()}
+        manifest = json.dumps({"origin": origin, "version": version, "notes": notes, "tables": tables})
         Folder(self.spark, f"{path}/{_MANIFESTS}").create_text(f"{version:010d}.json", manifest)
         log.info("published version %d in %s, changing %s", version, path, ", ".join(changes))
-        return Snapshot(self.spark, stored, origin, version)
-
-    def _read(self, schema: StructType, paths: Iterable[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*map(literal_glob, paths))
+        return Snapshot(self.spark, stored, origin, version, notes)
 
-    def _written(self, changes: Changes, folder: str) -> Snapshot:
+    def _written(self, changes: Changes, folder: Folder, as_delta: bool) -> Snapshot:
         """The tables are independent, so their Spark jobs run side by side."""
 
         def write(name: str) -> StoredTable:
-            change, path = changes[name], f"{folder}/{name}.parquet"
-            kept, rows = ((), change) if isinstance(change, DataFrame) else self._edited(name, change)
-            rows.write.parquet(path)
-            return StoredTable(rows.schema, (*kept, path))
+            change, path = changes[name], folder / f"{name}.parquet"
+            if isinstance(change, DataFrame):
+                return StoredTable.write(change, path)
+            if name not in self:
+                return StoredTable.write(change.apply(None), path)
+            return self.stored[name].edited(self.spark, change, path, as_delta)
 
         with ThreadPoolExecutor() as pool:
             writes = {
@@ -148,27 +168,17 @@ class Snapshot(Mapping[str, DataFrame]):
             }
         return Snapshot(self.spark, self.stored | {name: done.result() for name, done in writes.items()})
 
-    def _edited(self, name: str, edit: Edit) -> tuple[tuple[str, ...], DataFrame]:
-        """The stored files that an edit leaves alone, and the rows that replace the other files."""
-        if name not in self:
-            return (), edit.apply(None)
-        table = self[name]
-        if isinstance(edit, Patch) and edit.touched_keys is None:
-            return self.stored[name].paths, edit.inserts.select(table.columns)
-        if not is_large(table):
-            return (), edit.apply(table)
-        # One row per file comes back, which is no more than Spark's own listing of the table holds.
-        flagged = edit.flag(table.withColumn("file", F.col("_metadata.file_path")), "hit")
-        files = flagged.groupBy("file").agg(F.bool_or("hit")).collect()
-        rewritten = self._read(table.schema, (unquote(file) for file, hit in files if hit))
-        return tuple(unquote(file) for file, hit in files if not hit), edit.apply(rewritten)
-
 
 def load_tables(spark: SparkSession, path: str) -> Tables:
     """The tables of an extract, or of a job's output folder, each read lazily with its declared schema."""
     return Tables(Snapshot.open(spark, path))
 
 
+def stream_versions(spark: SparkSession, path: str) -> DataFrame:
+    """A stream that gets a row whenever a version is published in ``path``."""
+    return spark.readStream.option("maxFileAge", _ANY_AGE).text(literal_glob(f"{path}/{_MANIFESTS}"), wholetext=True)
+
+
 def locate_run(
     spark: SparkSession, job: str, source: str, output: str | None, parameters: Iterable[object]
 ) -> tuple[str, str]:
@@ -190,12 +200,15 @@ def publish_once(
     """Publish what ``work`` makes of the source, unless the same run has already done so, and return the new tables.
 
     The model's tables are handed on from the source. Results of earlier jobs are not, as they may be out of date now.
+    An output that was made with other parameters, or from other content of the source, is refused rather than returned.
     """
     output, origin = locate_run(spark, job, source, output, parameters)
-    snapshot = Snapshot.resume(spark, output, origin)
+    before, snapshot = Snapshot.open(spark, source), Snapshot.resume(spark, output, origin)
+    notes = {"source": before.fingerprint()}
     if snapshot is None:
-        before = Snapshot.open(spark, source)
         with scratch_scope(spark):
             changes = work(Tables(before))
-            snapshot = before.only([*SCHEMAS, *changes]).publish(changes, output, origin)
+            snapshot = before.only([*SCHEMAS, *changes]).publish(changes, output, origin, 0, notes)
+    elif snapshot.notes != notes:
+        raise FileExistsError(f"{source} has changed since {output} was made from it; choose a new output folder")
     return Tables(snapshot)

@@ -1,34 +1,44 @@
 """Running a stream so that each micro-batch publishes the next version of a snapshot.
 
-A batch's id fixes its version number. If Spark repeats a batch after a stop, its version is either published already
-and skipped, or was never visible, so every row takes effect exactly once.
+Each version notes how many batches it holds. If Spark repeats a batch after a stop, that batch is either published
+already and skipped, or was never visible, so every row takes effect exactly once.
 
 Rows may be late or repeated without bound and must still count, so no watermark could ever retire any state. What a
 job has to remember is therefore kept in tables of its snapshot, which need no executor memory and change together
 with its results.
 """
 
+import threading
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedflow.model import SCHEMAS
-from deedflow.sources.files import Folder
+from deedflow.model import INBOUND_TABLES, SCHEMAS
+from deedflow.sources.files import Folder, NewFolder
 from deedflow.sources.scratch import materialize, scratch_scope
-from deedflow.sources.snapshots import Snapshot, locate_run
+from deedflow.sources.snapshots import Snapshot, locate_run, stream_versions
 from deedflow.tables import Changes, Tables
 
-# Opens a table of the source as a stream, by name.
+# Gives the new rows of a table of the source, by name.
 OpenStream = Callable[[str], DataFrame]
+Step = Callable[[Tables, DataFrame], Changes]
+
+_POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
 class Pace:
-    """With an ``interval`` such as ``"1 minute"`` a stream runs until stopped; without one it catches up and ends."""
+    """With an ``interval`` such as ``"1 minute"`` a stream runs until stopped; without one it catches up and ends.
+
+    With ``keep_versions``, a run removes the files that it has written itself once that many newer versions need them
+    no more. Keep enough for the slowest reader.
+    """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    keep_versions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -41,36 +51,103 @@ def follow(
     output: str | None,
     pace: Pace,
     read: Callable[[OpenStream], DataFrame],
-    step: Callable[[Tables, DataFrame], Changes],
+    step: Step,
     *parameters: object,
+    period: Callable[[], str] = str,
 ) -> Tables:
-    """Feed the stream that ``read`` builds to ``step``, batch by batch, and return the tables of the last version.
+    """Feed the rows that ``read`` selects to ``step``, batch by batch, and return the tables of the last version.
 
     ``step`` gets the previous version's tables and the new rows. It runs as an ordinary batch query, so its joins
-    have adaptive execution and skew handling, which a stream's own joins lack.
+    have adaptive execution and skew handling, which a stream's own joins lack. Where results depend on the time,
+    ``period`` names the stretch of it for which they hold; when that changes, ``step`` runs even without new rows.
+
+    Queues, logs and the tables of an extract are followed file by file. Any other table of a snapshot is followed
+    version by version, so it doesn't matter in which files another job keeps it.
     """
     output, origin = locate_run(spark, job, source, output, parameters)
-    start = Snapshot.open(spark, source).only(SCHEMAS)
-    current = Snapshot.resume(spark, output, origin) or start
+    opened = Snapshot.open(spark, source)
+    followed, no_rows = _rehearse(read, opened)
+    versions = _Versions(opened.only(SCHEMAS), output, origin, step, period, pace.keep_versions)
     checkpoint = Folder(spark, f"{output}/checkpoint")
-    if current.version and not checkpoint.names():
+    if versions.batches and not checkpoint.names():
         raise FileNotFoundError(f"{checkpoint.uri} is gone, so it is unknown which files {output} already holds")
 
-    def advance(batch: DataFrame, batch_id: int) -> None:
-        nonlocal current
-        if batch_id < current.version:
-            return
-        with scratch_scope(spark):
-            changes = step(Tables(current), materialize(batch, spark))
-            current = current.publish(changes, output, origin, batch_id + 1)
-
-    stream = read(lambda table: start.stream(table, pace.files_per_batch))
+    def take_files(batch: DataFrame, batch_id: int) -> None:
+        if batch_id >= versions.batches:
+            with scratch_scope(spark):
+                versions.advance(materialize(batch, spark), batch_id + 1)
+
+    def take_version(manifests: DataFrame, batch_id: int) -> None:
+        if batch_id >= versions.batches:
+            newest, seen = Snapshot.open(spark, source).only(SCHEMAS), versions.current.stored
+            rows = read(lambda table: newest.stored[table].added_since(spark, seen[table]) if batch_id else newest[table])
+            versions.advance(rows, batch_id + 1, newest)
+
+    if opened.origin and not followed.issubset(INBOUND_TABLES):
+        writer = stream_versions(spark, source).writeStream.foreachBatch(take_version)
+    else:
+        writer = read(lambda table: opened.stream(table, pace.files_per_batch)).writeStream.foreachBatch(take_files)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = stream.writeStream.foreachBatch(advance).trigger(**trigger).start(checkpointLocation=checkpoint.uri)
+    query = writer.trigger(**trigger).start(checkpointLocation=checkpoint.uri)
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_POLL_SECONDS):
+            if versions.batches or query.lastProgress:
+                versions.refresh(no_rows)
     finally:
         query.stop()
-    if current is start:
-        current = start.publish(step(Tables(start), spark.createDataFrame([], stream.schema)), output, origin)
-    return Tables(current)
+    versions.refresh(no_rows)
+    return Tables(versions.current)
+
+
+def _rehearse(read: Callable[[OpenStream], DataFrame], source: Snapshot) -> tuple[set[str], DataFrame]:
+    """Which tables ``read`` opens, and the batch that it makes of no rows."""
+    followed = set()
+
+    def open_empty(table: str) -> DataFrame:
+        followed.add(table)
+        return source[table].limit(0)
+
+    return followed, read(open_empty)
+
+
+class _Versions:
+    """The versions that one run publishes, one at a time, whether new rows or a new period call for them."""
+
+    def __init__(
+        self, start: Snapshot, output: str, origin: str, step: Step, period: Callable[[], str], keep: int | None
+    ) -> None:
+        self.current = Snapshot.resume(start.spark, output, origin) or start
+        self._output, self._origin, self._step, self._period = output, origin, step, period
+        self._lock = threading.RLock()
+        self._kept: deque[Snapshot] | None = deque(maxlen=keep) if keep else None
+        self._own_folders: list[NewFolder] = []
+
+    @property
+    def batches(self) -> int:
+        return self.current.notes.get("batches", self.current.version)
+
+    def advance(self, rows: DataFrame, batches: int, source: Snapshot | None = None) -> None:
+        """Publish the effect of new rows, together with the version of the ``source`` that they came from."""
+        spark = self.current.spark
+        with self._lock, scratch_scope(spark):
+            before = self.current if source is None else Snapshot(spark, self.current.stored | source.stored)
+            version, notes = self.current.version + 1, {"batches": batches, "period": self._period()}
+            changes = self._step(Tables(before), rows)
+            folder = NewFolder(spark, f"{self._output}/data", f"{version:010d}")
+            self.current = before.publish(changes, self._output, self._origin, version, notes, folder)
+            self._expire(folder)
+
+    def refresh(self, no_rows: DataFrame) -> None:
+        """Publish if nothing has been yet, or if what has been belongs to another period."""
+        with self._lock:
+            if self.current.notes.get("period") != self._period():
+                self.advance(no_rows, self.batches)
+
+    def _expire(self, newest: NewFolder) -> None:
+        if self._kept is None:
+            return
+        self._kept.append(self.current)
+        self._own_folders.append(newest)
+        for folder in [own for own in self._own_folders if not any(kept.uses(own) for kept in self._kept)]:
+            folder.remove()
+            self._own_folders.remove(folder)

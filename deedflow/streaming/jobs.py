@@ -55,7 +55,7 @@ def stream_offer_expiry(
 ) -> DataFrame:
     """Keep the overdue offers current. Time is that of the change log; ``clock`` holds until the first change."""
     step = partial(steps.track_overdue_offers, clock=clock)
-    return follow(spark, "stream_offer_expiry", source, output, pace, _offer_log, step, clock.zone).overdue_offers
+    return steps.overdue_offers(follow(spark, "stream_offer_expiry", source, output, pace, _offer_log, step, clock.zone))
 
 
 def merge_listing_changes(
@@ -87,14 +87,21 @@ def stream_dashboard_kpis(
 ) -> DataFrame:
     """Publish the dashboard's five headline figures after every batch of listing changes.
 
-    "This month" is that of ``clock``. To move on to the next, start the job again on the same output with a new clock.
+    "This month" is that of ``clock``, which runs on while the job does so with an interval. The figures of a new month
+    are published as soon as it begins, or the job is started in it, whether or not any listing changes.
     """
+    now = clock.ticking() if pace.interval else lambda: clock
 
     def read(open_stream: OpenStream) -> DataFrame:
         return open_stream("listing_changes").select(*CHANGE_COLUMNS, "id", "state", "selling_price", "write_date")
 
-    step = partial(steps.refresh_kpis, clock=clock)
-    return follow(spark, "stream_dashboard_kpis", source, output, pace, read, step, clock.zone).kpis
+    def step(tables: Tables, log: DataFrame) -> Changes:
+        return steps.refresh_kpis(tables, log, now())
+
+    def month() -> str:
+        return f"{now().today:%Y-%m}"
+
+    return follow(spark, "stream_dashboard_kpis", source, output, pace, read, step, clock.zone, period=month).kpis
 
 
 def stream_invoice_revenue(

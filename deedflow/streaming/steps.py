@@ -24,14 +24,15 @@ def take_in_offers(tables: Tables, commands: DataFrame, zone: str) -> Changes:
     calls = offers.with_listing(cmd.calls_of(queue, OFFER, "create"), tables.listings)
     judged = offers.judge_creates(calls, tables, local_day(F.col("issued_at"), zone))
     # The highest id is remembered, so that only the first batch has to search the offers for it.
-    numbered = Tables({"offers": tables.highest_offer_id}) if "highest_offer_id" in tables else tables
-    outcome = offers.add_offers(judged, numbered, F.col("issued_at"))
-    used = union_all(cmd.ids_in_use(numbered, "offers"), outcome.verdicts.select(F.col("id").alias("used")))
+    highest = tables.get("highest_offer_id")
+    outcome = offers.add_offers(judged, tables, F.col("issued_at"), highest)
+    new_ids = outcome.verdicts.select(F.col("id").alias("used"))
+    used = union_all(cmd.ids_in_use(tables, "offers") if highest is None else highest, new_ids)
     return {
         **outcome.changes,
         **outcome.journal,
         "verdicts": Patch(inserts=outcome.verdicts),
-        "highest_offer_id": used.agg(F.max("used").alias("id")),
+        "highest_offer_id": used.agg(F.max("used").alias("used")),
     }
 
 
@@ -61,48 +62,66 @@ def revise_sale_winners(tables: Tables, commands: DataFrame) -> Changes:
 
 
 def track_overdue_offers(tables: Tables, log: DataFrame, clock: Clock) -> Changes:
-    """Keep the offers that can still expire, and pick the overdue ones by the date of the latest change seen."""
+    """Keep the offers that can still expire, and those of them that are overdue on the day of the latest change seen.
+
+    A batch patches both tables with its own offers. Only when the day turns are the others' deadlines looked at.
+    """
 
     def expiring(rows: DataFrame) -> DataFrame:
         can_expire = rules.is_pending() & F.col("deadline").isNotNull()
         return rows.where(can_expire).select("id", "property_id", "partner_id", "deadline")
 
-    def overdue(current: Tables) -> DataFrame:
-        today = current.latest_change.select(F.coalesce(local_day(F.col("changed_at"), clock.zone), day(clock.today)))
-        waiting = current.expiring_offers.withColumn("days_overdue", F.datediff(today.scalar(), "deadline"))
-        return waiting.where(F.col("days_overdue") > 0)
+    def replacing(changed: DataFrame, by: DataFrame) -> Patch:
+        return Patch(upserts=by, deletes=changed.join(by, "id", "left_anti"))
 
     newest = materialize(changelog.newest_changes(log, tables.get("seen_offer_changes")))
-    still_open = expiring(changelog.as_patch(newest).upserts)
-    patch = Patch(upserts=still_open, deletes=newest.join(still_open, "id", "left_anti"))
-    times = union_all(log.select("changed_at"), tables.get("latest_change"))
-    return {
-        "seen_offer_changes": Patch(upserts=newest.select(*CHANGE_COLUMNS, "id")),
-        "latest_change": times.agg(F.max("changed_at").alias("changed_at")),
-        "expiring_offers": patch if "expiring_offers" in tables else patch.apply(expiring(tables.offers)),
-        "overdue_offers": overdue,
-    }
+    patch = replacing(newest, expiring(changelog.as_patch(newest).upserts))
+    latest = union_all(log.select("changed_at"), tables.get("latest_change")).agg(F.max("changed_at").alias("changed_at"))
+    latest = latest.withColumn("today", F.coalesce(local_day(F.col("changed_at"), clock.zone), day(clock.today)))
+    today, deadline = day(latest.first().today), F.col("deadline")
+    changes = {"seen_offer_changes": Patch(upserts=newest.select(*CHANGE_COLUMNS, "id")), "latest_change": latest}
+    if "expiring_offers" not in tables:
+        return changes | {
+            "expiring_offers": patch.apply(expiring(tables.offers)),
+            "overdue_offers": lambda current: current.expiring_offers.where(deadline < today),
+        }
+
+    before = day(tables.latest_change.first().today)
+    turned = tables.expiring_offers.where((deadline >= F.least(before, today)) & (deadline < F.greatest(before, today)))
+    changed = newest.select("id").union(turned.select("id")).distinct()
+    overdue = replacing(changed, materialize(patch.apply(turned).where(deadline < today)))
+    return changes | {"expiring_offers": patch, "overdue_offers": overdue}
+
+
+def overdue_offers(tables: Tables) -> DataFrame:
+    """The tracked overdue offers with their ``days_overdue``. That isn't stored, or every day would change every row."""
+    today = tables.latest_change.select("today").scalar()
+    return tables.overdue_offers.withColumn("days_overdue", F.datediff(today, "deadline"))
 
 
 def refresh_kpis(tables: Tables, log: DataFrame, clock: Clock) -> Changes:
     """Take the changed listings' earlier values out of the running totals, and put their new ones in.
 
-    Sums are decimal, so a price that is corrected later leaves no rounding error behind. The totals are named after
-    their month, and are counted afresh when that changes. The stored listings are never rewritten.
+    Sums are decimal, so a price that is corrected later leaves no rounding error behind. The totals belong to a
+    month, and are counted afresh when that changes. The stored listings are never rewritten.
     """
-    earlier, name = tables.get("last_listing_changes"), f"kpi_totals_{clock.today:%Y_%m}"
+    earlier = tables.get("last_listing_changes")
     newest = materialize(changelog.newest_changes(log, earlier))
-    totals_of = partial(dashboard.kpi_totals, clock=clock, sum_type="decimal(38, 10)")
+    totals_of = partial(dashboard.kpi_totals, clock=clock, sum_type=dashboard.EXACT_SUM)
     patch = Patch(upserts=newest)
-    if name in tables:
+    if "kpi_totals" in tables and tables.kpi_totals.first().month == clock.first_of_month:
         stored, changed = (rows.join(newest, "id", "left_semi") for rows in (tables.listings, earlier))
         outgoing = totals_of(changelog.as_patch(changed).apply(stored))
         negated = outgoing.withColumns({column: -F.col(column) for column in outgoing.columns})
-        parts = union_all(tables[name], negated, totals_of(changelog.as_patch(newest).upserts))
+        parts = union_all(tables.kpi_totals.drop("month"), negated, totals_of(changelog.as_patch(newest).upserts))
         totals = parts.agg(*(F.sum(column).alias(column) for column in parts.columns))
     else:
         totals = totals_of(changelog.as_patch(patch.apply(earlier)).apply(tables.listings))
-    return {"last_listing_changes": patch, name: totals, "kpis": lambda after: dashboard.kpis_of_totals(after[name])}
+    return {
+        "last_listing_changes": patch,
+        "kpi_totals": totals.withColumn("month", day(clock.first_of_month)),
+        "kpis": lambda after: dashboard.kpis_of_totals(after.kpi_totals),
+    }
 
 
 def refresh_report(tables: Tables, listing_log: DataFrame, offer_log: DataFrame) -> Changes:

@@ -24,6 +24,7 @@ from deedflow.sources.scratch import materialize
 from deedflow.tables import Changes, Patch, Tables, union_all
 
 _HIGHEST_ID = 2**63 - 1
+_STRETCH_BITS = 52
 
 
 class CommandsRejected(ValueError):
@@ -170,17 +171,43 @@ def ids_in_use(tables: Tables, table: str) -> DataFrame:
 
 
 def with_new_ids(
-    rows: DataFrame, wanted: Column, tables: Tables, table: str, name: str, key: str = "cmd_id"
+    rows: DataFrame,
+    wanted: Column,
+    tables: Tables,
+    table: str,
+    name: str,
+    key: str = "cmd_id",
+    highest: DataFrame | None = None,
 ) -> DataFrame:
     """Give the ``wanted`` rows ids for ``table``, in the column ``name``. The same input always gets the same ids.
 
-    They lie above every id in use, and above dangling links too, so that a new row never adopts orphans. Each is the
-    row's unique ``key`` plus an offset, which needs no shuffle; only keys too far apart for that are ranked instead.
+    They avoid dangling links as well as stored ids, so that a new row never adopts orphans. Where there is room above
+    those, each is the row's unique ``key`` plus an offset, which needs no shuffle. Else the rows are ranked and take
+    the ids that are free, in order. A caller that remembers the ``highest`` id in use saves the search for it.
     """
+    used = ids_in_use(tables, table)
     keys = rows.where(wanted).select(key, F.lit(0).cast("bigint").alias("used"))
-    numbers = union_all(keys, ids_in_use(tables, table))
-    top, first, last = (value or 0 for value in numbers.agg(F.max("used"), F.min(key), F.max(key)).first())
+    extremes = union_all(keys, used if highest is None else highest).agg(F.max("used"), F.min(key), F.max(key), F.count(key))
+    top, first, last, count = (value or 0 for value in extremes.first())
+    if not count:
+        return rows.withColumn(name, F.lit(None).cast("bigint"))
     if top + (last - first) < _HIGHEST_ID:
         return rows.withColumn(name, F.when(wanted, F.col(key) - first + (top + 1)))
-    ranked = running(rows.where(wanted), [], [key], **{name: row_number()})
-    return union_all(ranked.withColumn(name, F.col(name) + top), rows.where(~wanted))
+
+    ranked = running(rows.where(wanted), [], [key], _rank=row_number())
+    if top + count <= _HIGHEST_ID:
+        ranked = ranked.withColumn("_free", F.col("_rank") + top)
+    else:
+        ranked = ranked.join(_free_ids(used, count), "_rank")
+    return materialize(union_all(ranked.withColumn(name, F.col("_free")).drop("_rank", "_free"), rows.where(~wanted)))
+
+
+def _free_ids(used: DataFrame, count: int) -> DataFrame:
+    """At least ``count`` unused ids as ``_free``, with their ``_rank``, from the emptiest stretch of positive ids."""
+    crowds = dict(used.where("used >= 0").groupBy(F.shiftright("used", _STRETCH_BITS)).count().collect())
+    stretch = min(range(_HIGHEST_ID >> _STRETCH_BITS), key=lambda number: crowds.get(number, 0))
+    start = (stretch << _STRETCH_BITS) + 1
+    stop = start + count + crowds.get(stretch, 0)
+    taken = used.where(F.col("used").between(start, stop)).distinct().toDF("_free")
+    free = used.sparkSession.range(start, stop).toDF("_free").join(taken, "_free", "left_anti")
+    return running(materialize(free), [], ["_free"], _rank=row_number())

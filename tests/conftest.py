@@ -38,6 +38,8 @@ def large_tables(monkeypatch) -> None:
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name a folder of sample extracts")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

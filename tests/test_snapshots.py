@@ -12,6 +12,7 @@ from deedflow.model import ENTITY_TABLES
 from deedflow.operators.report import property_report
 from deedflow.operators.validation import BrokenExtract
 from deedflow.plans import commands, loading, merges, reports
+from deedflow.sources import stored
 from deedflow.sources.files import Folder
 from deedflow.sources.scratch import materialize, scratch_scope, shared_folder
 from deedflow.sources.snapshots import Snapshot
@@ -74,6 +75,38 @@ def test_an_output_folder_is_not_reused_for_another_run(spark, village, tmp_path
         commands.expire_offers(spark, village, tmp_path, Clock(at("2024-03-16")))
 
 
+def test_an_output_is_not_returned_for_a_stricter_run_or_a_changed_queue(spark, tmp_path):
+    source = write_extract(tmp_path / "in", {name: rows for name, rows in samples.village().items() if rows})
+    write_table(tmp_path / "in/commands.parquet/1.parquet", "commands", [command(1, "offer", "refuse", offer_id=404)])
+    assert tuples(commands.refuse_offers(spark, source, tmp_path / "out"), "reason") == [("not_found",)]
+    with pytest.raises(FileExistsError, match="another run"):
+        commands.refuse_offers(spark, source, tmp_path / "out", strict=True)
+    write_table(tmp_path / "in/commands.parquet/2.parquet", "commands", [command(2, "offer", "refuse", offer_id=1)])
+    with pytest.raises(FileExistsError, match="has changed"):
+        commands.refuse_offers(spark, source, tmp_path / "out")
+
+
+@pytest.mark.parametrize(("share", "deltas"), [(100, [1, 2, 3, 1, 2]), (0, [1, 0, 0, 1, 0])])
+def test_deltas_read_like_a_rewritten_table_and_are_merged_in_time(spark, village, tmp_path, monkeypatch, share, deltas):
+    def rows(name, *ids):
+        return spark.createDataFrame([(n, name) for n in ids], "id bigint, name string").coalesce(1)
+
+    monkeypatch.setattr(stored, "MAX_DELTAS", 3)
+    monkeypatch.setattr(stored, "MAX_DELTA_SHARE", share)
+    steps = [
+        (Patch(upserts=rows("a", 1, 3), deletes=rows("", 2)), {1: "a", 3: "a"}),
+        (Patch(upserts=rows(None, 1), deletes=rows("", 3)), {1: None}),
+        (Patch(inserts=rows("b", 2, 3)), {1: None, 2: "b", 3: "b"}),
+        (Patch(deletes=rows("", 1, 9)), {2: "b", 3: "b"}),
+        (Patch(upserts=rows("c", 3, 4)), {2: "b", 3: "c", 4: "c"}),
+    ]
+    table = first = Snapshot.open(spark, village).stored["partners"]
+    for number, (patch, expected) in enumerate(steps):
+        table = table.edited(spark, patch, str(tmp_path / str(number)), as_delta=True)
+        assert tuples(table.read(spark)) == sorted(expected.items()) and len(table.deltas) == deltas[number]
+    assert tuples(table.added_since(spark, first)) == [(3, "c"), (4, "c")]
+
+
 def test_chained_jobs_skip_what_is_already_done(spark, tmp_path):
     queue = ACCEPT_FIRST, command(2, "offer", "create", property_id=6, price=1.0), command(3, "offer", "create")
     source = write_extract(tmp_path / "0", samples.village(*queue))
@@ -149,9 +182,9 @@ def test_edits_apply_in_order_and_flag_the_stored_rows_that_they_touch(spark):
         Patch(inserts=rows("second", 3), updates=rows(None, 1, 6, 99), deletes=rows("", 2)),
         Sweep((F.col("label") == "first") | (F.col("id") == 5), {"label": F.lit("swept")}),
     )
-    stored = rows("stored", *range(6))
-    assert dict(tuples(edits.apply(stored))) == {0: "stored", 1: None, 3: "second", 5: "swept", 6: None, 7: "swept"}
-    assert tuples(edits.flag(stored, "hit").where("NOT hit"), "id") == [(0,)]
+    before = rows("stored", *range(6))
+    assert dict(tuples(edits.apply(before))) == {0: "stored", 1: None, 3: "second", 5: "swept", 6: None, 7: "swept"}
+    assert tuples(edits.flag(before, "hit").where("NOT hit"), "id") == [(0,)]
 
 
 def test_a_written_snapshot_needs_no_earlier_folder(spark, village, tmp_path):

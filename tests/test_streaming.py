@@ -99,9 +99,75 @@ def test_corrected_prices_leave_no_trace_and_a_new_month_starts_afresh(spark, tm
     march, april = Clock(samples.NOW), Clock(samples.at("2024-04-02"))
     assert figures_after(1, 4e18, march)[-1] == 4 * 10**18
     assert figures_after(2, 901.0, march) == (6, 2, 2, 1401, 901)
+    assert tuples(jobs.stream_dashboard_kpis(spark, source, tmp_path / "out", clock=april)) == [(6, 2, 0, 1401, 0)]
     assert figures_after(3, 1100.0, april) == (6, 2, 0, 1500, 0)
 
 
+def test_a_running_stream_turns_the_month_without_new_rows(spark, village, tmp_path, monkeypatch):
+    def shown() -> list[tuple]:
+        published = Snapshot.published(spark, tmp_path)
+        return tuples(published["kpis"]) if published else []
+
+    monkeypatch.setattr("deedflow.clock.monotonic", lambda: 0)
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(jobs.stream_dashboard_kpis, spark, village, tmp_path, Pace(interval="1 second"))
+        deadline, seen = monotonic() + 120, []
+        while len(seen) < 2 and not run.done() and monotonic() < deadline:
+            seen += [figures for figures in shown() if figures not in seen]
+            monkeypatch.setattr("deedflow.clock.monotonic", lambda: 20 * 86_400 * bool(seen))
+            sleep(0.2)
+        for query in spark.streams.active:
+            query.stop()
+    assert seen == [(6, 2, 2, 1401, 901), (6, 2, 0, 1401, 0)] and tuples(run.result()) == seen[1:]
+
+
+def test_one_stream_follows_the_growing_output_of_another(spark, large_tables, tmp_path):
+    source = write_extract(tmp_path / "in", {name: rows for name, rows in samples.village().items() if rows})
+    for n in range(1, 4):
+        offer = samples.command(n, "offer", "create", property_id=6, price=float(n))
+        write_table(tmp_path / "in" / "commands.parquet" / f"{n}.parquet", "commands", [offer, offer])
+        jobs.stream_offer_intake(spark, source, tmp_path / "intake")
+        daily = jobs.stream_offers_by_type(spark, str(tmp_path / "intake"), tmp_path / "daily")
+        assert tuples(daily.where("day IS NOT NULL")) == [(samples.TODAY, "Apartment", n, n)]
+        assert sum(count for (count,) in tuples(daily, "offer_count")) == 8 + n
+
+
+def test_a_batch_writes_no_more_into_a_table_ten_times_as_large(spark, tmp_path):
+    def bytes_of_second_batch(size: int) -> int:
+        folder, changed = tmp_path / str(size), range(0, size, size // 1_000)
+        listings = samples.table("listings", *((n, f"House {n**3}", n * 1.1, None, "new") for n in range(size)))
+        offers = samples.table("offers", *((n, n, 1, n * 0.7) for n in range(size)))
+        source = write_extract(folder / "in", {"listings": listings, "offers": offers})
+        for part, ids in enumerate([[1], changed]):
+            for log, rows in (("listing_changes", listings), ("offer_changes", offers)):
+                entries = [rows[n] | {"change_id": part * size + n, "op": "update"} for n in ids]
+                write_table(folder / "in" / f"{log}.parquet" / f"{part}.parquet", log, entries)
+            assert jobs.stream_report(spark, source, folder / "out").count() == size
+        return sum(file.stat().st_size for file in (folder / "out").glob("data/*02-*/*/*.parquet"))
+
+    with ThreadPoolExecutor() as pool:
+        small, large = pool.map(bytes_of_second_batch, [10_000, 100_000])
+    assert 0 < large < 1.3 * small
+
+
+def test_a_run_removes_its_own_files_once_no_kept_version_needs_them(spark, tmp_path):
+    listings = samples.village()["listings"]
+    source = write_extract(tmp_path / "in", {"listings": listings})
+
+    def deliver(*parts: int) -> None:
+        for n in parts:
+            change = listings[0] | {"change_id": n, "op": "update", "bedrooms": n}
+            write_table(tmp_path / "in" / "listing_changes.parquet" / f"{n}.parquet", "listing_changes", [change])
+
+    deliver(1)
+    jobs.merge_listing_changes(spark, source, tmp_path / "out")
+    [of_earlier_run] = (tmp_path / "out" / "data").iterdir()
+    deliver(2, 3, 4, 5, 6)
+    merged = jobs.merge_listing_changes(spark, source, tmp_path / "out", Pace(files_per_batch=1, keep_versions=1))
+    assert tuples(merged, "id", "bedrooms") == [(1, 6), (2, 2), (3, 3), (4, 0), (5, 1), (6, 1)]
+    assert of_earlier_run.exists() and len(list(of_earlier_run.parent.iterdir())) <= 3
+
+
 def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
     tables = samples.village()
     source = write_extract(tmp_path / "in", {"listings": tables["listings"]})
