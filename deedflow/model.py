@@ -13,6 +13,7 @@ CUSTOMER_MOVES = (CUSTOMER_INVOICE, "out_refund")
 
 # How commands and the access policy name the three editable tables.
 PROPERTY, OFFER, PROPERTY_TYPE = "property", "offer", "property_type"
+TABLE_OF = {PROPERTY: "listings", OFFER: "offers", PROPERTY_TYPE: "property_types"}
 
 MANAGER = "manager"
 

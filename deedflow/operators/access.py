@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from deedflow import reasons
 from deedflow.functions.rules import first_reason
-from deedflow.model import MANAGER, OFFER, PERMISSIONS, PROPERTY
+from deedflow.model import MANAGER, NEW, OFFER, PERMISSIONS, PROPERTY, TABLE_OF
 from deedflow.scaling.graphs import transitive_closure
 from deedflow.scaling.joins import fetch, lookup
-from deedflow.tables import Tables
+from deedflow.sources.scratch import materialize
+from deedflow.tables import Tables, union_all
 
 # The right to accept and refuse offers. It comes with the manager group and has no flag in access_rights.
 _DECIDE = "decide"
@@ -32,6 +33,8 @@ _ACTIONS = {
     "refuse": (_DECIDE, OFFER),
 }
 
+_READ = "perm_read"
+_TARGET_KEYS = [f"{model}_id" for model in TABLE_OF]
 _STATE_RULE = r"(?s)\Astate = '(.*)'\z"
 
 
@@ -117,29 +120,75 @@ class Policy:
         screened = fetch(calls, grants.withColumn("granted", F.lit(True)), "user_id", "model", "right")
         return screened.withColumn("reason", reason).drop("right", "granted")
 
-    def read_scopes(self, model: str) -> DataFrame:
-        """Per user: ``can_read``, whether row rules leave them ``unrestricted``, and else the ``states`` admitted.
+    def _scopes(self, where: Column) -> DataFrame:
+        """Per user, model and ``right`` that meet a condition: whether it is ``granted``, and the ``rules`` that apply.
 
-        A user to whom no rule applies is unrestricted. Predicates are data and are never run as code: null and
-        ``true`` admit every row, ``state = 'X'`` admits that state, and anything else admits nothing.
+        Predicates are data and are never run as code: null and ``true`` admit every row, ``state = 'X'`` admits that
+        state, and anything else admits nothing. A user has no more rules than the policy has.
         """
-        for_reading = (F.col("model") == model) & F.col("perm_read")
+
+        def by_right(rows: DataFrame, *columns: Column) -> DataFrame:
+            flags = rows.unpivot(["group_name", "model", *columns], list(PERMISSIONS), "right", "applies")
+            return flags.where(F.col("applies") & where)
+
         predicate = F.coalesce("predicate", F.lit("true"))
-        readers = self._tables.access_rights.where(for_reading).select("group_name", F.lit(True).alias("reads"))
-        row_rules = self._tables.record_rules.where(for_reading).select(
+        rule = F.struct(
             "group_name",
             (predicate == "true").alias("admits_all"),
             F.when(predicate.rlike(_STATE_RULE), F.regexp_extract(predicate, _STATE_RULE, 1)).alias("state"),
         )
-        policy = self._inherited(readers.unionByName(row_rules, allowMissingColumns=True))
+        policy = union_all(by_right(self._tables.access_rights), by_right(self._tables.record_rules, rule.alias("rule")))
         return (
-            lookup(self._memberships, policy, "group_name")
-            .groupBy("user_id")
-            .agg(
-                (F.count("reads") > 0).alias("can_read"),
-                F.coalesce(F.bool_or("admits_all"), F.lit(True)).alias("unrestricted"),
-                F.collect_set("state").alias("states"),
-            )
+            lookup(self._memberships, self._inherited(policy), "group_name")
+            .groupBy("user_id", "model", "right")
+            .agg(F.bool_or(F.col("applies") & F.col("rule").isNull()).alias("granted"), F.collect_set("rule").alias("rules"))
+        )
+
+    def read_scopes(self, model: str) -> DataFrame:
+        """Per user: ``can_read``, whether row rules leave them ``unrestricted``, and else the ``states`` admitted.
+
+        A user to whom no rule applies is unrestricted.
+        """
+        scopes = self._scopes((F.col("model") == model) & (F.col("right") == _READ))
+        rules = F.flatten(F.collect_list("rules"))
+        return scopes.groupBy("user_id").agg(
+            (F.count_if("granted") > 0).alias("can_read"),
+            _passes(rules, F.lit(None)).alias("unrestricted"),
+            F.array_distinct(F.array_compact(rules["state"])).alias("states"),
+        )
+
+    def enforce_row_rules(self, commands: DataFrame) -> DataFrame:
+        """Each distinct command with its ``reason`` by rights and row rules, the group whose rule it is ``admitted_by``,
+        and whether its stored target is ``readable`` for its user.
+
+        A create or copy is judged by the row that it would make, and any other command by its target.
+        """
+        model, verb, target = F.col("model"), F.col("verb"), F.col("target")
+        calls = self.authorize(commands.select("cmd_id", "user_id", model, verb, "state", *_TARGET_KEYS))
+        calls = calls.withColumn("id", F.coalesce(*(F.when(model == name, F.col(f"{name}_id")) for name in TABLE_OF)))
+        calls = materialize(calls.withColumn("id", F.when(verb != "create", F.col("id"))).drop(*_TARGET_KEYS))
+        aimed = [
+            fetch(calls.where((model == name) & F.col("id").isNotNull()), _as_targets(self._tables[table]), "id")
+            for name, table in TABLE_OF.items()
+        ]
+        calls = union_all(*aimed, calls.where(F.col("id").isNull()))
+
+        makes_row = verb.isin("create", "copy")
+        new_state = F.when(model == PROPERTY, F.coalesce(F.when(verb == "create", F.col("state")), F.lit(NEW)))
+        state = F.when(makes_row, new_state).otherwise(target["state"])
+        tested = F.when(makes_row, "perm_create").when(verb == "unlink", "perm_unlink").otherwise("perm_write")
+
+        by_right = F.map_from_entries(F.collect_list(F.struct("right", F.struct("granted", "rules")))).alias("scope")
+        scopes = self._scopes(F.lit(True)).dropna(subset="model").groupBy("user_id", "model").agg(by_right)
+        rules, reading = F.col("scope")[tested]["rules"], F.col("scope")[_READ]
+        checks = (target.isNull() & (verb != "create"), reasons.NOT_FOUND), (~_passes(rules, state), reasons.RULE_DENIED)
+        reason = F.coalesce("reason", first_reason(*checks))
+        readable = reading["granted"].eqNullSafe(True) & _passes(reading["rules"], target["state"])
+        return fetch(calls, scopes, "user_id", "model").select(
+            "cmd_id",
+            reason.alias("reason"),
+            F.when(reason.isNull(), F.array_min(_admitting(rules, state)["group_name"])).alias("admitted_by"),
+            F.when(target.isNotNull(), readable).alias("readable"),
         )
 
     def visible_rows(self, rows: DataFrame, model: str, user_id: int | None) -> DataFrame:
@@ -164,6 +213,19 @@ class Policy:
         )
 
 
+def _as_targets(rows: DataFrame) -> DataFrame:
+    return rows.select("id", F.struct(_state_of(rows).alias("state")).alias("target"))
+
+
+def _admitting(rules: Column, state: Column) -> Column:
+    return F.filter(rules, lambda rule: rule["admits_all"] | (rule["state"] == state))
+
+
+def _passes(rules: Column, state: Column) -> Column:
+    """A row passes if no rule applies to it, or one admits it."""
+    return rules.isNull() | (F.size(rules) == 0) | (F.size(_admitting(rules, state)) > 0)
+
+
 def _state_of(rows: DataFrame) -> Column:
     """A rule about states admits no row of a model that has none."""
     return F.col("state") if "state" in rows.columns else F.lit(None).cast("string")

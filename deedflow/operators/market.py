@@ -1,11 +1,11 @@
-"""Analyses of listings over time: stock on the market, comparable sales, and relisted properties."""
+"""Analyses of listings over time: stock and time on the market, comparable sales, and relisted properties."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.clock import Clock
 from deedflow.functions import rules
-from deedflow.functions.dates import MICROS_PER_DAY, days_between, epoch_micros, local_day
+from deedflow.functions.dates import MICROS_PER_DAY, days_between, epoch_micros, instant, local_day, micros_between
 from deedflow.model import CANCELED, NEW, SOLD
 from deedflow.scaling.running import Ordering, latest, running, total
 from deedflow.tables import union_all
@@ -41,6 +41,25 @@ def daily_stock(listings: DataFrame, clock: Clock) -> DataFrame:
     )
 
 
+def time_on_market(listings: DataFrame, clock: Clock) -> DataFrame:
+    """Per type and whole number of ``days_listed``, the Kaplan-Meier estimate of the share that is still unsold.
+
+    A canceled listing is at risk of selling until it was canceled, and an open one until now; both are ``censored``.
+    """
+    ended = F.when(F.col("state").isin(SOLD, CANCELED), F.col("write_date")).otherwise(instant(clock.now))
+    spells = listings.withColumn("micros", micros_between(F.col("create_date"), ended)).where("micros >= 0")
+    days = F.expr(f"micros div {MICROS_PER_DAY}").cast("int").alias("days_listed")
+    ends = spells.groupBy("property_type_id", days).agg(
+        F.count_if(rules.is_sold()).alias("sold"), F.count_if(~rules.is_sold()).alias("censored")
+    )
+    # A type has at most one row per number of days by now, however many listings it holds.
+    of_type = Window.partitionBy("property_type_id")
+    at_risk = F.sum(F.col("sold") + F.col("censored")).over(of_type.orderBy(F.desc("days_listed")))
+    unsold_share = F.product(1 - F.col("sold") / F.col("at_risk")).over(of_type.orderBy("days_listed"))
+    ends = ends.select("property_type_id", "days_listed", at_risk.alias("at_risk"), "sold", "censored")
+    return ends.withColumn("unsold_share", unsold_share)
+
+
 def comparable_sales(listings: DataFrame, days: int = 180) -> DataFrame:
     """Each listing for sale against the sales of the same type and bedrooms in the ``days`` before it was listed.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deedflow.functions import rules
 from deedflow.operators.paging import PAGE_SIZE, default_order
+from deedflow.operators.report import offers_on
 from deedflow.scaling.joins import keyed, lookup, salted_lookup
 from deedflow.scaling.running import row_number, running
 
@@ -43,7 +44,7 @@ def property_offers(listings: DataFrame, offers: DataFrame) -> DataFrame:
 
     A listing's offers must fit into one row here. ``property_offer_pages`` has no such limit.
     """
-    nested = offers.groupBy("property_id").agg(_nested("offers", _NESTED_OFFER).alias("offers")).toDF("id", "offers")
+    nested = offers_on(offers, listings).groupBy("property_id").agg(_nested("offers", _NESTED_OFFER)).toDF("id", "offers")
     return listings.join(nested, "id", "left").withColumn("offers", F.coalesce("offers", F.array()))
 
 

@@ -4,7 +4,7 @@ Grouped views sum every measure, even ``best_offer`` and ``days_to_sell``. A row
 the property was listed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from deedflow.clock import Clock
 from deedflow.functions import rules
 from deedflow.functions.dates import local_month, month_label, months_from_to
-from deedflow.scaling.joins import keyed, salted_lookup
-from deedflow.tables import Tables
+from deedflow.scaling.joins import BROADCAST_KEYS, keyed, salted_lookup
+from deedflow.sources.scratch import materialize
+from deedflow.tables import Tables, union_all
 
 MEASURES = ("selling_price", "expected_price", "best_offer", "offer_count", "days_to_sell")
 REPORT_COLUMNS = (
@@ -57,6 +58,20 @@ def report_of(tables: Tables) -> DataFrame:
     return tables.report if "report" in tables else property_report(tables.listings, tables.offers)
 
 
+def report_where(tables: Tables, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The report rows of the listings that ``pick`` selects by their own columns.
+
+    The listings are picked and counted first. If they are few enough to broadcast, their ids filter the scan of the
+    offers. If they are many, grouping all offers shuffles less than a join to find theirs would.
+    """
+    if "report" in tables:
+        return pick(tables.report)
+    listings, offers = pick(tables.listings), tables.offers
+    if listings is not tables.listings and listings.count() <= BROADCAST_KEYS:
+        offers = offers.join(F.broadcast(keyed(listings, "property_id")), "property_id", "left_semi")
+    return property_report(listings, offers)
+
+
 def offers_on(offers: DataFrame, listings: DataFrame) -> DataFrame:
     """The offers of some listings. When those are few, this spares the report from grouping all offers."""
     return salted_lookup(offers, keyed(listings, "property_id"), "property_id", "left_semi")
@@ -94,20 +109,26 @@ def report_pivot(report: DataFrame, clock: Clock) -> DataFrame:
     )
 
 
+def listed_around(rows: DataFrame, months: Sequence[str]) -> DataFrame:
+    """The rows created from a day before the first of some ``yyyy-MM`` months to a day after the last, in UTC.
+
+    No zone is a day away from UTC, so this loses no row of those local months, and unlike them it prunes files.
+    """
+    first, last = (F.lit(f"{month}-01").cast("date") for month in (min(months), max(months)))
+    start, end = F.date_sub(first, 1), F.date_add(F.add_months(last, 1), 1)
+    return rows.where(F.col("create_date").between(start.cast("timestamp_ntz"), end.cast("timestamp_ntz")))
+
+
 def report_crosstab(
     report: DataFrame, clock: Clock, months: Sequence[str], measures: Sequence[str] = MEASURES
 ) -> DataFrame:
     """The pivot's cells for some ``yyyy-MM`` months in wide form, in columns such as ``m2024_01_best_offer``."""
-    # No zone is a day away from UTC, so this looser condition loses no row, and unlike a local month it prunes files.
-    first, last = (F.lit(f"{month}-01").cast("date") for month in (min(months), max(months)))
-    start, end = F.date_sub(first, 1), F.date_add(F.add_months(last, 1), 1)
-    nearby = report.where(F.col("create_date").between(start.cast("timestamp_ntz"), end.cast("timestamp_ntz")))
     cells = [
         F.sum(F.when(F.col("month") == month, F.col(measure))).alias(f"m{month.replace('-', '_')}_{measure}")
         for month in months
         for measure in measures
     ]
-    leaves = group_report(nearby, clock, ["property_type_id", "state", "month"])
+    leaves = group_report(report, clock, ["property_type_id", "state", "month"])
     return leaves.where(F.col("month").isin(*months)).groupBy("property_type_id", "state").agg(*cells)
 
 
@@ -128,3 +149,10 @@ def monthly_trend(report: DataFrame, clock: Clock) -> DataFrame:
     return calendar.select(F.inline(filled).alias("month", "sums")).select(
         month_label("month").alias("month"), *(F.coalesce(f"sums.{name}", F.lit(0)).alias(name) for name in measures)
     )
+
+
+def pivot_and_trend(report: DataFrame, clock: Clock) -> DataFrame:
+    """Both views of the same rows in one table, told apart by ``view_name``. The report is computed once."""
+    report = materialize(report.select("property_type_id", "state", "create_date", *MEASURES))
+    views = {"pivot": report_pivot(report, clock), "trend": monthly_trend(report, clock)}
+    return union_all(*(rows.select(F.lit(name).alias("view_name"), "*") for name, rows in views.items()))

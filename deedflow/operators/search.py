@@ -1,6 +1,7 @@
 """Filters and projections behind the list views. They compose, and their conditions reach the Parquet scan."""
 
 from collections.abc import Iterable, Sequence
+from dataclasses import astuple, dataclass
 from datetime import datetime
 from functools import reduce
 
@@ -13,6 +14,7 @@ from deedflow.functions.dates import day, instant
 from deedflow.functions.text import contains_any
 from deedflow.model import CANCELED, SOLD
 from deedflow.scaling.joins import keyed, lookup, salted_lookup
+from deedflow.tables import Tables
 
 
 def _with_id(columns: Sequence[str]) -> list[str]:
@@ -49,6 +51,25 @@ def created_this_month(rows: DataFrame, clock: Clock) -> DataFrame:
     return rows.where(F.col("create_date") >= instant(clock.first_of_month))
 
 
+@dataclass(frozen=True)
+class Search:
+    """The search bar. A row must meet every filter that is set, and within a filter any one of its values."""
+
+    names: Sequence[str] = ()
+    types: Sequence[str] = ()
+    states: Sequence[str] = ()
+    this_month: bool = False
+
+    def __bool__(self) -> bool:
+        return any(astuple(self))
+
+    def apply(self, rows: DataFrame, tables: Tables, clock: Clock) -> DataFrame:
+        rows = search_by_name(rows, self.names) if self.names else rows
+        rows = filter_by_state(rows, self.states) if self.states else rows
+        rows = created_this_month(rows, clock) if self.this_month else rows
+        return filter_by_type(rows, tables.property_types, texts=self.types) if self.types else rows
+
+
 def priced_sales(listings: DataFrame, since: datetime | None = None) -> DataFrame:
     """Sold listings with a price above zero; with ``since``, only those last edited from that UTC moment on."""
     sales = listings.where(rules.is_priced_sale())

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.clock import EXTRACT_CLOCK, Clock
-from deedflow.operators import audit, bidding, market, sketches
+from deedflow.operators import audit, bidding, hindsight, market, sketches
 from deedflow.sources.snapshots import load_tables
+from deedflow.workflow import offers as offer_workflow
 
 
 def sale_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -16,6 +17,11 @@ def sale_audit(spark: SparkSession, source: str) -> DataFrame:
     return audit.sale_audit(tables.listings, tables.offers, tables.invoices)
 
 
+def audit_change_logs(spark: SparkSession, source: str) -> DataFrame:
+    """The logged changes that undid a sale, went under the floor, bid on a sold or unknown listing, or reopened a bid."""
+    return hindsight.audit_change_logs(load_tables(spark, source))
+
+
 def revenue_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Month by month, why revenue from selling prices and revenue from invoices differ."""
     tables = load_tables(spark, source)
@@ -34,9 +40,9 @@ def repeated_offers(spark: SparkSession, source: str) -> DataFrame:
     return repeats.select("id", "first_id", "times_sent", "property_id", "partner_id", "price", "status")
 
 
-def edits_of_others_offers(spark: SparkSession, source: str) -> DataFrame:
+def edits_of_others_offers(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
     """The queued edits by which a buyer would change another buyer's offer, which the access policy doesn't prevent."""
-    edits = audit.edits_of_others_offers(load_tables(spark, source))
+    edits = offer_workflow.edits_of_others_offers(load_tables(spark, source), clock)
     columns = F.concat_ws(",", F.sort_array("set_cols")).alias("edited_columns")
     return edits.select("cmd_id", "user_id", "offer_id", "property_id", "partner_id", columns)
 
@@ -86,6 +92,11 @@ def daily_stock(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOCK)
     return market.daily_stock(load_tables(spark, source).listings, clock)
 
 
+def time_on_market(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+    """Per type, the share of listings still unsold after each number of days, open and canceled ones included."""
+    return market.time_on_market(load_tables(spark, source).listings, clock)
+
+
 def comparable_sales(spark: SparkSession, source: str, days: int = 180) -> DataFrame:
     """Each asking price against the sales of like properties in the time before it was listed."""
     return market.comparable_sales(load_tables(spark, source).listings, days)

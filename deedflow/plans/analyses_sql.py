@@ -1,6 +1,6 @@
 """What the analysis jobs return, in DuckDB SQL. Pools and sketches are tested by other means."""
 
-from deedflow.plans.common_sql import NOT_MANAGER, POSTINGS, TODAY, calls, lacks, local, month
+from deedflow.plans.common_sql import NOW, POSTINGS, TODAY, below_floor, local, month
 
 SALE_AUDIT = """
 WITH facts AS (
@@ -55,14 +55,6 @@ FROM offers
 WINDOW form AS (PARTITION BY property_id, partner_id, price, status, validity, deadline, create_date, write_date)
 QUALIFY id > first_id"""
 
-EDITS_OF_OTHERS_OFFERS = f"""
-WITH {calls("offer", "write")}
-SELECT cmd_id, user_id, offer_id, o.property_id, o.partner_id,
-       coalesce(array_to_string(list_sort(set_cols), ','), '') AS edited_columns
-FROM c JOIN offers o ON o.id = c.offer_id
-WHERE NOT {lacks("perm_write")} AND {NOT_MANAGER}
-  AND o.partner_id NOT IN (SELECT partner_id FROM user_groups u WHERE u.user_id = c.user_id)"""
-
 BEST_ACCEPTABLE_OFFERS = f"""
 SELECT property_id, (row_number() OVER (PARTITION BY property_id ORDER BY price DESC, o.id))::INT AS place,
        o.id AS offer_id, partner_id, price, deadline, count(*) OVER (PARTITION BY property_id) AS qualifying_offers
@@ -153,3 +145,48 @@ WITH counts AS (
     UNION ALL SELECT 'property', property_id, count(*) FROM offers GROUP BY property_id)
 SELECT *, (SELECT count(*) FROM offers) AS total_offers FROM counts
 WHERE estimated_offers * 500 >= (SELECT count(*) FROM offers)"""
+
+TIME_ON_MARKET = f"""
+WITH spells AS (
+    SELECT *, epoch_us(if(state IN ('sold', 'canceled'), write_date, {NOW})) - epoch_us(create_date) AS micros
+    FROM listings),
+ends AS (
+    SELECT property_type_id, (micros // 86400000000)::INT AS days_listed,
+           (sum(count(*)) OVER (PARTITION BY property_type_id ORDER BY days_listed DESC))::BIGINT AS at_risk,
+           count(*) FILTER (state = 'sold') AS sold, count(*) FILTER (state <> 'sold') AS censored
+    FROM spells WHERE micros >= 0 GROUP BY property_type_id, days_listed)
+SELECT *, product(1 - sold / at_risk) OVER (PARTITION BY property_type_id ORDER BY days_listed) AS unsold_share
+FROM ends"""
+
+
+def _steps(table: str, log: str, columns: str) -> str:
+    """Each distinct change with the row that it leaves, ``new``, and the one that it found, ``old``."""
+    return f"""
+    SELECT id, change_id, changed_at, new, lag(new) OVER (PARTITION BY id ORDER BY change_id NULLS FIRST) AS old
+    FROM (SELECT *, if(op = 'delete', NULL, struct_pack({columns})) AS new FROM (FROM {log} UNION BY NAME FROM {table}))
+    QUALIFY change_id IS NOT NULL AND new IS NOT NULL"""
+
+
+AUDIT_CHANGE_LOGS = f"""
+WITH listing_steps AS ({_steps("listings", "listing_changes", "state, expected_price, selling_price")}),
+offer_steps AS ({_steps("offers", "offer_changes", "property_id, partner_id, price, status, validity, deadline")}),
+placed AS (
+    SELECT o.*, l.state, l.id IS NOT NULL AND l.op IS DISTINCT FROM 'delete' AS listed
+    FROM offer_steps o LEFT JOIN (FROM listing_changes UNION ALL BY NAME FROM listings) l
+        ON l.id = o.new.property_id AND coalesce(l.changed_at, '-infinity') <= o.changed_at
+    QUALIFY row_number() OVER (PARTITION BY o.change_id ORDER BY l.change_id DESC NULLS LAST) = 1),
+findings AS (
+    SELECT 'listing' AS log_name, change_id,
+           unnest([if(old.state = 'sold' AND new.state IS DISTINCT FROM 'sold', 'sale_undone', NULL),
+                   if((old.expected_price, old.selling_price) IS DISTINCT FROM (new.expected_price, new.selling_price)
+                      AND {below_floor("new.selling_price", "new.expected_price")}, 'below_price_floor', NULL)])
+               AS finding, id, changed_at
+    FROM listing_steps
+    UNION ALL
+    SELECT 'offer', change_id,
+           unnest([if(old IS NULL AND listed AND state = 'sold', 'offer_on_sold', NULL),
+                   if((old IS NULL OR old.property_id IS DISTINCT FROM new.property_id) AND NOT listed,
+                      'unknown_listing', NULL),
+                   if(old.status IS NOT NULL AND old IS DISTINCT FROM new, 'decided_changed', NULL)]), id, changed_at
+    FROM placed)
+SELECT * FROM findings WHERE finding IS NOT NULL"""

@@ -19,6 +19,7 @@ from deedflow.tables import Changes, Tables
 from deedflow.workflow import batches, invoicing, listings, offers, property_types, requests, sales
 from deedflow.workflow.commands import Outcome, is_verb, succeeded, without_handled_commands
 from deedflow.workflow.mixed_queue import apply as mixed_queue
+from deedflow.workflow.mixed_queue import transactions
 
 
 def _apply(
@@ -35,7 +36,7 @@ def _apply(
             outcome.raise_if_rejected()
         return {**outcome.changes, **outcome.journal, "verdicts": outcome.verdicts}
 
-    return publish_once(spark, decide.__name__, source, output, work, *parameters)
+    return publish_once(spark, decide.__name__, source, output, work, *parameters, {"strict": strict})
 
 
 def _with_effect_count(verdicts: DataFrame, affected: DataFrame, key: str, name: str) -> DataFrame:
@@ -195,6 +196,13 @@ def apply_command_log(
     return verdicts.select("cmd_id", "model", "verb", "reason", "record_id", "invoice_id")
 
 
+def apply_requests_atomic(
+    spark: SparkSession, source: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK, strict: bool = False
+) -> DataFrame:
+    """Apply the whole mixed queue as all-or-nothing requests. Returns whether each committed, or its first failure."""
+    return requests.request_summary(_apply(transactions.apply_requests, spark, source, output, strict, clock).verdicts)
+
+
 def sales_day_close(
     spark: SparkSession, source: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK, strict: bool = False
 ) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedflow.clock import EXTRACT_CLOCK, Clock
-from deedflow.operators import dashboard
+from deedflow.clock import BUSINESS_ZONE, EXTRACT_CLOCK, Clock
+from deedflow.operators import dashboard, hindsight
 from deedflow.sources.snapshots import load_tables
 
 
@@ -17,6 +17,12 @@ def dashboard_kpis(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOC
     return dashboard.dashboard_kpis(load_tables(spark, source).listings, clock)
 
 
+def dashboard_backfill(spark: SparkSession, source: str, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """The five headline figures as they were at the close of each day in the listing change log."""
+    tables = load_tables(spark, source)
+    return hindsight.dashboard_backfill(tables.listings, tables.listing_changes, zone)
+
+
 def kpi_counts(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
     """How many listings there are, are for sale, and were sold this month."""
     return dashboard.kpis(load_tables(spark, source).listings, clock).select(*dashboard.KPI_COUNTS)

@@ -1,7 +1,7 @@
 """What the dashboard jobs return, in DuckDB SQL."""
 
 from deedflow.operators.dashboard import KPIS
-from deedflow.plans.common_sql import LABELLED_OFFERS, POSTINGS, kpis, month
+from deedflow.plans.common_sql import LABELLED_OFFERS, POSTINGS, kpis, local, month
 
 _REVENUE_INPUTS = f"""{POSTINGS},
 months AS (
@@ -67,3 +67,17 @@ WITH {kpis()}
 SELECT 'kpi' AS section, name AS label, value::DOUBLE AS value FROM (UNPIVOT kpis ON COLUMNS(*))
 UNION ALL SELECT 'revenue', month, revenue FROM ({MONTHLY_REVENUE})
 UNION ALL SELECT 'offers', type_name, offer_count FROM ({OFFERS_BY_TYPE})"""
+
+DASHBOARD_BACKFILL = f"""
+WITH changes AS (SELECT *, {local("changed_at")}::DATE AS changed_on FROM listing_changes),
+days AS (SELECT DISTINCT changed_on AS day FROM changes),
+standing AS (
+    SELECT *, state = 'sold' AND selling_price > 0 AS priced, {local("write_date")} >= date_trunc('month', day) AS recent
+    FROM days JOIN (FROM changes UNION ALL BY NAME FROM listings) ON coalesce(changed_on, day) <= day
+    QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY change_id DESC NULLS LAST) = 1
+        AND op IS DISTINCT FROM 'delete')
+SELECT day, count(id) AS total_properties, count(*) FILTER (state = 'new') AS for_sale,
+       count(*) FILTER (state = 'sold' AND recent) AS sold_this_month,
+       coalesce(floor(avg(selling_price) FILTER (priced) + 0.5), 0)::BIGINT AS avg_selling_price_all,
+       coalesce(floor(avg(selling_price) FILTER (priced AND recent) + 0.5), 0)::BIGINT AS avg_selling_price_month
+FROM days LEFT JOIN standing USING (day) GROUP BY day"""

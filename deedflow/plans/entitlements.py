@@ -24,6 +24,12 @@ def authorize_commands(spark: SparkSession, source: str) -> DataFrame:
     return Policy(tables).authorize(tables.commands.select("cmd_id", "user_id", "model", "verb"))
 
 
+def enforce_row_rules(spark: SparkSession, source: str) -> DataFrame:
+    """Every queued command screened against rights and row rules, and whether its user may read its target."""
+    tables = load_tables(spark, source)
+    return Policy(tables).enforce_row_rules(tables.commands)
+
+
 def visible_rows(
     spark: SparkSession, source: str, user_id: int | None = None, member_of: str = "accountant"
 ) -> DataFrame:

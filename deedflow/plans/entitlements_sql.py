@@ -42,3 +42,34 @@ VISIBLE_ROW_COUNTS = f"""
 WITH {_READERS}, states AS (SELECT state, count(*) AS n FROM listings GROUP BY state)
 SELECT user_id, can_read, (SELECT coalesce(sum(n), 0)::BIGINT FROM states l WHERE {_SEES}) AS visible_listings
 FROM readers"""
+
+ENFORCE_ROW_RULES = f"""
+WITH {HELD_GROUPS},
+targets AS (
+    SELECT 'property' AS model, id, state FROM listings
+    UNION ALL SELECT 'offer', id, NULL FROM offers
+    UNION ALL SELECT 'property_type', id, NULL FROM property_types),
+c AS (
+    SELECT DISTINCT cmd_id, user_id, c.model, verb, t.id IS NOT NULL AS found, t.state AS stored_state,
+           CASE WHEN c.model <> 'property' THEN NULL WHEN verb = 'create' THEN coalesce(c.state, 'new')
+                WHEN verb = 'copy' THEN 'new' ELSE t.state END AS tested_state
+    FROM commands c LEFT JOIN targets t ON t.model = c.model AND t.id = CASE WHEN verb <> 'create' THEN
+        CASE c.model WHEN 'property' THEN property_id WHEN 'offer' THEN offer_id ELSE property_type_id END END),
+held_rules AS (
+    SELECT cmd_id, group_name, perm_read, coalesce(predicate, 'true') AS condition,
+           CASE WHEN verb IN ('create', 'copy') THEN perm_create WHEN verb = 'unlink' THEN perm_unlink
+                ELSE perm_write END AS tested,
+           condition IN ('true', 'state = ''' || tested_state || '''') IS TRUE AS admits,
+           condition IN ('true', 'state = ''' || stored_state || '''') IS TRUE AS shows
+    FROM c JOIN held USING (user_id) JOIN record_rules USING (group_name, model)),
+ruled AS (
+    SELECT cmd_id, bool_or(admits) FILTER (tested) AS passes, min(group_name) FILTER (tested AND admits) AS admitting,
+           bool_or(shows) FILTER (perm_read) AS shown
+    FROM held_rules GROUP BY cmd_id),
+judged AS (
+    SELECT cmd_id, admitting, if(found, NOT {lacks("perm_read")} AND shown IS NOT FALSE, NULL) AS readable,
+           coalesce(denial, CASE WHEN NOT found AND verb <> 'create' THEN 'not_found'
+                                 WHEN NOT passes THEN 'rule_denied' END) AS reason
+    FROM c JOIN (SELECT cmd_id, reason AS denial FROM ({AUTHORIZE_COMMANDS})) USING (cmd_id)
+    LEFT JOIN ruled USING (cmd_id))
+SELECT cmd_id, reason, if(reason IS NULL, admitting, NULL) AS admitted_by, readable FROM judged"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deedflow.clock import EXTRACT_CLOCK, Clock
 from deedflow.functions.rules import PRICE_FLOOR_RATIO
 from deedflow.model import ACCEPTED, CANCELED, NEW
-from deedflow.operators import paging, relations, search
+from deedflow.operators import list_views, paging, relations, report, search
 from deedflow.sources.snapshots import load_tables
 from deedflow.workflow import offers as offer_workflow
 
@@ -135,10 +135,26 @@ def competing_offers(spark: SparkSession, source: str) -> DataFrame:
     return relations.competing_offers(offers, winners).select(*_OPEN_OFFER, "winner_id")
 
 
-def ordered(spark: SparkSession, source: str, table: str = "listings") -> DataFrame:
-    """The listings, offers or types, each with its position in the table's default order."""
-    rows = load_tables(spark, source)[table]
-    return paging.ordered(rows, table).select("position", *rows.columns)
+def ordered(
+    spark: SparkSession, source: str, table: str = "listings", offset: int = 0, limit: int | None = None
+) -> DataFrame:
+    """The listings, offers, types or report, all or one page, each row with its position in the default order."""
+    tables = load_tables(spark, source)
+    rows = report.report_of(tables) if table == "report" else tables[table]
+    numbered = paging.ordered(rows, table) if limit is None else paging.page(rows, table, offset, limit)
+    return numbered.where(F.col("position") > offset).select("position", *rows.columns)
+
+
+def list_page(
+    spark: SparkSession, source: str, list_name: str = "offer", offset: int = 0, limit: int = paging.PAGE_SIZE
+) -> DataFrame:
+    """One page of the property, offer, property_type or report list, with the names that it shows."""
+    return list_views.page(load_tables(spark, source), list_name, offset, limit)
+
+
+def list_pages(spark: SparkSession, source: str, page_size: int = paging.PAGE_SIZE) -> DataFrame:
+    """All four lists cut into pages in their default orders, so that any page can be served by its key."""
+    return list_views.all_pages(load_tables(spark, source), page_size)
 
 
 def ordered_offers(spark: SparkSession, source: str) -> DataFrame:

@@ -80,6 +80,29 @@ FROM offers QUALIFY status IS NULL AND winner_id IS NOT NULL"""
 
 ORDERED = "SELECT row_number() OVER (ORDER BY id DESC) AS position, * FROM listings"
 
+_LIST_ENTRIES = """described AS (
+    SELECT l.id, l.name, t.name AS related_name, expected_price AS price, state, create_date
+    FROM listings l LEFT JOIN property_types t ON t.id = l.property_type_id),
+entries AS (
+    SELECT 'property' AS list_name, row_number() OVER (ORDER BY id DESC) AS position, * EXCLUDE (create_date)
+    FROM described
+    UNION ALL
+    SELECT 'report', row_number() OVER (ORDER BY create_date DESC NULLS FIRST, id), * EXCLUDE (create_date)
+    FROM described
+    UNION ALL
+    SELECT 'offer', row_number() OVER (ORDER BY price DESC, o.id), o.id, l.name, p.name, price, status
+    FROM offers o LEFT JOIN listings l ON l.id = o.property_id LEFT JOIN partners p ON p.id = o.partner_id
+    UNION ALL
+    SELECT 'property_type', row_number() OVER (ORDER BY id), id, name, NULL, NULL, NULL FROM property_types)"""
+
+LIST_PAGE = f"WITH {_LIST_ENTRIES} SELECT * EXCLUDE (list_name) FROM entries WHERE list_name = 'offer' AND position <= 80"
+
+LIST_PAGES = f"""
+WITH {_LIST_ENTRIES}
+SELECT list_name, (position + 79) // 80 AS page, (sum(count(*)) OVER (PARTITION BY list_name))::BIGINT AS total_rows,
+       list(struct_pack(id, name, related_name, price, state) ORDER BY position) AS entries
+FROM entries GROUP BY list_name, page"""
+
 ORDERED_OFFERS = """
 SELECT row_number() OVER (ORDER BY price DESC, id) AS position, id, property_id, partner_id, price, status
 FROM offers"""

@@ -1,22 +1,32 @@
 """Jobs that build the per-property report and its views."""
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deedflow.clock import EXTRACT_CLOCK, Clock
-from deedflow.model import NEW, SOLD
-from deedflow.operators import paging, report, search
+from deedflow.model import CANCELED, NEW, SOLD
+from deedflow.operators import paging, report
 from deedflow.operators.relations import with_type_name
+from deedflow.operators.search import Search
 from deedflow.plans.loading import REPORT_VIEW, publish_views
 from deedflow.sources.scratch import materialize
 from deedflow.sources.snapshots import load_tables
+from deedflow.tables import union_all
+
+SAVED_SEARCHES = {
+    "sunny_villas": Search(names=["SUNNY"], types=["villa"], states=[SOLD, CANCELED]),
+    "this_month": Search(this_month=True),
+}
 
 _GROUP_TOTALS = ("row_count", "expected_price", "selling_price", "best_offer", "offer_count", "days_to_sell")
 
 
-def _report(spark: SparkSession, source: str) -> DataFrame:
-    return report.report_of(load_tables(spark, source))
+def _found(spark: SparkSession, source: str, wanted: Search, clock: Clock) -> DataFrame:
+    tables = load_tables(spark, source)
+    return report.report_where(tables, lambda rows: wanted.apply(rows, tables, clock))
 
 
 def property_report(spark: SparkSession, source: str) -> DataFrame:
@@ -27,7 +37,7 @@ def property_report(spark: SparkSession, source: str) -> DataFrame:
 
 def report_this_month(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
     """The report rows of the properties listed this month."""
-    return search.created_this_month(_report(spark, source), clock).drop("property_id")
+    return _found(spark, source, Search(this_month=True), clock).drop("property_id")
 
 
 def report_page(
@@ -69,15 +79,21 @@ def report_drilldown(
     clock: Clock = EXTRACT_CLOCK,
 ) -> DataFrame:
     """Search the report by name, type name and state at once, and group what is found."""
-    tables = load_tables(spark, source)
-    found = search.search_by_name(search.filter_by_state(report.report_of(tables), states), names)
-    found = search.filter_by_type(found, tables.property_types, texts=types)
+    found = _found(spark, source, Search(names, types, states), clock)
     return report.group_report(found, clock, by).select(*by, *_GROUP_TOTALS)
 
 
-def report_pivot(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """The report by type and state against creation month, with subtotals on both axes."""
-    return report.report_pivot(_report(spark, source), clock)
+def report_pivot(
+    spark: SparkSession,
+    source: str,
+    clock: Clock = EXTRACT_CLOCK,
+    names: Sequence[str] = (),
+    types: Sequence[str] = (),
+    states: Sequence[str] = (),
+    this_month: bool = False,
+) -> DataFrame:
+    """The report, or what a search finds of it, by type and state against creation month, with subtotals."""
+    return report.report_pivot(_found(spark, source, Search(names, types, states, this_month), clock), clock)
 
 
 def report_crosstab(
@@ -86,12 +102,45 @@ def report_crosstab(
     months: Sequence[str] = (),
     measures: Sequence[str] = report.MEASURES,
     clock: Clock = EXTRACT_CLOCK,
+    names: Sequence[str] = (),
+    types: Sequence[str] = (),
+    states: Sequence[str] = (),
+    this_month: bool = False,
 ) -> DataFrame:
     """The pivot's cells with a column per ``yyyy-MM`` month and measure; by default this year's months so far."""
     months = months or [f"{clock.today.year}-{month:02d}" for month in range(1, clock.today.month + 1)]
-    return report.report_crosstab(_report(spark, source), clock, months, measures)
+    tables, wanted = load_tables(spark, source), Search(names, types, states, this_month)
+    found = report.report_where(tables, lambda rows: wanted.apply(report.listed_around(rows, months), tables, clock))
+    return report.report_crosstab(found, clock, months, measures)
+
+
+def monthly_trend(
+    spark: SparkSession,
+    source: str,
+    clock: Clock = EXTRACT_CLOCK,
+    names: Sequence[str] = (),
+    types: Sequence[str] = (),
+    states: Sequence[str] = (),
+    this_month: bool = False,
+) -> DataFrame:
+    """Selling prices and offer counts by the month in which properties, or those found, were listed, without gaps."""
+    return report.monthly_trend(_found(spark, source, Search(names, types, states, this_month), clock), clock)
+
+
+def report_search(
+    spark: SparkSession,
+    source: str,
+    clock: Clock = EXTRACT_CLOCK,
+    names: Sequence[str] = (),
+    types: Sequence[str] = (),
+    states: Sequence[str] = (),
+    this_month: bool = False,
+) -> DataFrame:
+    """The pivot and the trend of what a search finds, named ``search``. Without any filter, the saved searches run."""
+    asked = Search(names, types, states, this_month)
 
+    def views(name: str, wanted: Search) -> DataFrame:
+        both = report.pivot_and_trend(_found(spark, source, wanted, clock), clock)
+        return both.select(F.lit(name).alias("search_name"), "*")
 
-def monthly_trend(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
-    """Selling prices and offer counts by the month in which properties were listed, without gaps."""
-    return report.monthly_trend(_report(spark, source), clock)
+    return union_all(*starmap(views, ({"search": asked} if asked else SAVED_SEARCHES).items()))

@@ -65,3 +65,16 @@ months AS (
 SELECT {month("first_day")} AS month, coalesce(sum(selling_price), 0) AS selling_price,
        coalesce(sum(offer_count), 0)::BIGINT AS offer_count
 FROM months LEFT JOIN report ON report.month = {month("first_day")} GROUP BY first_day"""
+
+_SEARCHES = {
+    "sunny_villas": """contains(lower(name), 'sunny') AND state IN ('sold', 'canceled')
+                       AND property_type_id IN (SELECT id FROM property_types WHERE contains(lower(name), 'villa'))""",
+    "this_month": "create_date >= TIMESTAMP '2024-03-01'",
+}
+
+REPORT_SEARCH = " UNION ALL BY NAME ".join(
+    f"""(WITH listings AS (SELECT * FROM listings WHERE {condition})
+         SELECT '{search}' AS search_name, '{view}' AS view_name, * FROM ({rows}))"""
+    for search, condition in _SEARCHES.items()
+    for view, rows in (("pivot", REPORT_PIVOT), ("trend", MONTHLY_TREND))
+)

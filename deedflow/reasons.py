@@ -4,6 +4,7 @@ UNKNOWN_ACTION = "unknown_action"
 ACCESS_DENIED = "access_denied"
 NOT_MANAGER = "not_manager"
 NOT_FOUND = "not_found"
+RULE_DENIED = "rule_denied"
 MISSING_REQUIRED = "missing_required"
 INVALID_VALUE = "invalid_value"
 UNKNOWN_REFERENCE = "unknown_reference"

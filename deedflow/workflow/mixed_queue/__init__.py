@@ -14,5 +14,6 @@ The queue is never walked in order. ``apply`` takes it apart along what depends
 ``edits``
     Sales and deletions also reach the records that no call names.
 
-Commands that share a ``request_id`` stand or fall on their own here; ``workflow.requests`` treats them as a whole.
+There, commands that share a ``request_id`` stand or fall on their own. ``transactions`` first works out which requests
+commit as a whole, and applies only those.
 """

@@ -70,6 +70,17 @@ class Market:
             self._accept_offer(call)
         return None, None
 
+    def apply_transaction(self, calls: Rows) -> tuple[int | None, str | None]:
+        """Apply calls of any kind, put every row back as it was if one fails, and return that first failure."""
+        saved = {name: {key: dict(row) for key, row in rows.items()} for name, rows in self.rows.items() if calls[1:]}
+        for call in calls:
+            if reason := self.apply(call):
+                for name, rows in saved.items():
+                    self.rows[name].clear()
+                    self.rows[name].update(rows)
+                return call["cmd_id"], reason
+        return None, None
+
     def _groups(self, call: dict) -> set[str]:
         held = {row["group_name"] for row in self.memberships.get(call["user_id"], [])}
         while more := {r["implied_group"] for r in self.source["group_implied"] if r["group_name"] in held} - held:

@@ -1,12 +1,14 @@
 """Every command job must give the verdicts, and publish the tables, of applying its commands one at a time."""
 
-from itertools import groupby
+from collections import defaultdict
 
 import pytest
 
 from deedflow import load_tables
 from deedflow.plans import commands as jobs
 from deedflow.workflow import listing_replay
+from deedflow.workflow import requests as request_workflow
+from deedflow.workflow.mixed_queue import histories
 from tests import samples
 from tests.one_by_one import FIELDS, Market, distinct_commands
 from tests.samples import NOW, command, table
@@ -93,14 +95,34 @@ def check_job(spark, job, source: str, output) -> None:
     _assert_published(published, market, reasons)
 
 
+def _in_turn(calls: list[dict]) -> dict[int, list[dict]]:
+    requests = defaultdict(list)
+    for call in calls:
+        requests[call["request_id"]].append(call)
+    return requests
+
+
+def check_transactions(spark, source: str, output) -> dict[int, str | None]:
+    result = rows_of(jobs.apply_requests_atomic(spark, source, str(output)))
+    published = load_tables(spark, output)
+    market, reasons, expected = _market(source, published), {}, []
+    # The rows that an undone request makes need ids only until it fails.
+    market.new_ids = {cmd_id: new_id or 2**64 + cmd_id for cmd_id, new_id in market.new_ids.items()}
+    for request_id, request in _in_turn(distinct_commands(market.source)).items():
+        failed_cmd_id, reason = market.apply_transaction(request)
+        reasons |= {call["cmd_id"]: reason for call in request}
+        summary = {"request_id": request_id, "command_count": len(request), "committed": reason is None}
+        expected.append(summary | {"failed_cmd_id": failed_cmd_id, "reason": reason})
+    assert_same_rows(result, expected)
+    _assert_published(published, market, reasons)
+    return {request["request_id"]: request["reason"] for request in expected}
+
+
 def check_requests(spark, source: str, output) -> list[dict]:
     result = rows_of(jobs.accept_requests_atomic(spark, source, str(output)))
     published = load_tables(spark, output)
     market, reasons, expected = _market(source, published), {}, []
-    calls = distinct_commands(market.source, [ACCEPT])
-    turn = {call["request_id"]: call["cmd_id"] for call in reversed(calls)}
-    for request_id, request in groupby(sorted(calls, key=lambda c: turn[c["request_id"]]), lambda c: c["request_id"]):
-        request = list(request)
+    for request_id, request in _in_turn(distinct_commands(market.source, [ACCEPT])).items():
         failed_cmd_id, reason = market.apply_request(request)
         reasons |= {call["cmd_id"]: reason for call in request}
         amount = 0.0 if reason else sum(market.offers[call["offer_id"]]["price"] for call in request)
@@ -175,14 +197,68 @@ def test_crowded_requests(spark, crowded_extract, tmp_path):
     check_requests(spark, crowded_extract, tmp_path)
 
 
-def test_a_long_chain_of_requests_alternates(spark, tmp_path):
+def _sizes_passed_to(monkeypatch, module, name: str) -> list[int]:
+    """Fills with the number of rows in the first argument of each call to a function."""
+    sizes, function = [], getattr(module, name)
+
+    def counting(rows, *arguments):
+        sizes.append(rows.count())
+        return function(rows, *arguments)
+
+    monkeypatch.setattr(module, name, counting)
+    return sizes
+
+
+@pytest.mark.parametrize(("range_claims", "partitions", "most_passes"), [(1_000, 32, 1), (500, 4, 6)])
+def test_a_long_chain_of_requests_alternates(spark, tmp_path, monkeypatch, range_claims, partitions, most_passes):
+    monkeypatch.setattr(request_workflow, "RANGE_CLAIMS", range_claims)
+    passes = _sizes_passed_to(monkeypatch, request_workflow, "_walk_ranges")
     source = write_extract(tmp_path / "in", _row_of_houses(401, [[n, n + 1] for n in range(400)]))
-    with settings(spark, MANY_RANGES):
+    with settings(spark, MANY_RANGES | {"spark.sql.shuffle.partitions": str(partitions)}):
         requests = check_requests(spark, source, tmp_path / "out")
-    assert [request["committed"] for request in requests] == [True, False] * 200
+    assert [request["committed"] for request in requests] == [True, False] * 200 and len(passes) <= most_passes
+
+
+def test_later_passes_replay_only_the_listings_in_doubt(spark, crowded_extract, monkeypatch):
+    passes = _sizes_passed_to(monkeypatch, histories, "replay_listing_calls")
+    jobs.apply_command_log(spark, crowded_extract)
+    assert passes[1:] and max(passes[1:]) < passes[0] / 2
+
+
+def test_one_bad_record_undoes_its_whole_request(spark, tmp_path):
+    by_buyer = {"user_id": samples.BUYER, "set_cols": ["price"], "price": 1.0}
+    queue = [
+        command(1, "offer", "write", offer_id=1, request_id=1, **by_buyer),
+        command(2, "property", "unlink", property_id=1, request_id=2),
+        command(3, *ACCEPT, offer_id=1, request_id=3),
+        command(4, "offer", "write", offer_id=2, set_cols=["property_id"], property_id=6, request_id=4),
+        command(5, "offer", "write", offer_id=2, request_id=5, **by_buyer),
+        command(6, "property_type", "unlink", property_type_id=2, request_id=6),
+        command(7, "property", "write", property_id=2, set_cols=["expected_price"], expected_price=9e9, request_id=6),
+        command(8, "property", "create", name="Flat", expected_price=1.0, property_type_id=2, request_id=8),
+        command(9, "offer", "write", offer_id=4, request_id=1, **by_buyer),
+        command(10, "offer", "refuse", offer_id=3, request_id=2),
+    ]
+    reasons = check_transactions(spark, write_extract(tmp_path / "in", samples.village(*queue)), tmp_path / "out")
+    undone = {1: "offer_decided", 2: "not_found", 5: "offer_decided", 6: "below_price_floor"}
+    assert reasons == undone | dict.fromkeys([3, 4, 8])
+
+
+@pytest.mark.parametrize("queue", ["extract", "crowded", "pairs", "singles"])
+def test_transactions_of_all_kinds(request, spark, extract, tmp_path, queue):
+    def check(queue: str) -> None:
+        tables = samples.crowded_market(seed=2, commands=600)
+        for call in tables["commands"]:
+            grouping = {"pairs": call["cmd_id"] // 4 * 2 + call["cmd_id"] % 2, "singles": call["cmd_id"]}
+            call["request_id"] = grouping.get(queue, call["request_id"])
+        source = extract if queue == "extract" else write_extract(tmp_path / queue / "in", tables)
+        check_transactions(spark, source, tmp_path / queue / "out")
+
+    side_by_side(request, check)
 
 
-def test_requests_larger_than_a_range(spark, tmp_path):
+def test_requests_larger_than_a_range(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(request_workflow, "RANGE_CLAIMS", 50)
     queue = [[0], list(range(200)), [5], list(range(6, 300)), [299, 1], [1]]
     source = write_extract(tmp_path / "in", _row_of_houses(300, queue))
     with settings(spark, MANY_RANGES):

@@ -133,6 +133,13 @@ def test_the_report_groups_offers_before_the_join_and_pushes_filters_down(spark,
     assert plan.index("Join") < plan.index("partial_max")
 
 
+@pytest.mark.parametrize("name", ["report_this_month", "report_crosstab", "report_drilldown"])
+def test_a_search_reduces_the_offers_before_they_are_grouped(spark, extract, name):
+    with settings(spark, NO_BROADCAST):
+        below_the_grouping = final_plan(JOBS[name](spark, extract)).partition("partial_max(price")[2]
+    assert "LeftSemi" in below_the_grouping.partition("FileScan")[0]
+
+
 def test_the_kpis_come_from_one_scan(spark, extract):
     assert final_plan(JOBS["dashboard_kpis"](spark, extract)).count("FileScan") == 1
 
