@@ -43,7 +43,7 @@ class Forest:
         self._edges, self._children = edges[order], children[order]
 
     def search(self, probes: np.ndarray, trees: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Look each probe up in its own one of the trees. Yields the positions of probes and nodes within the radius."""
+        """Look each probe up in the tree named beside it. Yields positions of probes and nodes within the radius."""
         pending = [(np.arange(len(probes)), self._roots[trees])]
         while pending:
             probe, node = pending.pop()

@@ -1,14 +1,15 @@
 """Context-tree weighting over bytes (Willems, Shtarkov and Tjalkens, 1995), computed from n-gram counts.
 
-A byte is coded as eight binary decisions. Each of the 255 possible decisions has a context tree, in which a node at depth
+A byte is coded as eight binary decisions. Each of the 255 possible ones has a context tree, in which a node at depth
 ``d`` stands for the ``d`` bytes before. A node has the Krichevsky-Trofimov probability ``Pe`` of the bits seen there,
 and the weighted probability ``Pw = (Pe + product of its children's Pw) / 2``. Both depend on counts alone, not on their
 order, so the trees can be weighed in parallel. Given the training text, a node predicts a new bit by mixing its own
 estimate, at the weight ``Pe / 2 Pw``, with the prediction of its child for that context.
 
 A gram is a number whose lowest byte is the one predicted, with the context above it, nearest byte first. Subtrees from
-depth 2 on are independent and are spread over tasks. The two levels above have at most 257 * 255 nodes, however large
-the corpus; they are summed from the subtrees and broadcast back.
+depth 2 on are independent and are spread over tasks. Each holds its distinct grams only, so at most 256 ** (depth - 1)
+however common its context. The two levels above have at most 257 * 255 nodes, whatever the size of the corpus; they are
+summed from the subtrees and broadcast back.
 """
 
 import math
@@ -83,7 +84,7 @@ def log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
 
 
 def _subtrees(shard: pa.Table, depth: int) -> Iterator[tuple[_Level, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each of a byte's eight decisions: the subtrees' roots, and for each gram its root, bit and that's probability."""
+    """For each of a byte's eight decisions: the subtrees' roots, and each gram's root, bit and probability so far."""
     grams, counts = shard["key"].to_numpy().view(np.uint64), shard["count"].to_numpy()
     last_byte = grams & np.uint64(255)
     for undecided in map(np.uint64, range(8, 0, -1)):

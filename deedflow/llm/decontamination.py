@@ -121,7 +121,8 @@ class _ItemIndex:
                 self._windows[window_size(length) - 1] += [(item, shift) for shift in {0, length - window_size(length)}]
         pairs, self._indexes = self._words.pair_hashes(), {}
         for size, windows in self._windows.items():
-            prints = [passages.fingerprint(pairs[self._words.offsets[item] + shift :][:size]) for item, shift in windows]
+            starts = (self._words.offsets[item] + shift for item, shift in windows)
+            prints = [passages.fingerprint(pairs[start : start + size]) for start in starts]
             self._indexes[size] = HammingIndex(np.array(prints), matching.radius)
 
     def matches(self, words: Words) -> dict[tuple[int, int], tuple[float, int, int]]:

@@ -40,7 +40,7 @@ log = logging.getLogger(__name__)
 
 
 def deduplicate_lines(spark: SparkSession, source: str, min_length: int = 40, min_documents: int = 5) -> DataFrame:
-    """Drop the long lines that many documents share, and give each document's keep bitmap and what is left, as a digest."""
+    """Drop the long lines that many documents share. Returns each document's keep bitmap and a digest of the rest."""
     docs = read_table(spark, source, "documents")
     kept = line_dedup.apply_bitmaps(docs, line_dedup.keep_bitmaps(docs, min_length, min_documents))
     return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"), "keep")
@@ -111,14 +111,16 @@ def score_likelihood(spark: SparkSession, source: str, depth: int = language_mod
 
 
 def check_quality_rules(spark: SparkSession, source: str, host: str = "source") -> DataFrame:
-    """Measure each text, find the lines that are boilerplate on its host, and tell whether enough is left to keep it."""
+    """Measure each text, find the lines that are boilerplate on its host, and tell whether enough is left."""
     verdicts = quality_rules.assess(read_table(spark, source, "documents"), host)
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     n_removed = F.size("removed_lines").cast("bigint").alias("n_removed_lines")
     return verdicts.select("document.doc_id", *measures, n_removed, "n_kept_words")
 
 
-def export_tokens(spark: SparkSession, source: str, output: str | None = None, tokenizer: str | None = None) -> DataFrame:
+def export_tokens(
+    spark: SparkSession, source: str, output: str | None = None, tokenizer: str | None = None
+) -> DataFrame:
     """Write the documents as token ids in Parquet, and give each one's place and checksum as they read back."""
     folder = output_folder(spark, "tokens", output)
     token_store.write_tokens(read_table(spark, source, "documents"), folder, tokenizer)

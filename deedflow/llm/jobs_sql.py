@@ -1,4 +1,4 @@
-"""What the corpus jobs return, as far as DuckDB SQL can state it. The jobs never use this; the tests compare the two."""
+"""What the corpus jobs return, as far as DuckDB SQL can state it. The tests compare the two."""
 
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -26,9 +26,9 @@ linked AS (SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITIO
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM linked"""
 
-TEXT_MEASURES = f"""
+QUALITY_VERDICTS = f"""
 WITH {_LINES},
-texts AS (SELECT doc_id, coalesce(text, '') AS whole, {_WORDS.format("whole")} AS words FROM documents),
+texts AS (SELECT doc_id, source, coalesce(text, '') AS whole, {_WORDS.format("whole")} AS words FROM documents),
 starts AS (SELECT doc_id, generate_subscripts(words, 1) AS start, unnest(words) AS word FROM texts),
 runs AS (SELECT doc_id, start,
                 list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS run
@@ -37,8 +37,18 @@ twins AS (SELECT doc_id, start FROM runs QUALIFY count(*) OVER (PARTITION BY doc
 repeats AS (SELECT doc_id, count(DISTINCT place) AS n
             FROM (SELECT doc_id, unnest(range(start, start + 5)) AS place FROM twins) GROUP BY doc_id),
 echoes AS (SELECT doc_id, count(*) - count(DISTINCT line) AS n FROM lines WHERE len({_WORDS.format("line")}) > 0
-           GROUP BY doc_id)
+           GROUP BY doc_id),
+worded AS (SELECT doc_id, source, host_size, {_WORDS.format("line")} AS own,
+                  regexp_replace(lower(array_to_string(own, ' ')), '[0-9]+', '0', 'g') AS normalised
+           FROM lines JOIN (SELECT doc_id, source, count(*) OVER (PARTITION BY source) AS host_size FROM texts)
+           USING (doc_id) WHERE len(own) > 0),
+cuts AS (SELECT doc_id, count(*) AS n, sum(len(own))::BIGINT AS lost
+         FROM (FROM worded
+               QUALIFY count(DISTINCT doc_id) OVER (PARTITION BY source, normalised) > greatest(5, 0.005 * host_size))
+         GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, coalesce(echoes.n, 0) AS n_dup_lines,
-       coalesce(repeats.n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
-FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN echoes USING (doc_id)"""
+       coalesce(repeats.n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
+       NOT base_failed AND n_words - coalesce(lost, 0) >= greatest(10, n_words / 2) AS kept,
+       coalesce(cuts.n, 0) AS n_removed_lines, n_words - coalesce(lost, 0) AS n_kept_words
+FROM texts LEFT JOIN repeats USING (doc_id) LEFT JOIN echoes USING (doc_id) LEFT JOIN cuts USING (doc_id)"""

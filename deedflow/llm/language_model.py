@@ -1,6 +1,6 @@
 """Scoring texts by how well the corpus predicts them: a context-tree model over bytes, beside a unigram baseline.
 
-Both models learn from all training texts and are then frozen, so a score depends neither on the order of the rows nor on
+Both models learn from all training texts and are then frozen, so a score depends neither on the order of rows nor on
 how they are partitioned. Both read A-Z in lower case and also predict where a text ends. Words are counted under a
 64-bit hash.
 
@@ -35,7 +35,7 @@ def score_texts(
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score all rows.
 
-    ``score`` is the log10 probability of the text under context trees of ``depth`` bytes, and ``bits_per_byte`` its code
+    ``score`` is the text's log10 probability under context trees of ``depth`` bytes, and ``bits_per_byte`` its code
     length, the end counting as a byte. ``base_score`` is the log10 probability of its ``n_tokens`` words and end under
     additive ``smoothing``; ``n_known`` of them are among the ``train_tokens``.
     """

@@ -38,13 +38,13 @@ class Lexicon:
 
 
 def count_units(texts: DataFrame, units: Units) -> DataFrame:
-    """``(key, frequency, count)`` from rows of ``(text, counted)``: occurrences in all texts, and in the counted ones."""
+    """``(key, frequency, count)`` from rows of ``(text, counted)``: occurrences in all texts, and in counted ones."""
     partial_counts = map_batches(texts, partial(_count, units=units), "key bigint, frequency bigint, count bigint")
     return partial_counts.groupBy("key").agg(F.sum("frequency").alias("frequency"), F.sum("count").alias("count"))
 
 
 def sum_values(texts: DataFrame, lexicons: Mapping[str, Lexicon], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
-    """Replace the binary ``text`` column by a struct per lexicon: its ``units``, how many were ``found``, their ``total``."""
+    """Replace the binary ``text`` by a struct per lexicon: its ``units``, those ``found``, and their ``total``."""
     cutoffs = {name: _cutoff(lexicon.table, broadcast_keys) for name, lexicon in lexicons.items()}
     heads = {}
     for name, lexicon in lexicons.items():
@@ -58,9 +58,7 @@ def sum_values(texts: DataFrame, lexicons: Mapping[str, Lexicon], broadcast_keys
     scanned = materialize(scanned.withColumn("serial", F.monotonically_increasing_id()))
     heads.destroy()
 
-    rows = scanned.withColumns(
-        {name: F.col(name).withField("missed", F.size(f"{name}.missed")) for name in lexicons}
-    )
+    rows = scanned.withColumns({name: F.col(name).withField("missed", F.size(f"{name}.missed")) for name in lexicons})
     for name, lexicon in lexicons.items():
         found, total = F.col(f"{name}.units") - F.col(f"{name}.missed"), F.col(f"{name}.total")
         if cutoffs[name] > 1:
@@ -101,13 +99,16 @@ def _count(batches: Batches, units: Units) -> Batches:
 
 
 def _add_up(counts: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(counts).group_by("key", use_threads=False).aggregate([("frequency", "sum"), ("count", "sum")])
+    by_key = pa.concat_tables(counts).group_by("key", use_threads=False)
+    sums = by_key.aggregate([("frequency", "sum"), ("count", "sum")])
     return sums.select(["key", "frequency_sum", "count_sum"]).rename_columns(["key", "frequency", "count"])
 
 
 def _look_up(batches: Batches, heads: Broadcast) -> Batches:
     # A key that isn't found gets the position -1, and with it the appended value 0.
-    tables = {name: (units, pd.Index(keys), np.append(values, 0)) for name, (units, keys, values) in heads.value.items()}
+    tables = {
+        name: (units, pd.Index(keys), np.append(values, 0)) for name, (units, keys, values) in heads.value.items()
+    }
     for chunk in chunks(batches, _CHUNK_BYTES):
         rows = chunk.drop_columns("text")
         for name, (units, index, values) in tables.items():

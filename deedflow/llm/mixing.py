@@ -82,8 +82,8 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None
     n_tokens = F.size(documents.words(documents.text())) if n_tokens is None else n_tokens
     domain = _look_up(recipe.domains, "source", recipe.default_domain)
     leaf = F.struct(domain.alias("domain"), *(F.col(level).cast("string").alias(level) for level in LEVELS[1:]))
-    sized = materialize(docs.select(documents.identity(), leaf.alias("leaf"), n_tokens.cast("bigint").alias("n_tokens")))
-    sized = sized.where("n_tokens > 0")
+    sized = docs.select(documents.identity(), leaf.alias("leaf"), n_tokens.cast("bigint").alias("n_tokens"))
+    sized = materialize(sized).where("n_tokens > 0")
 
     budgets = allocate(sized.groupBy("leaf").agg(F.sum("n_tokens").alias("tokens")).select("leaf.*", "tokens"), recipe)
     budgets = budgets.where("budget > 0").select(
@@ -138,6 +138,7 @@ def _split(nodes: DataFrame, name: str) -> DataFrame:
 
     Taken in the order in which they run short, a node is full if its share of what the earlier ones leave would
     reach its capacity. The others divide the rest, rounded along their running total so that no token is lost.
+    The windows see one row per child, however many documents it holds.
     """
     weight, capacity = F.col("weight"), F.col("capacity")
     siblings = Window.partitionBy("parent")

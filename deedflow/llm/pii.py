@@ -72,14 +72,16 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         attempts = F.sequence(F.lit(max(0, (retry - 1) * _DRAWS_PER_RETRY + 1)), F.lit(retry * _DRAWS_PER_RETRY))
         draws = entities.select("kind", "value", F.explode(attempts).alias("attempt"))
         draws = draws.withColumn("surrogate", invent("kind", "value", "attempt")).where("surrogate <> value")
-        free = lookup(draws.select(claim, F.struct("attempt", "kind", "value", "surrogate")), taken, "claim", "left_anti")
-        won = free.toDF("claim", "draw").groupBy("claim").agg(F.min("draw").alias("draw")).select("draw.*")
+        draws = draws.select(claim, F.struct("attempt", "kind", "value", "surrogate").alias("draw"))
+        free = lookup(draws, taken, "claim", "left_anti")
+        won = free.groupBy("claim").agg(F.min("draw").alias("draw")).select("draw.*")
         won = won.groupBy("kind", "value").agg(F.min_by("surrogate", "attempt").alias("surrogate"))
         won, settled = materialize_counting(won)
         assigned.append(won)
         if not (waiting := waiting - settled):
             return union_all(*assigned)
-        entities, taken = materialize(entities.join(won, ["kind", "value"], "left_anti")), taken.union(won.select(claim))
+        entities = materialize(entities.join(won, ["kind", "value"], "left_anti"))
+        taken = taken.union(won.select(claim))
 
 
 def _mentions(text: bytes) -> list[Mention]:

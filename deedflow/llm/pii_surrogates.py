@@ -50,7 +50,8 @@ def invent(key: bytes, kind: str, value: str, attempt: int) -> str:
     """A canonical value to stand in for ``value``."""
     dice, extra = _Dice(key, f"{kind}:{attempt}:{value}"), attempt // _ATTEMPTS_PER_LENGTH
     if kind in NAME_KINDS:
-        return _listed_name(key, value) if attempt == 0 and _pool_of(value) else _invented_name(dice, kind, value, extra)
+        is_listed = attempt == 0 and _pool_of(value)
+        return _listed_name(key, value) if is_listed else _invented_name(dice, kind, value, extra)
     match kind:
         case "email":
             mailbox, _, top_level = value.rpartition(".")
@@ -60,7 +61,8 @@ def invent(key: bytes, kind: str, value: str, attempt: int) -> str:
             return code + dice.scramble(value[len(code) :] + "0" * extra)
         case "card":
             digits = value[0] + dice.scramble(value[1:-1] + "0" * extra)
-            return next(digits + last for last in string.digits if luhn_remainder(digits + last) == luhn_remainder(value))
+            numbers = (digits + check_digit for check_digit in string.digits)
+            return next(number for number in numbers if luhn_remainder(number) == luhn_remainder(value))
         case "iban":
             account = dice.scramble(value[4:] + "0" * extra)
             return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02d}{account}"
@@ -132,6 +134,6 @@ def _invented_name(dice: _Dice, kind: str, name: str, extra: int) -> str:
         marked = _SURNAME_ENDING.search(part)
         ending = endings.get(kind.removesuffix("_name"), marked[0] if marked else "")
         syllables = max(2, (len(part) - len(ending)) // 2) + extra
-        return "".join(dice.pick(consonants) + dice.pick(vowels) for _ in range(syllables)) + dice.pick(consonants) + ending
+        return "".join(map(dice.pick, [consonants, vowels] * syllables + [consonants])) + ending
 
     return "-".join(map(part_like, name.split("-")))

@@ -9,6 +9,7 @@ scores 0.5, and with a single class every text scores that class's smoothed shar
 0 or 1, or that contradict each other teach nothing. Repeated rows are one example, and each gets its score.
 """
 
+import io
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 
 from deedflow.llm import documents
 from deedflow.llm.batches import per_row
+from deedflow.sources.files import Folder
 
 THRESHOLD = 0.3
 
+_MODEL_FILE = "subword-classifier.npz"
 _NGRAM_SIZES = range(3, 6)
 _WORDS_PER_STEP = 50_000
 _SPACE = ord(" ")
@@ -53,6 +56,16 @@ class SubwordClassifier:
     output: np.ndarray
     bias: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "SubwordClassifier":
+        return cls(**np.load(io.BytesIO(Folder(spark, folder).read(_MODEL_FILE))))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that holds none yet, on any file system that the session reaches."""
+        content = io.BytesIO()
+        np.savez_compressed(content, **vars(self))
+        Folder(spark, folder).create(_MODEL_FILE, content.getvalue())
+
     def score(self, column: str = "text") -> Column:
         """The probability of label 1, for a column of texts.
 

@@ -26,7 +26,7 @@ _REPEAT_WORDS = 5
 @dataclass(frozen=True)
 class Limits:
     """A line is boilerplate if more than ``max_line_documents`` of a host's documents hold it, and also more than
-    ``max_line_share`` of them. A document needs ``min_words``, before and after, and ``min_kept_share`` of its words."""
+    ``max_line_share`` of them. A document must have ``min_words`` and keep as many, and ``min_kept_share`` of all."""
 
     max_line_documents: int = 5
     max_line_share: float = 0.005
@@ -44,7 +44,8 @@ def assess(docs: DataFrame, host: Column | str = "source", limits: Limits = Limi
     counts what that leaves, and ``depleted`` says that it is too little.
     """
     measured = materialize(_measure(docs, host))
-    removed = _boilerplate(measured, limits).groupBy("page").agg(F.collect_set(F.struct("position", "words")).alias("cut"))
+    removed = _boilerplate(measured, limits).groupBy("page")
+    removed = removed.agg(F.collect_set(F.struct("position", "words")).alias("cut"))
     judged = measured.drop("lines").join(removed, "page", "left")
 
     cut = F.sort_array(F.coalesce("cut", F.array()))

@@ -84,7 +84,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 
 
 def near_links(fingerprints: DataFrame, radius: int = RADIUS, tree_nodes: int = TREE_NODES) -> DataFrame:
-    """``(src, dst)`` edges that connect the distinct values of ``fingerprint`` just as all pairs within the radius do."""
+    """``(src, dst)`` edges that connect distinct values of ``fingerprint`` as all pairs within the radius would."""
     masks = _shard_masks(radius, fingerprints.count())
     shards = (F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks)
     dealt = fingerprints.select("fingerprint", F.explode(F.array(*shards)).alias("shard"))
@@ -146,7 +146,7 @@ def _trees_with_probes(dealt: DataFrame, radius: int, tree_nodes: int) -> DataFr
     else:
         meetings = probes.drop("probe_nodes").join(trees.drop("nodes", "parents"), may_meet)
         meetings = meetings.join(trees.select("shard", "piece", "nodes", "parents"), ["shard", "piece"])
-        pairs = meetings.join(probes.select("probe_shard", "probe_piece", "probe_nodes"), ["probe_shard", "probe_piece"])
+        pairs = meetings.join(probes.drop("probe_ones", "probe_zeros"), ["probe_shard", "probe_piece"])
     return pairs.select("nodes", "parents", F.col("probe_nodes").alias("probes"))
 
 

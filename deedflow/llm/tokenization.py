@@ -43,7 +43,7 @@ class Encoder:
 
 class PieceEncoder(Encoder):
     """Gives the same ids several times faster, for byte-level BPE, where no token reaches from a word into the space or
-    punctuation after it. Texts are cut at those points, and the tokenizer gets only pieces that it hasn't had lately."""
+    punctuation after it. Texts are cut at those points, and the tokenizer gets only the pieces that are new to it."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)

@@ -67,7 +67,7 @@ def write_archives(
 def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
     """One row per record of the folder's archives.
 
-    The columns are ``archive``, the frame's ``offset``, ``record_type``, ``url``, ``page_id``, ``refers_to``, all header
+    The columns are ``archive``, the frame's ``offset``, ``record_type``, ``url``, ``page_id``, ``refers_to``, all
     ``fields`` by lower-case name, the ``payload``, and ``payload_bytes`` and ``payload_digest`` (SHA-256), which for
     a revisit describe the payload that it stands for. An invalid record fails the job, or, if not ``strict``, becomes
     a row with an ``error``.

@@ -13,7 +13,8 @@ from tests.llm.corpus import bag, frame, odd_rows, prose, with_clashing_columns
 
 def budgets(spark, leaves: dict[tuple, int], recipe: Recipe) -> dict[tuple, int]:
     rows = [(*leaf, tokens) for leaf, tokens in leaves.items()]
-    allocated = mixing.allocate(spark.createDataFrame(rows, "domain string, lang string, source string, tokens long"), recipe)
+    tree = spark.createDataFrame(rows, "domain string, lang string, source string, tokens bigint")
+    allocated = mixing.allocate(tree, recipe)
     return {tuple(row[:3]): row.budget for row in allocated.collect()}
 
 

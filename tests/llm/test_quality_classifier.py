@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deedflow.llm import documents, jobs, quality_classifier
-from deedflow.llm.quality_classifier import Training
+from deedflow.llm.quality_classifier import SubwordClassifier, Training
 from tests.llm.corpus import bag, frame, odd_rows, prose, with_clashing_columns
 
 SMALL = Training(bucket_bits=16, max_updates=600)
@@ -40,10 +40,11 @@ def test_held_out_documents_are_classified_without_their_labels(spark, extract):
     assert bag(docs.select("doc_id", model.score())) == bag(scored, "doc_id", "score")
 
 
-def test_unseen_junk_is_rejected_and_columns_stay(spark):
+def test_a_saved_model_rejects_unseen_junk_and_columns_stay(spark, tmp_path):
     rows = examples(range(100, 140))
     docs = with_clashing_columns(frame(spark, [row[:2] for row in rows]))
-    kept = fitted(spark).keep_accepted(docs)
+    fitted(spark).save(spark, tmp_path)
+    kept = SubwordClassifier.load(spark, tmp_path).keep_accepted(docs)
     assert kept.columns == docs.columns
     assert sorted(bag(kept, "doc_id", "score")) == [(n, "score") for n, _, label in rows if label]
 

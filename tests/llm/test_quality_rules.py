@@ -22,7 +22,7 @@ def by_brute_force(text: str) -> tuple:
 
 def test_the_job_equals_its_sql_and_keeps_most_documents(spark, extract):
     verdicts = jobs.check_quality_rules(spark, extract)
-    assert_matches_sql(verdicts, extract, "documents", jobs_sql.TEXT_MEASURES)
+    assert_matches_sql(verdicts, extract, "documents", jobs_sql.QUALITY_VERDICTS)
     outcomes = bag(verdicts, "base_failed", "kept")
     assert not outcomes[True, True] and outcomes[False, True] > 30 * outcomes[False, False]
 
@@ -60,7 +60,8 @@ def test_odd_rows_are_kept_if_they_have_enough_words(spark):
 
 
 def test_texts_are_measured_without_python_or_a_shuffle(spark):
-    assert not re.search("Python|Arrow|Exchange", final_plan(quality_rules._measure(frame(spark, [(1, "a")]), "source")))
+    measured = quality_rules._measure(frame(spark, [(1, "a")]), "source")
+    assert not re.search("Python|Arrow|Exchange", final_plan(measured))
 
 
 def test_no_rows(spark):

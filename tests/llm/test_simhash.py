@@ -38,7 +38,7 @@ def test_the_job_equals_a_comparison_of_all_pairs(spark, extract):
     rows = documents.read_table(spark, extract, "documents").collect()
     ids, prints = np.array([row.doc_id for row in rows]), np.array([plain_fingerprint(row.text) for row in rows], "u8")
     lowest = lowest_reachable(ids.tolist(), ids[np.argwhere(np.bitwise_count(prints[:, None] ^ prints) <= 3)].tolist())
-    expected = Counter((doc_id, f"{value:016x}", lowest[doc_id]) for doc_id, value in zip(ids.tolist(), prints.tolist()))
+    expected = Counter((n, f"{value:016x}", lowest[n]) for n, value in zip(ids.tolist(), prints.tolist()))
     assert bag(jobs.group_near_duplicates(spark, extract)) == expected
 
 

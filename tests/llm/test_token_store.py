@@ -87,7 +87,9 @@ def test_odd_rows_are_stored_in_order_and_any_span_reads_back(spark, plain, tmp_
         assert [token for row in span for token in row.ids] == stream[start:stop]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_the_layout_allows_selective_reads(spark, plain, tmp_path, encoding, stored_as):
     layout = Layout(encoding, row_group_bytes=20_000, page_bytes=2_000)
     token_store.write_tokens(frame(spark, [(n, prose(n, 100)) for n in range(600)]), tmp_path, layout=layout)

@@ -81,7 +81,8 @@ def test_a_dictionary_may_be_plain_or_compressed(pack):
     samples = [warc_format.format_record(FIELDS, prose(n, 50).encode()) for n in range(100)]
     dictionary = zstandard.train_dictionary(2_000, samples)
     record = frame_of(GOOD, dict_data=dictionary)
-    assert read(skippable(pack(dictionary.as_bytes())), record, skippable(b"note", 0x184D2A50), record) == [b"hello"] * 2
+    leading, note = skippable(pack(dictionary.as_bytes())), skippable(b"note", 0x184D2A50)
+    assert read(leading, record, note, record) == [b"hello"] * 2
     assert "ictionary" in read(record)[0]
 
 
