@@ -26,10 +26,10 @@ from deedflow.sources.scratch import output_folder
 # The mixture that is made unless a recipe is given. Sources that it doesn't name belong to the web.
 DEFAULT_RECIPE = mixing.Recipe(
     domains={
-        **dict.fromkeys(["src1", "src2", "src3", "src4"], "reference"),
+        **dict.fromkeys(["src1", "src2", "src3", "src4"], "books"),
         **dict.fromkeys(["src5", "src6", "src7", "src8", "src9"], "news"),
     },
-    weights={"domain": {"web": 5, "reference": 3, "news": 2}, "lang": {"en": 3}, "source": {"src0": 3}},
+    weights={"domain": {"web": 5, "books": 3, "news": 2}, "lang": {"en": 3}, "source": {"src0": 3}},
     share=0.8,
     max_epochs=2,
 )
