@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions.dates import days_between
-from deedflow.learning.training import TEST, TEST_FROM, TRAIN, Scored, fit_and_reload, in_split, split_by_time
+from deedflow.learning.training import TEST, TEST_FROM, TRAIN, Scored, in_split, reloaded, split_by_time
 from deedflow.model import ACCEPTED, STATUSES
 from deedflow.scaling.joins import keyed, salted_lookup
 from deedflow.sources.scratch import materialize
@@ -60,7 +60,7 @@ def offer_acceptance_model(
             predictionCol="probability", maxDepth=7, maxBins=64, minInstancesPerNode=50, seed=0
         )
         pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(inputs), outputCol="features"), tree])
-        scored = fit_and_reload(pipeline, rows.where(in_split(TRAIN)), path).transform(rows)
+        scored = reloaded(pipeline.fit(rows.where(in_split(TRAIN))), path).transform(rows)
         if has_both_labels(TEST):
             area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored.where(in_split(TEST)))
     else:

@@ -7,23 +7,28 @@ lets amounts typed in the wrong unit pull no harder than any other miss.
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.functions import rules
 from deedflow.functions.dates import days_between, instant
 from deedflow.functions.text import title_words
-from deedflow.learning.training import TEST, TEST_FROM, TRAIN, Scored, fit_and_reload, in_split, split_by_time
+from deedflow.learning.training import TEST, TEST_FROM, TRAIN, Scored, in_split, reloaded, split_by_time
 from deedflow.sources.scratch import materialize
 
-# The ridge penalty, before it is divided by the number of rows: it holds back words that only a few titles have.
-PRIOR_STRENGTH = 20.0
+# The ridge penalty, in rows per unit of the usual miss. It holds back words that only a few titles have.
+PRIOR_STRENGTH = 4.0
+REWEIGHTINGS = 4
+
+# Misses up to twice the median one, and up to a percent in any case, count in full.
+_FULL_WEIGHT_MEDIANS, _FULL_WEIGHT_MISS = 2.0, 0.01
 
 _CATEGORIES = ["property_type_id", "bedrooms", "garden", "number_known"]
 _MOST_HASH_BITS = 20
+_PASSES = 30
 
 # The exponential of anything further from zero is not a positive, finite double.
 _LOG_RANGE = 700.0
@@ -53,14 +58,16 @@ def _fit_log_linear(
         F.log(target).alias("label"),
         title_words(F.coalesce("name", F.lit(""))).alias("words"),
         *(F.concat_ws("=", F.lit(name), F.col(name).cast("string")).alias(name) for name in _CATEGORIES),
-        number.alias("number"),
+        F.coalesce(number, F.lit(0.0)).alias("number"),
     )
-    medians = (F.percentile_approx(column, 0.5) for column in ("label", "number"))
-    train_rows, median, usual_number = rows.where(in_split(TRAIN)).agg(F.count("*"), *medians).first()
+    train = rows.where(in_split(TRAIN))
+    train_rows, median = train.agg(F.count("*"), F.percentile_approx("label", 0.5)).first()
     if train_rows:
-        words = rows.where(in_split(TRAIN)).select(F.explode("words")).agg(F.approx_count_distinct("col")).first()[0]
-        pipeline = _pipeline(train_rows, words, median, usual_number or 0.0)
-        scored = fit_and_reload(pipeline, rows.where(in_split(TRAIN)), path).transform(rows)
+        encoder = _encoder(train)
+        regression = _fit_huber(materialize(encoder.transform(train).select("label", "features")), median)
+        estimate = f"SELECT *, exp(least(greatest(prediction, -{_LOG_RANGE}), {_LOG_RANGE})) AS estimate FROM __THIS__"
+        model = PipelineModel([*encoder.stages, regression, SQLTransformer(statement=estimate)])
+        scored = reloaded(model, path).transform(rows)
     else:
         scored = rows.withColumn("estimate", F.lit(None).cast("double"))
 
@@ -78,22 +85,32 @@ def _fit_log_linear(
     return Scored(predictions, quality, fitted=train_rows > 0)
 
 
-def _pipeline(rows: int, words: int, usual_label: float, usual_number: float) -> Pipeline:
-    """Label and number are centred on their medians, from where the solver needs few steps."""
+def _encoder(train: DataFrame) -> PipelineModel:
+    """A column for the number and for each category, and about eight hash buckets for each word."""
     indexes, columns = ([f"{name}_{form}" for name in _CATEGORIES] for form in ("index", "columns"))
-    centred = f"label - ({usual_label!r}D) AS excess, coalesce(number - ({usual_number!r}D), 0) AS centred"
-    estimate = f"exp(least(greatest(prediction + ({usual_label!r}D), -{_LOG_RANGE}), {_LOG_RANGE}))"
+    words = train.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
     buckets = 2 ** min((8 * words).bit_length(), _MOST_HASH_BITS)
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {centred} FROM __THIS__"),
-            StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=columns),
-            HashingTF(inputCol="words", outputCol="present", numFeatures=buckets, binary=True),
-            VectorAssembler(inputCols=["centred", *columns, "present"], outputCol="features"),
-            LinearRegression(
-                labelCol="excess", loss="huber", regParam=PRIOR_STRENGTH / rows, standardization=False, tol=1e-4
-            ),
-            SQLTransformer(statement=f"SELECT *, {estimate} AS estimate FROM __THIS__"),
-        ]
-    )
+    stages = [
+        StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexes, outputCols=columns),
+        HashingTF(inputCol="words", outputCol="present", numFeatures=buckets, binary=True),
+        VectorAssembler(inputCols=["number", *columns, "present"], outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(train)
+
+
+def _fit_huber(examples: DataFrame, median: float) -> LinearRegressionModel:
+    """Least squares, reweighted so that a row which the last fit missed by far pulls with a fixed force.
+
+    The first guess is the median. MLlib's own Huber solver starts every weight at 1, and with this many of them it
+    needs hundreds of passes to get near the optimum.
+    """
+    miss, fitted = F.abs(F.col("label") - F.col("prediction")), examples.withColumn("prediction", F.lit(median))
+    for _ in range(REWEIGHTINGS):
+        rows, median_miss = fitted.agg(F.count("*"), F.percentile_approx(miss, 0.5)).first()
+        usual = max(_FULL_WEIGHT_MEDIANS * median_miss, _FULL_WEIGHT_MISS)
+        weighted = fitted.withColumn("weight", usual / F.greatest(miss, F.lit(usual))).drop("prediction")
+        penalty = {"regParam": PRIOR_STRENGTH * usual / rows, "standardization": False}
+        model = LinearRegression(weightCol="weight", solver="l-bfgs", maxIter=_PASSES, **penalty).fit(weighted)
+        fitted = model.transform(examples)
+    return model

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +36,7 @@ def in_split(split: str) -> Column:
     return F.col("split") == split
 
 
-def fit_and_reload(pipeline: Pipeline, train: DataFrame, path: str) -> PipelineModel:
+def reloaded(model: PipelineModel, path: str) -> PipelineModel:
     """Scores come from the saved model, which proves that a later job can get the same ones from ``path``."""
-    pipeline.fit(train).save(path)
+    model.save(path)
     return PipelineModel.load(path)

@@ -137,11 +137,12 @@ class Policy:
             (predicate == "true").alias("admits_all"),
             F.when(predicate.rlike(_STATE_RULE), F.regexp_extract(predicate, _STATE_RULE, 1)).alias("state"),
         )
-        policy = union_all(by_right(self._tables.access_rights), by_right(self._tables.record_rules, rule.alias("rule")))
+        rights, rules = by_right(self._tables.access_rights), by_right(self._tables.record_rules, rule.alias("rule"))
+        policy = union_all(rights.withColumnRenamed("applies", "granted"), rules)
         return (
             lookup(self._memberships, self._inherited(policy), "group_name")
             .groupBy("user_id", "model", "right")
-            .agg(F.bool_or(F.col("applies") & F.col("rule").isNull()).alias("granted"), F.collect_set("rule").alias("rules"))
+            .agg(F.bool_or("granted").alias("granted"), F.collect_set("rule").alias("rules"))
         )
 
     def read_scopes(self, model: str) -> DataFrame:
@@ -158,7 +159,7 @@ class Policy:
         )
 
     def enforce_row_rules(self, commands: DataFrame) -> DataFrame:
-        """Each distinct command with its ``reason`` by rights and row rules, the group whose rule it is ``admitted_by``,
+        """Each distinct command with its ``reason`` by rights and row rules, the group that it is ``admitted_by``,
         and whether its stored target is ``readable`` for its user.
 
         A create or copy is judged by the row that it would make, and any other command by its target.
@@ -181,7 +182,10 @@ class Policy:
         by_right = F.map_from_entries(F.collect_list(F.struct("right", F.struct("granted", "rules")))).alias("scope")
         scopes = self._scopes(F.lit(True)).dropna(subset="model").groupBy("user_id", "model").agg(by_right)
         rules, reading = F.col("scope")[tested]["rules"], F.col("scope")[_READ]
-        checks = (target.isNull() & (verb != "create"), reasons.NOT_FOUND), (~_passes(rules, state), reasons.RULE_DENIED)
+        checks = [
+            (target.isNull() & (verb != "create"), reasons.NOT_FOUND),
+            (~_passes(rules, state), reasons.RULE_DENIED),
+        ]
         reason = F.coalesce("reason", first_reason(*checks))
         readable = reading["granted"].eqNullSafe(True) & _passes(reading["rules"], target["state"])
         return fetch(calls, scopes, "user_id", "model").select(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.operators import paging
+from deedflow.operators.search import read_by_ids
 from deedflow.scaling.joins import keyed, lookup, salted_lookup
 from deedflow.sources.scratch import materialize
 from deedflow.tables import Tables, union_all
@@ -38,7 +39,7 @@ def page(tables: Tables, list_name: str, offset: int = 0, limit: int = paging.PA
     rows = materialize(paging.page(tables[table], order, offset, limit))
     if table == "offers":
         links = {"listings": "property_id", "partners": "partner_id"}
-        needed = {name: tables[name].join(rows.select(key).toDF("id"), "id", "left_semi") for name, key in links.items()}
+        needed = {name: read_by_ids(tables[name], rows.select(key), ["name"]) for name, key in links.items()}
         tables = tables.after({"offers": rows, **needed})
     return _as_entries(rows, table, tables)
 

@@ -44,7 +44,8 @@ def property_offers(listings: DataFrame, offers: DataFrame) -> DataFrame:
 
     A listing's offers must fit into one row here. ``property_offer_pages`` has no such limit.
     """
-    nested = offers_on(offers, listings).groupBy("property_id").agg(_nested("offers", _NESTED_OFFER)).toDF("id", "offers")
+    by_listing = offers_on(offers, listings).groupBy("property_id")
+    nested = by_listing.agg(_nested("offers", _NESTED_OFFER)).toDF("id", "offers")
     return listings.join(nested, "id", "left").withColumn("offers", F.coalesce("offers", F.array()))
 
 

@@ -18,7 +18,7 @@ def sale_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def audit_change_logs(spark: SparkSession, source: str) -> DataFrame:
-    """The logged changes that undid a sale, went under the floor, bid on a sold or unknown listing, or reopened a bid."""
+    """The logged changes of listings and offers that broke a guard of the sales workflow, one row per finding."""
     return hindsight.audit_change_logs(load_tables(spark, source))
 
 

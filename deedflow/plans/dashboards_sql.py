@@ -72,7 +72,8 @@ DASHBOARD_BACKFILL = f"""
 WITH changes AS (SELECT *, {local("changed_at")}::DATE AS changed_on FROM listing_changes),
 days AS (SELECT DISTINCT changed_on AS day FROM changes),
 standing AS (
-    SELECT *, state = 'sold' AND selling_price > 0 AS priced, {local("write_date")} >= date_trunc('month', day) AS recent
+    SELECT *, state = 'sold' AND selling_price > 0 AS priced,
+           {local("write_date")} >= date_trunc('month', day) AS recent
     FROM days JOIN (FROM changes UNION ALL BY NAME FROM listings) ON coalesce(changed_on, day) <= day
     QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY change_id DESC NULLS LAST) = 1
         AND op IS DISTINCT FROM 'delete')

@@ -95,7 +95,9 @@ entries AS (
     UNION ALL
     SELECT 'property_type', row_number() OVER (ORDER BY id), id, name, NULL, NULL, NULL FROM property_types)"""
 
-LIST_PAGE = f"WITH {_LIST_ENTRIES} SELECT * EXCLUDE (list_name) FROM entries WHERE list_name = 'offer' AND position <= 80"
+LIST_PAGE = f"""
+WITH {_LIST_ENTRIES}
+SELECT * EXCLUDE (list_name) FROM entries WHERE list_name = 'offer' AND position <= 80"""
 
 LIST_PAGES = f"""
 WITH {_LIST_ENTRIES}

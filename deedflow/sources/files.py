@@ -17,6 +17,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
 
+    def __contains__(self, name: str) -> bool:
+        return self._system.exists(self._path(self / name))
+
     def names(self) -> list[str]:
         """What the folder holds, in order; nothing if it doesn't exist."""
         if not self._system.exists(self._path(self.uri)):
@@ -30,9 +33,12 @@ class Folder:
         return f"{content.getFileCount()} files, {content.getLength()} bytes, changed at {status.getModificationTime()}"
 
     def read_text(self, name: str) -> str:
+        return self.read(name).decode()
+
+    def read(self, name: str) -> bytes:
         stream = self._system.open(self._path(self / name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

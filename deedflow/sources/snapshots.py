@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -71,10 +73,10 @@ class Snapshot(Mapping[str, DataFrame]):
     @classmethod
     def published(cls, spark: SparkSession, path: str) -> Snapshot | None:
         folder = Folder(spark, f"{path}/{_MANIFESTS}")
-        manifests = [name for name in folder.names() if name.endswith(".json")]
-        if not manifests:
+        version = _newest_version(folder)
+        if version is None:
             return None
-        manifest = json.loads(folder.read_text(manifests[-1]))
+        manifest = json.loads(folder.read_text(_manifest_name(version)))
         stored = {name: StoredTable.from_json(table) for name, table in manifest["tables"].items()}
         return cls(spark, stored, manifest["origin"], manifest["version"], manifest.get("notes"))
 
@@ -106,7 +108,8 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def uses(self, folder: Folder) -> bool:
         """Whether any table has files inside ``folder``."""
-        return any(path.startswith(folder / "") for table in self.stored.values() for path in table.paths + table.deltas)
+        paths = (path for table in self.stored.values() for path in table.paths + table.deltas)
+        return any(path.startswith(folder / "") for path in paths)
 
     def fingerprint(self) -> dict[str, object]:
         """Changes with the content. Published files never do, so only those that others deliver are looked at."""
@@ -146,7 +149,7 @@ class Snapshot(Mapping[str, DataFrame]):
         stored = edited._written(Tables(edited).derive(changes), folder, as_delta).stored
         tables = {name: table.to_json() for name, table in stored.items()}
         manifest = json.dumps({"origin": origin, "version": version, "notes": notes, "tables": tables})
-        Folder(self.spark, f"{path}/{_MANIFESTS}").create_text(f"{version:010d}.json", manifest)
+        Folder(self.spark, f"{path}/{_MANIFESTS}").create_text(_manifest_name(version), manifest)
         log.info("published version %d in %s, changing %s", version, path, ", ".join(changes))
         return Snapshot(self.spark, stored, origin, version, notes)
 
@@ -169,6 +172,21 @@ class Snapshot(Mapping[str, DataFrame]):
         return Snapshot(self.spark, self.stored | {name: done.result() for name, done in writes.items()})
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _newest_version(manifests: Folder) -> int | None:
+    """A batch job publishes version 0 and a stream counts from 1 without gaps, so a few probes find the last."""
+
+    def is_missing(version: int) -> bool:
+        return _manifest_name(version) not in manifests
+
+    bound = next(2**bits for bits in count() if is_missing(2**bits))
+    first_missing = bisect_left(range(bound), True, lo=bound // 2, key=is_missing)
+    return first_missing - 1 if first_missing else None
+
+
 def load_tables(spark: SparkSession, path: str) -> Tables:
     """The tables of an extract, or of a job's output folder, each read lazily with its declared schema."""
     return Tables(Snapshot.open(spark, path))

@@ -81,7 +81,8 @@ class StoredTable:
     def _needs_compaction(self, spark: SparkSession) -> bool:
         if not self.deltas:
             return False
-        return stored_bytes(self._read_deltas(spark)) > MAX_DELTA_SHARE * stored_bytes(_read(spark, self.schema, self.paths))
+        base = _read(spark, self.schema, self.paths)
+        return stored_bytes(self._read_deltas(spark)) > MAX_DELTA_SHARE * stored_bytes(base)
 
     def _with_delta(self, spark: SparkSession, patch: Patch, path: str) -> StoredTable:
         gone = None if patch.deletes is None else patch.deletes.select(patch.key, F.lit(True).alias("_deleted"))

@@ -80,7 +80,8 @@ def follow(
     def take_version(manifests: DataFrame, batch_id: int) -> None:
         if batch_id >= versions.batches:
             newest, seen = Snapshot.open(spark, source).only(SCHEMAS), versions.current.stored
-            rows = read(lambda table: newest.stored[table].added_since(spark, seen[table]) if batch_id else newest[table])
+            added = {table: newest.stored[table].added_since(spark, seen[table]) for table in followed}
+            rows = read((added if batch_id else newest).get)
             versions.advance(rows, batch_id + 1, newest)
 
     if opened.origin and not followed.issubset(INBOUND_TABLES):

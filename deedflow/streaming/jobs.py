@@ -55,7 +55,8 @@ def stream_offer_expiry(
 ) -> DataFrame:
     """Keep the overdue offers current. Time is that of the change log; ``clock`` holds until the first change."""
     step = partial(steps.track_overdue_offers, clock=clock)
-    return steps.overdue_offers(follow(spark, "stream_offer_expiry", source, output, pace, _offer_log, step, clock.zone))
+    published = follow(spark, "stream_offer_expiry", source, output, pace, _offer_log, step, clock.zone)
+    return steps.overdue_offers(published)
 
 
 def merge_listing_changes(

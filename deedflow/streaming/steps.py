@@ -76,7 +76,8 @@ def track_overdue_offers(tables: Tables, log: DataFrame, clock: Clock) -> Change
 
     newest = materialize(changelog.newest_changes(log, tables.get("seen_offer_changes")))
     patch = replacing(newest, expiring(changelog.as_patch(newest).upserts))
-    latest = union_all(log.select("changed_at"), tables.get("latest_change")).agg(F.max("changed_at").alias("changed_at"))
+    times = union_all(log.select("changed_at"), tables.get("latest_change"))
+    latest = times.agg(F.max("changed_at").alias("changed_at"))
     latest = latest.withColumn("today", F.coalesce(local_day(F.col("changed_at"), clock.zone), day(clock.today)))
     today, deadline = day(latest.first().today), F.col("deadline")
     changes = {"seen_offer_changes": Patch(upserts=newest.select(*CHANGE_COLUMNS, "id")), "latest_change": latest}
@@ -94,7 +95,7 @@ def track_overdue_offers(tables: Tables, log: DataFrame, clock: Clock) -> Change
 
 
 def overdue_offers(tables: Tables) -> DataFrame:
-    """The tracked overdue offers with their ``days_overdue``. That isn't stored, or every day would change every row."""
+    """The tracked overdue offers with ``days_overdue``. That isn't stored, or every day would change every row."""
     today = tables.latest_change.select("today").scalar()
     return tables.overdue_offers.withColumn("days_overdue", F.datediff(today, "deadline"))
 

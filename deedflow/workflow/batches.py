@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from deedflow.clock import Clock
 from deedflow.functions.rules import is_pending
-from deedflow.model import CALL_COLUMNS, STATUSES
+from deedflow.model import CALL_COLUMNS, OFFER, STATUSES
 from deedflow.operators.report import property_report
 from deedflow.tables import InOrder, Tables, union_all
 from deedflow.workflow import listings, offers, sales
-from deedflow.workflow.commands import Outcome
+from deedflow.workflow.commands import Outcome, authorized_once
 
 
 def close_sales_day(tables: Tables, clock: Clock) -> Outcome:
@@ -18,6 +18,7 @@ def close_sales_day(tables: Tables, clock: Clock) -> Outcome:
     Expiry comes before acceptance, so an overdue rival ends expired and not refused. New offers can expire or be
     refused, but can't be accepted yet: no queued command knows their ids.
     """
+    tables = authorized_once(tables, OFFER, "create", "accept")
     intake = offers.create_offers(tables, clock)
     morning = InOrder(intake.changes["offers"], offers.expiry(clock))
     selling = sales.accept_offers(tables.after({"offers": morning}), clock)

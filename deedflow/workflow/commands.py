@@ -71,9 +71,16 @@ def without_handled_commands(tables: Tables) -> Tables:
 
 def calls_of(tables: Tables, model: str, *verbs: str) -> DataFrame:
     """The distinct commands of one kind, already checked against their users' rights."""
+    if "authorized_calls" in tables:
+        return tables.authorized_calls.where((F.col("model") == model) & is_verb(*verbs))
     return Policy(tables).authorize(tables.commands, model, verbs)
 
 
+def authorized_once(tables: Tables, model: str, *verbs: str) -> Tables:
+    """For a run of several stages: the same tables, with all the calls that those will ask for checked in one pass."""
+    return tables.after({"authorized_calls": materialize(calls_of(tables, model, *verbs))})
+
+
 def succeeded() -> Column:
     return F.col("reason").isNull()
 
@@ -187,7 +194,8 @@ def with_new_ids(
     """
     used = ids_in_use(tables, table)
     keys = rows.where(wanted).select(key, F.lit(0).cast("bigint").alias("used"))
-    extremes = union_all(keys, used if highest is None else highest).agg(F.max("used"), F.min(key), F.max(key), F.count(key))
+    numbers = union_all(keys, used if highest is None else highest)
+    extremes = numbers.agg(F.max("used"), F.min(key), F.max(key), F.count(key))
     top, first, last, count = (value or 0 for value in extremes.first())
     if not count:
         return rows.withColumn(name, F.lit(None).cast("bigint"))

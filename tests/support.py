@@ -1,6 +1,7 @@
 """Moving test rows in and out of Parquet, and comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -30,8 +31,8 @@ def write_extract(folder: Path, tables: dict[str, Rows]) -> str:
     return str(folder)
 
 
-def _stored(folder: str) -> dict[str, pa.Table]:
-    paths = {name: Path(folder, f"{name}.parquet") for name in SCHEMAS}
+def _stored(folder: str, names: Iterable[str] = SCHEMAS) -> dict[str, pa.Table]:
+    paths = {name: Path(folder, f"{name}.parquet") for name in names}
     return {name: pq.read_table(path) for name, path in paths.items() if path.exists()}
 
 
@@ -50,7 +51,7 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def query_duckdb(folder: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name, table in _stored(folder).items():
+        for name, table in _stored(folder, re.findall(r"\w+", sql)).items():
             connection.from_arrow(table).create(name)
         return pa.table(connection.sql(sql))
 

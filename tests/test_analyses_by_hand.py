@@ -20,7 +20,9 @@ def village_with(tmp_path):
 
     def write(*queue, **more) -> str:
         tables = samples.village(*queue)
-        return write_extract(tmp_path, tables | {name: tables[name] + table(name, *rows) for name, rows in more.items()})
+        for name, rows in more.items():
+            tables[name] += table(name, *rows)
+        return write_extract(tmp_path, tables)
 
     return write
 
@@ -90,7 +92,8 @@ def test_versions_end_with_a_real_change_or_a_delete(spark, village_with):
 
 
 def test_one_canceled_listing_undoes_a_whole_sell_request(spark, village_with):
-    queue = [command(n, "property", "sell", property_id=listing, request_id=n // 3) for n, listing in enumerate([1, 4, 6, 6])]
+    targets = enumerate([1, 4, 6, 6])
+    queue = [command(n, "property", "sell", property_id=listing, request_id=n // 3) for n, listing in targets]
     assert tuples(commands.sell_requests_atomic(spark, village_with(*queue))) == [
         (0, 3, False, 1, "canceled_cannot_sell"),
         (1, 1, True, None, None),
@@ -99,7 +102,11 @@ def test_one_canceled_listing_undoes_a_whole_sell_request(spark, village_with):
 
 def test_offer_pages_go_by_falling_price(spark, village):
     pages = lists.property_offer_pages(spark, village, page_size=2).where("property_id IN (1, 5)")
-    assert tuples(pages, "property_id", "page", "offer_count", "offers.id") == [(1, 1, 3, [3, 1]), (1, 2, 3, [2]), (5, 1, 0, [])]
+    assert tuples(pages, "property_id", "page", "offer_count", "offers.id") == [
+        (1, 1, 3, [3, 1]),
+        (1, 2, 3, [2]),
+        (5, 1, 0, []),
+    ]
 
 
 def test_stock_counts_local_days_and_fills_the_quiet_ones(spark, village):
@@ -119,7 +126,8 @@ def test_comparable_sales_are_alike_and_earlier(spark, village_with):
 
 
 def test_a_relisting_follows_the_cancellation(spark, village_with):
-    again = [(n, "Hill Plot", 450.0, None, "new", None, 0, False, None, march(day, "12:00")) for n, day in ((7, 1), (8, 4))]
+    plot = "Hill Plot", 450.0, None, "new", None, 0, False, None
+    again = [(7, *plot, march(1, "12:00")), (8, *plot, march(4, "12:00"))]
     assert tuples(analyses.relisted_properties(spark, village_with(listings=again))) == [(8, 4, 450, 500, 2.5)]
 
 
@@ -226,7 +234,12 @@ def test_one_search_serves_pivot_crosstab_and_trend(spark, village):
 
 @pytest.mark.parametrize(
     ("name", "list_name", "ids"),
-    [("listings", "property", [5, 4]), ("offers", "offer", [4, 3]), ("property_types", "property_type", [2, 3]), ("report", "report", [5, 4])],
+    [
+        ("listings", "property", [5, 4]),
+        ("offers", "offer", [4, 3]),
+        ("property_types", "property_type", [2, 3]),
+        ("report", "report", [5, 4]),
+    ],
 )
 def test_every_list_can_be_paged(spark, village, name, list_name, ids):
     pages = lists.ordered(spark, village, name, 1, 2), lists.list_page(spark, village, list_name, 1, 2)

@@ -87,7 +87,7 @@ def test_an_output_is_not_returned_for_a_stricter_run_or_a_changed_queue(spark,
 
 
 @pytest.mark.parametrize(("share", "deltas"), [(100, [1, 2, 3, 1, 2]), (0, [1, 0, 0, 1, 0])])
-def test_deltas_read_like_a_rewritten_table_and_are_merged_in_time(spark, village, tmp_path, monkeypatch, share, deltas):
+def test_deltas_read_like_a_rewritten_table_and_get_merged(spark, village, tmp_path, monkeypatch, share, deltas):
     def rows(name, *ids):
         return spark.createDataFrame([(n, name) for n in ids], "id bigint, name string").coalesce(1)
 
