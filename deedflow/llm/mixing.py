@@ -14,16 +14,20 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm import documents
 from deedflow.scaling import running
-from deedflow.scaling.joins import salted_lookup
+from deedflow.scaling.joins import lookup, salted_lookup
 from deedflow.sources.scratch import materialize
+from deedflow.tables import union_all
 
 LEVELS = ("domain", "lang", "source")
 
+# Weights add up exactly, in whichever order and however many tasks do it.
+_WEIGHT = "decimal(24, 12)"
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -53,24 +57,16 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """Add a whole ``budget`` to the leaves ``(domain, lang, source, tokens)``."""
     weights = {f"{level}_weight": _weight(level, recipe) for level in LEVELS}
     usable = F.least(*weights) > 0
-    leaves = leaves.withColumns(weights).withColumn("capacity", F.when(usable, F.col("tokens") * recipe.max_epochs))
-    leaves = materialize(leaves)
-
-    total = leaves.agg(F.sum("tokens")).first()[0] or 0
-    parents = None
-    for depth, level in enumerate(LEVELS, 1):
-        path = LEVELS[:depth]
-        nodes = leaves.where("capacity > 0").groupBy(*path)
-        nodes = nodes.agg(F.sum("capacity").alias("capacity"), F.max(f"{level}_weight").alias("weight"))
-        if parents is None:
-            budget = round(recipe.share * total) if recipe.tokens is None else recipe.tokens
-            nodes = nodes.withColumns({"parent": F.lit(0), "parent_budget": F.lit(budget).cast("bigint")})
-        else:
-            nodes = nodes.withColumn("parent", F.struct(*path[:-1])).join(parents, "parent")
-        parents = _split(nodes, level).select(F.struct(*path).alias("parent"), F.col("budget").alias("parent_budget"))
-
-    budgeted = leaves.withColumn("parent", F.struct(*LEVELS)).join(parents, "parent", "left")
-    return budgeted.select(*LEVELS, "tokens", F.coalesce("parent_budget", F.lit(0)).alias("budget"))
+    capacity = F.when(usable, F.col("tokens") * recipe.max_epochs)
+    leaves = materialize(leaves.withColumns(weights).withColumn("capacity", capacity))
+    nodes = _nodes(leaves.where("capacity > 0"))
+
+    wanted = F.bround(F.sum("tokens") * recipe.share) if recipe.tokens is None else F.lit(recipe.tokens)
+    budgets = leaves.agg(_path(0), wanted.cast("bigint"))
+    for _ in LEVELS:
+        budgets = materialize(_split(lookup(nodes, budgets.toDF("parent", "parent_budget"), "parent", "inner")))
+    budgeted = leaves.withColumn("node", _path(len(LEVELS))).join(budgets, "node", "left")
+    return budgeted.select(*LEVELS, "tokens", F.coalesce("budget", F.lit(0)).alias("budget"))
 
 
 def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> DataFrame:
@@ -81,26 +77,26 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None
     """
     n_tokens = F.size(documents.words(documents.text())) if n_tokens is None else n_tokens
     domain = _look_up(recipe.domains, "source", recipe.default_domain)
-    leaf = F.struct(domain.alias("domain"), *(F.col(level).cast("string").alias(level) for level in LEVELS[1:]))
-    sized = docs.select(documents.identity(), leaf.alias("leaf"), n_tokens.cast("bigint").alias("n_tokens"))
+    leaf = [domain.alias("domain"), *(F.col(level).cast("string").alias(level) for level in LEVELS[1:])]
+    sized = docs.select(documents.identity(), *leaf, n_tokens.cast("bigint").alias("n_tokens"))
     sized = materialize(sized).where("n_tokens > 0")
 
-    budgets = allocate(sized.groupBy("leaf").agg(F.sum("n_tokens").alias("tokens")).select("leaf.*", "tokens"), recipe)
+    budgets = allocate(sized.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")), recipe)
     budgets = budgets.where("budget > 0").select(
-        F.to_json(F.struct(*LEVELS)).alias("leaf_key"),
+        _path(len(LEVELS)).alias("leaf"),
         F.expr("budget div tokens").cast("int").alias("full_epochs"),
         (F.col("budget") % F.col("tokens")).alias("rest"),
     )
-    sized = sized.withColumn("leaf_key", F.to_json("leaf"))
-    budgeted = salted_lookup(sized, materialize(budgets), "leaf_key", "inner", "document")
+    sized = sized.withColumn("leaf", _path(len(LEVELS)))
+    budgeted = salted_lookup(sized, materialize(budgets), "leaf", "inner", "document")
 
     # Whole epochs take every document, so only the last one has to be put in order.
     order = [draw(recipe.seed, F.col("full_epochs")), F.coalesce("document.doc_id", F.lit(0)), "document.text_hash"]
-    placed = running.running(budgeted, ["leaf_key"], order, end=running.total(F.col("n_tokens")))
+    placed = running.running(budgeted, ["leaf"], order, end=running.total(F.col("n_tokens")))
     in_last_epoch = F.least("n_tokens", F.col("rest") - F.col("end") + F.col("n_tokens"))
     taken = F.when(F.col("epoch") < F.col("full_epochs"), F.col("n_tokens")).otherwise(in_last_epoch)
     readings = placed.withColumn("epoch", F.explode(F.sequence(F.lit(0), "full_epochs")))
-    readings = readings.select("document", "leaf.*", "epoch", "n_tokens", taken.alias("tokens_taken"))
+    readings = readings.select("document", *LEVELS, "epoch", "n_tokens", taken.alias("tokens_taken"))
     return readings.where("tokens_taken > 0")
 
 
@@ -130,27 +126,51 @@ def _look_up(table: Mapping[str, object], column: str, default: object) -> Colum
 
 
 def _weight(level: str, recipe: Recipe) -> Column:
-    return _look_up({name: float(weight) for name, weight in recipe.weights.get(level, {}).items()}, level, 1.0)
+    weights = {name: float(weight) for name, weight in recipe.weights.get(level, {}).items()}
+    return _look_up(weights, level, 1.0).cast(_WEIGHT)
+
+
+def _path(depth: int) -> Column:
+    """The name of a leaf's ancestor at this depth; the root has depth 0."""
+    return F.to_json(F.struct(*LEVELS[:depth]), {"ignoreNullFields": "false"}) if depth else F.lit("")
+
+
+def _nodes(leaves: DataFrame) -> DataFrame:
+    """The nodes below the root, each with the capacity and weight of the siblings that run short before it does.
+
+    A node may have any number of children, such as every host of the web, so they are not put into one window.
+    """
+    capacity, weight = F.col("capacity"), F.col("weight")
+    levels = (
+        leaves.groupBy(_path(depth).alias("parent"), _path(depth + 1).alias("node")).agg(
+            F.sum(capacity).alias("capacity"), F.max(f"{level}_weight").alias("weight")
+        )
+        for depth, level in enumerate(LEVELS)
+    )
+    nodes = materialize(union_all(*levels))
+    before = {f"{name}_before": running.total(F.col(name)).before() for name in ("capacity", "weight")}
+    ordered = running.running(nodes, ["parent"], [capacity / weight.cast("double"), F.xxhash64("node")], **before)
+    families = nodes.groupBy("parent").agg(F.sum(weight).alias("family_weight"))
+    return materialize(lookup(ordered.fillna(0, list(before)), families, "parent"))
 
 
-def _split(nodes: DataFrame, name: str) -> DataFrame:
+def _split(nodes: DataFrame) -> DataFrame:
     """Water-filling: give each node the ``budget`` that is its share of its parent's, or its capacity if that is less.
 
     Taken in the order in which they run short, a node is full if its share of what the earlier ones leave would
-    reach its capacity. The others divide the rest, rounded along their running total so that no token is lost.
-    The windows see one row per child, however many documents it holds.
+    reach its capacity. The others divide the rest, rounded along their running weight so that no token is lost.
     """
-    weight, capacity = F.col("weight"), F.col("capacity")
-    siblings = Window.partitionBy("parent")
-    in_order = siblings.orderBy(capacity / weight, name).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    backwards = siblings.orderBy((capacity / weight).desc(), F.desc(name))
-    left = F.col("parent_budget") - F.sum(capacity).over(in_order) + capacity
-    nodes = nodes.withColumn("full", left * (weight / F.sum(weight).over(backwards)) >= capacity)
-
-    open_weight = F.when(F.col("full"), 0.0).otherwise(weight)
-    rest = F.col("parent_budget") - F.sum(F.when(F.col("full"), capacity).otherwise(0)).over(siblings)
-    nodes = nodes.withColumns({"rest": rest, "weight_so_far": F.sum(open_weight).over(in_order)})
-    share_so_far = F.try_divide("weight_so_far", F.max("weight_so_far").over(siblings))
-    nodes = nodes.withColumn("so_far", F.floor(F.col("rest") * share_so_far + 0.5))
-    share = F.col("so_far") - F.lag("so_far", 1, 0).over(siblings.orderBy(capacity / weight, name))
-    return nodes.withColumn("budget", F.when(F.col("full"), capacity).otherwise(F.least(share, capacity)))
+    weight, capacity, before = F.col("weight"), F.col("capacity"), F.col("weight_before")
+    left = F.col("parent_budget") - F.col("capacity_before")
+
+    def fraction(part: Column, first: Column) -> Column:
+        return part.cast("double") / (F.col("family_weight") - first).cast("double")
+
+    def given_up_to(running_weight: Column) -> Column:
+        first = F.col("full_weight")
+        return F.floor(F.col("rest") * fraction(running_weight - first, first) + 0.5)
+
+    hungry = nodes.where(left * fraction(weight, before) < capacity)
+    rests = hungry.groupBy("parent").agg(F.max(left).alias("rest"), F.min(before).alias("full_weight"))
+    share = F.when(before >= F.col("full_weight"), given_up_to(before + weight) - given_up_to(before))
+    return lookup(nodes, rests, "parent").select("node", F.least(share, capacity).alias("budget"))

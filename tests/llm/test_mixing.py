@@ -28,8 +28,8 @@ def by_repeated_sharing(leaves: dict[tuple, int], budget: Fraction, recipe: Reci
     room = {name: recipe.max_epochs * sum(below.values()) for name, below in children.items()}
     given = dict.fromkeys(children, Fraction(0))
     while (left := budget - sum(given.values())) and (hungry := [name for name in given if given[name] < room[name]]):
-        for name in hungry:
-            given[name] = min(room[name], given[name] + left * weight[name] / sum(map(weight.get, hungry)))
+        per_weight = left / sum(map(weight.get, hungry))
+        given |= {name: min(room[name], given[name] + per_weight * weight[name]) for name in hungry}
     shares = (by_repeated_sharing(children[name], given[name], recipe, depth + 1) for name in children)
     return {leaf: share for below in shares for leaf, share in below.items()}
 
@@ -53,6 +53,7 @@ def test_budgets_equal_repeated_sharing_and_lose_no_token(spark, share):
     draw = random.Random(share)
     paths = ((draw.choice("abc"), draw.choice(["en", "de", None]), draw.choice("vwxyz")) for _ in range(40))
     leaves = {path: draw.choice([1, 7, 300, 10**9]) for path in paths}
+    leaves |= {("a", "en", f"host {n}"): draw.randint(1, 10**7) for n in range(500)}
     recipe = Recipe(weights={"domain": {"a": 5}, "lang": {"en": 0.1}, "source": {"x": 30, "y": 0.3}}, share=share)
     total = sum(leaves.values())
     found, exact = budgets(spark, leaves, recipe), by_repeated_sharing(leaves, Fraction(round(share * total)), recipe)
