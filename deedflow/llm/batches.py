@@ -12,10 +12,28 @@ from deedflow.session import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and have texts sent in small batches unless the session has chosen a size itself.
+
+    A batch exists several times over outside the executor's heap, and Spark's default suits rows of numbers.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        # Workers outlive their tasks, and Arrow would keep the most that any of those ever needed.
+        pa.default_memory_pool().release_unused()
+
+    prepare_workers(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
 
 
 def per_row(function: Callable, result: str, arrow_type: pa.DataType) -> Callable[..., Column]:
@@ -28,7 +46,7 @@ def per_row(function: Callable, result: str, arrow_type: pa.DataType) -> Callabl
         rows = zip(*columns, strict=True)
         return pa.array([function(*(value.as_py() for value in row)) for row in rows], arrow_type)
 
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(over_batch, result).asNondeterministic()
 
 

@@ -24,16 +24,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.llm import documents, tokenization
-from deedflow.llm.batches import Batches, chunks, lists, map_batches
+from deedflow.llm import documents
+from deedflow.llm.batches import Batches, chunks, lists, map_batches, prepare_workers
+from deedflow.llm.tokenization import Vocabulary
 from deedflow.scaling import running
-from deedflow.session import ship_library
 from deedflow.sources.files import literal_glob
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 
-_CHUNK_BYTES = 2**22
+_CHUNK_BYTES = 3 * 2**19
 
 
 @dataclass(frozen=True)
@@ -79,13 +79,13 @@ def write_tokens(
     """
     spark = docs.sparkSession
     path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    vocabulary = spark.sparkContext.broadcast(Vocabulary(path.read_text(encoding="utf-8"), specials_as_text))
 
     kept = [F.struct(*metadata).alias("metadata")] if metadata else []
     order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(documents.doc_id(), *kept, documents.utf8()).repartitionByRange(*order)
     texts = texts.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
-    encode = partial(_encode_shard, definition=definition, end_id=end_id, specials_as_text=specials_as_text)
+    encode = partial(_encode_shard, vocabulary=vocabulary, end_id=end_id)
     schema = f"{texts.drop('text').schema.toDDL()}, offset bigint, n_tokens bigint, ids array<int>"
     map_batches(texts, encode, schema).write.options(**layout.options()).parquet(f"{folder}/tokens")
 
@@ -125,7 +125,7 @@ def read_span(spark: SparkSession, folder: str, start: int, stop: int) -> DataFr
 
 def checksums(tokens: DataFrame) -> DataFrame:
     """``(doc_id, start, n_tokens, ids_crc32)``: the CRC-32 of the ids as little-endian unsigned 32-bit integers."""
-    ship_library(tokens.sparkSession)
+    prepare_workers(tokens.sparkSession)
     return tokens.select("doc_id", "start", "n_tokens", _crc32(F.col("ids")).alias("ids_crc32"))
 
 
@@ -147,10 +147,10 @@ def _placed(tokens: DataFrame, shards: DataFrame) -> DataFrame:
     return placed.select("doc_id", "start", "n_tokens", "ids", *({"metadata"} & set(tokens.columns)))
 
 
-def _encode_shard(batches: Batches, definition: Broadcast, end_id: int, specials_as_text: bool) -> Batches:
+def _encode_shard(batches: Batches, vocabulary: Broadcast, end_id: int) -> Batches:
     position = 0
     for chunk in chunks(batches, _CHUNK_BYTES):
-        ids, offsets = tokenization.encoder_for(definition.value, specials_as_text).encode(chunk["text"])
+        ids, offsets = vocabulary.value.encoder.encode(chunk["text"])
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         rows = chunk.drop_columns("text").append_column("offset", pa.array(position + offsets[:-1]))
         yield rows.append_column("n_tokens", pa.array(np.diff(offsets))).append_column("ids", lists(offsets, ids))

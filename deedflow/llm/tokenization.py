@@ -3,7 +3,8 @@
 import json
 import os
 import string
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -12,20 +13,27 @@ from tokenizers import Tokenizer
 
 from deedflow.llm.batches import flatten, lists, offsets_of
 
-_REMEMBERED_BYTES = 32 * 2**20
+_REMEMBERED_BYTES = 16 * 2**20
 _PIECES_PER_CALL = 1_000
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str, specials_as_text: bool) -> "Encoder":
-    """The worker's encoder for a tokenizer's JSON definition, kept from one task to the next."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = specials_as_text
-    return PieceEncoder(tokenizer) if _encodes_words_apart(json.loads(definition)) else Encoder(tokenizer)
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer's JSON definition. Once broadcast, it keeps a worker's encoder until that worker gets other work."""
+
+    definition: str
+    specials_as_text: bool
+
+    @cached_property
+    def encoder(self) -> "Encoder":
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        kind = PieceEncoder if _encodes_words_apart(json.loads(self.definition)) else Encoder
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self.specials_as_text
+        return kind(tokenizer)
 
 
 class Encoder:

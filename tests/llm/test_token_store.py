@@ -57,7 +57,7 @@ def test_the_job_equals_encoding_text_by_text(spark, extract, plain):
 def test_remembered_pieces_change_no_id(vocabularies, monkeypatch, name, specials_as_text, kind):
     monkeypatch.setattr(tokenization, "_REMEMBERED_BYTES", 5_000)
     definition = (vocabularies / name).read_text(encoding="utf-8")
-    encoder, tokenizer = tokenization.encoder_for(definition, specials_as_text), Tokenizer.from_str(definition)
+    encoder, tokenizer = tokenization.Vocabulary(definition, specials_as_text).encoder, Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = specials_as_text
     assert type(encoder) is kind
 
