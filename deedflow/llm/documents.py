@@ -9,12 +9,14 @@ any name; they travel inside one struct, where they can't meet an operator's own
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.scaling.joins import BROADCAST_KEYS
 from deedflow.sources.files import literal_glob
-from deedflow.sources.scratch import materialize_counting
+from deedflow.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# The most documents whose verdicts are broadcast.
+BROADCAST_DOCUMENTS = 250_000
+
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.parquet(literal_glob(f"{source}/{table}.parquet"))
@@ -63,11 +65,14 @@ def unpack(packed: DataFrame, new_text: Column | None = None) -> DataFrame:
     return rows.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
-def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows whose identity is not in the ``document`` column of ``unwanted``.
+def beside_texts(verdicts: DataFrame) -> DataFrame:
+    """Prepare stored rows of a few numbers each for a join to the texts.
 
-    The unwanted ones are counted first. A short list filters the scan, and only a long one makes the texts shuffle.
+    They are counted first. A short list is broadcast, and only a long one makes the texts shuffle, without sorting.
     """
-    unwanted, count = materialize_counting(unwanted.select("document"))
-    unwanted = F.broadcast(unwanted) if count <= BROADCAST_KEYS else unwanted.hint("shuffle_hash")
-    return unpack(pack(docs).join(unwanted, "document", "left_anti"))
+    return F.broadcast(verdicts) if verdicts.count() <= BROADCAST_DOCUMENTS else verdicts.hint("shuffle_hash")
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows whose identity is not in the ``document`` column of ``unwanted``."""
+    return unpack(pack(docs).join(beside_texts(materialize(unwanted.select("document"))), "document", "left_anti"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from deedflow.llm import documents
 from deedflow.scaling import running
 from deedflow.scaling.joins import lookup, salted_lookup
-from deedflow.sources.scratch import materialize
+from deedflow.sources.scratch import materialize, materialize_counting
 from deedflow.tables import union_all
 
 LEVELS = ("domain", "lang", "source")
@@ -75,12 +75,40 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None
     ``n_tokens`` counts a document's tokens, by default its words. ``tokens_taken`` is less than that only for a leaf's
     last document, in which its budget ends. Epochs are numbered from 0.
     """
+    return _plan(_sized(docs, recipe, n_tokens), recipe)
+
+
+def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> DataFrame:
+    """The rows of ``docs``, each as often as the mixture reads it. A document that is read in part stays whole.
+
+    Of rows that share id, text, language and source, any one stands for all.
+    """
+
+    def key(document: Column | str) -> Column:
+        return F.struct(document, *(F.xxhash64(F.col(level).cast("string")) for level in LEVELS[1:])).alias("key")
+
+    sized = _sized(docs, recipe, n_tokens)
+    counted = union_all(_plan(sized, recipe), sized).groupBy(key("document"))
+    counted = counted.agg(F.count("epoch").alias("times"), (F.count_if(F.col("epoch").isNull()) > 1).alias("repeated"))
+    wanted, any_repeated = materialize_counting(counted.where("times > 0"), F.col("repeated"))
+
+    rows = docs.select(key(documents.identity()), F.struct("*").alias("row"))
+    chosen = rows.join(wanted.where("NOT repeated").hint("shuffle_hash"), "key")
+    if any_repeated:
+        repeats = rows.join(documents.beside_texts(wanted.where("repeated")), "key")
+        chosen = chosen.union(repeats.dropDuplicates(["key"]))
+    return documents.unpack(chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))))
+
+
+def _sized(docs: DataFrame, recipe: Recipe, n_tokens: Column | None) -> DataFrame:
     n_tokens = F.size(documents.words(documents.text())) if n_tokens is None else n_tokens
     domain = _look_up(recipe.domains, "source", recipe.default_domain)
     leaf = [domain.alias("domain"), *(F.col(level).cast("string").alias(level) for level in LEVELS[1:])]
     sized = docs.select(documents.identity(), *leaf, n_tokens.cast("bigint").alias("n_tokens"))
-    sized = materialize(sized).where("n_tokens > 0")
+    return materialize(sized).where("n_tokens > 0")
+
 
+def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     budgets = allocate(sized.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens")), recipe)
     budgets = budgets.where("budget > 0").select(
         _path(len(LEVELS)).alias("leaf"),
@@ -100,19 +128,6 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None
     return readings.where("tokens_taken > 0")
 
 
-def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, each as often as the mixture reads it. A document that is read in part stays whole.
-
-    Of rows that share id, text, language and source, any one stands for all.
-    """
-    keys = ["document", "lang", "source"]
-    times = plan_mixture(docs, recipe, n_tokens).groupBy(F.struct(*keys).alias("key")).agg(F.count("*").alias("times"))
-    key = F.struct("document", *(F.col(f"row.{level}").cast("string").alias(level) for level in keys[1:]))
-    rows = documents.pack(docs).select(key.alias("key"), "row").dropDuplicates(["key"])
-    chosen = rows.join(materialize(times).hint("shuffle_hash"), "key")
-    return documents.unpack(chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))))
-
-
 def draw(seed: int, epoch: Column) -> Column:
     """The number by which the ``document`` column is ordered in an epoch."""
     return F.xxhash64(F.lit(seed), epoch, "document")
