@@ -27,8 +27,8 @@ REWEIGHTINGS = 4
 _FULL_WEIGHT_MEDIANS, _FULL_WEIGHT_MISS = 2.0, 0.01
 
 _CATEGORIES = ["property_type_id", "bedrooms", "garden", "number_known"]
-_MOST_HASH_BITS = 20
-_PASSES = 30
+_FEWEST_HASH_BITS, _MOST_HASH_BITS = 12, 18
+_PASSES = 20
 
 # The exponential of anything further from zero is not a positive, finite double.
 _LOG_RANGE = 700.0
@@ -86,10 +86,10 @@ def _fit_log_linear(
 
 
 def _encoder(train: DataFrame) -> PipelineModel:
-    """A column for the number and for each category, and about eight hash buckets for each word."""
+    """A column for the number and for each category, and about as many hash buckets as there are words."""
     indexes, columns = ([f"{name}_{form}" for name in _CATEGORIES] for form in ("index", "columns"))
     words = train.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-    buckets = 2 ** min((8 * words).bit_length(), _MOST_HASH_BITS)
+    buckets = 2 ** min(max(words.bit_length(), _FEWEST_HASH_BITS), _MOST_HASH_BITS)
     stages = [
         StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=columns),
