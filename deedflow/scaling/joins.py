@@ -25,7 +25,6 @@ BROADCAST_KEYS = 1_000_000
 ROWS_PER_SALT = 50_000
 SAMPLES_PER_SALT = 25
 SALTS_PER_TASK = 8
-MAX_SALTED_KEYS = 200
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -60,23 +59,33 @@ def salted_lookup(
 
     Hot keys are found in ``rows``, or in their ``source`` table if they have been joined already.
     """
-    value, identity, sampled = F.col(key), rows[row_id], rows if source is None else source
-    salts = _salts_of_hot_keys(sampled, key) if is_large(sampled) and stored_bytes(table) >= TINY_TABLE_BYTES else []
-    if not salts:
+    sampled = rows if source is None else source
+    hot = _hot_keys(sampled, key) if is_large(sampled) and stored_bytes(table) >= TINY_TABLE_BYTES else None
+    if hot is None:
         return lookup(rows, table, key, how)
-    ways = F.coalesce(*(F.when(value.eqNullSafe(hot), count) for hot, count in salts), F.lit(1))
-    ways = F.when(value.isNull() | value.isin([hot for hot, _ in salts]), ways).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(identity), ways))
-    repeated = table.where(value.isNotNull()).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return lookup(salted, repeated, [key, "_salt"], how).drop("_salt")
-
-
-def _salts_of_hot_keys(rows: DataFrame, key: str) -> list[tuple]:
-    """The busiest keys, each with its number of salts. Keys beyond those are left to adaptive execution."""
-    sampled = rows.select(key).sample(SAMPLES_PER_SALT / ROWS_PER_SALT, seed=0).groupBy(key).count()
-    busiest = sampled.where(F.col("count") >= 2 * SAMPLES_PER_SALT).orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    most_salts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    return [(hot, min(count // SAMPLES_PER_SALT, most_salts)) for hot, count in busiest]
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
+
+    salts = F.coalesce("_salts", F.lit(1))
+    repeated = salted(table.where(F.col(key).isNotNull()), F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted(rows, F.pmod(F.xxhash64(row_id), salts)), repeated, [key, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The busiest keys, if any are hot, each with its number of salts.
+
+    Both numbers are bounded by the slots of a shuffle, so they grow with the cluster. A key that is left out holds
+    less than one slot's share of the rows, and can't overfill a task.
+    """
+    slots = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
+    sampled = rows.select(F.col(key).alias("_hot_key")).sample(SAMPLES_PER_SALT / ROWS_PER_SALT, seed=0)
+    busiest = sampled.groupBy("_hot_key").count().where(F.col("count") >= 2 * SAMPLES_PER_SALT)
+    salts = F.least(F.floor(F.col("count") / SAMPLES_PER_SALT), F.lit(slots)).alias("_salts")
+    hot = busiest.orderBy(F.desc("count")).limit(slots).select("_hot_key", salts)
+    found = hot.toArrow()
+    return rows.sparkSession.createDataFrame(found, hot.schema) if len(found) else None
 
 
 def narrow(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
