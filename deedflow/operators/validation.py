@@ -45,15 +45,44 @@ def check_required_and_unique(tables: Tables) -> None:
         raise BrokenExtract("; ".join(sorted(f"{fault} ({ids} ids, such as {first})" for fault, ids, first in summary)))
 
 
-def _dangling_links(tables: Tables) -> DataFrame:
-    """The distinct values of the four link columns that point at no row, each in the column of its own name."""
-    links = (
-        (tables.listings, "property_type_id", tables.property_types),
-        (tables.listings, "invoice_id", tables.invoices),
-        (tables.offers, "property_id", tables.listings),
-        (tables.offers, "partner_id", tables.partners),
+def judge_listings(tables: Tables) -> DataFrame:
+    """Every listing with the ``reason`` for which it can't be loaded; null if it can."""
+    dangling = _dangling_links(tables.listings, property_type_id=tables.property_types, invoice_id=tables.invoices)
+    reason = first_reason(
+        (~F.col("state").isin(*STATES), reasons.INVALID_VALUE),
+        _dangles("property_type_id"),
+        _dangles("invoice_id"),
+        (below_floor(F.col("selling_price"), F.col("expected_price")), reasons.BELOW_PRICE_FLOOR),
+    )
+    checked = _with_faults(tables.listings, dangling, "property_type_id", "invoice_id")
+    return checked.select(*tables.listings.columns, reason.alias("reason"))
+
+
+def judge_offers(tables: Tables, rejected_listings: DataFrame) -> DataFrame:
+    """Every offer with the ``reason`` for which it can't be loaded; null if it can."""
+    dangling = _dangling_links(tables.offers, property_id=tables.listings, partner_id=tables.partners)
+    bad_parents = keyed(rejected_listings, "property_id", F.lit(reasons.PARENT_REJECTED).alias("fault"))
+    reason = first_reason(
+        (~F.col("status").isin(*STATUSES), reasons.INVALID_VALUE),
+        _dangles("property_id"),
+        _dangles("partner_id"),
+        (F.col("property_id_fault").isNotNull(), reasons.PARENT_REJECTED),
     )
-    return union_all(*(rows.select(key).distinct().join(keyed(to, key), key, "left_anti") for rows, key, to in links))
+    checked = _with_faults(tables.offers, union_all(dangling, bad_parents), "property_id", "partner_id")
+    return checked.select(*tables.offers.columns, reason.alias("reason"))
+
+
+def _dangling_links(rows: DataFrame, **targets: DataFrame) -> DataFrame:
+    """The distinct values of these link columns that point at no row, each in the column of its own name.
+
+    All columns are checked in one scan. Rows are then joined only to the values that failed, so as long as those are
+    few, no whole row is shuffled.
+    """
+    links = rows.unpivot([], list(targets), "link", "id").dropna().distinct()
+    known = union_all(*(table.select(F.lit(key).alias("link"), "id") for key, table in targets.items()))
+    values = (F.when(F.col("link") == key, F.col("id")).alias(key) for key in targets)
+    dangling = materialize(links.join(known, ["link", "id"], "left_anti").select(*values))
+    return dangling.withColumn("fault", F.lit(reasons.UNKNOWN_REFERENCE))
 
 
 def _with_faults(rows: DataFrame, faults: DataFrame, *keys: str) -> DataFrame:
@@ -64,41 +93,5 @@ def _with_faults(rows: DataFrame, faults: DataFrame, *keys: str) -> DataFrame:
     return checked
 
 
-def _rejected(rows: DataFrame, columns: list[str], *checks: Check) -> DataFrame:
-    return materialize(rows.select(*columns, first_reason(*checks).alias("reason")).dropna(subset="reason"))
-
-
 def _dangles(key: str) -> Check:
     return F.col(f"{key}_fault") == reasons.UNKNOWN_REFERENCE, reasons.UNKNOWN_REFERENCE
-
-
-def split_extract(tables: Tables) -> dict[str, DataFrame]:
-    """The five entity tables without their invalid rows, plus ``quarantined_listings`` and ``quarantined_offers``.
-
-    Links are checked on distinct keys, and rows are joined only to the keys that failed. As long as those are few,
-    no whole row is shuffled.
-    """
-    dangling = materialize(_dangling_links(tables)).withColumn("fault", F.lit(reasons.UNKNOWN_REFERENCE))
-    bad_listings = _rejected(
-        _with_faults(tables.listings, dangling, "property_type_id", "invoice_id"),
-        tables.listings.columns,
-        (~F.col("state").isin(*STATES), reasons.INVALID_VALUE),
-        _dangles("property_type_id"),
-        _dangles("invoice_id"),
-        (below_floor(F.col("selling_price"), F.col("expected_price")), reasons.BELOW_PRICE_FLOOR),
-    )
-    bad_parents = keyed(bad_listings, "property_id", F.lit(reasons.PARENT_REJECTED).alias("fault"))
-    bad_offers = _rejected(
-        _with_faults(tables.offers, union_all(dangling, bad_parents), "property_id", "partner_id"),
-        tables.offers.columns,
-        (~F.col("status").isin(*STATUSES), reasons.INVALID_VALUE),
-        _dangles("property_id"),
-        _dangles("partner_id"),
-        (F.col("property_id_fault").isNotNull(), reasons.PARENT_REJECTED),
-    )
-    return {name: tables[name] for name in ENTITY_TABLES} | {
-        "listings": tables.listings.join(bad_listings, "id", "left_anti"),
-        "offers": tables.offers.join(bad_offers, "id", "left_anti"),
-        "quarantined_listings": bad_listings,
-        "quarantined_offers": bad_offers,
-    }

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from deedflow.model import ENTITY_TABLES
 from deedflow.operators import validation
 from deedflow.operators.report import report_of
+from deedflow.sources.files import NewFolder
+from deedflow.sources.scratch import output_folder
 from deedflow.sources.snapshots import Snapshot, publish_once
+from deedflow.sources.stored import StoredTable
 from deedflow.tables import Changes, Tables, union_all
 
 REPORT_VIEW = "property_report"
@@ -60,15 +63,23 @@ def load_snapshot(spark: SparkSession, source: str, output: str | None = None) -
     """Check an extract, and publish its sound rows as a snapshot and the others as quarantine tables.
 
     Returns ``table_name``, ``id`` and ``reason`` for every row of the five entity tables. A missing or mistyped
-    column, a null in a required column or a repeated id fails the load with ``BrokenExtract``.
+    column, a null in a required column or a repeated id fails the load with ``BrokenExtract``. Listings and offers are
+    read whole just once: each row is judged on its way to the one table or the other.
     """
+    output = output_folder(spark, "load_snapshot", output)
+
+    def write_judged(name: str, rows: DataFrame) -> dict[str, StoredTable]:
+        path = NewFolder(spark, f"{output}/data", "judged") / f"{name}.parquet"
+        return dict(zip((name, f"quarantined_{name}"), StoredTable.write_split(rows, "reason", path), strict=True))
 
     def work(tables: Tables) -> Changes:
         extract = Snapshot.open(spark, source)
         for name in ENTITY_TABLES:
             validation.check_columns(name, extract.schema_on_disk(name))
         validation.check_required_and_unique(tables)
-        return validation.split_extract(tables)
+        listings = write_judged("listings", validation.judge_listings(tables))
+        offers = write_judged("offers", validation.judge_offers(tables, listings["quarantined_listings"].read(spark)))
+        return {name: tables[name] for name in ENTITY_TABLES} | listings | offers
 
     published = publish_once(spark, "load_snapshot", source, output, work)
 

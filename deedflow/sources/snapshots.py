@@ -1,9 +1,9 @@
 """Reading a folder of tables, and publishing changes to several tables as one step.
 
 An *extract* is a folder with one ``<table>.parquet`` file or directory per table. Jobs never write into their
-source. They write new Parquet files into an output folder and finish with one small manifest, which lists the files
-of every table. Readers go by the manifest, so they see all of a job's changes or none, and a stopped job can simply
-be started again. Files that a job didn't change are listed where they are instead of being copied.
+source. They write new Parquet files into an output folder and finish with one small manifest, which lists the
+folders of every table. Readers go by the manifest, so they see all of a job's changes or none, and a stopped job can
+simply be started again. Files that a job didn't change stay where they are instead of being copied.
 """
 
 from __future__ import annotations
@@ -141,7 +141,8 @@ class Snapshot(Mapping[str, DataFrame]):
     ) -> Snapshot:
         """Write the changed tables, then the ones derived from them, then make all visible in ``path``.
 
-        Given a new ``delta_folder``, everything is written there, and patches are written as deltas.
+        Given a new ``delta_folder``, everything is written there, and patches are written as deltas. A change may also
+        be a ``StoredTable`` that the job has written itself.
         """
         folder, as_delta = delta_folder or NewFolder(self.spark, f"{path}/data", f"{version:010d}"), bool(delta_folder)
         direct = {name: change for name, change in changes.items() if not callable(change)}
@@ -158,6 +159,8 @@ class Snapshot(Mapping[str, DataFrame]):
 
         def write(name: str) -> StoredTable:
             change, path = changes[name], folder / f"{name}.parquet"
+            if isinstance(change, StoredTable):
+                return change
             if isinstance(change, DataFrame):
                 return StoredTable.write(change, path)
             if name not in self:

@@ -1,6 +1,6 @@
 """The Parquet files behind one table of a snapshot, and the two ways in which an edit is written.
 
-A batch job rewrites the files that hold a changed row, which leaves a plain table for its readers. A stream can't
+A batch job rewrites the files that hold a changed row, and readers skip the old ones without a join. A stream can't
 afford that for every small batch, whose changes are scattered over all files. It adds a *delta* that holds just the
 changed rows, which readers lay over the table, and rewrites the table only once the deltas have grown to a share of it.
 """
@@ -16,40 +16,56 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedflow.scaling.joins import is_large, stored_bytes
-from deedflow.sources.files import literal_glob
+from deedflow.sources.files import Folder, literal_glob
 from deedflow.tables import Edit, Patch, union_all
 
 # Deltas are merged into one when there are this many, and into the table when they reach this share of its bytes.
 MAX_DELTAS = 16
 MAX_DELTA_SHARE = 0.25
 
+# The most replaced files that a table lists. An edit that would go beyond them rewrites all of it and clears the list.
+MAX_REPLACED_FILES = 4_096
+
 _DELTA_COLUMNS = "_deleted boolean, _layer int"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The rows in ``paths``, of which those whose ``key`` occurs in ``deltas`` are replaced by the last such entry."""
+    """The rows in ``paths``, less the ``replaced`` files. A row whose ``key`` occurs in ``deltas`` gives way to the
+    last such entry."""
 
     schema: StructType
     paths: tuple[str, ...]
     deltas: tuple[str, ...] = ()
     key: str = "id"
+    replaced: tuple[str, ...] = ()
 
     @classmethod
     def from_json(cls, entry: dict) -> StoredTable:
-        schema = StructType.fromJson(entry["schema"])
-        return cls(schema, tuple(entry["paths"]), tuple(entry.get("deltas", ())), entry.get("key", "id"))
+        paths, deltas, replaced = (tuple(entry.get(name, ())) for name in ("paths", "deltas", "replaced"))
+        return cls(StructType.fromJson(entry["schema"]), paths, deltas, entry.get("key", "id"), replaced)
 
     def to_json(self) -> dict:
-        return {"schema": self.schema.jsonValue(), "paths": self.paths, "deltas": self.deltas, "key": self.key}
+        return vars(self) | {"schema": self.schema.jsonValue()}
 
     @classmethod
-    def write(cls, rows: DataFrame, path: str, beside: Iterable[str] = ()) -> StoredTable:
+    def write(cls, rows: DataFrame, path: str) -> StoredTable:
         rows.write.parquet(path)
-        return cls(rows.schema, (*beside, path))
+        return cls(rows.schema, (path,))
+
+    @classmethod
+    def write_split(cls, rows: DataFrame, mark: str, path: str) -> tuple[StoredTable, StoredTable]:
+        """Write two tables in one pass: the rows whose ``mark`` is null, without that column, and the others."""
+        rows.withColumn("marked", F.col(mark).isNotNull()).write.partitionBy("marked").parquet(path)
+        folder = Folder(rows.sparkSession, path)
+
+        def part(name: str, like: DataFrame) -> StoredTable:
+            return cls(like.schema, (folder / name,)) if name in folder else cls.write(like.limit(0), folder / name)
+
+        return part("marked=false", rows.drop(mark)), part("marked=true", rows)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        rows = _read(spark, self.schema, self.paths)
+        rows = self._with_files(spark).drop("_file") if self.replaced else _read(spark, self.schema, self.paths)
         if not self.deltas:
             return rows
         # Unlike an anti-join, an outer join lets a reader's own semi-join pass through to the scan.
@@ -59,24 +75,35 @@ class StoredTable:
 
     def added_since(self, spark: SparkSession, earlier: StoredTable) -> DataFrame:
         """The rows whose keys an earlier version lacks. If the table only grew, just its new files are read."""
-        if not self.deltas and not earlier.deltas and set(earlier.paths) <= set(self.paths):
+        unedited = not self.deltas and not earlier.deltas and self.replaced == earlier.replaced
+        if unedited and set(earlier.paths) <= set(self.paths):
             return _read(spark, self.schema, sorted(set(self.paths) - set(earlier.paths)))
         return self.read(spark).join(earlier.read(spark), self.key, "left_anti")
 
     def edited(self, spark: SparkSession, edit: Edit, path: str, as_delta: bool) -> StoredTable:
         """Write what the edit needs into the new folder ``path``, and describe the table as it is then."""
         if isinstance(edit, Patch) and edit.touched_keys is None and not self.deltas:
-            return self.write(edit.inserts.select(self.schema.names), path, self.paths)
+            return self._extended(edit.inserts.select(self.schema.names), path)
         if as_delta and isinstance(edit, Patch) and edit.updates is None and not self._needs_compaction(spark):
             return self._with_delta(spark, edit, path)
         table = self.read(spark)
         if self.deltas or not is_large(table):
             return self.write(edit.apply(table), path)
-        # One row per file comes back, which is no more than Spark's own listing of the table holds.
-        flagged = edit.flag(table.withColumn("file", F.col("_metadata.file_path")), "hit")
-        files = flagged.groupBy("file").agg(F.bool_or("hit")).collect()
-        rewritten = _read(spark, self.schema, (unquote(file) for file, hit in files if hit))
-        return self.write(edit.apply(rewritten), path, (unquote(file) for file, hit in files if not hit))
+        room = MAX_REPLACED_FILES - len(self.replaced)
+        hit = edit.flag(self._with_files(spark), "_hit").where("_hit").select("_file").distinct()
+        files = [file for (file,) in hit.orderBy("_file").take(room + 1)]
+        if len(files) > room:
+            return self.write(edit.apply(table), path)
+        return self._extended(edit.apply(_read(spark, self.schema, map(unquote, files))), path, files)
+
+    def _extended(self, rows: DataFrame, path: str, instead_of: Iterable[str] = ()) -> StoredTable:
+        rows.write.parquet(path)
+        return replace(self, paths=(*self.paths, path), replaced=(*self.replaced, *instead_of))
+
+    def _with_files(self, spark: SparkSession) -> DataFrame:
+        """Each row with its ``_file``. Spark applies this filter to its listing, so replaced files are never opened."""
+        rows = _read(spark, self.schema, self.paths).withColumn("_file", F.col("_metadata.file_path"))
+        return rows.where(~F.col("_file").isin(list(self.replaced))) if self.replaced else rows
 
     def _needs_compaction(self, spark: SparkSession) -> bool:
         if not self.deltas:

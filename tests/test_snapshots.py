@@ -25,6 +25,10 @@ from tests.support import assert_same_rows, read_extract, rows_of, tuples, write
 ACCEPT_FIRST = command(1, "offer", "accept", offer_id=1)
 
 
+def files_read(rows) -> list[str]:
+    return [file for (file,) in tuples(rows.select(F.input_file_name()).distinct())]
+
+
 def test_every_row_lands_in_the_snapshot_or_in_quarantine(spark, crowded_extract, tmp_path):
     loading.load_snapshot(spark, crowded_extract, tmp_path)
     loaded, extracted = load_tables(spark, tmp_path), read_extract(crowded_extract)
@@ -34,6 +38,14 @@ def test_every_row_lands_in_the_snapshot_or_in_quarantine(spark, crowded_extract
     assert loading.load_snapshot(spark, str(tmp_path)).where("reason IS NOT NULL").count() == 0
 
 
+def test_a_table_that_is_rejected_whole_loads_as_an_empty_one(spark, tmp_path):
+    source = write_extract(tmp_path / "in", samples.village() | {"partners": []})
+    loading.load_snapshot(spark, source, tmp_path / "out")
+    loaded = load_tables(spark, tmp_path / "out")
+    assert (loaded.offers.count(), loaded.quarantined_offers.count()) == (0, 8)
+    assert loading.load_snapshot(spark, str(tmp_path / "out")).where("reason IS NOT NULL").count() == 0
+
+
 @pytest.mark.parametrize(
     ("damage", "message"),
     [
@@ -154,7 +166,7 @@ def test_the_sweep_rewrites_only_the_files_with_overdue_offers(spark, large_tabl
     swept = commands.expire_offers(spark, str(tmp_path / "in"), tmp_path / "out")
     published = load_tables(spark, tmp_path / "out").offers
     assert tuples(published) == tuples(swept.drop("expired_now"))
-    assert sum("/in/" in file for file in published.inputFiles()) == 7
+    assert sum("/in/" in file for file in files_read(published)) == 7
 
 
 def test_a_patch_rewrites_only_the_files_that_it_touches(spark, large_tables, tmp_path):
@@ -169,7 +181,22 @@ def test_a_patch_rewrites_only_the_files_that_it_touches(spark, large_tables, tm
     after = load_tables(spark, tmp_path / "out {1}").partners
     expected = {n: "old" for n in range(200) if n != 77} | dict.fromkeys([5, 500, 600], "new")
     assert tuples(after) == sorted(expected.items())
-    assert sum("/data/" not in file for file in after.inputFiles()) == 18
+    assert sum("/data/" not in file for file in files_read(after)) == 18
+
+
+def test_a_manifest_lists_a_bounded_number_of_files(spark, large_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_REPLACED_FILES", 3)
+    for n in range(10):
+        write_table(tmp_path / f"0/partners.parquet/{n}.parquet", "partners", samples.table("partners", (n, "old")))
+    left = set(range(10))
+    for step, (gone, folders, replaced) in enumerate([({0, 1}, 2, 2), ({1, 2}, 3, 3), ({3}, 1, 0)], 1):
+        patch = Patch(deletes=spark.createDataFrame([(n,) for n in gone], "id bigint"))
+        Snapshot.open(spark, tmp_path / str(step - 1)).publish({"partners": patch}, tmp_path / str(step), "test")
+        # Made-up damage to a replaced file, which no reader may open.
+        (tmp_path / "0/partners.parquet/0.parquet").write_text("not Parquet")
+        table, left = Snapshot.open(spark, tmp_path / str(step)).stored["partners"], left - gone
+        assert tuples(table.read(spark)) == [(n, "old") for n in sorted(left)]
+        assert (len(table.paths), len(table.replaced)) == (folders, replaced)
 
 
 def test_edits_apply_in_order_and_flag_the_stored_rows_that_they_touch(spark):
