@@ -48,7 +48,7 @@ class Matching:
     """A window matches an item if their fingerprints, over word pairs, differ in at most ``radius`` of 64 bits, and
     their shingles are at least ``min_similarity`` alike. The block bounds limit memory and change no result."""
 
-    radius: int = 11
+    radius: int = 13
     shingle_words: int = 5
     min_similarity: float = 0.8
     block_items: int = 10_000

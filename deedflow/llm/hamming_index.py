@@ -13,15 +13,16 @@ _BLOCK_VALUES = 2**16
 class HammingIndex:
     """Finds every indexed fingerprint that differs from a probe in at most ``radius`` bits.
 
-    Such a pair differs in at most ``radius // 4`` bits of one of its four 16-bit blocks. Each block has a table in
-    which a fingerprint is filed under all values that close to its own, so a probe costs four exact lookups.
+    Each of the four 16-bit blocks has a radius of its own, and a pair that exceeds all four differs in ``radius + 1``
+    bits or more. A block's table files a fingerprint under all values that close to its own, so a probe costs four
+    exact lookups.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
-        flips = _flips(radius // _BLOCKS)
         self._tables = []
-        for block in _blocks(fingerprints):
+        for number, block in enumerate(_blocks(fingerprints)):
+            flips = _flips(max(radius - number, 0) // _BLOCKS)
             values = (block[:, None] ^ flips).ravel()
             sizes = np.bincount(values, minlength=_BLOCK_VALUES)
             owners = np.argsort(values, kind="stable") // len(flips)

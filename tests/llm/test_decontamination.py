@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ def benchmark(spark, items):
     return spark.createDataFrame(list(items), "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6, 11])
+@pytest.mark.parametrize("radius", [0, 1, 3, 4, 6, 11, 12, 13])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     random = np.random.default_rng(radius)
     indexed = random.integers(0, 2**64, 50, np.uint64)
@@ -26,6 +27,13 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     assert HammingIndex(indexed, radius).search(probes) == set(map(tuple, near.tolist()))
 
 
+@pytest.mark.parametrize("radius", [2, 5, 12, 13, 14])
+def test_no_way_to_spread_the_differing_bits_over_the_blocks_escapes_the_index(radius):
+    spreads = [spread for spread in product(range(radius + 1), repeat=4) if sum(spread) == radius]
+    probes = [sum(2**bits - 1 << 16 * block for block, bits in enumerate(spread)) for spread in spreads]
+    assert len(HammingIndex(np.zeros(1, np.uint64), radius).search(np.array(probes, np.uint64))) == len(probes)
+
+
 @pytest.mark.parametrize("lengths", [[1, 4, 255], [300, 9_999]])
 def test_every_window_gets_the_majority_of_its_hashes(lengths):
     hashes = np.random.default_rng(0).integers(0, 2**64, 5_000, np.uint64) | np.uint64(0xFF00)
@@ -71,6 +79,13 @@ def test_items_are_found_anywhere_and_with_small_changes(spark, matching):
     assert found == exact | {(4, 60): (11, False), (5, 59): (0, False)}
 
 
+def test_items_that_break_off_a_tenth_early_are_nearly_always_found(spark):
+    items = [(n, prose(("cut", n), 50)) for n in range(300)]
+    rows = [(n, " ".join([prose(n, 9), *text.split()[:45], prose(-n - 1, 9)])) for n, text in items]
+    found = bag(decontamination.find_matches(frame(spark, rows), benchmark(spark, items)), "document.doc_id", "item_id")
+    assert all(doc_id == item_id for doc_id, item_id in found) and len(found) >= 0.97 * len(items)
+
+
 def test_a_close_fingerprint_is_not_enough(spark):
     words = ITEMS[333].split()
     edited = " ".join("changed" if n % 40 == 20 else word for n, word in enumerate(words))
