@@ -1,4 +1,4 @@
-"""Finding personal data in a text: contact details, addresses of machines, account numbers, secrets and names.
+"""Finding personal data in a text: contacts, street and network addresses, account numbers, secrets and names.
 
 Each find is reduced to a canonical value, under which all ways of writing one entity meet. A name counts only with
 evidence, which is a known given name before a capitalised word, or a title. Its parts are then also found where they
@@ -42,6 +42,16 @@ NAME_KINDS = ("female_name", "male_name", "neutral_name", "surname")
 # What well-known kinds of access key start with.
 SECRET_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_live_|sk-"
 
+# The words that mark a street's name in English, French and Spanish, and the endings that do so in German.
+_AFTER_NAME = "Street|Road|Avenue|Lane|Boulevard|Drive"
+_AFTER_NUMBER = "rue|avenue|boulevard|impasse|quai"
+_BEFORE_NAME = "Calle|Avenida|Plaza|Paseo"
+_PARTICLE = "de|del|des|du|la|las|los"
+STREET_WORD = "|".join([_AFTER_NAME, _AFTER_NUMBER, _BEFORE_NAME, _PARTICLE]).lower()
+STREET_ENDING = "straße|strasse|gasse|allee|platz|weg"
+
+_PROPER = r"[A-ZÀ-ÖØ-Þ][^\W\d_]+"
+_DEDICATION = rf"(?: (?:{_PARTICLE})){{0,2}}(?: {_PROPER}){{1,3}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@[^\W_][\w-]*(?:\.[\w-]+)*\.[^\W\d_]{2,}",
@@ -51,6 +61,7 @@ _PATTERNS = {
     ),
     "access_key": rf"\b(?:{SECRET_PREFIX})(?=[\w-]*[\dA-Z])[A-Za-z0-9_-]{{16,}}",
     "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b",
+    "mac": r"(?<![\w:-])[0-9A-Fa-f]{2}([:-])(?:[0-9A-Fa-f]{2}\1){4}[0-9A-Fa-f]{2}(?!\w|[:-]\w)",
     "ipv6": r"(?<![\w:])(?:[\dA-Fa-f]{0,4}:){2,7}[\dA-Fa-f]{1,4}(?![\w:]|\.\d)",
     "ipv4": rf"(?<!\w)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)",
     "card": r"(?<![\w+])(?<!\d\.)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\w|\.\d)",
@@ -59,6 +70,12 @@ _PATTERNS = {
         r"(?<![\w+])(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
         r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12})(?!\d)"
     ),
+    # An address must not end in the first part of another entity, whose rest would then stay readable.
+    "address": (
+        rf"\b(?:\d{{1,5}}(?:(?: {_PROPER}){{1,3}} (?:{_AFTER_NAME})|,? (?:{_AFTER_NUMBER}){_DEDICATION})"
+        rf"|(?:(?:{_BEFORE_NAME}){_DEDICATION},?|{_PROPER}(?:{STREET_ENDING})) \d{{1,4}}(?![ .:-]\d|[:-]\w))"
+        r"(?!\w|[\w.%+-]{0,64}@)"
+    ),
 }
 _PATTERNS = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}
 _CLUES = ("@", ":", "=", *"0123456789", "AKIA", "ASIA", "AIza", "_", "xox", "sk-")
@@ -112,8 +129,10 @@ def _formatted(text: str) -> Iterator[Mention]:
 def _canonical(kind: str, written: str) -> str | None:
     """The value behind a mention, or None if a closer look shows that it is none."""
     match kind:
-        case "email":
+        case "email" | "address":
             return written.lower()
+        case "mac":
+            return re.sub("[:-]", "", written.lower())
         case "iban":
             iban = written.replace(" ", "")
             return iban if iban.isascii() and len(iban) >= 15 and iban_remainder(iban) == 1 else None

@@ -1,8 +1,8 @@
 """Keyed stand-ins for personal data that look like what they replace.
 
 A stand-in is a function of the secret key, the entity's kind and canonical value, and the number of the attempt. It
-keeps the script and gender of a name, the country of a phone or account, the prefix of an access key and any valid
-check digit. A format can run out of free values, so late attempts add characters to it.
+keeps the script and gender of a name, the country of a phone or account, the kind of a street, the prefix of an access
+key and any valid check digit. A format can run out of free values, so late attempts add characters to it.
 """
 
 import hashlib
@@ -14,7 +14,14 @@ import unicodedata
 from collections.abc import Sequence
 from functools import cache
 
-from deedflow.llm.pii_detection import GIVEN_NAMES, NAME_KINDS, SECRET_PREFIX, iban_remainder
+from deedflow.llm.pii_detection import (
+    GIVEN_NAMES,
+    NAME_KINDS,
+    SECRET_PREFIX,
+    STREET_ENDING,
+    STREET_WORD,
+    iban_remainder,
+)
 
 _ATTEMPTS_PER_LENGTH = 16
 
@@ -28,6 +35,8 @@ _SOUNDS = {
 _SURNAME_ENDING = re.compile(r"(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|[ηή]ς|ο[υύ]|[ηή])$")
 # Calling codes have one digit, or two if they start like this, or else three.
 _CALLING_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+# The part of a word that tells one street from another.
+_STREET_NAME = re.compile(rf"\b(?!(?:{STREET_WORD})\b)[^\W\d_]+?(?=(?:{STREET_ENDING})?\b)")
 
 
 class _Dice:
@@ -70,6 +79,10 @@ def invent(key: bytes, kind: str, value: str, attempt: int) -> str:
             same_width = {1: range(1, 10), 2: range(10, 100), 3: range(100, 256)}
             choices = (range(256 * extra) if extra else same_width[len(octet)] for octet in value.split("."))
             return ".".join(str(dice.pick(octets)) for octets in choices)
+        case "address":
+            return _invented_address(dice, value, extra)
+        case "mac":
+            return dice.scramble(value + "0" * extra, hexadecimal=True)
         case "ipv6":
             template = ipaddress.IPv6Address(value).exploded if extra else value
             return str(ipaddress.IPv6Address(dice.scramble(template, hexadecimal=True)))
@@ -79,15 +92,22 @@ def invent(key: bytes, kind: str, value: str, attempt: int) -> str:
 
 def write_like(written: str, kind: str, surrogate: str) -> str:
     """Give a canonical stand-in the capitals, spaces and punctuation of one mention."""
-    if kind in ("phone", "card", "ssn", "iban"):
+    if kind == "address":
+        return " ".join(map(_cased_like, written.split(" "), surrogate.split(" ")))
+    if kind in ("phone", "card", "ssn", "iban", "mac"):
         characters = iter(surrogate[1:] if kind == "phone" and not written.startswith("+") else surrogate)
-        return "".join(next(characters) if old.isalnum() else old for old in written) + "".join(characters)
+        spaced = "".join(next(characters) if old.isalnum() else old for old in written) + "".join(characters)
+        return _cased_like(written, spaced)
     if kind == "secret":
         return surrogate
     if written.isupper():
         return surrogate.upper()
     if kind in NAME_KINDS:
         return surrogate.title()
+    return _cased_like(written, surrogate)
+
+
+def _cased_like(written: str, surrogate: str) -> str:
     return "".join(new.upper() if old.isupper() else new for old, new in zip(written.ljust(len(surrogate)), surrogate))
 
 
@@ -125,6 +145,18 @@ def _listed_name(key: bytes, name: str) -> str:
     return circle[circle.index(name) - 1]
 
 
+def _invented_address(dice: _Dice, address: str, extra: int) -> str:
+    """Another house number, and a street name of the same length that can be pronounced."""
+
+    def number_like(number: re.Match) -> str:
+        return dice.pick(string.digits[1:]) + dice.scramble("0" * (len(number[0]) - 1 + extra))
+
+    def name_like(name: re.Match) -> str:
+        return "".join(dice.pick(_SOUNDS["latin"][place % 2]) for place in range(len(name[0])))
+
+    return _STREET_NAME.sub(name_like, re.sub(r"\d+", number_like, address))
+
+
 def _invented_name(dice: _Dice, kind: str, name: str, extra: int) -> str:
     if script_of(name[0]) not in _SOUNDS:
         return dice.scramble(name + name[0] * extra)
