@@ -1,8 +1,10 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,6 +18,13 @@ from deedflow.llm.batches import flatten, lists, offsets_of
 _REMEMBERED_BYTES = 16 * 2**20
 _PIECES_PER_CALL = 1_000
 
+# A piece that the standard split leaves whole. These letters of common scripts are letters in all Unicode since 5.1.
+_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁḀ-ỹぁ-んァ-ヶ一-龥가-힣]+$"
+
+# How a byte-level vocabulary spells each byte: visible Latin-1 as itself, and the others in order from U+0100 on.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -88,18 +97,30 @@ class PieceEncoder(Encoder):
         wanted_at = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
         places = np.full(len(distinct), -1)
         places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = distinct.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
-        encoded = [self._tokenize(new.slice(start, _PIECES_PER_CALL)) for start in range(0, len(new), _PIECES_PER_CALL)]
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), pa.concat_arrays([self._ids, *encoded])
+        new = np.flatnonzero(places < 0)
+        is_word = pc.match_substring_regex(distinct.take(new), _WORD).to_numpy(zero_copy_only=False)
+        places[np.concatenate([new[is_word], new[~is_word]])] = len(self._pieces) + np.arange(len(new))
+        words, others = distinct.take(new[is_word]), distinct.take(new[~is_word])
+        encoded = [*self._tokenize(words, self._merge), *self._tokenize(others, self._split_and_merge)]
+        self._pieces = pa.concat_arrays([self._pieces, words, others])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
         return self._ids.take(places)
 
-    def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
-        """Encode the pieces as one sequence. Its tokens spell out every byte, which shows where each piece ends."""
-        sequence = pieces.to_numpy(zero_copy_only=False).tolist()
-        encoded = self._tokenizer.encode_batch_fast([sequence], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded[0].ids, np.int32)
-        return lists(offsets_of(self._token_bytes[ids]).searchsorted(offsets_of(pc.binary_length(pieces))), ids)
+    def _tokenize(self, pieces: pa.Array, encode: Callable[[list[str]], list[int]]) -> Iterator[pa.ListArray]:
+        """Encode many pieces as one sequence. Its tokens spell out every byte, which shows where each piece ends."""
+        for start in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces.slice(start, _PIECES_PER_CALL)
+            ids = np.array(encode(some.to_numpy(zero_copy_only=False).tolist()), np.int32)
+            yield lists(offsets_of(self._token_bytes[ids]).searchsorted(offsets_of(pc.binary_length(some))), ids)
+
+    def _split_and_merge(self, pieces: list[str]) -> list[int]:
+        return self._tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+    def _merge(self, words: list[str]) -> list[int]:
+        """Hand words straight to the tokenizer's model. Finding that they need no split costs more than their BPE."""
+        spelled, _ = codecs.charmap_decode("\0".join(words).encode(), "strict", _BYTE_SYMBOLS)
+        merged = map(self._tokenizer.model.tokenize, spelled.split(_BYTE_SYMBOLS[0]))
+        return [token.id for tokens in merged for token in tokens]
 
 
 def _encodes_words_apart(definition: dict) -> bool:
@@ -115,6 +136,7 @@ def _encodes_words_apart(definition: dict) -> bool:
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
             all("!" <= character <= "~" for character in token["content"])
+            and not token["content"].isalpha()
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition["added_tokens"]
         )

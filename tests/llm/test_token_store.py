@@ -70,6 +70,15 @@ def test_remembered_pieces_change_no_id(vocabularies, monkeypatch, name, special
     check()
 
 
+@pytest.mark.parametrize("added", [[], ["or"]])
+def test_every_character_inside_a_word_is_encoded_as_in_a_whole_text(plain, added):
+    tokenizer = Tokenizer.from_str(plain.to_str())
+    tokenizer.add_tokens(added)
+    text = "".join(f" w{chr(point)}{chr(point)}ord" for point in [*range(0xD800), *range(0xE000, 0x10400)])
+    ids, _ = tokenization.Vocabulary(tokenizer.to_str(), False).encoder.encode(pa.array([text], pa.binary()))
+    assert ids.tolist() == ids_of(tokenizer, text)
+
+
 def test_odd_rows_are_stored_in_order_and_any_span_reads_back(spark, plain, tmp_path):
     rows = odd_rows() + [(n, prose(n, n)) for n in range(30)]
     with settings(spark, FINELY_CUT):
