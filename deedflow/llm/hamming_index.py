@@ -4,7 +4,7 @@ from functools import cache
 
 import numpy as np
 
-from deedflow.llm.batches import offsets_of, ranges
+from deedflow.llm.batches import run_starts
 
 _BLOCKS = 4
 _BLOCK_VALUES = 2**16
@@ -24,20 +24,29 @@ class HammingIndex:
         for number, block in enumerate(_blocks(fingerprints)):
             flips = _flips(max(radius - number, 0) // _BLOCKS)
             values = (block[:, None] ^ flips).ravel()
-            sizes = np.bincount(values, minlength=_BLOCK_VALUES)
-            owners = np.argsort(values, kind="stable") // len(flips)
-            self._tables.append((sizes > 0, offsets_of(sizes).astype(np.int32), owners.astype(np.int32)))
+            order = np.argsort(values)
+            firsts = run_starts(values[order])
+            heads = np.full(_BLOCK_VALUES, -1, np.min_scalar_type(-len(values) - 1))
+            heads[values[order][firsts]] = np.flatnonzero(firsts)
+            self._tables.append((heads, (order // len(flips)).astype(np.int32), np.append(~firsts[1:], False)))
 
     def search(self, probes: np.ndarray) -> set[tuple[int, int]]:
-        """The positions ``(probe, fingerprint)`` of all pairs within the radius."""
+        """The positions ``(probe, fingerprint)`` of all pairs within the radius.
+
+        All probes step through their entries together, so the memory needed doesn't grow with the length of these.
+        """
         pairs = set()
-        for block, (filed, offsets, owners) in zip(_blocks(probes), self._tables, strict=True):
-            hits = np.flatnonzero(filed.take(block))
-            values = block[hits]
-            hit, entry = ranges(offsets.take(values), offsets[1:].take(values))
-            probe, owner = hits.take(hit), owners.take(entry)
-            near = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(owner)) <= self._radius
-            pairs.update(zip(probe[near].tolist(), owner[near].tolist(), strict=True))
+        for block, (heads, owners, has_next) in zip(_blocks(probes), self._tables, strict=True):
+            entry = heads.take(block)
+            probe = np.flatnonzero(entry >= 0)
+            entry = entry.take(probe).astype(np.intp)
+            while len(probe):
+                owner = owners.take(entry)
+                near = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(owner)) <= self._radius
+                if near.any():
+                    pairs.update(zip(probe[near].tolist(), owner[near].tolist(), strict=True))
+                going_on = np.flatnonzero(has_next.take(entry))
+                probe, entry = probe.take(going_on), entry.take(going_on) + 1
         return pairs
 
 
