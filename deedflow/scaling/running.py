@@ -48,6 +48,11 @@ def row_number() -> Measure:
     return total(F.lit(1))
 
 
+def parity(value: Column) -> Measure:
+    """The exclusive or of 64-bit numbers."""
+    return Measure(value, F.bit_xor, lambda v, _: F.bit_xor(v), lambda a, b: F.coalesce(a.bitwiseXOR(b), a, b))
+
+
 def highest(value: Column) -> Measure:
     return Measure(value, F.max, lambda v, _: F.max(v), F.greatest)
 
@@ -67,10 +72,13 @@ class Ordering:
 
     ``order`` lists numeric, non-null expressions, taken in ascending order. Null keys form a group like any other.
     The cuts are chosen from the rows given here and can be reused for any rows that are distributed like them.
+    Columns of any type may break ``ties``, but rows that only they tell apart are never cut.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> None:
-        self._keys = list(keys)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], ties: Sequence[str] = ()
+    ) -> None:
+        self._keys, self._ties = list(keys), list(ties)
         self._order = {f"_order_{n}": F.col(part) if isinstance(part, str) else part for n, part in enumerate(order)}
         self._group = F.xxhash64(*keys) if keys else F.lit(0)
         points = rows.withColumns(self._order).select(self._group.alias("_group"), *self._order)
@@ -81,7 +89,7 @@ class Ordering:
         """``rows`` with a column added or replaced for each named measure."""
         values = {f"_value_{name}": measure.value for name, measure in measures.items()}
         sliced = self._with_slice(rows.withColumns(self._order | values))
-        window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
+        window = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order, *self._ties)
         results = {
             name: measure.accumulate(F.col(f"_value_{name}")).over(
                 window.rowsBetween(Window.unboundedPreceding, measure.last_row)
@@ -93,6 +101,27 @@ class Ordering:
             extended = self._with_carry(extended, sliced, measures)
         return extended.select(*dict.fromkeys([*rows.columns, *measures]))
 
+    def blocks(self, rows: DataFrame, item: Column, size: int, weight: Column | None = None) -> DataFrame:
+        """Each group's ``items`` in order, in arrays that weigh less than ``size`` without their last item.
+
+        Returns the keys, a ``block`` number that rises through the group, ``whole`` on a group's only block, and
+        ``items``. An item weighs 1 by default. The rows shuffle once.
+        """
+        weight = F.lit(1) if weight is None else weight
+        sliced = self._with_slice(rows.withColumns(self._order | {"_item": item, "_weight": weight}))
+        same_slice = Window.partitionBy(*self._keys, "_slice")
+        so_far = same_slice.orderBy(*self._order, *self._ties).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        placed = sliced.withColumn("_start", F.sum("_weight").over(so_far) - F.col("_weight"))
+        block = F.shiftleft(F.col("_slice").cast("bigint"), 32) + F.expr(f"_start div {size}")
+        packed = placed.groupBy(*self._keys, "_slice", block.alias("block")).agg(
+            F.sort_array(F.collect_list(F.struct("_start", "_item")))["_item"].alias("items")
+        )
+        whole = (F.count("*").over(same_slice) == 1) & ~self._is_cut()
+        return packed.select(*self._keys, "block", whole.alias("whole"), "items")
+
+    def _is_cut(self) -> Column:
+        return self._group.isin({cut["_group"] for cut in self._cuts})
+
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by a binary search for the number of cuts below it."""
         rows = rows.withColumns({"_slice": F.lit(0), "_point": F.struct(self._group.alias("_group"), *self._order)})
@@ -104,10 +133,10 @@ class Ordering:
         return rows
 
     def _with_carry(self, extended: DataFrame, sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-        place = F.struct(*self._order)
+        place = F.struct(*self._order, *self._ties)
         totals = [measure.summarize(F.col(f"_value_{name}"), place).alias(name) for name, measure in measures.items()]
         summaries = (
-            sliced.where(self._group.isin({cut["_group"] for cut in self._cuts}))
+            sliced.where(self._is_cut())
             .groupBy(*self._keys, "_slice")
             .agg(F.min(self._group).alias("_group"), *totals)
         )

@@ -8,11 +8,13 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from deedflow.sources.files import TemporaryFolder, literal_glob
+from deedflow.sources.files import NewFolder, TemporaryFolder, literal_glob
 
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder", default=None)
 _local_folder: str | None = None
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def use_local_folder(folder: str | None) -> None:
     """Choose the folder for local sessions that lack ``spark.checkpoint.dir``, in place of their warehouse."""
@@ -48,6 +50,10 @@ def _session_folder(spark: SparkSession, parent: str) -> TemporaryFolder:
     return TemporaryFolder(spark, parent)
 
 
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    return _scoped_folder.get() or _session_folder(spark, shared_folder(spark))
+
+
 def output_folder(spark: SparkSession, job: str, chosen: str | None) -> str:
     """The folder that the caller chose for a job's output. Without one it's a trial run, kept only for the session."""
     return str(chosen) if chosen else _session_folder(spark, shared_folder(spark)) / f"{job}-{uuid.uuid4().hex}"
@@ -60,7 +66,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Spark knows the true size of the rows when it chooses a join strategy.
     """
     spark = spark or rows.sparkSession
-    path = (_scoped_folder.get() or _session_folder(spark, shared_folder(spark))) / uuid.uuid4().hex
+    path = _scratch_folder(spark) / uuid.uuid4().hex
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_glob(path))
 
@@ -69,3 +75,37 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     """Materialize ``rows``, and count what was written or the part of it that meets a condition."""
     written = materialize(rows)
     return written, (written if where is None else written.where(where)).count()
+
+
+class Relay:
+    """Materializes the steps of an iteration, and takes up the room of only the last one.
+
+    Storing a step removes the table of the step before it, and the shuffle files that it took to get from one to the
+    other. ``options`` are those of the Parquet writer.
+    """
+
+    def __init__(self, options: dict[str, str] | None = None) -> None:
+        self._options = options or {}
+        self._folder: NewFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder, cleanup = NewFolder(spark, _scratch_folder(spark).uri, "step"), spark.conf.get(_SHUFFLE_CLEANUP)
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+        try:
+            rows.write.options(**self._options).parquet(folder / "rows")
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+        self.clear()
+        self._folder = folder
+        return spark.read.schema(rows.schema).parquet(literal_glob(folder / "rows"))
+
+    def beside(self) -> "Relay":
+        """Another relay with the same options, for tables that are needed at the same time as this one's."""
+        return Relay(self._options)
+
+    def clear(self) -> None:
+        """Remove the last step too."""
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = None
