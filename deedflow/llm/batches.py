@@ -90,3 +90,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def binaries(offsets: np.ndarray, values: np.ndarray) -> pa.BinaryArray:
+    """The bytes of ``values`` between each offset and the next. Spark copies these whole, but lists item by item."""
+    values = np.ascontiguousarray(values)
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def covered(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the maximal runs that some ranges cover. The ranges come in the order of their starts."""
+    reach = np.maximum.accumulate(stops)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > reach[:-1]
+    return starts[opens], reach[np.roll(opens, -1)]
