@@ -1,4 +1,7 @@
-"""The corpus operators as jobs over a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""The corpus operators as jobs over a folder of tables.
+
+The tables are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``.
+"""
 
 import json
 import logging
@@ -8,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.llm import (
+    conversation_repair,
     decontamination,
     documents,
     language_model,
     line_dedup,
     mixing,
     pii,
+    prefix_trie,
     quality_classifier,
     quality_rules,
     simhash,
+    substring_dedup,
     token_store,
     warc,
 )
@@ -125,3 +131,30 @@ def export_tokens(
     folder = output_folder(spark, "tokens", output)
     token_store.write_tokens(read_table(spark, source, "documents"), folder, tokenizer)
     return token_store.checksums(token_store.read_tokens(spark, folder))
+
+
+def deduplicate_passages(spark: SparkSession, source: str, min_bytes: int = substring_dedup.MIN_BYTES) -> DataFrame:
+    """Remove the passages that a document with a smaller id has too. Returns their spans and a digest of the rest."""
+    docs = read_table(spark, source, "documents")
+    cut = substring_dedup.apply_spans(docs, substring_dedup.repeated_spans(docs, min_bytes))
+    n_bytes = F.length(documents.utf8("row.text")).cast("bigint")
+    return cut.select(
+        "row.doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "spans",
+    )
+
+
+def repair_conversations(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write the conversations with their structure mended, and report each one's faults and edits."""
+    mended = conversation_repair.repair(read_table(spark, source, "conversations"))
+    mended.turns().write.parquet(f"{output_folder(spark, 'repaired', output)}/conversations.parquet")
+    return mended.report()
+
+
+def find_shared_openings(spark: SparkSession, source: str) -> DataFrame:
+    """List the nodes of the conversations' prefix trie, with their members and the tokens that sharing them saves."""
+    return prefix_trie.build_trie(read_table(spark, source, "conversations")).nodes
