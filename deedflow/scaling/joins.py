@@ -2,13 +2,16 @@
 
 ``salted_lookup`` is for rows that come straight from a table, where hot keys are cheap to find in advance. ``lookup``
 is for derived rows, and leaves hot keys to adaptive execution. ``fetch`` is for batches, which may be of any size.
+``restrict`` thins out a large table by the keys that are wanted from it, before any join has to shuffle it.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from deedflow.scaling.key_filters import among, bloom_semi_join
 from deedflow.session import shuffle_tasks
 from deedflow.sources.scratch import materialize_counting
 
@@ -18,8 +21,10 @@ LARGE_TABLE_BYTES = 64 * 2**20
 # Below this size Spark will broadcast a table, and hot keys on the other side do no harm.
 TINY_TABLE_BYTES = 2**20
 
-# The most 64-bit keys that are broadcast to filter a large table.
+# The most 64-bit keys that filter a large table: in its scan, as a broadcast, and as a Bloom filter of 256 MB.
+PUSHED_KEYS = 5_000
 BROADCAST_KEYS = 1_000_000
+BLOOM_KEYS = 128_000_000
 
 # A key gets one salt for every so many of its rows, as estimated from a sample with SAMPLES_PER_SALT of them.
 ROWS_PER_SALT = 50_000
@@ -29,8 +34,20 @@ SALTS_PER_TASK = 8
 
 def stored_bytes(table: DataFrame) -> int:
     """The size of the files behind ``table``. This asks the query plan and runs no job."""
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in _sources(table))
+
+
+def _sources(table: DataFrame) -> list:
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(n) for n in range(leaves.size())]
+
+
+def _is_bucketed(rows: DataFrame, key: str) -> bool:
+    source, *others = _sources(rows)
+    if others or source.nodeName() != "LogicalRelation" or source.catalogTable().isEmpty():
+        return False
+    buckets = source.catalogTable().get().bucketSpec()
+    return buckets.isDefined() and buckets.get().bucketColumnNames().mkString(",") == key
 
 
 def is_large(table: DataFrame) -> bool:
@@ -57,8 +74,11 @@ def salted_lookup(
 ) -> DataFrame:
     """A ``lookup`` that spreads each hot key's rows by their ``row_id``, and repeats only that key's row of ``table``.
 
-    Hot keys are found in ``rows``, or in their ``source`` table if they have been joined already.
+    Hot keys are found in ``rows``, or in their ``source`` table if they have been joined already. Rows that are
+    read in buckets of ``key`` have none, and are joined where they lie.
     """
+    if _is_bucketed(rows, key):
+        return rows.join(table, key, how)
     sampled = rows if source is None else source
     hot = _hot_keys(sampled, key) if is_large(sampled) and stored_bytes(table) >= TINY_TABLE_BYTES else None
     if hot is None:
@@ -88,16 +108,31 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     return rows.sparkSession.createDataFrame(found, hot.schema) if len(found) else None
 
 
+def restrict(table: DataFrame, key: str, keys: DataFrame, count: int | None = None) -> DataFrame:
+    """All rows of ``table`` whose ``key`` is in the one column of ``keys``, and maybe others. The table isn't shuffled.
+
+    The keys are counted, unless their ``count`` is given, and read once more. The fewer they are, the closer to the
+    files they are applied. If they are too many for any filter of bounded size, the table stays as it is.
+    """
+    kind = table.schema[key].dataType
+    keys, count = keys.select(keys[0].cast(kind).alias(key)).dropna(), keys.count() if count is None else count
+    if count <= min(PUSHED_KEYS, BROADCAST_KEYS) and isinstance(kind, IntegralType):
+        return table.where(among(key, keys.toArrow()[key].to_pylist()))
+    if count <= BROADCAST_KEYS:
+        return table.join(F.broadcast(keys), key, "left_semi").select(table.columns)
+    return bloom_semi_join(table, key, keys, count) if count <= BLOOM_KEYS else table
+
+
 def narrow(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Prepare a join on ``key`` so that a small batch of ``rows`` doesn't make a large ``table`` shuffle.
 
-    Spark can't broadcast the side whose rows an outer join keeps. So the rows are counted, and if they are few, their
-    keys filter the table as it is scanned. If they are many, the table stays as it is.
+    Spark can't broadcast the side whose rows an outer join keeps. So the rows are stored, and their keys ``restrict``
+    the table.
     """
     if not is_large(table):
         return rows, table
     rows, count = materialize_counting(rows)
-    return rows, table.join(F.broadcast(rows.select(key)), key, "left_semi") if count <= BROADCAST_KEYS else table
+    return rows, restrict(table, key, rows.select(key), count)
 
 
 def fetch(rows: DataFrame, table: DataFrame, key: str, *more_keys: str) -> DataFrame:

@@ -121,3 +121,19 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan after running the query, so with the choices of adaptive execution."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scan_metric(frame: DataFrame, metric: str) -> int:
+    """Run the query, and add up a metric of its file scans, such as ``numOutputRows`` or ``filesSize``."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply(metric).value()
+        return sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return total(frame._jdf.queryExecution().executedPlan())

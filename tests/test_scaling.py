@@ -85,7 +85,8 @@ def test_a_lookup_between_aggregations_on_its_key_is_still_split(spark, skewed,
 def test_a_batch_filters_a_large_table_only_if_its_keys_are_few(
     spark, skewed, large_tables, monkeypatch, limit, narrowed
 ):
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", limit)
+    for name, bound in {"PUSHED_KEYS": 0, "BROADCAST_KEYS": limit, "BLOOM_KEYS": limit}.items():
+        monkeypatch.setattr(joins, name, bound)
     with settings(spark, NO_BROADCAST):
         fetched = joins.fetch(spark.createDataFrame([(4,), (4,), (-1,)], "id bigint"), skewed, "id")
         assert ("BroadcastHashJoin" in final_plan(fetched)) == narrowed
@@ -134,10 +135,12 @@ def test_the_report_groups_offers_before_the_join_and_pushes_filters_down(spark,
 
 
 @pytest.mark.parametrize("name", ["report_this_month", "report_crosstab", "report_drilldown"])
-def test_a_search_reduces_the_offers_before_they_are_grouped(spark, extract, name):
+@pytest.mark.parametrize(("pushed_keys", "reduction"), [(0, "LeftSemi"), (joins.PUSHED_KEYS, " INSET ")])
+def test_a_search_reduces_the_offers_before_they_are_grouped(spark, extract, monkeypatch, name, pushed_keys, reduction):
+    monkeypatch.setattr(joins, "PUSHED_KEYS", pushed_keys)
     with settings(spark, NO_BROADCAST):
         below_the_grouping = final_plan(JOBS[name](spark, extract)).partition("partial_max(price")[2]
-    assert "LeftSemi" in below_the_grouping.partition("FileScan")[0]
+    assert reduction in below_the_grouping.partition("FileScan")[0]
 
 
 def test_the_kpis_come_from_one_scan(spark, extract):
