@@ -117,6 +117,20 @@ ENTITY_TABLES = ("listings", "offers", "property_types", "partners", "invoices")
 # Tables that other systems fill and that jobs only read.
 INBOUND_TABLES = ("commands", "listing_changes", "offer_changes")
 
+CHANGE_LOGS = {"listings": "listing_changes", "offers": "offer_changes"}
+
+# For each order of a list, the table of its page marks.
+PAGE_MARKS = {"listings": "listing_page_marks", "offers": "offer_page_marks", "report": "report_page_marks"}
+
+# Tables that only speed up the reading of another, and that hold for as long as that one doesn't change.
+INDEXES = {
+    "listing_page_marks": "listings",
+    "offer_page_marks": "offers",
+    "report_page_marks": "listings",
+    "name_trigrams": "listings",
+    "name_trigram_counts": "listings",
+}
+
 LISTING_COLUMNS = tuple(_LISTING)
 OFFER_COLUMNS = tuple(_OFFER)
 INVOICE_COLUMNS = tuple(_INVOICE)

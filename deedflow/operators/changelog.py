@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from deedflow.model import CHANGE_COLUMNS
 from deedflow.operators.report import offers_on, property_report, with_offer_measures
-from deedflow.scaling.joins import fetch
+from deedflow.operators.search import read_by_ids
+from deedflow.scaling.joins import fetch, is_large, restrict
 from deedflow.scaling.running import Ordering, latest, total
 from deedflow.sources.scratch import materialize
 from deedflow.tables import Changes, InOrder, Patch, Tables, union_all
@@ -60,12 +61,22 @@ def merge_offers_and_cascade(tables: Tables, offer_log: DataFrame, listing_log:
     return changes | {"offers": InOrder(changes["offers"], Patch(deletes=orphans))}
 
 
+def merge_both_logs(tables: Tables) -> Changes:
+    listings = merge_listing_changes(tables, tables.listing_changes)
+    return listings | merge_offers_and_cascade(tables, tables.offer_changes, tables.listing_changes)
+
+
 def _listings_of_changed_offers(offers: DataFrame, patch: Patch) -> DataFrame:
     """Where the changed offers were and where they are now, as ``id``; an offer that moves affects both."""
-    before = offers.join(patch.touched_keys, "id", "left_semi")
+    before = read_by_ids(offers, patch.touched_keys, ["property_id"])
     return before.select("property_id").union(patch.upserts.select("property_id")).toDF("id")
 
 
+def _patched_offers_on(offers: DataFrame, patch: Patch, listings: DataFrame) -> DataFrame:
+    nearby = restrict(offers, "property_id", listings) if is_large(offers) else offers
+    return offers_on(patch.apply(nearby), listings)
+
+
 def changed_offer_measures(report: DataFrame, offers: DataFrame, patch: Patch) -> DataFrame:
     """The report rows that a patch of the offers changes, with their ``old_best_offer`` and ``old_offer_count``.
 
@@ -75,7 +86,7 @@ def changed_offer_measures(report: DataFrame, offers: DataFrame, patch: Patch) -
     old = report.join(touched, "id", "left_semi").withColumnsRenamed(
         {"best_offer": "old_best_offer", "offer_count": "old_offer_count"}
     )
-    return with_offer_measures(old, offers_on(patch.apply(offers), touched)).where(
+    return with_offer_measures(old, _patched_offers_on(offers, patch, touched)).where(
         (F.col("best_offer") != F.col("old_best_offer")) | (F.col("offer_count") != F.col("old_offer_count"))
     )
 
@@ -84,11 +95,8 @@ def report_patch(tables: Tables, listings: Patch, offers: Patch) -> Patch:
     """What patches of the listings and the offers do to the report of ``tables``."""
     touched = _listings_of_changed_offers(tables.offers, offers).union(listings.upserts.select("id"))
     touched = materialize(touched.distinct())
-    rows = property_report(
-        listings.apply(tables.listings).join(touched, "id", "left_semi"), offers_on(
-            offers.apply(tables.offers), touched
-        )
-    )
+    changed = read_by_ids(listings.apply(tables.listings), touched, tables.listings.columns)
+    rows = property_report(changed, _patched_offers_on(tables.offers, offers, touched))
     return Patch(upserts=materialize(rows), deletes=listings.deletes)
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from deedflow.clock import Clock
 from deedflow.functions import rules
 from deedflow.functions.dates import local_month, month_label, months_from_to
-from deedflow.scaling.joins import BROADCAST_KEYS, keyed, salted_lookup
+from deedflow.operators.co_located import by_listing
+from deedflow.scaling.joins import keyed, restrict, salted_lookup
 from deedflow.sources.scratch import materialize
 from deedflow.tables import Tables, union_all
 
@@ -55,21 +56,24 @@ def property_report(listings: DataFrame, offers: DataFrame, **counts: Column) ->
 
 def report_of(tables: Tables) -> DataFrame:
     """The ``report`` table where a snapshot keeps one up to date; else the report of its listings and offers."""
-    return tables.report if "report" in tables else property_report(tables.listings, tables.offers)
+    return tables.report if "report" in tables else by_listing(tables, property_report)
 
 
 def report_where(tables: Tables, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The report rows of the listings that ``pick`` selects by their own columns.
 
-    The listings are picked and counted first. If they are few enough to broadcast, their ids filter the scan of the
-    offers. If they are many, grouping all offers shuffles less than a join to find theirs would.
+    The listings are picked first, and their ids thin out the offers before those are grouped.
     """
     if "report" in tables:
         return pick(tables.report)
-    listings, offers = pick(tables.listings), tables.offers
-    if listings is not tables.listings and listings.count() <= BROADCAST_KEYS:
-        offers = offers.join(F.broadcast(keyed(listings, "property_id")), "property_id", "left_semi")
-    return property_report(listings, offers)
+
+    def of_picked(listings: DataFrame, offers: DataFrame) -> DataFrame:
+        picked = pick(listings)
+        if picked is not listings:
+            offers = restrict(offers, "property_id", picked.select("id"))
+        return property_report(picked, offers)
+
+    return by_listing(tables, of_picked)
 
 
 def offers_on(offers: DataFrame, listings: DataFrame) -> DataFrame:

@@ -3,23 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedflow.model import ENTITY_TABLES
+from deedflow.functions.sql_functions import define_functions
+from deedflow.model import ENTITY_TABLES, PAGE_MARKS
 from deedflow.operators import validation
 from deedflow.operators.report import report_of
+from deedflow.scaling.joins import stored_bytes
+from deedflow.session import for_each_table
 from deedflow.sources.files import NewFolder
+from deedflow.sources.layout import CROWD, ROWS_PER_GROUP, Layout
 from deedflow.sources.scratch import output_folder
-from deedflow.sources.snapshots import Snapshot, publish_once
+from deedflow.sources.snapshots import Snapshot, SnapshotTables, publish_once
 from deedflow.sources.stored import StoredTable
 from deedflow.tables import Changes, Tables, union_all
 
 REPORT_VIEW = "property_report"
 
-# How a compact copy sorts its large tables. With a listing's offers side by side, grouping them is nearly done before
-# the shuffle; ``id`` comes second so that a very busy listing still spreads over many files.
-_SORT_KEYS = {"listings": ["id"], "offers": ["property_id", "id"], "invoices": ["id"]}
+# A bucket is one task's share of listings and offers. Spark limits their number, by default to 100,000.
+BUCKET_BYTES = 256 * 2**20
 
+# How a compact copy sorts the large tables that have no layout.
+_SORT_KEYS = {
+    "invoices": ["id"],
+    "name_trigrams": ["gram", "block"],
+    "name_trigram_counts": ["gram"],
+    **dict.fromkeys(PAGE_MARKS.values(), ["position"]),
+}
 
-def _inventory(tables: dict[str, DataFrame]) -> DataFrame:
+
+def inventory(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each table's name, row count and range of ids."""
     sizes = F.count("*").alias("row_count"), F.min("id").alias("lowest_id"), F.max("id").alias("highest_id")
     return union_all(*(rows.agg(F.lit(name).alias("table_name"), *sizes) for name, rows in tables.items()))
 
@@ -27,7 +39,7 @@ def _inventory(tables: dict[str, DataFrame]) -> DataFrame:
 def table_inventory(spark: SparkSession, source: str) -> DataFrame:
     """Read the entity tables with their declared schemas, and give each one's row count and range of ids."""
     snapshot = Snapshot.open(spark, source)
-    return _inventory({name: snapshot[name] for name in ENTITY_TABLES})
+    return inventory({name: snapshot[name] for name in ENTITY_TABLES})
 
 
 def publish_views(tables: Tables, names: list[str]) -> None:
@@ -38,10 +50,11 @@ def publish_views(tables: Tables, names: list[str]) -> None:
 
 
 def register_views(spark: SparkSession, source: str) -> DataFrame:
-    """Publish every table and the report for SQL. Returns the inventory of the entity views and the report view."""
+    """Publish every table, the report and the sales rules for this session's SQL. Returns the views' inventory."""
     snapshot = Snapshot.open(spark, source)
-    publish_views(Tables(snapshot), list(snapshot))
-    return _inventory({name: spark.table(name) for name in (*ENTITY_TABLES, REPORT_VIEW)})
+    publish_views(SnapshotTables(snapshot), list(snapshot))
+    define_functions(spark)
+    return inventory({name: spark.table(name) for name in (*ENTITY_TABLES, REPORT_VIEW)})
 
 
 def _compacted(name: str, rows: DataFrame) -> DataFrame:
@@ -49,14 +62,47 @@ def _compacted(name: str, rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else rows
 
 
-def write_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write a compact copy of all tables that needs no earlier folder. Returns the copy's inventory."""
+def layouts_for(
+    tables: Tables, buckets: int | None = None, rows_per_group: int = ROWS_PER_GROUP, crowd: int = CROWD
+) -> dict[str, Layout]:
+    """The layouts of listings and offers. Both get the same number of buckets, by default one to suit their size."""
+    spark = tables.offers.sparkSession
+    by_size = (stored_bytes(tables.listings) + stored_bytes(tables.offers)) // BUCKET_BYTES
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = buckets or min(max(by_size, spark.sparkContext.defaultParallelism), most)
+    return {
+        "listings": Layout("id", buckets, False, rows_per_group),
+        "offers": Layout("property_id", buckets, True, rows_per_group, crowd),
+    }
+
+
+def write_snapshot(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    buckets: int | None = None,
+    rows_per_group: int = ROWS_PER_GROUP,
+    crowd: int = CROWD,
+) -> DataFrame:
+    """Write a compact copy of all tables that needs no earlier folder. Returns the copy's inventory.
+
+    Listings and offers are bucketed alike, so that the report needs no shuffle, and get Bloom filters on their keys.
+    Offers are partitioned by the month in which they fall due. Those of a listing with a ``crowd`` or more are kept out
+    of the buckets. Later jobs keep this layout when they change the tables.
+    """
+    output = output_folder(spark, "write_snapshot", output)
+
+    def work(tables: Tables) -> Changes:
+        layouts = layouts_for(tables, buckets, rows_per_group, crowd)
+        folder = NewFolder(spark, f"{output}/data", "copy")
+
+        def copy(name: str) -> StoredTable:
+            return StoredTable.write(_compacted(name, tables[name]), folder / f"{name}.parquet", layouts.get(name))
 
-    def work(_: Tables) -> Changes:
-        return {name: _compacted(name, rows) for name, rows in Snapshot.open(spark, source).items()}
+        return for_each_table(spark, copy, Snapshot.open(spark, source))
 
-    published = publish_once(spark, "write_snapshot", source, output, work)
-    return _inventory({name: published[name] for name in ENTITY_TABLES})
+    published = publish_once(spark, "write_snapshot", source, output, work, buckets, rows_per_group, crowd)
+    return inventory({name: published[name] for name in ENTITY_TABLES})
 
 
 def load_snapshot(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -4,16 +4,16 @@ from deedflow.model import ENTITY_TABLES
 from deedflow.plans.common_sql import below_floor
 
 
-def _inventory(name: str, table: str) -> str:
+def inventory(name: str, table: str) -> str:
     return f"""
     SELECT '{name}' AS table_name, count(*) AS row_count, min(id) AS lowest_id, max(id) AS highest_id FROM {table}"""
 
 
-TABLE_INVENTORY = " UNION ALL ".join(_inventory(table, table) for table in ENTITY_TABLES)
+TABLE_INVENTORY = " UNION ALL ".join(inventory(table, table) for table in ENTITY_TABLES)
 
 WRITE_SNAPSHOT = TABLE_INVENTORY
 
-REGISTER_VIEWS = f"{TABLE_INVENTORY} UNION ALL {_inventory('property_report', 'listings')}"
+REGISTER_VIEWS = f"{TABLE_INVENTORY} UNION ALL {inventory('property_report', 'listings')}"
 
 LOAD_SNAPSHOT = f"""
 WITH judged AS (

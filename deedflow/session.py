@@ -3,8 +3,12 @@
 import io
 import threading
 import zipfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from deedflow.sources.files import Folder
@@ -37,6 +41,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def for_each_table[T](spark: SparkSession, work: Callable[[str], T], names: Iterable[str]) -> dict[str, T]:
+    """What ``work`` gives for each name. The calls are independent, so their Spark jobs run side by side."""
+    with ThreadPoolExecutor() as pool:
+        calls = {name: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), name) for name in names}
+    return {name: call.result() for name, call in calls.items()}
+
+
 def ship_library(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that their Python workers can import it.
 

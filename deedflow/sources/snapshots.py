@@ -12,16 +12,16 @@ import json
 import logging
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from datetime import date
 from itertools import count
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from deedflow.model import INBOUND_TABLES, SCHEMAS
+from deedflow.model import INBOUND_TABLES, INDEXES, SCHEMAS
+from deedflow.session import for_each_table
 from deedflow.sources.files import Folder, NewFolder, literal_glob
+from deedflow.sources.layout import Layout
 from deedflow.sources.scratch import output_folder, scratch_scope
 from deedflow.sources.stored import StoredTable
 from deedflow.tables import Changes, Tables
@@ -155,8 +155,6 @@ class Snapshot(Mapping[str, DataFrame]):
         return Snapshot(self.spark, stored, origin, version, notes)
 
     def _written(self, changes: Changes, folder: Folder, as_delta: bool) -> Snapshot:
-        """The tables are independent, so their Spark jobs run side by side."""
-
         def write(name: str) -> StoredTable:
             change, path = changes[name], folder / f"{name}.parquet"
             if isinstance(change, StoredTable):
@@ -167,12 +165,22 @@ class Snapshot(Mapping[str, DataFrame]):
                 return StoredTable.write(change.apply(None), path)
             return self.stored[name].edited(self.spark, change, path, as_delta)
 
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(copy_context().run, inheritable_thread_target(self.spark)(write), name)
-                for name in changes
-            }
-        return Snapshot(self.spark, self.stored | {name: done.result() for name, done in writes.items()})
+        return Snapshot(self.spark, self.stored | for_each_table(self.spark, write, changes))
+
+
+class SnapshotTables(Tables):
+    """The tables of a snapshot, for jobs that can make use of how they lie in their files."""
+
+    _frames: Snapshot
+
+    def layout(self, name: str) -> Layout | None:
+        return self._frames.stored[name].layout
+
+    def bucketed(self, name: str) -> DataFrame | None:
+        return self._frames.stored[name].read_buckets(self._frames.spark)
+
+    def maybe_overdue(self, today: date) -> DataFrame:
+        return self._frames.stored["offers"].maybe_overdue(today).read(self._frames.spark)
 
 
 def _manifest_name(version: int) -> str:
@@ -192,7 +200,7 @@ def _newest_version(manifests: Folder) -> int | None:
 
 def load_tables(spark: SparkSession, path: str) -> Tables:
     """The tables of an extract, or of a job's output folder, each read lazily with its declared schema."""
-    return Tables(Snapshot.open(spark, path))
+    return SnapshotTables(Snapshot.open(spark, path))
 
 
 def stream_versions(spark: SparkSession, path: str) -> DataFrame:
@@ -220,16 +228,18 @@ def publish_once(
 ) -> Tables:
     """Publish what ``work`` makes of the source, unless the same run has already done so, and return the new tables.
 
-    The model's tables are handed on from the source. Results of earlier jobs are not, as they may be out of date now.
-    An output that was made with other parameters, or from other content of the source, is refused rather than returned.
+    The model's tables are handed on from the source, and so are the indexes of those that stay as they are. Results of
+    earlier jobs are not, as they may be out of date now. An output that was made with other parameters, or from other
+    content of the source, is refused rather than returned.
     """
     output, origin = locate_run(spark, job, source, output, parameters)
     before, snapshot = Snapshot.open(spark, source), Snapshot.resume(spark, output, origin)
     notes = {"source": before.fingerprint()}
     if snapshot is None:
         with scratch_scope(spark):
-            changes = work(Tables(before))
-            snapshot = before.only([*SCHEMAS, *changes]).publish(changes, output, origin, 0, notes)
+            changes = work(SnapshotTables(before))
+            indexes = [index for index, table in INDEXES.items() if table not in changes]
+            snapshot = before.only([*SCHEMAS, *indexes, *changes]).publish(changes, output, origin, 0, notes)
     elif snapshot.notes != notes:
         raise FileExistsError(f"{source} has changed since {output} was made from it; choose a new output folder")
-    return Tables(snapshot)
+    return SnapshotTables(snapshot)

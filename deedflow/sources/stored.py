@@ -3,12 +3,16 @@
 A batch job rewrites the files that hold a changed row, and readers skip the old ones without a join. A stream can't
 afford that for every small batch, whose changes are scattered over all files. It adds a *delta* that holds just the
 changed rows, which readers lay over the table, and rewrites the table only once the deltas have grown to a share of it.
+
+Appended folders are merged in tiers, so their number grows only with the logarithm of the number of appends. A table
+that has a layout keeps it through all of this.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedflow.scaling.joins import is_large, stored_bytes
+from deedflow.sources.external_tables import external_table, sql_name, sql_string
 from deedflow.sources.files import Folder, literal_glob
-from deedflow.tables import Edit, Patch, union_all
+from deedflow.sources.layout import Layout
+from deedflow.tables import Edit, Patch, Sweep, union_all
 
 # Deltas are merged into one when there are this many, and into the table when they reach this share of its bytes.
 MAX_DELTAS = 16
@@ -26,32 +32,42 @@ MAX_DELTA_SHARE = 0.25
 # The most replaced files that a table lists. An edit that would go beyond them rewrites all of it and clears the list.
 MAX_REPLACED_FILES = 4_096
 
+# So many appended folders of one tier are merged into one of the next.
+APPENDS_PER_TIER = 8
+
 _DELTA_COLUMNS = "_deleted boolean, _layer int"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """The rows in ``paths``, less the ``replaced`` files. A row whose ``key`` occurs in ``deltas`` gives way to the
-    last such entry."""
+    last such entry. ``appends`` names the folders that were added since the table was written, each with its tier."""
 
     schema: StructType
     paths: tuple[str, ...]
     deltas: tuple[str, ...] = ()
     key: str = "id"
     replaced: tuple[str, ...] = ()
+    layout: Layout | None = None
+    appends: tuple[tuple[str, int], ...] = ()
 
     @classmethod
     def from_json(cls, entry: dict) -> StoredTable:
         paths, deltas, replaced = (tuple(entry.get(name, ())) for name in ("paths", "deltas", "replaced"))
-        return cls(StructType.fromJson(entry["schema"]), paths, deltas, entry.get("key", "id"), replaced)
+        schema, layout = StructType.fromJson(entry["schema"]), entry.get("layout") and Layout.from_json(entry["layout"])
+        appends = tuple(map(tuple, entry.get("appends", ())))
+        return cls(schema, paths, deltas, entry.get("key", "id"), replaced, layout, appends)
 
     def to_json(self) -> dict:
-        return vars(self) | {"schema": self.schema.jsonValue()}
+        return vars(self) | {"schema": self.schema.jsonValue(), "layout": self.layout and vars(self.layout)}
 
     @classmethod
-    def write(cls, rows: DataFrame, path: str) -> StoredTable:
-        rows.write.parquet(path)
-        return cls(rows.schema, (path,))
+    def write(cls, rows: DataFrame, path: str, layout: Layout | None = None) -> StoredTable:
+        if layout is None:
+            rows.write.parquet(path)
+            return cls(rows.schema, (path,))
+        layout, paths = layout.write(rows, path)
+        return cls(rows.schema, paths, layout=layout)
 
     @classmethod
     def write_split(cls, rows: DataFrame, mark: str, path: str) -> tuple[StoredTable, StoredTable]:
@@ -73,12 +89,37 @@ class StoredTable:
         kept = rows.join(displaced, self.key, "left").where(F.col("_layer").isNull())
         return kept.select(rows.columns).union(self._last_entries(spark).where(~F.col("_deleted")).select(rows.columns))
 
+    def read_buckets(self, spark: SparkSession) -> DataFrame | None:
+        """The rows in buckets, read so that Spark knows of those. None without any, or under deltas, which have
+        none."""
+        folders = tuple(filter(self.layout.is_bucketed, self.paths)) if self.layout and not self.deltas else ()
+        return spark.sql(self._select(spark, folders, self.layout.bucket_clause)) if folders else None
+
+    def as_sql(self, spark: SparkSession, database: str) -> str:
+        """A query for all rows of a table without deltas, over an external table that is defined in ``database``."""
+        if not self.paths:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) {sql_name(field.name)}" for field in self.schema)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        bucketed = self.layout and all(map(self.layout.is_bucketed, self.paths))
+        return self._select(spark, self.paths, self.layout.bucket_clause if bucketed else "", database)
+
+    def _select(self, spark: SparkSession, folders: tuple[str, ...], buckets: str, database: str | None = None) -> str:
+        table = external_table(spark, self.schema, folders, buckets, database)
+        live = f"_metadata.file_path NOT IN ({', '.join(map(sql_string, self.replaced))})" if self.replaced else "true"
+        return f"SELECT {', '.join(map(sql_name, self.schema.names))} FROM {table} WHERE {live}"
+
+    def maybe_overdue(self, today: date) -> StoredTable:
+        """These offers without the partitions that can't hold one which is overdue today."""
+        return self._part(lambda folder: self.layout is None or self.layout.may_be_overdue(folder, today))
+
     def added_since(self, spark: SparkSession, earlier: StoredTable) -> DataFrame:
-        """The rows whose keys an earlier version lacks. If the table only grew, just its new files are read."""
-        unedited = not self.deltas and not earlier.deltas and self.replaced == earlier.replaced
-        if unedited and set(earlier.paths) <= set(self.paths):
-            return _read(spark, self.schema, sorted(set(self.paths) - set(earlier.paths)))
-        return self.read(spark).join(earlier.read(spark), self.key, "left_anti")
+        """The rows whose keys an earlier version lacks. Folders that both have in the same state aren't read."""
+        now = self
+        if not self.deltas and not earlier.deltas and self.replaced == earlier.replaced:
+            now, earlier = self._without(earlier), earlier._without(self)
+            if not earlier.paths:
+                return now.read(spark)
+        return now.read(spark).join(earlier.read(spark), self.key, "left_anti")
 
     def edited(self, spark: SparkSession, edit: Edit, path: str, as_delta: bool) -> StoredTable:
         """Write what the edit needs into the new folder ``path``, and describe the table as it is then."""
@@ -86,19 +127,42 @@ class StoredTable:
             return self._extended(edit.inserts.select(self.schema.names), path)
         if as_delta and isinstance(edit, Patch) and edit.updates is None and not self._needs_compaction(spark):
             return self._with_delta(spark, edit, path)
+        if isinstance(edit, Sweep) and edit.overdue_on and self.layout and not self.deltas:
+            due = self.maybe_overdue(edit.overdue_on)
+            return self._without(due)._extended(edit.apply(due.read(spark)), path)
         table = self.read(spark)
         if self.deltas or not is_large(table):
-            return self.write(edit.apply(table), path)
+            return self.rewritten(edit.apply(table), path)
         room = MAX_REPLACED_FILES - len(self.replaced)
         hit = edit.flag(self._with_files(spark), "_hit").where("_hit").select("_file").distinct()
         files = [file for (file,) in hit.orderBy("_file").take(room + 1)]
         if len(files) > room:
-            return self.write(edit.apply(table), path)
+            return self.rewritten(edit.apply(table), path)
         return self._extended(edit.apply(_read(spark, self.schema, map(unquote, files))), path, files)
 
+    def rewritten(self, rows: DataFrame, path: str) -> StoredTable:
+        """A table of just these rows in the same layout. Which listings are crowded is decided afresh."""
+        return self.write(rows, path, self.layout and replace(self.layout, crowded=()))
+
     def _extended(self, rows: DataFrame, path: str, instead_of: Iterable[str] = ()) -> StoredTable:
-        rows.write.parquet(path)
-        return replace(self, paths=(*self.paths, path), replaced=(*self.replaced, *instead_of))
+        """Like a carry in counting, an append that fills a tier takes that tier's rows along into the next."""
+        table, tier = replace(self, replaced=(*self.replaced, *instead_of)), 0
+        while len(full := [folder for folder, its in table.appends if its == tier]) >= APPENDS_PER_TIER - 1:
+            merged = table._part(lambda folder: _lies_in(folder, full))
+            rows = rows.unionByName(merged.read(rows.sparkSession))
+            table, tier = table._without(merged), tier + 1
+        # Merged rows are sorted by the leading column, their key, so that a search for recent keys skips the old files.
+        added = self.write(rows.orderBy(rows.columns[0]) if tier and not self.layout else rows, path, self.layout)
+        appends = (*table.appends, (path, tier))
+        return replace(table, paths=table.paths + added.paths, layout=added.layout, appends=appends)
+
+    def _part(self, wanted: Callable[[str], bool]) -> StoredTable:
+        paths = tuple(filter(wanted, self.paths))
+        appends = tuple(entry for entry in self.appends if any(_lies_in(folder, entry[:1]) for folder in paths))
+        return replace(self, paths=paths, appends=appends)
+
+    def _without(self, other: StoredTable) -> StoredTable:
+        return self._part(lambda folder: folder not in other.paths)
 
     def _with_files(self, spark: SparkSession) -> DataFrame:
         """Each row with its ``_file``. Spark applies this filter to its listing, so replaced files are never opened."""
@@ -134,5 +198,9 @@ class StoredTable:
         return entries.drop("_layer")
 
 
+def _lies_in(folder: str, parents: Iterable[str]) -> bool:
+    return f"{folder}/".startswith(tuple(f"{parent}/" for parent in parents))
+
+
 def _read(spark: SparkSession, schema: StructType, paths: Iterable[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*map(literal_glob, paths))

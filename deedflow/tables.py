@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.sources.layout import Layout
+
 
 def union_all(*frames: DataFrame | None) -> DataFrame | None:
     """The rows of all given frames, matched by column name; a column that a frame lacks is null there."""
@@ -64,10 +67,14 @@ class Patch:
 
 @dataclass(frozen=True)
 class Sweep:
-    """New ``values`` for all rows that meet a condition. Unlike a patch, it never shuffles the table by its key."""
+    """New ``values`` for all rows that meet a condition. Unlike a patch, it never shuffles the table by its key.
+
+    With ``overdue_on``, only offers that are overdue on that day meet the condition, and others needn't be read.
+    """
 
     where: Column
     values: Mapping[str, Column]
+    overdue_on: date | None = None
 
     def apply(self, table: DataFrame) -> DataFrame:
         return table.withColumns({c: F.when(self.where, new).otherwise(F.col(c)) for c, new in self.values.items()})
@@ -123,6 +130,18 @@ class Tables:
     def get(self, name: str) -> DataFrame | None:
         return self._frames[name] if name in self._frames else None
 
+    def layout(self, name: str) -> Layout | None:
+        """How a table is arranged in its files, if that is known."""
+        return None
+
+    def bucketed(self, name: str) -> DataFrame | None:
+        """A table as Spark reads it bucket by bucket, if it can be. Rows of crowded listings may be missing."""
+        return None
+
+    def maybe_overdue(self, today: date) -> DataFrame:
+        """The offers, less any that can be told not to be overdue without reading them."""
+        return self.offers
+
     def after(self, changes: Changes) -> Tables:
         """The tables as they are once ``changes`` apply. Nothing is computed or written."""
         edited = {
