@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deedflow.model import PAGE_MARKS
 from deedflow.operators import paging
 from deedflow.operators.search import read_by_ids
 from deedflow.scaling.joins import keyed, lookup, salted_lookup
@@ -33,10 +34,14 @@ def _as_entries(rows: DataFrame, table: str, tables: Tables) -> DataFrame:
     return rows.withColumns(absent).select("position", *_ENTRY)
 
 
+def stored_marks(tables: Tables, order: str) -> DataFrame | None:
+    return tables.get(PAGE_MARKS[order]) if order in PAGE_MARKS else None
+
+
 def page(tables: Tables, list_name: str, offset: int = 0, limit: int = paging.PAGE_SIZE) -> DataFrame:
     """The entries of one page. The page is chosen first, and only the names that it needs are read for it."""
     table, order = LISTS[list_name]
-    rows = materialize(paging.page(tables[table], order, offset, limit))
+    rows = materialize(paging.page(tables[table], order, offset, limit, stored_marks(tables, order)))
     if table == "offers":
         links = {"listings": "property_id", "partners": "partner_id"}
         needed = {name: read_by_ids(tables[name], rows.select(key), ["name"]) for name, key in links.items()}

@@ -1,18 +1,48 @@
-"""Each table's default order, row numbers in that order, and pages of it."""
+"""Each table's default order, row numbers in that order, and pages of it.
+
+A deep page is found by its keys, not by numbering all rows before it. A *mark* is the sort key of one row together with
+its position. The marks on either side of a page become a filter that reaches the scan, and only the few rows between
+them are put in order. Marks are read from a stored table where there is one, and else found by sampling and counting.
+"""
+
+import math
+from collections.abc import Iterable
+from datetime import datetime
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.functions.dates import epoch_micros
+from deedflow.functions.dates import epoch_micros, instant
 from deedflow.scaling.running import row_number, running
 
 PAGE_SIZE = 80
 
-# Pages that end within this many rows are found by a top-k scan, which needs no shuffle of the table.
+# Pages that end within this many rows of a mark, or of the start, are found by a top-k scan.
 TOP_K_ROWS = 2_000
 
+# One row in so many is stored as a mark.
+MARK_STRIDE = 10 * PAGE_SIZE
+
+# A pass without stored marks samples so many keys and counts the rows before so many of them. It leaves about one row
+# in 400, so four passes find a page among a trillion rows.
+SAMPLED_KEYS = 10_000
+_COUNTED_KEYS = 16
+
 _BEFORE_ALL = -(2**63)
 
+# The column by which each order falls, nulls first, before ``id`` rises.
+_FALLS_BY = {"listings": "id", "offers": "price", "property_types": None, "report": "create_date"}
+
+
+class Mark(NamedTuple):
+    """The row at ``position``, by its ``id`` and its ``value`` in the column by which the order falls."""
+
+    position: int
+    id: int
+    value: int | float | datetime | None
+
 
 def descending(integer: Column | str) -> Column:
     """A sort key that reverses the order of 64-bit integers and, unlike negation, can't overflow."""
@@ -38,19 +68,96 @@ def ordered(rows: DataFrame, table: str) -> DataFrame:
     return running(rows, [], default_order(table), position=row_number())
 
 
-def page(rows: DataFrame, table: str, offset: int = 0, limit: int = PAGE_SIZE) -> DataFrame:
+def page_marks(rows: DataFrame, table: str) -> DataFrame:
+    """The marks to store for an order, sorted by position. They hold for as long as the rows don't change."""
+    keys = rows.select(*{"id", _FALLS_BY[table] or "id"})
+    marked = ordered(keys, table).where((F.col("position") - 1) % MARK_STRIDE == 0)
+    return marked.select("position", "id", _value(table)).sortWithinPartitions("position")
+
+
+def page(
+    rows: DataFrame, table: str, offset: int = 0, limit: int = PAGE_SIZE, marks: DataFrame | None = None
+) -> DataFrame:
     """The ``limit`` rows that follow the first ``offset``, with their ``position`` in the whole order."""
     if offset < 0 or limit < 1:
         raise ValueError("a page needs an offset of at least 0 and a limit of at least 1")
-    if offset + limit > TOP_K_ROWS:
-        return ordered(rows, table).where(F.col("position").between(offset + 1, offset + limit))
+    first, last, skipped = offset + 1, offset + limit, 0
+    if last > TOP_K_ROWS:
+        if marks is not None:
+            rows, skipped = _between(rows, table, _stored_marks(marks, first, last), first, last, skipped)
+        for seed in count():
+            if offset - skipped < MARK_STRIDE:
+                break
+            size = rows.count()
+            if skipped + size <= offset:
+                rows, skipped = rows.limit(0), offset
+                break
+            found = _count_marks(rows, table, size, skipped, first, last, seed)
+            rows, skipped = _between(rows, table, found, first, last, skipped)
+    numbered = _first_rows(rows, table, last - skipped).withColumn("position", F.col("position") + skipped)
+    return numbered.where(F.col("position") >= first)
+
+
+def _first_rows(rows: DataFrame, table: str, number: int) -> DataFrame:
+    if number > TOP_K_ROWS:
+        return ordered(rows, table).where(F.col("position") <= number)
     order = default_order(table)
     entry = F.struct(*order, F.struct(*rows.columns).alias("row"))
     return (
         rows.orderBy(*order)
-        .limit(offset + limit)
+        .limit(number)
         .select(F.posexplode(F.sort_array(F.collect_list(entry))).alias("index", "entry"))
-        .where(F.col("index") >= offset)
         .select("entry.row.*", (F.col("index") + 1).cast("bigint").alias("position"))
-        .limit(limit)
+        .limit(number)
     )
+
+
+def _value(table: str) -> Column:
+    return (F.col(_FALLS_BY[table]) if _FALLS_BY[table] else F.lit(0)).alias("value")
+
+
+def _sides(table: str, mark: Mark) -> tuple[Column, Column]:
+    """Whether a row comes before the mark, and whether it doesn't, both in terms that Parquet can evaluate."""
+    column, row_id = _value(table), F.col("id")
+    if mark.value is None:
+        return column.isNull() & (row_id < mark.id), column.isNotNull() | (row_id >= mark.id)
+    value = instant(mark.value) if isinstance(mark.value, datetime) else F.lit(mark.value)
+    ties = column == value
+    if isinstance(mark.value, float) and mark.value == 0:
+        # Parquet tells 0.0 from -0.0, which tie here, and Spark miscounts in a query that has both as literals.
+        value, ties = F.lit(0.0), (column > -math.ulp(0)) & (column < math.ulp(0))
+    before = column.isNull() | (column > value) | (ties & (row_id < mark.id))
+    return before, (column < value) | (ties & (row_id >= mark.id))
+
+
+def _between(
+    rows: DataFrame, table: str, marks: Iterable[Mark], first: int, last: int, skipped: int
+) -> tuple[DataFrame, int]:
+    """The rows between the nearest marks around some positions, and how many rows of the whole order precede them."""
+    marks = sorted(marks, key=lambda mark: mark.position)
+    if later := [mark for mark in marks if mark.position > last]:
+        rows = rows.where(_sides(table, later[0])[0])
+    if earlier := [mark for mark in marks if mark.position <= first]:
+        rows, skipped = rows.where(_sides(table, earlier[-1])[1]), earlier[-1].position - 1
+    return rows, skipped
+
+
+def _stored_marks(marks: DataFrame, first: int, last: int) -> list[Mark]:
+    position = F.col("position")
+    nearby = position.between(first - MARK_STRIDE, first) | position.between(last, last + MARK_STRIDE)
+    return [Mark(*row) for row in marks.where(nearby).select(*Mark._fields).collect()]
+
+
+def _count_marks(rows: DataFrame, table: str, size: int, skipped: int, first: int, last: int, seed: int) -> list[Mark]:
+    """Marks near two positions: a sample tells which keys to try, and one scan counts the rows before each of them."""
+    keys = rows.select(F.struct(*default_order(table)).alias("key"), "id", _value(table))
+    sample = keys.sample(min(1.0, SAMPLED_KEYS / size), seed=seed).orderBy("key").drop("key").take(2 * SAMPLED_KEYS)
+    if not sample:
+        return []
+    start, end = ((position - 1 - skipped) * len(sample) // size for position in (first, last))
+    step = math.ceil(4 * math.sqrt(len(sample)) / _COUNTED_KEYS)
+    reach = step * _COUNTED_KEYS // 2
+    places = [*range(start - reach, start + reach, step), end + reach]
+    tried = list({Mark(0, *sample[min(max(place, 0), len(sample) - 1)]) for place in places})
+    preceding = rows.agg(*(F.count_if(_sides(table, mark)[0]) for mark in tried)).first()
+    return [mark._replace(position=skipped + before + 1) for mark, before in zip(tried, preceding)]

@@ -13,7 +13,8 @@ from deedflow.functions import rules
 from deedflow.functions.dates import day, instant
 from deedflow.functions.text import contains_any
 from deedflow.model import CANCELED, SOLD
-from deedflow.scaling.joins import keyed, lookup, salted_lookup
+from deedflow.operators import name_index
+from deedflow.scaling.joins import keyed, lookup, narrow, salted_lookup
 from deedflow.tables import Tables
 
 
@@ -22,8 +23,12 @@ def _with_id(columns: Sequence[str]) -> list[str]:
 
 
 def read_by_ids(rows: DataFrame, ids: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows named by a one-column table of keys, each once. Null and unknown keys give nothing."""
-    return rows.join(ids.toDF("id").distinct(), "id", "left_semi").select(_with_id(columns))
+    """The rows named by a one-column table of keys, each once. Null and unknown keys give nothing.
+
+    A few keys are pushed into the scan of a large table, where statistics and Bloom filters skip most row groups.
+    """
+    ids, rows = narrow(ids.toDF("id").distinct(), rows, "id")
+    return rows.join(ids, "id", "left_semi").select(_with_id(columns))
 
 
 def search_read(rows: DataFrame, where: Iterable[Column | str], columns: Sequence[str]) -> DataFrame:
@@ -64,7 +69,7 @@ class Search:
         return any(astuple(self))
 
     def apply(self, rows: DataFrame, tables: Tables, clock: Clock) -> DataFrame:
-        rows = search_by_name(rows, self.names) if self.names else rows
+        rows = search_by_name(name_index.narrowed(rows, tables, self.names), self.names) if self.names else rows
         rows = filter_by_state(rows, self.states) if self.states else rows
         rows = created_this_month(rows, clock) if self.this_month else rows
         return filter_by_type(rows, tables.property_types, texts=self.types) if self.types else rows

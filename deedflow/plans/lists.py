@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from deedflow.clock import EXTRACT_CLOCK, Clock
 from deedflow.functions.rules import PRICE_FLOOR_RATIO
 from deedflow.model import ACCEPTED, CANCELED, NEW
-from deedflow.operators import list_views, paging, relations, report, search
+from deedflow.operators import list_views, name_index, paging, relations, report, search
+from deedflow.operators.co_located import by_listing
 from deedflow.sources.snapshots import load_tables
 from deedflow.workflow import offers as offer_workflow
 
@@ -44,10 +45,10 @@ def filter_by_state(spark: SparkSession, source: str, states: Sequence[str] = (N
 
 
 def search_by_name(spark: SparkSession, source: str, texts: Sequence[str] = ("VILLA", "CĂN HỘ")) -> DataFrame:
-    """The listings whose name contains any of the texts, ignoring case."""
-    return search.search_by_name(load_tables(spark, source).listings, texts).select(
-        "id", "name", "state", "expected_price"
-    )
+    """The listings whose name contains any of the texts, ignoring case. ``index_names`` makes this faster."""
+    tables = load_tables(spark, source)
+    found = search.search_by_name(name_index.narrowed(tables.listings, tables, texts), texts)
+    return found.select("id", "name", "state", "expected_price")
 
 
 def filter_by_type(
@@ -67,7 +68,7 @@ def priced_sales(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOCK)
 
 def overdue_offers(spark: SparkSession, source: str, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
     """The pending offers past their deadline, which the next sweep will expire."""
-    return search.overdue_offers(load_tables(spark, source).offers, clock).select(*_OPEN_OFFER)
+    return search.overdue_offers(load_tables(spark, source).maybe_overdue(clock.today), clock).select(*_OPEN_OFFER)
 
 
 def price_floor_violations(spark: SparkSession, source: str, ratio: float = PRICE_FLOOR_RATIO) -> DataFrame:
@@ -105,8 +106,7 @@ def offer_listing(spark: SparkSession, source: str) -> DataFrame:
 
 def property_offers(spark: SparkSession, source: str) -> DataFrame:
     """Each listing with all its offers nested in one row, highest price first."""
-    tables = load_tables(spark, source)
-    return relations.property_offers(tables.listings.select("id", "name", "state"), tables.offers)
+    return by_listing(load_tables(spark, source), relations.property_offers).select("id", "name", "state", "offers")
 
 
 def property_offer_pages(spark: SparkSession, source: str, page_size: int = paging.PAGE_SIZE) -> DataFrame:
@@ -130,9 +130,11 @@ def sale_invoices(spark: SparkSession, source: str) -> DataFrame:
 
 def competing_offers(spark: SparkSession, source: str) -> DataFrame:
     """The pending offers on properties that already have an accepted one."""
-    offers = load_tables(spark, source).offers
-    winners = offers.where(F.col("status") == ACCEPTED)
-    return relations.competing_offers(offers, winners).select(*_OPEN_OFFER, "winner_id")
+
+    def rivals(offers: DataFrame) -> DataFrame:
+        return relations.competing_offers(offers, offers.where(F.col("status") == ACCEPTED))
+
+    return by_listing(load_tables(spark, source), rivals, "offers").select(*_OPEN_OFFER, "winner_id")
 
 
 def ordered(
@@ -141,7 +143,8 @@ def ordered(
     """The listings, offers, types or report, all or one page, each row with its position in the default order."""
     tables = load_tables(spark, source)
     rows = report.report_of(tables) if table == "report" else tables[table]
-    numbered = paging.ordered(rows, table) if limit is None else paging.page(rows, table, offset, limit)
+    marks = list_views.stored_marks(tables, table)
+    numbered = paging.ordered(rows, table) if limit is None else paging.page(rows, table, offset, limit, marks)
     return numbered.where(F.col("position") > offset).select("position", *rows.columns)
 
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from deedflow.clock import EXTRACT_CLOCK, Clock
 from deedflow.model import CANCELED, NEW, SOLD
 from deedflow.operators import paging, report
+from deedflow.operators.list_views import stored_marks
 from deedflow.operators.relations import with_type_name
 from deedflow.operators.search import Search
 from deedflow.plans.loading import REPORT_VIEW, publish_views
+from deedflow.scaling.joins import restrict
 from deedflow.sources.scratch import materialize
 from deedflow.sources.snapshots import load_tables
 from deedflow.tables import union_all
@@ -45,8 +47,8 @@ def report_page(
 ) -> DataFrame:
     """One page of the report, newest first. The page is chosen first, and only its own offers are grouped."""
     tables = load_tables(spark, source)
-    page = materialize(paging.page(tables.listings, "report", offset, limit))
-    rows = report.with_measures(page, report.offers_on(tables.offers, page))
+    page = materialize(paging.page(tables.listings, "report", offset, limit, stored_marks(tables, "report")))
+    rows = report.with_measures(page, restrict(tables.offers, "property_id", page.select("id"), limit))
     return with_type_name(rows, tables.property_types).select(
         *("position", "id", "name", "type_name", "state", "expected_price"),
         *("best_offer", "selling_price", "offer_count", "days_to_sell", "create_date"),
