@@ -6,7 +6,20 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from deedflow.plans import analyses, commands, dashboards, entitlements, lists, loading, merges, models, reports
+from deedflow.plans import (
+    analyses,
+    commands,
+    csv_files,
+    dashboards,
+    entitlements,
+    indexes,
+    lists,
+    loading,
+    merges,
+    models,
+    reports,
+    warehouse,
+)
 from deedflow.streaming import jobs as streams
 
 
@@ -23,4 +36,7 @@ def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-JOBS = jobs_of(loading, reports, dashboards, lists, commands, entitlements, merges, analyses, models, streams)
+JOBS = jobs_of(
+    *(csv_files, loading, indexes, warehouse),
+    *(reports, dashboards, lists, commands, entitlements, merges, analyses, models, streams),
+)

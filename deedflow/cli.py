@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import get_args, get_origin
 
 from deedflow.catalog import JOBS
@@ -28,13 +28,15 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument("--interval", help="keep running with a batch this often, such as '1 minute'")
         parser.add_argument("--files-per-batch", type=int, help="most input files to take into one batch")
         parser.add_argument("--keep-versions", type=int, help="remove this run's files that only older versions need")
+    elif parameter.default is parameter.empty:
+        parser.add_argument(flag, type=kind, required=True)
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
     else:
         element = get_args(kind)[0] if get_args(kind) else kind
         parser.add_argument(
             flag,
-            type=datetime.fromisoformat if element is datetime else element,
+            type=element.fromisoformat if element in (date, datetime) else element,
             nargs="*" if get_origin(kind) is Sequence else None,
             default=parameter.default,
             help="(default: %(default)s)",

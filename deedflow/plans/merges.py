@@ -3,12 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deedflow.operators import changelog
+from deedflow.clock import EXTRACT_CLOCK, Clock
+from deedflow.model import CHANGE_LOGS
+from deedflow.operators import changelog, differences
 from deedflow.operators.report import REPORT_COLUMNS, property_report
+from deedflow.plans.loading import inventory
 from deedflow.sources.scratch import materialize, output_folder
-from deedflow.sources.snapshots import load_tables, publish_once
-from deedflow.tables import Changes, Patch, Tables
+from deedflow.sources.snapshots import Snapshot, load_tables, publish_once
+from deedflow.tables import Changes, Patch, Tables, union_all
 
 
 def merge_offer_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -20,6 +24,34 @@ def merge_offer_changes(spark: SparkSession, source: str, output: str | None = N
     return publish_once(spark, "merge_offer_changes", source, output, work).offers
 
 
+def merge_change_logs(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Merge both change logs in one step, and drop the offers of deleted listings. Returns both tables' inventory."""
+    merged = publish_once(spark, "merge_change_logs", source, output, changelog.merge_both_logs)
+    return inventory({name: merged[name] for name in CHANGE_LOGS})
+
+
+def derive_change_log(
+    spark: SparkSession, source: str, later: str, output: str | None = None, clock: Clock = EXTRACT_CLOCK
+) -> DataFrame:
+    """Work out the change logs that lead from ``source`` to a ``later`` extract, taken at the time of ``clock``.
+
+    ``output`` gets the source's tables with these logs, ready for the merge and stream jobs. Returns one row per
+    changed listing or offer, with its ``op`` and ``changed_columns``.
+    """
+    after = Snapshot.open(spark, later)
+
+    def work(tables: Tables) -> Changes:
+        found = {name: materialize(differences.compare(tables[name], after[name])) for name in CHANGE_LOGS}
+        logs = {
+            log: differences.as_change_log(found[name], clock, tables.get(f"merged_{log}"))
+            for name, log in CHANGE_LOGS.items()
+        }
+        named = (rows.select(F.lit(name).alias("table_name"), *differences.SUMMARY) for name, rows in found.items())
+        return logs | {"differences": union_all(*named)}
+
+    return publish_once(spark, "derive_change_log", source, output, work, later, after.fingerprint(), clock).differences
+
+
 def refresh_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge the offer change log into the offers and the stored ``report``. Returns only the rows that changed.
 
@@ -33,8 +65,8 @@ def refresh_report(spark: SparkSession, source: str, output: str | None = None)
     def refresh(tables: Tables) -> Changes:
         merged = changelog.merge_offer_changes(tables, tables.offer_changes)
         changed = materialize(changelog.changed_offer_measures(tables.report, tables.offers, merged["offers"]))
-        differences = changed.select("id", "old_best_offer", "best_offer", "old_offer_count", "offer_count")
-        return merged | {"report": Patch(upserts=changed.select(*REPORT_COLUMNS)), "report_differences": differences}
+        measures = changed.select("id", "old_best_offer", "best_offer", "old_offer_count", "offer_count")
+        return merged | {"report": Patch(upserts=changed.select(*REPORT_COLUMNS)), "report_differences": measures}
 
     if "report" not in load_tables(spark, source):
         publish_once(spark, "store_report", source, f"{output}/before", store)

@@ -1,12 +1,17 @@
 """What the jobs over change logs return, in DuckDB SQL."""
 
 from deedflow.plans.common_sql import merged, report
+from deedflow.plans.loading_sql import inventory
 
 MERGE_OFFER_CHANGES = f"""
 WITH {merged("offers", "offer_changes")},
 deleted AS (SELECT id FROM listing_changes GROUP BY id HAVING arg_max(op, change_id) = 'delete')
 SELECT * FROM current_offers o WHERE NOT EXISTS (SELECT 1 FROM deleted d WHERE d.id = o.property_id)"""
 
+MERGE_CHANGE_LOGS = f"""
+WITH {merged("listings", "listing_changes")}, remaining_offers AS ({MERGE_OFFER_CHANGES})
+{inventory("listings", "current_listings")} UNION ALL {inventory("offers", "remaining_offers")}"""
+
 REFRESH_REPORT = f"""
 WITH {merged("offers", "offer_changes")},
 earlier AS (WITH {report()} SELECT * FROM report),

@@ -5,6 +5,7 @@ batch, where ``load_tables`` finds the newest. Started again with the same ``out
 """
 
 from collections.abc import Sequence
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from deedflow.clock import BUSINESS_ZONE, EXTRACT_CLOCK, Clock
 from deedflow.model import CALL_COLUMNS, CHANGE_COLUMNS, OFFER
 from deedflow.operators import changelog
-from deedflow.streaming import steps
+from deedflow.streaming import steps, sweeps
 from deedflow.streaming.follow import CATCH_UP, OpenStream, Pace, follow
 from deedflow.tables import Changes, Tables, union_all
 from deedflow.workflow import offers
 
+# Called from Python without a clock, the daily sweeps run from the day of the current extract up to this moment.
+END_OF_NEXT_MONTH = Clock(datetime(2024, 4, 30, 3))
+
 
 def _listing_log(open_stream: OpenStream) -> DataFrame:
     return open_stream("listing_changes")
@@ -59,6 +63,32 @@ def stream_offer_expiry(
     return steps.overdue_offers(published)
 
 
+def daily_expiry_sweeps(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    clock: Clock = END_OF_NEXT_MONTH,
+    first_day: date = EXTRACT_CLOCK.today,
+) -> DataFrame:
+    """Sweep at the start of every day from ``first_day`` on, whether or not offers change. Returns all expiries.
+
+    Have a scheduler start it daily with the same ``output``, or give it an interval and the clock runs on by itself.
+    Missed days are made up, and a change that arrives late corrects the sweeps that should have seen it.
+    """
+    now = clock.ticking() if pace.interval else lambda: clock
+
+    def step(tables: Tables, log: DataFrame) -> Changes:
+        return sweeps.sweep_up_to(tables, log, now(), first_day)
+
+    def today() -> str:
+        return now().today.isoformat()
+
+    options = clock.zone, first_day
+    published = follow(spark, "daily_expiry_sweeps", source, output, pace, _offer_log, step, *options, period=today)
+    return published.expiries.select(*sweeps.EXPIRY)
+
+
 def merge_listing_changes(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

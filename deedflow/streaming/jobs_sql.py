@@ -52,3 +52,12 @@ STREAM_OFFERS_BY_TYPE = f"""
 WITH {LABELLED_OFFERS}
 SELECT {local("create_date")}::DATE AS day, type_name, count(*) AS offer_count, max(price) AS best_offer
 FROM labelled GROUP BY 1, 2"""
+
+DAILY_EXPIRY_SWEEPS = f"""
+WITH days AS (SELECT range::DATE AS sweep_day FROM range({TODAY}, DATE '2024-05-01', INTERVAL 1 DAY)),
+versions AS (SELECT *, 'stored' AS op FROM offers UNION ALL BY NAME SELECT DISTINCT * FROM offer_changes),
+seen AS (
+    SELECT * FROM days JOIN versions ON changed_at IS NULL OR {local("changed_at")} < sweep_day
+    QUALIFY row_number() OVER (PARTITION BY sweep_day, id ORDER BY change_id DESC NULLS LAST) = 1)
+SELECT min(sweep_day) AS sweep_day, id, property_id, partner_id, deadline, change_id
+FROM seen WHERE op <> 'delete' AND status IS NULL AND deadline < sweep_day GROUP BY ALL"""

@@ -11,6 +11,9 @@ FIXED_ROWS = {
     "table_inventory": 5,
     "write_snapshot": 5,
     "register_views": 6,
+    "export_csv": 5,
+    "store_tables": 2,
+    "merge_change_logs": 2,
     "dashboard_load": 17,
     "dashboard_kpis": 1,
     "kpi_counts": 1,
@@ -21,13 +24,16 @@ FIXED_ROWS = {
     "monthly_revenue": 12,
 }
 
+# These need more than one extract to work on, and meet empty tables in their own tests.
+NEED_MORE = ("import_csv_export", "derive_change_log", "install_report_view")
+
 
 @pytest.fixture(scope="module")
 def empty_extract(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"), {name: [] for name in samples.village()})
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_MORE])
 def test_job_on_empty_tables(request, spark, empty_extract, name):
     def check(name: str) -> None:
         assert len(JOBS[name](spark, empty_extract).collect()) == FIXED_ROWS.get(name, 0)

@@ -20,6 +20,7 @@ FOLLOWED = {
     jobs.stream_offer_intake: ["commands"],
     jobs.stream_sale_winners: ["commands"],
     jobs.stream_offer_expiry: ["offer_changes"],
+    jobs.daily_expiry_sweeps: ["offer_changes"],
     jobs.merge_listing_changes: ["listing_changes"],
     jobs.stream_report: ["listing_changes", "offer_changes"],
     jobs.stream_dashboard_kpis: ["listing_changes"],
