@@ -7,35 +7,32 @@ similarity of weighted shingles. A text shorter than a window is a window itself
 Sizes are rounded down by less than an eighth, so that a thousand different lengths need some sixty sizes. An item is
 indexed by its first and its last window, which cover it, and a hit is widened to the whole item before it is verified.
 
-Documents are never shuffled. The benchmark comes to them in blocks of bounded size, one scan per block.
+Documents are never shuffled. The benchmark comes to them as an ``ItemIndex``, which tells cheaply where no window can
+match. A benchmark beyond that index's bounds comes in several blocks, with one scan for each.
 
-Null and empty texts hold no item. An item without a full shingle, null and empty ones included, matches nothing.
+An item too short to have a shingle matches where all its words stand in a row, so an item of one common word matches
+most documents. Texts and items without a word, null and empty ones included, match nothing.
 Repeated documents or items give their match once, and of equally good windows the earliest is reported. Texts of any
 length are searched whole, other columns are left alone, and without items every document is clean.
 """
 
-from bisect import bisect_right
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedflow.llm import documents, passages
+from deedflow.llm import documents
 from deedflow.llm.batches import Batches, chunks, map_batches
-from deedflow.llm.hamming_index import HammingIndex
+from deedflow.llm.item_index import ItemIndex
 from deedflow.llm.passages import Words
 from deedflow.sources.scratch import materialize
 from deedflow.tables import union_all
 
 _CHUNK_BYTES = 2**18
-_WINDOWS_PER_SEARCH = 2**16
 _MATCH = pa.schema({"item_id": pa.int64(), "similarity": pa.float64(), "first_word": pa.int64(), "n_words": pa.int64()})
 _MATCHES = (
     "document struct<doc_id: bigint, text_hash: bigint>, item_id bigint, similarity double, first_word bigint,"
@@ -51,8 +48,8 @@ class Matching:
     radius: int = 13
     shingle_words: int = 5
     min_similarity: float = 0.8
-    block_items: int = 10_000
-    block_bytes: int = 8 * 2**20
+    block_items: int = 200_000
+    block_bytes: int = 24 * 2**20
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -62,8 +59,9 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, matching: Matching = Mat
     """
     texts, found = docs.select(documents.identity(), documents.utf8()), []
     for block in _blocks(benchmark, matching):
-        items = docs.sparkSession.sparkContext.broadcast(block)
-        found.append(materialize(map_batches(texts, partial(_scan, items=items, matching=matching), _MATCHES)))
+        index = ItemIndex([text for _, text in block], matching.radius, matching.shingle_words, matching.min_similarity)
+        items = docs.sparkSession.sparkContext.broadcast(([item_id for item_id, _ in block], index))
+        found.append(materialize(map_batches(texts, partial(_scan, items=items), _MATCHES)))
         items.destroy()
     best = F.min(F.struct((-F.col("similarity")).alias("rank"), "first_word", "n_words", "similarity")).alias("best")
     matches = union_all(*found).groupBy("document", "item_id").agg(best)
@@ -90,10 +88,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[tuple[int | None, bytes]]]:
-    """At least one block of items. They go by length, since a scan costs more the more sizes its block has."""
+    """At least one block of items."""
     items = benchmark.select(F.col("item_id").cast("bigint"), documents.utf8()).distinct()
     block, size = [], 0
-    for item_id, text in items.orderBy(F.size(documents.words(documents.text()))).toLocalIterator():
+    for item_id, text in materialize(items).toLocalIterator():
         if block and (len(block) == matching.block_items or size + len(text) > matching.block_bytes):
             yield block
             block, size = [], 0
@@ -102,72 +100,10 @@ def _blocks(benchmark: DataFrame, matching: Matching) -> Iterator[list[tuple[int
     yield block
 
 
-def window_size(item_words: int) -> int:
-    """The number with all but its four leading bits cleared."""
-    spare_bits = max(item_words.bit_length() - 4, 0)
-    return item_words >> spare_bits << spare_bits
-
-
-class _ItemIndex:
-    """One block of items, with a Hamming index for each number of word pairs that a window has."""
-
-    def __init__(self, texts: Sequence[bytes], matching: Matching) -> None:
-        self._words, self._matching = Words.of(texts), matching
-        self._lengths, self._shortest = np.diff(self._words.offsets).tolist(), max(matching.shingle_words, 2)
-        self._shingles: dict[int, Counter] = {}
-        self._windows = defaultdict(list)
-        for item, length in enumerate(self._lengths):
-            if length >= self._shortest:
-                self._windows[window_size(length) - 1] += [(item, shift) for shift in {0, length - window_size(length)}]
-        pairs, self._indexes = self._words.pair_hashes(), {}
-        for size, windows in self._windows.items():
-            starts = (self._words.offsets[item] + shift for item, shift in windows)
-            prints = [passages.fingerprint(pairs[start : start + size]) for start in starts]
-            self._indexes[size] = HammingIndex(np.array(prints), matching.radius)
-
-    def matches(self, words: Words) -> dict[tuple[int, int], tuple[float, int, int]]:
-        """For each text and item that match, by position: the best window's similarity, first word and length."""
-        best = {}
-        for text, item, start, stop in sorted({*self._sliding_candidates(words), *self._whole_text_candidates(words)}):
-            if (so_far := best.get((text, item), (-1,))[0]) < 1:
-                window = words.shingles(start, stop, self._matching.shingle_words)
-                similarity = passages.similarity(window, self._shingles_of(item))
-                if similarity >= self._matching.min_similarity and similarity > so_far:
-                    best[text, item] = similarity, start - int(words.offsets[text]), stop - start
-        return best
-
-    def _sliding_candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        pairs, offsets = words.pair_hashes(), words.offsets.tolist()
-        for first in range(0, len(pairs) if self._indexes else 0, _WINDOWS_PER_SEARCH):
-            for size, prints in passages.window_fingerprints(pairs[first:], self._indexes, _WINDOWS_PER_SEARCH).items():
-                for window, found in self._indexes[size].search(prints):
-                    (item, shift), start = self._windows[size][found], first + window
-                    text, stop = bisect_right(offsets, start) - 1, start - shift + self._lengths[item]
-                    if start + size < offsets[text + 1]:
-                        yield text, item, max(start - shift, offsets[text]), min(stop, offsets[text + 1])
-
-    def _whole_text_candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        pairs, widest = words.pair_hashes(), max(self._indexes, default=0)
-        spans = enumerate(pairwise(words.offsets.tolist()))
-        short = [(text, start, stop) for text, (start, stop) in spans if self._shortest <= stop - start <= widest]
-        prints = np.array([passages.fingerprint(pairs[start : stop - 1]) for _, start, stop in short], np.uint64)
-        for size, index in self._indexes.items() if short else ():
-            for probe, found in index.search(prints):
-                text, start, stop = short[probe]
-                if stop - start <= size:
-                    yield text, self._windows[size][found][0], start, stop
-
-    def _shingles_of(self, item: int) -> Counter:
-        if item not in self._shingles:
-            start, stop = self._words.offsets[item : item + 2]
-            self._shingles[item] = self._words.shingles(start, stop, self._matching.shingle_words)
-        return self._shingles[item]
-
-
-def _scan(batches: Batches, items: Broadcast, matching: Matching) -> Batches:
-    index = _ItemIndex([text for _, text in items.value], matching)
+def _scan(batches: Batches, items: Broadcast) -> Batches:
+    item_ids, index = items.value
     for chunk in chunks(batches, _CHUNK_BYTES):
         if found := index.matches(Words.of(chunk["text"].to_pylist())):
-            rows = [(items.value[item][0], *window) for (_, item), window in found.items()]
+            rows = [(item_ids[item], *window) for (_, item), window in found.items()]
             matches = pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=_MATCH)
             yield matches.add_column(0, "document", chunk["document"].take([text for text, _ in found]))

@@ -4,49 +4,39 @@ from functools import cache
 
 import numpy as np
 
-from deedflow.llm.batches import run_starts
+from deedflow.llm.batches import offsets_of, ranges
 
 _BLOCKS = 4
 _BLOCK_VALUES = 2**16
+_PROBES_PER_STEP = 128
 
 
 class HammingIndex:
     """Finds every indexed fingerprint that differs from a probe in at most ``radius`` bits.
 
     Each of the four 16-bit blocks has a radius of its own, and a pair that exceeds all four differs in ``radius + 1``
-    bits or more. A block's table files a fingerprint under all values that close to its own, so a probe costs four
-    exact lookups.
+    bits or more. A block's table files each fingerprint once, and a probe looks up all values that close to its own.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
         self._tables = []
         for number, block in enumerate(_blocks(fingerprints)):
-            flips = _flips(max(radius - number, 0) // _BLOCKS)
-            values = (block[:, None] ^ flips).ravel()
-            order = np.argsort(values)
-            firsts = run_starts(values[order])
-            heads = np.full(_BLOCK_VALUES, -1, np.min_scalar_type(-len(values) - 1))
-            heads[values[order][firsts]] = np.flatnonzero(firsts)
-            self._tables.append((heads, (order // len(flips)).astype(np.int32), np.append(~firsts[1:], False)))
+            counts, flips = np.bincount(block, minlength=_BLOCK_VALUES), _flips(max(radius - number, 0) // _BLOCKS)
+            self._tables.append((flips, counts > 0, offsets_of(counts).astype(np.int32), np.argsort(block)))
 
     def search(self, probes: np.ndarray) -> set[tuple[int, int]]:
-        """The positions ``(probe, fingerprint)`` of all pairs within the radius.
-
-        All probes step through their entries together, so the memory needed doesn't grow with the length of these.
-        """
+        """The positions ``(probe, fingerprint)`` of all pairs within the radius."""
         pairs = set()
-        for block, (heads, owners, has_next) in zip(_blocks(probes), self._tables, strict=True):
-            entry = heads.take(block)
-            probe = np.flatnonzero(entry >= 0)
-            entry = entry.take(probe).astype(np.intp)
-            while len(probe):
-                owner = owners.take(entry)
-                near = np.bitwise_count(probes.take(probe) ^ self._fingerprints.take(owner)) <= self._radius
-                if near.any():
-                    pairs.update(zip(probe[near].tolist(), owner[near].tolist(), strict=True))
-                going_on = np.flatnonzero(has_next.take(entry))
-                probe, entry = probe.take(going_on), entry.take(going_on) + 1
+        for first in range(0, len(probes), _PROBES_PER_STEP):
+            blocks = _blocks(probes[first : first + _PROBES_PER_STEP])
+            for block, (flips, filled, offsets, owners) in zip(blocks, self._tables, strict=True):
+                values = (block[:, None] ^ flips).ravel()
+                hits = np.flatnonzero(filled.take(values))
+                hit, entry = ranges(offsets[values[hits]], offsets[1:][values[hits]])
+                probe, owner = first + hits[hit] // len(flips), owners[entry]
+                near = np.bitwise_count(probes[probe] ^ self._fingerprints[owner]) <= self._radius
+                pairs.update(zip(probe[near].tolist(), owner[near].tolist(), strict=True))
         return pairs
 
 

@@ -12,13 +12,17 @@ import regex
 from deedflow.llm.batches import offsets_of
 
 _SEPARATOR, _LETTER, _IDEOGRAPH = range(3)
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _WINDOWS_PER_STEP = 4_096
 
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, end to end: runs of letters and digits, or single ideographs, with case folded."""
+    """The words of several texts, end to end: runs of letters and digits, with case folded.
+
+    In scripts that are written without spaces, every character counts as a word.
+    """
 
     hashes: np.ndarray
     sizes: np.ndarray
@@ -40,9 +44,26 @@ class Words:
         terms = _mix((places << 21).view(np.uint64) | points[cuts[0] : cuts[-1]])
         return cls(np.add.reduceat(terms, starts - cuts[0])[is_word], sizes[is_word], offsets)
 
-    def pair_hashes(self) -> np.ndarray:
-        """A hash for each word together with the next: the features that vote on a fingerprint."""
-        return _mix(self.hashes[:-1] * _GOLDEN + self.hashes[1:])
+    @classmethod
+    def joined(cls, parts: Sequence["Words"]) -> "Words":
+        columns = zip(*((part.hashes, part.sizes, np.diff(part.offsets)) for part in parts or [cls.of([])]))
+        hashes, sizes, lengths = map(np.concatenate, columns)
+        return cls(hashes, sizes.astype(np.int32), offsets_of(lengths))
+
+    def text_at(self, positions: np.ndarray | int) -> np.ndarray:
+        return np.searchsorted(self.offsets, positions, "right") - 1
+
+    def pair_hashes(self, start: int, stop: int) -> np.ndarray:
+        """A hash for each word of a stretch together with the next: the features that vote on a fingerprint."""
+        return _mix(self.hashes[start : stop - 1] * _GOLDEN + self.hashes[start + 1 : stop])
+
+    def run_hashes(self, length: int) -> np.ndarray:
+        """A hash for the so many words from each position on, even where they cross into the next text."""
+        hashes = np.zeros(max(len(self.hashes) - length + 1, 0), np.uint64)
+        for shift in range(length):
+            hashes *= _GOLDEN
+            hashes += self.hashes[shift : shift + len(hashes)]
+        return _mix(hashes)
 
     def shingles(self, start: int, stop: int, length: int) -> Counter:
         """The runs of ``length`` words in a window, each weighing its number of characters, as often as it occurs."""
@@ -75,7 +96,8 @@ def window_fingerprints(hashes: np.ndarray, lengths: Collection[int], count: int
 
 def fingerprint(hashes: np.ndarray) -> np.uint64:
     """The bits that more than half of the hashes have."""
-    return window_fingerprints(hashes, [len(hashes)], 1)[len(hashes)][0]
+    votes = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0)
+    return np.packbits(votes > len(hashes) // 2, bitorder="little").view(np.uint64)[0]
 
 
 def similarity(left: Counter, right: Counter) -> float:
@@ -95,7 +117,8 @@ def _mix(values: np.ndarray) -> np.ndarray:
 def _character_kinds() -> np.ndarray:
     kinds = np.full(sys.maxunicode + 1, _SEPARATOR, np.uint8)
     characters = np.arange(len(kinds), dtype=np.uint32).tobytes().decode("utf-32-le", "surrogatepass")
-    for kind, pattern in ((_LETTER, r"[\p{L}\p{M}\p{N}]+"), (_IDEOGRAPH, r"[\p{Han}\p{Hiragana}\p{Katakana}]+")):
+    letters, unspaced = r"[\p{L}\p{M}\p{N}]", "".join(rf"\p{{{script}}}" for script in _UNSPACED_SCRIPTS)
+    for kind, pattern in ((_LETTER, f"{letters}+"), (_IDEOGRAPH, f"(?V1)[{letters}&&[{unspaced}]]+")):
         for run in regex.finditer(pattern, characters):
             kinds[run.start() : run.end()] = kind
     return kinds

@@ -1,4 +1,6 @@
+import random
 import re
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -98,10 +100,50 @@ def test_a_close_fingerprint_is_not_enough(spark):
     assert decontamination.find_matches(docs, items, Matching(radius=15, min_similarity=0.95)).collect() == []
 
 
+def test_short_items_match_as_whole_sequences_and_thai_by_its_characters(spark):
+    thai = "ใครเป็นคนเขียนสงครามและสันติภาพ"
+    rows = [(1, "Who wrote War Peace?"), (2, "so who wrote war"), (3, "peace, or zebras"), (4, f"คำถาม{thai}ครับ")]
+    items = [(1, "who wrote war peace"), (2, "Zebras!"), (3, "zebra"), (4, thai), (5, "war peace"), (6, "zebras")]
+    found = decontamination.find_matches(frame(spark, rows).coalesce(1), benchmark(spark, items))
+    assert set(bag(found, "document.doc_id", "item_id", "first_word")) == {
+        *[(1, 1, 0), (1, 5, 2), (3, 2, 2), (3, 6, 2), (4, 4, 5)]
+    }
+
+
+def test_matches_are_those_of_comparing_all_windows(spark):
+    def weights(words: list[str]) -> Counter:
+        shingles = Counter(zip(*(words[shift:] for shift in range(5))))
+        return Counter({shingle: times * len("".join(shingle)) for shingle, times in shingles.items()})
+
+    def best(text: list[str], item: list[str]) -> float:
+        windows = (text[max(start, 0) : start + len(item)] for start in range(5 - len(item), len(text)))
+        wanted = weights(item)
+        return max(2 * (held & wanted).total() / (held.total() + wanted.total()) for held in map(weights, windows))
+
+    draw, items, texts = random.Random(0), [prose(("all", n), 12 + 7 * n).split() for n in range(10)], []
+    for n in range(200):
+        words = list(items[n % 10])
+        for _ in range(n % 3):
+            words[draw.randrange(len(words))] = "changed"
+        texts.append(prose(n, n % 7).split() + words[: len(words) - n % 4] + prose(-n, n % 5).split())
+    exact = {(n, n % 10): best(text, items[n % 10]) for n, text in enumerate(texts)}
+    expected = {pair for pair, similarity in exact.items() if similarity >= 0.8}
+
+    docs, table = frame(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
+    found = bag(decontamination.find_matches(docs, table), "document.doc_id", "item_id", "similarity")
+    assert all(0.8 <= similarity <= exact[doc_id, item_id] + 1e-9 for doc_id, item_id, similarity in found)
+    assert 100 < 0.9 * len(expected) <= len(found) <= len(expected) < len(texts)
+
+
+def test_fifty_thousand_items_are_one_block(spark):
+    items = spark.range(50_000).selectExpr("id AS item_id", "repeat(concat('word', id, ' '), 40) AS text")
+    assert [len(block) for block in decontamination._blocks(items, Matching())] == [50_000]
+
+
 def test_odd_rows_and_items(spark):
     dirty = [(None, ITEMS[14]), (9005, ITEMS[37]), (1, ITEMS[37]), (1, ITEMS[37])]
     docs, clean = (with_clashing_columns(frame(spark, rows)) for rows in (odd_rows() + dirty, odd_rows()))
-    items = [(None, ITEMS[14]), (1, ITEMS[37]), (1, ITEMS[37]), (2, None), (3, ""), (4, "One"), (5, "two words")]
+    items = [(None, ITEMS[14]), (1, ITEMS[37]), (1, ITEMS[37]), (2, None), (3, ""), (4, "?!")]
     assert bag(decontamination.drop_contaminated(docs, with_clashing_columns(benchmark(spark, items)))) == bag(clean)
 
 
