@@ -98,15 +98,19 @@ def group_near_duplicates(
     return grouped.select("document.doc_id", in_hex, F.col("first.doc_id").alias("component_id"))
 
 
-def replace_personal_data(spark: SparkSession, source: str, key_file: str | None = None) -> DataFrame:
+def replace_personal_data(
+    spark: SparkSession, source: str, key_file: str | None = None, gazetteer: str | None = None
+) -> DataFrame:
     """Rewrite each text with surrogates for names, contact details, account numbers and secrets.
 
     The key file holds the secret from which surrogates are drawn. Without one, a key that anybody can know is used.
+    ``gazetteer`` names a table ``(name, kind)`` of the source with more words that are known to be names.
     """
     if not key_file:
         log.warning("surrogates are drawn with the trial key; give a key file for data that leaves the house")
     key = Path(key_file).read_bytes() if key_file else _TRIAL_KEY
-    rewritten = pii.surrogate_texts(read_table(spark, source, "documents"), key)
+    names = read_table(spark, source, gazetteer) if gazetteer else None
+    rewritten = pii.surrogate_texts(read_table(spark, source, "documents"), key, names)
     n_entities = F.size("entities").cast("bigint").alias("n_entities")
     return rewritten.select("row.doc_id", F.col("new_text").alias("text"), n_entities, "entities")
 

@@ -15,11 +15,13 @@ from functools import partial
 from itertools import count
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm import documents, pii_surrogates
 from deedflow.llm.batches import per_row
+from deedflow.llm.person_names import NAME_KINDS
 from deedflow.llm.pii_detection import Mention, find_mentions
 from deedflow.scaling.joins import lookup, salted_lookup
 from deedflow.sources.scratch import materialize, materialize_counting
@@ -29,19 +31,26 @@ _SPANS = "array<struct<start: int, end: int, kind: string, value: string>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "value": pa.string()}))
 _DRAWS_PER_RETRY = 8
 
+# The most names of a gazetteer, which every Python worker holds.
+MAX_GAZETTEER_NAMES = 1_000_000
 
-def surrogate_texts(docs: DataFrame, key: bytes) -> DataFrame:
+
+def surrogate_texts(docs: DataFrame, key: bytes, gazetteer: DataFrame | None = None) -> DataFrame:
     """``(row, new_text, entities)`` per row. ``entities`` has the place, kind and value of each surrogate in the new
-    text, counted in code points from 0. The same key and corpus give the same result; keep the key secret."""
+    text, counted in code points from 0. The same key and corpus give the same result; keep the key secret.
+
+    A ``gazetteer`` of ``(name, kind)`` makes more single words known as names, each of one of ``NAME_KINDS``.
+    """
     packed = docs.select(F.struct("*").alias("row"))
-    mentions = per_row(_mentions, _SPANS, _ARROW_SPANS)(documents.utf8("row.text"))
+    known = docs.sparkSession.sparkContext.broadcast({} if gazetteer is None else _known_names(gazetteer))
+    mentions = per_row(partial(_mentions, gazetteer=known), _SPANS, _ARROW_SPANS)(documents.utf8("row.text"))
     searched = packed.withColumn("entities", mentions)
     affected = materialize(searched.where(F.size("entities") > 0).withColumn("serial", F.monotonically_increasing_id()))
 
     found = affected.select("serial", F.inline("entities")).withColumn("entity", F.concat_ws(":", "kind", "value"))
     surrogates = assign_surrogates(found.select("kind", "value"), key)
     surrogates = surrogates.select(F.concat_ws(":", "kind", "value").alias("entity"), "surrogate")
-    edit = F.struct("start", "end", "kind", F.col("surrogate").alias("value"))
+    edit = F.struct("start", "end", "kind", "value", "surrogate")
     edits = salted_lookup(found, surrogates, "entity", row_id="serial").groupBy("serial")
     edits = edits.agg(F.sort_array(F.collect_list(edit)).alias("edits"))
 
@@ -54,9 +63,9 @@ def surrogate_texts(docs: DataFrame, key: bytes) -> DataFrame:
     return rewritten.select("row", "result.*").union(clean)
 
 
-def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: bytes, gazetteer: DataFrame | None = None) -> DataFrame:
     """``docs`` with the same rows and columns, and surrogates in their texts."""
-    return documents.unpack(surrogate_texts(docs, key), F.col("new_text"))
+    return documents.unpack(surrogate_texts(docs, key, gazetteer), F.col("new_text"))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -84,14 +93,24 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
         taken = taken.union(won.select(claim))
 
 
-def _mentions(text: bytes) -> list[Mention]:
-    return find_mentions(text.decode(errors="replace"))
+def _known_names(gazetteer: DataFrame) -> dict[str, str]:
+    """A name that is listed with several kinds gets the one that sorts last. Rows with a null are ignored."""
+    rows = gazetteer.select("name", "kind").dropna().distinct().take(MAX_GAZETTEER_NAMES + 1)
+    if len(rows) > MAX_GAZETTEER_NAMES or any(kind not in NAME_KINDS for _, kind in rows):
+        raise ValueError(f"a gazetteer has at most {MAX_GAZETTEER_NAMES} names, whose kinds are among {NAME_KINDS}")
+    return dict(sorted((name.lower(), kind) for name, kind in rows))
+
+
+def _mentions(text: bytes, gazetteer: Broadcast) -> list[Mention]:
+    return find_mentions(text.decode(errors="replace"), gazetteer.value)
 
 
 def _rewrite(original: bytes, edits: list[dict]) -> tuple[str, list[Mention]]:
     text = original.decode(errors="replace")
     parts, entities, position, growth = [], [], 0, 0
-    for start, end, kind, surrogate in (Mention(**edit) for edit in edits):
+    for start, end, kind, value, surrogate in (edit.values() for edit in edits):
+        if kind in NAME_KINDS:
+            surrogate = pii_surrogates.declined_like(text[start:end], value, surrogate)
         written = pii_surrogates.write_like(text[start:end], kind, surrogate)
         parts += text[position:start], written
         entities.append(Mention(start + growth, start + growth + len(written), kind, written))

@@ -1,43 +1,15 @@
 """Finding personal data in a text: contacts, street and network addresses, account numbers, secrets and names.
 
-Each find is reduced to a canonical value, under which all ways of writing one entity meet. A name counts only with
-evidence, which is a known given name before a capitalised word, or a title. Its parts are then also found where they
-stand alone in the same text.
+Each find is reduced to a canonical value, under which all ways of writing one entity meet. Every pattern reads a run of
+characters once, and what else a find must have is tested afterwards, so the search takes linear time.
 """
 
 import ipaddress
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
-import regex
-
-# Common given names that are not also ordinary words, by gender and script.
-GIVEN_NAMES = {
-    ("female", "latin"): (
-        "alice amelie anna barbara carmen catherine charlotte claire elena elizabeth emily emma hannah isabel jane"
-        " jennifer jessica julia karen laura linda lisa lucia margaret maria marie mary monika olivia patricia sarah"
-        " sofia sophie susan ursula"
-    ).split(),
-    ("male", "latin"): (
-        "andrew antonio carlos charles daniel david diego george hans henry jacques james javier john josé joseph"
-        " juan klaus louis luis manuel matthew michael miguel pablo paul pedro peter pierre richard robert stefan"
-        " thomas william wolfgang"
-    ).split(),
-    ("female", "cyrillic"): "анна екатерина елена ирина мария наталья ольга светлана татьяна юлия".split(),
-    ("male", "cyrillic"): "александр алексей андрей борис дмитрий иван михаил николай павел сергей".split(),
-    ("female", "greek"): "άννα βασιλική γεωργία ελένη κατερίνα μαρία".split(),
-    ("male", "greek"): "ανδρέας γιάννης γιώργος δημήτρης κώστας νίκος".split(),
-}
-
-# Forms of address, with the gender that they imply.
-TITLES = {
-    **dict.fromkeys("Mr Herr Herrn Monsieur Señor Sr Господин Κύριος".split(), "male"),
-    **dict.fromkeys("Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Srta Госпожа Κυρία".split(), "female"),
-    **dict.fromkeys("Dr Prof".split(), "neutral"),
-}
-
-NAME_KINDS = ("female_name", "male_name", "neutral_name", "surname")
+from deedflow.llm.person_names import find_names
 
 # What well-known kinds of access key start with.
 SECRET_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|xox[abprs]-|[sr]k_live_|sk-"
@@ -55,11 +27,12 @@ _DEDICATION = rf"(?: (?:{_PARTICLE})){{0,2}}(?: {_PROPER}){{1,3}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]+@[^\W_][\w-]*(?:\.[\w-]+)*\.[^\W\d_]{2,}",
+    "password": r"(?i:passw(?:or)?d)[\"']?\s?[:=]\s?[\"']?(?P<value>[^\s\"',;]{6,})",
     "secret": (
-        r"(?i:(?:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)[\"']?\s?[:=]\s?[\"']?|bearer\s)"
-        r"(?P<value>(?=[^\s\"']*\d)[^\s\"',;]{8,})"
+        r"(?i:(?:token|secret|(?:api|access|private)[_-]?key)[\"']?\s?[:=]\s?[\"']?|bearer\s)"
+        r"(?P<value>[^\s\"',;]{8,})"
     ),
-    "access_key": rf"\b(?:{SECRET_PREFIX})(?=[\w-]*[\dA-Z])[A-Za-z0-9_-]{{16,}}",
+    "access_key": rf"\b(?:{SECRET_PREFIX})(?P<body>[A-Za-z0-9_-]{{16,}})",
     "iban": r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b",
     "mac": r"(?<![\w:-])[0-9A-Fa-f]{2}([:-])(?:[0-9A-Fa-f]{2}\1){4}[0-9A-Fa-f]{2}(?!\w|[:-]\w)",
     "ipv6": r"(?<![\w:])(?:[\dA-Fa-f]{0,4}:){2,7}[\dA-Fa-f]{1,4}(?![\w:]|\.\d)",
@@ -68,6 +41,7 @@ _PATTERNS = {
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "phone": (
         r"(?<![\w+])(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+        r"|(?<!\d[ .-])(?:[2-9]\d\d \d{3} \d{4}|0[1-9]\d{0,3}([ .-])\d{2,8}(?:\1\d{2,4}){0,3})(?![ .:-]\d)"
         r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,12})(?!\d)"
     ),
     # An address must not end in the first part of another entity, whose rest would then stay readable.
@@ -81,11 +55,11 @@ _PATTERNS = {kind: re.compile(pattern) for kind, pattern in _PATTERNS.items()}
 _CLUES = ("@", ":", "=", *"0123456789", "AKIA", "ASIA", "AIza", "_", "xox", "sk-")
 _CLUE = re.compile("|".join(_CLUES))
 
-_NAME_WORD = r"\p{Lu}[\p{L}\p{M}]*(?:['’-]\p{Lu}[\p{L}\p{M}]*)*"
-_CAPITALISED = regex.compile(rf"\b{_NAME_WORD}")
-_NAME_GOES_ON = regex.compile(rf"(?: (?:\p{{Lu}}\. )?(?:(?:van|von|de|del|di) )?({_NAME_WORD})){{1,2}}")
-_GENDERS = {name: gender for (gender, _), names in GIVEN_NAMES.items() for name in names}
-_NAME_OPENERS = {*TITLES, *(name.title() for name in _GENDERS), *(name.upper() for name in _GENDERS)}
+_BASE64 = "[A-Za-z0-9+/=]++"
+_KEY_BLOCK = re.compile(rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----\s++({_BASE64}(?:[\r\n]++{_BASE64})*+)")
+_CARD_CUE = re.compile(r"(?i)card|visa|amex|maestro|karte|carte|tarjeta")
+_CUE_REACH = 40
+_USUAL_CARD_DIGITS = 16
 
 
 class Mention(NamedTuple):
@@ -97,20 +71,35 @@ class Mention(NamedTuple):
     value: str
 
 
-def find_mentions(text: str) -> list[Mention]:
+def find_mentions(text: str, gazetteer: Mapping[str, str] | None = None) -> list[Mention]:
     """The mentions in order. Of two that overlap, the earlier one counts, and then the longer."""
-    mentions = []
-    for mention in sorted([*_formatted(text), *_names(text)], key=lambda found: (found.start, -found.end)):
+    mentions, names = [], map(Mention._make, find_names(text, gazetteer or {}))
+    for mention in sorted([*_key_blocks(text), *_formatted(text), *names], key=lambda found: (found.start, -found.end)):
         if not mentions or mention.start >= mentions[-1].end:
             mentions.append(mention)
     return mentions
 
 
+def lacks_country_code(phone: str) -> bool:
+    """Whether a number is North American without its 1. One with a trunk prefix 0 is of no known country."""
+    return not phone.startswith(("+", "0"))
+
+
 def iban_remainder(iban: str) -> int:
     """What the check of ISO 13616 leaves; 1 for a valid number."""
     return int("".join(str(int(character, 36)) for character in iban[4:] + iban[:4])) % 97
 
 
+def luhn_remainder(digits: str) -> int:
+    """What the Luhn check leaves; 0 for a valid card number."""
+    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10
+
+
+def _key_blocks(text: str) -> Iterator[Mention]:
+    for block in _KEY_BLOCK.finditer(text) if "PRIVATE KEY" in text else ():
+        yield Mention(*block.span(1), "secret", block[1])
+
+
 def _formatted(text: str) -> Iterator[Mention]:
     """Entities with a fixed shape. None spans lines, and each holds a clue that is much cheaper to look for."""
     if not any(clue in text for clue in _CLUES):
@@ -122,8 +111,28 @@ def _formatted(text: str) -> Iterator[Mention]:
         for kind, pattern in _PATTERNS.items():
             for match in pattern.finditer(text, start, position):
                 span = match.span("value" if "value" in pattern.groupindex else 0)
-                if value := _canonical(kind, text[slice(*span)]):
-                    yield Mention(*span, "secret" if kind == "access_key" else kind, value)
+                if _has_evidence(kind, match) and (value := _canonical(kind, text[slice(*span)])):
+                    yield Mention(*span, "secret" if kind in ("access_key", "password") else kind, value)
+
+
+def _has_evidence(kind: str, match: re.Match) -> bool:
+    """Whether a match is more than a word or a number that happens to have the shape."""
+    match kind:
+        case "secret":
+            return any(map(str.isdigit, match["value"]))
+        case "password":
+            lead_in = match.string[match.start() : match.start("value")]
+            return not (lead_in.endswith(": ") and re.fullmatch(r"[A-Za-z][a-z]*[.!?]?", match["value"]))
+        case "access_key":
+            return any(character.isdigit() or character.isupper() for character in match["body"])
+        case "phone":
+            return not match[0].startswith("0") or 10 <= sum(map(str.isdigit, match[0])) <= 12
+        case "card":
+            # A grouped number, or one of the usual length, may be mistyped and still give a card away.
+            digits, cued = match[0], _CARD_CUE.search(match.string, max(match.start() - _CUE_REACH, 0), match.start())
+            usual = not digits.isdigit() or len(digits) == _USUAL_CARD_DIGITS
+            return usual or bool(cued) or digits[0] in "3456" and luhn_remainder(digits) == 0
+    return True
 
 
 def _canonical(kind: str, written: str) -> str | None:
@@ -145,25 +154,5 @@ def _canonical(kind: str, written: str) -> str | None:
                 return None
         case "card" | "ssn" | "phone":
             digits = "".join(str(int(character)) for character in written if character.isdecimal())
-            return "1" + digits if kind == "phone" and not written.startswith("+") else digits
+            return "1" + digits if kind == "phone" and lacks_country_code(written) else digits
     return written
-
-
-def _names(text: str) -> Iterator[Mention]:
-    if _NAME_OPENERS.isdisjoint(_CAPITALISED.findall(text)):
-        return
-    words, kinds = list(_CAPITALISED.finditer(text)), {}
-    for opener in (word for word in words if word[0] in _NAME_OPENERS):
-        titled = opener[0] in TITLES
-        rest = _NAME_GOES_ON.match(text, opener.end() + (titled and text.startswith(".", opener.end())))
-        parts = [part.lower() for part in rest.captures(1) if len(part) > 1 and part not in TITLES] if rest else []
-        if not parts:
-            continue
-        *given, surname = parts if titled else [opener[0].lower(), *parts]
-        gender = TITLES[opener[0]] if titled else _GENDERS.get(given[0], "neutral")
-        for name in given:
-            kinds.setdefault(name, f"{_GENDERS.get(name, gender)}_name")
-        kinds.setdefault(surname, f"{_GENDERS[surname]}_name" if surname in _GENDERS else "surname")
-    for word in words:
-        if kind := kinds.get(word[0].lower()):
-            yield Mention(*word.span(), kind, word[0].lower())

@@ -14,13 +14,14 @@ import unicodedata
 from collections.abc import Sequence
 from functools import cache
 
+from deedflow.llm.person_names import CASE_ENDING, GIVEN_NAMES, HAN_SURNAMES, NAME_KINDS
 from deedflow.llm.pii_detection import (
-    GIVEN_NAMES,
-    NAME_KINDS,
     SECRET_PREFIX,
     STREET_ENDING,
     STREET_WORD,
     iban_remainder,
+    lacks_country_code,
+    luhn_remainder,
 )
 
 _ATTEMPTS_PER_LENGTH = 16
@@ -33,8 +34,8 @@ _SOUNDS = {
 }
 # Endings by which surnames show their bearer's gender.
 _SURNAME_ENDING = re.compile(r"(?:[оеё]ва?|ина?|ск(?:ий|ая)|[οό]ς|[ηή]ς|ο[υύ]|[ηή])$")
-# Calling codes have one digit, or two if they start like this, or else three.
-_CALLING_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+# Calling codes have one digit, or two if they start like this, or else three. A national number keeps its region.
+_CALLING_CODE = re.compile(r"0\d|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 # The part of a word that tells one street from another.
 _STREET_NAME = re.compile(rf"\b(?!(?:{STREET_WORD})\b)[^\W\d_]+?(?=(?:{STREET_ENDING})?\b)")
 
@@ -95,7 +96,7 @@ def write_like(written: str, kind: str, surrogate: str) -> str:
     if kind == "address":
         return " ".join(map(_cased_like, written.split(" "), surrogate.split(" ")))
     if kind in ("phone", "card", "ssn", "iban", "mac"):
-        characters = iter(surrogate[1:] if kind == "phone" and not written.startswith("+") else surrogate)
+        characters = iter(surrogate[1:] if kind == "phone" and lacks_country_code(written) else surrogate)
         spaced = "".join(next(characters) if old.isalnum() else old for old in written) + "".join(characters)
         return _cased_like(written, spaced)
     if kind == "secret":
@@ -107,13 +108,14 @@ def write_like(written: str, kind: str, surrogate: str) -> str:
     return _cased_like(written, surrogate)
 
 
-def _cased_like(written: str, surrogate: str) -> str:
-    return "".join(new.upper() if old.isupper() else new for old, new in zip(written.ljust(len(surrogate)), surrogate))
+def declined_like(written: str, value: str, surrogate: str) -> str:
+    """Put the stand-in of a Russian name into the case of a mention that isn't in the case of the name's ``value``."""
+    ending = CASE_ENDING.search(written.lower()) if written.lower() != value else None
+    return CASE_ENDING.sub("", surrogate) + ending[0] if ending else surrogate
 
 
-def luhn_remainder(digits: str) -> int:
-    """What the Luhn check leaves; 0 for a valid card number."""
-    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits))) % 10
+def _cased_like(written: str, surrogate: str) -> str:
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(written.ljust(len(surrogate)), surrogate))
 
 
 def script_of(character: str) -> str:
@@ -158,6 +160,8 @@ def _invented_address(dice: _Dice, address: str, extra: int) -> str:
 
 
 def _invented_name(dice: _Dice, kind: str, name: str, extra: int) -> str:
+    if kind == "surname" and name in HAN_SURNAMES and not extra:
+        return dice.pick(HAN_SURNAMES)
     if script_of(name[0]) not in _SOUNDS:
         return dice.scramble(name + name[0] * extra)
     consonants, vowels, endings = _SOUNDS[script_of(name[0])]
