@@ -10,11 +10,11 @@ Long texts count whole, other columns are left alone, and an empty corpus or a b
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deedflow.llm import documents
@@ -78,18 +78,33 @@ def plan_mixture(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None
     return _plan(_sized(docs, recipe, n_tokens), recipe)
 
 
-def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, each as often as the mixture reads it. A document that is read in part stays whole.
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to the end of its first so many words."""
+    return F.regexp_substr(text, F.format_string(rf"\A(?:[\x20\x09-\x0D]*+{documents.WORD}+){{%d}}+", count))
 
-    Of rows that share id, text, language and source, any one stands for all.
+
+def mix(
+    docs: DataFrame,
+    recipe: Recipe,
+    n_tokens: Column | None = None,
+    prefix: Callable[[Column, Column], Column] = first_words,
+) -> DataFrame:
+    """The rows of ``docs``, each as often as the mixture reads it, so that every leaf has just its budget.
+
+    The document in which a budget ends is cut there by ``prefix``, which gets its text and a number of tokens as
+    ``n_tokens`` counts them. Of rows that share id, text, language and source, any one stands for all.
     """
 
     def key(document: Column | str) -> Column:
         return F.struct(document, *(F.xxhash64(F.col(level).cast("string")) for level in LEVELS[1:])).alias("key")
 
-    sized = _sized(docs, recipe, n_tokens)
+    sized, taken = _sized(docs, recipe, n_tokens), F.col("tokens_taken")
     counted = union_all(_plan(sized, recipe), sized).groupBy(key("document"))
-    counted = counted.agg(F.count("epoch").alias("times"), (F.count_if(F.col("epoch").isNull()) > 1).alias("repeated"))
+    counted = counted.agg(
+        F.count("epoch").alias("times"),
+        F.min(F.when(taken < F.col("n_tokens"), taken)).alias("cut_to"),
+        (F.count_if(F.col("epoch").isNull()) > 1).alias("repeated"),
+    )
     wanted, any_repeated = materialize_counting(counted.where("times > 0"), F.col("repeated"))
 
     rows = docs.select(key(documents.identity()), F.struct("*").alias("row"))
@@ -97,7 +112,19 @@ def mix(docs: DataFrame, recipe: Recipe, n_tokens: Column | None = None) -> Data
     if any_repeated:
         repeats = rows.join(documents.beside_texts(wanted.where("repeated")), "key")
         chosen = chosen.union(repeats.dropDuplicates(["key"]))
-    return documents.unpack(chosen.select("row", F.explode(F.sequence(F.lit(1), "times"))))
+    readings = chosen.withColumn("reading", F.explode(F.sequence(F.lit(1), "times")))
+    to_cut = F.when((F.col("reading") == F.col("times")) & F.col("cut_to").isNotNull(), documents.text("row.text"))
+    return documents.unpack(readings, F.coalesce(prefix(to_cut, F.col("cut_to")), "row.text"))
+
+
+def in_reading_order(mixed: DataFrame, seed: int) -> tuple[DataFrame, list[Column]]:
+    """The rows that ``mix`` made of distinct documents with their ``epoch``, and the keys that order them for training.
+
+    Every epoch is shuffled anew and follows the one before, so a document's readings lie far apart.
+    """
+    readings = Window.partitionBy(F.coalesce("doc_id", F.xxhash64("text"))).orderBy(F.desc(F.length("text")), "text")
+    numbered = mixed.withColumn("epoch", F.row_number().over(readings) - 1)
+    return numbered, [F.col("epoch"), draw(seed, F.col("epoch"), documents.identity())]
 
 
 def _sized(docs: DataFrame, recipe: Recipe, n_tokens: Column | None) -> DataFrame:
@@ -128,9 +155,9 @@ def _plan(sized: DataFrame, recipe: Recipe) -> DataFrame:
     return readings.where("tokens_taken > 0")
 
 
-def draw(seed: int, epoch: Column) -> Column:
-    """The number by which the ``document`` column is ordered in an epoch."""
-    return F.xxhash64(F.lit(seed), epoch, "document")
+def draw(seed: int, epoch: Column, document: Column | str = "document") -> Column:
+    """The number by which a document is ordered in an epoch."""
+    return F.xxhash64(F.lit(seed), epoch, document)
 
 
 def _look_up(table: Mapping[str, object], column: str, default: object) -> Column:

@@ -1,4 +1,4 @@
-"""Storing a corpus as token ids in Parquet, in order of ``doc_id``, so that any part can be read without the rest.
+"""Storing a corpus as token ids in Parquet, by default in order of ``doc_id``, so that any part can be read alone.
 
 A store is a folder with two tables. ``tokens`` has a row per document, with its ids in a list column. Row groups and
 pages are of a chosen size, and every column has a page index, so a filter on ``doc_id`` or on a position reads only
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.llm import documents
-from deedflow.llm.batches import Batches, chunks, lists, map_batches, prepare_workers
+from deedflow.llm.batches import Batches, chunks, lists, map_batches, per_row, prepare_workers
 from deedflow.llm.tokenization import Vocabulary
 from deedflow.scaling import running
 from deedflow.sources.files import literal_glob
@@ -62,6 +62,39 @@ class Layout:
         }
 
 
+class StoredLength:
+    """Measures and cuts texts by the ids that a store will hold for them, the end id included."""
+
+    def __init__(self, spark: SparkSession, tokenizer: str | None = None, specials_as_text: bool = False) -> None:
+        prepare_workers(spark)
+        self._vocabulary = _broadcast_vocabulary(spark, tokenizer, specials_as_text)
+
+    def count(self, text: Column) -> Column:
+        """An empty text counts as nothing, so that no budget is spent on it."""
+        vocabulary = self._vocabulary
+
+        def of_batch(texts: pa.Array) -> pa.Array:
+            parts = chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
+            counts = np.concatenate([np.diff(vocabulary.value.encoder.encode(part["text"])[1]) for part in parts])
+            return pa.array(counts + (counts > 0))
+
+        return F.arrow_udf(of_batch, "bigint")(text.cast("binary"))
+
+    def prefix(self, text: Column, count: Column) -> Column:
+        """The start of a text that takes ``count`` ids, or the few less that it takes not to split a character."""
+        vocabulary = self._vocabulary
+
+        def cut(whole: bytes | None, ids: int | None) -> str | None:
+            return None if whole is None else vocabulary.value.encoder.prefix(whole.decode(errors="replace"), ids - 1)
+
+        return per_row(cut, "string", pa.string())(text.cast("binary"), count)
+
+
+def _broadcast_vocabulary(spark: SparkSession, tokenizer: str | None, specials_as_text: bool) -> Broadcast:
+    path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    return spark.sparkContext.broadcast(Vocabulary(path.read_text(encoding="utf-8"), specials_as_text))
+
+
 def write_tokens(
     docs: DataFrame,
     folder: str,
@@ -70,21 +103,23 @@ def write_tokens(
     metadata: Sequence[str] = (),
     layout: Layout = Layout(),
     specials_as_text: bool = False,
+    order: Sequence[Column] = (),
 ) -> None:
     """Encode each text, append ``end_id``, and write a new store. The ``metadata`` columns are kept in one struct.
 
     ``tokenizer`` is a JSON file of the ``tokenizers`` library, by default ``byte_bpe_50k.json`` in the folder that
     ``TOKENIZER_DIR`` names; only this process has to reach it. With ``specials_as_text``, the string of a special
-    token inside a text is encoded like any other text.
+    token inside a text is encoded like any other text. Keys of an ``order`` come before ``doc_id``.
     """
     spark = docs.sparkSession
-    path = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(path.read_text(encoding="utf-8"), specials_as_text))
+    vocabulary = _broadcast_vocabulary(spark, tokenizer, specials_as_text)
 
     kept = [F.struct(*metadata).alias("metadata")] if metadata else []
-    order = ["doc_id", F.xxhash64("text")]
-    texts = docs.select(documents.doc_id(), *kept, documents.utf8()).repartitionByRange(*order)
-    texts = texts.sortWithinPartitions(*order).withColumn("shard", F.spark_partition_id())
+    leading = {f"key_{number}": key for number, key in enumerate(order)}
+    keys = [*leading, "doc_id", F.xxhash64("text")]
+    texts = docs.select(*(leading[name].alias(name) for name in leading), documents.doc_id(), *kept, documents.utf8())
+    texts = texts.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    texts = texts.drop(*leading).withColumn("shard", F.spark_partition_id())
     encode = partial(_encode_shard, vocabulary=vocabulary, end_id=end_id)
     schema = f"{texts.drop('text').schema.toDDL()}, offset bigint, n_tokens bigint, ids array<int>"
     map_batches(texts, encode, schema).write.options(**layout.options()).parquet(f"{folder}/tokens")

@@ -57,6 +57,12 @@ class Encoder:
         ids = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32) for text in decoded]
         return np.concatenate(ids), offsets_of([len(some) for some in ids])
 
+    def prefix(self, text: str, most_ids: int) -> str:
+        """The text up to where its next token starts. A shortened text may encode otherwise, so it is checked again."""
+        while len(encoding := self._tokenizer.encode(text, add_special_tokens=False)) > most_ids:
+            text = text[: min(encoding.token_to_chars(most_ids)[0], len(text) - 1)]
+        return text
+
 
 class PieceEncoder(Encoder):
     """Gives the same ids several times faster, for byte-level BPE, where no token reaches from a word into the space or

@@ -6,7 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from deedflow.llm import documents, mixing
+from deedflow.llm import documents, jobs, mixing
 from deedflow.llm.mixing import LEVELS, Recipe
 from tests.llm.corpus import bag, frame, odd_rows, prose, with_clashing_columns
 
@@ -80,6 +80,23 @@ def test_each_leaf_takes_a_token_prefix_of_its_seeded_epochs(spark, large_tables
     assert bag(mixing.plan_mixture(docs, replace(recipe, seed=6)), "document") != bag(plan, "document")
 
 
+def test_hosts_of_one_document_each_get_just_their_budgets(spark):
+    texts = {n: f"\n {prose(n, 1_000)} " for n in range(50)}
+    mixed = mixing.mix(frame(spark, ((n, text, "en", f"host {n}") for n, text in texts.items())), Recipe(tokens=5_000))
+    cut = {n: "\n " + " ".join(text.split()[:100]) for n, text in texts.items()}
+    assert bag(mixed, "doc_id", "text", "n_chars") == Counter((n, text, len(text)) for n, text in cut.items())
+
+
+def test_the_job_fills_the_budgets_of_the_default_recipe(spark, extract):
+    recipe, leaves = jobs.DEFAULT_RECIPE, Counter()
+    for row in documents.read_table(spark, extract, "documents").collect():
+        leaves[recipe.domains.get(row.source, "web"), row.lang, row.source] += len(row.text.split())
+    exact = by_repeated_sharing(leaves, Fraction(round(recipe.share * leaves.total())), recipe)
+    taken = jobs.mix_sources(spark, extract).groupBy(*LEVELS).sum("tokens_taken").collect()
+    assert sum(row[-1] for row in taken) == sum(exact.values())
+    assert all(abs(row[-1] - exact[row[:-1]]) <= len(LEVELS) for row in taken)
+
+
 def test_odd_rows_are_read_once_per_epoch_unless_they_are_empty(spark):
     docs = with_clashing_columns(frame(spark, odd_rows()))
     worded = bag(docs.where("doc_id IS NULL OR doc_id NOT IN (9001, 9002, 9003)"))

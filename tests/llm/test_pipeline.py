@@ -6,8 +6,10 @@ import pytest
 
 import corpus_pipeline
 from deedflow import cli
-from deedflow.llm import token_store
+from deedflow.llm import jobs, token_store
 from deedflow.llm.documents import read_table
+from deedflow.llm.mixing import Recipe
+from deedflow.sources.scratch import materialize
 from tests.llm.corpus import bag, frame, odd_rows, prose, with_clashing_columns
 
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder")
@@ -43,6 +45,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert bag(token_store.read_tokens(spark, output / "token_store"), "doc_id") == mixed
 
 
+@needs_vocabulary
+def test_the_store_holds_each_hosts_budget_of_ids_epoch_by_epoch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "DEFAULT_RECIPE", Recipe(tokens=5_000))
+    rows = [(n, prose(n, 1_000 if n % 2 else 36).replace("é", "e"), "en", f"host {n}") for n in range(50)]
+    mixed = materialize(corpus_pipeline.mix_sources(spark, frame(spark, rows), ""))
+    corpus_pipeline.export_tokens(spark, mixed, "", str(tmp_path))
+    stored = token_store.read_tokens(spark, tmp_path).select("start", "n_tokens", "metadata.*")
+    assert bag(stored.groupBy("source").sum("n_tokens")) == {(f"host {n}", 100): 1 for n in range(50)}
+    assert [row.epoch for row in stored.orderBy("start").collect()] == [0] * 50 + [1] * 25
+
+
 @needs_vocabulary
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_source(spark, tmp_path, frame(spark, []), [], [])).collect() == []
