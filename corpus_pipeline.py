@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedflow.llm import decontamination, jobs, mixing, simhash, token_store
+from deedflow.llm import decontamination, documents, jobs, mixing, simhash, token_store
 from deedflow.llm.documents import read_table
 from deedflow.session import build_session
 from deedflow.sources.scratch import output_folder, scratch_scope
@@ -33,14 +33,24 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once for every epoch that reads it: never, once or twice. Empty texts are never read."""
-    return mixing.mix(docs, jobs.DEFAULT_RECIPE)
+    """Give each document once for every epoch that reads it: never, once or twice. Empty texts are never read.
+
+    Budgets count the ids that the last stage stores, and the document in which one ends is cut there. Ties in an
+    epoch's order go by id, and repeated rows are documents of their own.
+    """
+    length = token_store.StoredLength(spark)
+    return mixing.mix(docs, jobs.DEFAULT_RECIPE, length.count(documents.text()), length.prefix)
 
 
 def export_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
-    """Write every row's token ids to a store, repeated rows side by side, and list their places and checksums."""
+    """Write every row's token ids to a store, and list their places and checksums.
+
+    Rows are stored epoch by epoch, each in a seeded order. Rows with one id are its epochs, the shortest being the
+    last.
+    """
     store = output_folder(spark, "tokens", store)
-    token_store.write_tokens(docs, store, metadata=("lang", "source"))
+    readings, order = mixing.in_reading_order(docs, jobs.DEFAULT_RECIPE.seed)
+    token_store.write_tokens(readings, store, metadata=("lang", "source", "epoch"), order=order)
     return token_store.checksums(token_store.read_tokens(spark, store))
 
 
