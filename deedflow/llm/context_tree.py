@@ -7,9 +7,9 @@ order, so the trees can be weighed in parallel. Given the training text, a node
 estimate, at the weight ``Pe / 2 Pw``, with the prediction of its child for that context.
 
 A gram is a number whose lowest byte is the one predicted, with the context above it, nearest byte first. Subtrees from
-depth 2 on are independent and are spread over tasks. Each holds its distinct grams only, so at most 256 ** (depth - 1)
-however common its context. The two levels above have at most 257 * 255 nodes, whatever the size of the corpus; they are
-summed from the subtrees and broadcast back.
+depth 2 on are independent and are spread over tasks. One with too many distinct grams for a task is split into its
+children, as often as needed. The nodes above the subtrees are summed from those and broadcast back. There are at most
+255 of them for each of the 257 shortest contexts and for each split one, whatever the size of the corpus.
 """
 
 import math
@@ -20,16 +20,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.session import ship_library
 
 DEPTHS = range(2, 8)
 
+# A subtree with more grams is split, but of each depth only so many of the largest.
+SUBTREE_GRAMS = 500_000
+MAX_SPLIT_CONTEXTS = 4_096
+
 _SUBTREE_DEPTH = 2
 _GRAMS_PER_TASK = 200_000
-_TOP_NODES = 2**16
 _SUMS = ("zeros", "ones", "log_weighted")
 
 
@@ -53,7 +56,7 @@ class _Level:
 
     def parents(self, depth: int) -> tuple["_Level", np.ndarray]:
         """The level above, which has this ``depth``, and the position of each node's parent in it."""
-        nodes, parent = np.unique(self.nodes & np.uint64(2 ** (8 * depth + 8) - 1), return_inverse=True)
+        nodes, parent = np.unique(_ancestors(self.nodes, depth), return_inverse=True)
         return _Level.weigh(nodes, *(np.bincount(parent, getattr(self, name)) for name in _SUMS)), parent
 
     def predict(self, at: np.ndarray, bits: np.ndarray, deeper: np.ndarray | float) -> np.ndarray:
@@ -70,19 +73,58 @@ def log_probabilities(grams: DataFrame, depth: int) -> DataFrame:
     spark = grams.sparkSession
     ship_library(spark)
     tasks = max(grams.count() // _GRAMS_PER_TASK, spark.sparkContext.defaultParallelism)
-    subtree = F.shiftright("key", 8).bitwiseAND(2 ** (8 * _SUBTREE_DEPTH) - 1)
-    shards = grams.withColumn("shard", F.pmod(F.xxhash64(subtree), F.lit(4 * tasks)))
-    shards = shards.repartition(tasks, "shard").groupBy("shard")
+    grams = _with_root_depth(grams, depth)
+    shard = F.pmod(F.xxhash64(_context(F.col("root_depth"))), F.lit(4 * tasks))
+    shards = grams.withColumn("shard", shard).repartition(tasks, "shard").groupBy("shard", "root_depth")
 
-    schema = "node bigint, zeros double, ones double, log_weighted double"
+    schema = "depth bigint, node bigint, zeros double, ones double, log_weighted double"
     sums = shards.applyInArrow(lambda shard: _sum_subtrees(shard, depth), schema)
-    sums = sums.groupBy("node").agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow()
-    dense = (np.bincount(sums["node"].to_numpy(), sums[name].to_numpy(), _TOP_NODES) for name in _SUMS)
-    first = _Level.weigh(np.arange(_TOP_NODES, dtype=np.uint64), *dense)
-    predict = partial(_predict, depth=depth, top=spark.sparkContext.broadcast((first, first.parents(0)[0])))
+    top = _weigh_top(sums.groupBy("depth", "node").agg(*(F.sum(name).alias(name) for name in _SUMS)).toArrow())
+    predict = partial(_predict, depth=depth, top=spark.sparkContext.broadcast(top))
     return shards.applyInArrow(lambda shard: predict(shard), "key bigint, frequency bigint, value double")
 
 
+def _context(length: Column) -> Column:
+    """The nearest so many bytes of a gram's context."""
+    return F.shiftright("key", 8).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), 8 * length) - 1)
+
+
+def _with_root_depth(grams: DataFrame, depth: int) -> DataFrame:
+    """Add the depth at which each gram's subtree starts."""
+    grams, root = grams.withColumn("root_depth", F.lit(_SUBTREE_DEPTH)), F.col("root_depth")
+    for level in range(_SUBTREE_DEPTH, depth):
+        sizes = grams.where(root == level).groupBy(_context(root).alias("context")).count()
+        largest = sizes.where(F.col("count") > SUBTREE_GRAMS).orderBy(F.desc("count")).take(MAX_SPLIT_CONTEXTS)
+        if not largest:
+            break
+        is_split = (root == level) & _context(root).isin([row.context for row in largest])
+        grams = grams.withColumn("root_depth", root + is_split.cast("int"))
+    return grams
+
+
+def _weigh_top(sums: pa.Table) -> list[_Level]:
+    """The levels above the subtrees, by depth. A node's children are subtrees, or nodes of the level below."""
+    column = {name: sums[name].to_numpy() for name in sums.column_names}
+    levels = []
+    for depth in range(column["depth"].max(initial=0), -1, -1):
+        here = column["depth"] == depth
+        children = [(column["node"][here].view(np.uint64), *(column[name][here] for name in _SUMS))]
+        if levels:
+            children.append((_ancestors(levels[0].nodes, depth), *(getattr(levels[0], name) for name in _SUMS)))
+        nodes, *values = map(np.concatenate, zip(*children))
+        nodes, parent = np.unique(nodes, return_inverse=True)
+        levels.insert(0, _Level.weigh(nodes, *(np.bincount(parent, summed) for summed in values)))
+    return levels
+
+
+def _ancestors(nodes: np.ndarray, depth: int) -> np.ndarray:
+    return nodes & np.uint64(2 ** (8 * depth + 8) - 1)
+
+
+def _root_depth(shard: pa.Table) -> int:
+    return shard["root_depth"][0].as_py()
+
+
 def _subtrees(shard: pa.Table, depth: int) -> Iterator[tuple[_Level, np.ndarray, np.ndarray, np.ndarray]]:
     """For each of a byte's eight decisions: the subtrees' roots, and each gram's root, bit and probability so far."""
     grams, counts = shard["key"].to_numpy().view(np.uint64), shard["count"].to_numpy()
@@ -93,7 +135,7 @@ def _subtrees(shard: pa.Table, depth: int) -> Iterator[tuple[_Level, np.ndarray,
         nodes, at = np.unique(grams - last_byte + decision, return_inverse=True)
         level = _Level.weigh(nodes, np.bincount(at, counts * ~bits), np.bincount(at, counts * bits), None)
         probabilities = level.predict(at, bits, 0.0)
-        for shallower in range(depth - 1, _SUBTREE_DEPTH - 1, -1):
+        for shallower in range(depth - 1, _root_depth(shard) - 1, -1):
             level, parent = level.parents(shallower)
             at = parent[at]
             probabilities = level.predict(at, bits, probabilities)
@@ -101,19 +143,22 @@ def _subtrees(shard: pa.Table, depth: int) -> Iterator[tuple[_Level, np.ndarray,
 
 
 def _sum_subtrees(shard: pa.Table, depth: int) -> pa.Table:
-    """What this shard's subtrees add to the nodes of depth 1."""
-    sums = []
+    """What this shard's subtrees add to their parents."""
+    sums, above = [], _root_depth(shard) - 1
     for roots, *_ in _subtrees(shard, depth):
-        nodes, parent = np.unique(roots.nodes.astype(np.int64) % _TOP_NODES, return_inverse=True)
-        sums.append(pa.table({"node": nodes} | {name: np.bincount(parent, getattr(roots, name)) for name in _SUMS}))
+        nodes, parent = np.unique(_ancestors(roots.nodes, above), return_inverse=True)
+        places = {"depth": np.full(len(nodes), above), "node": nodes.view(np.int64)}
+        sums.append(pa.table(places | {name: np.bincount(parent, getattr(roots, name)) for name in _SUMS}))
     return pa.concat_tables(sums)
 
 
 def _predict(shard: pa.Table, depth: int, top: Broadcast) -> pa.Table:
     values = np.zeros(len(shard))
     for roots, at, bits, probabilities in _subtrees(shard, depth):
-        for level in top.value:
-            probabilities = level.predict(roots.nodes[at].astype(np.int64) % len(level.nodes), bits, probabilities)
+        for above in reversed(range(_root_depth(shard))):
+            level = top.value[above]
+            ancestors = np.searchsorted(level.nodes, _ancestors(roots.nodes, above))
+            probabilities = level.predict(ancestors[at], bits, probabilities)
         values += np.log10(probabilities)
     return shard.select(["key", "frequency"]).append_column("value", pa.array(values))
 

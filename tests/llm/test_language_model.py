@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from deedflow.llm import documents, jobs, language_model
+from deedflow.llm import context_tree, documents, jobs, language_model
 from tests.llm.corpus import FINELY_CUT, frame, odd_rows, prose, with_clashing_columns
 from tests.support import settings
 
@@ -54,8 +54,11 @@ def assert_baseline(scored: list, expected: list[tuple]) -> None:
         assert tuple(row[:5]) == wanted[:5] and row.base_score == pytest.approx(wanted[5], rel=1e-10)
 
 
-@pytest.mark.parametrize(("depth", "broadcast_keys"), [(2, 10**6), (4, 20), (7, 0)])
-def test_scores_equal_the_textbook_recursion(spark, depth, broadcast_keys):
+@pytest.mark.parametrize(
+    ("depth", "broadcast_keys", "subtree_grams"), [(2, 10**6, 10**6), (4, 20, 10**6), (7, 0, 10**6), (6, 10**6, 1)]
+)
+def test_scores_equal_the_textbook_recursion(spark, monkeypatch, depth, broadcast_keys, subtree_grams):
+    monkeypatch.setattr(context_tree, "SUBTREE_GRAMS", subtree_grams)
     rows = [(0, "Abra cadabra abra"), (1, "cadabra é"), (2, ""), (3, "abracadabra"), (4, "Zébra abra"), (5, None)]
     trees = defaultdict(list)
     for decision, context, bit in (event for _, text in rows[:4] for event in decisions(text, depth)):
