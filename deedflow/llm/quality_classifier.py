@@ -38,7 +38,11 @@ _DITTO = "\N{DITTO MARK}\N{DITTO MARK}".encode()
 
 @dataclass(frozen=True)
 class Training:
-    """How to fit. The sample is the labelled documents with the lowest seeded hash, whole, within both bounds."""
+    """How to fit. The sample is the labelled documents with the lowest seeded hash, whole, within both bounds.
+
+    Training makes whole passes over the sample: as many as ``max_updates`` single steps allow, but at least one and at
+    most ``max_epochs``. So a small sample gets 25 passes and a full one 3, and every sampled document is learned from.
+    """
 
     max_examples: int = 4_000
     max_bytes: int = 32 * 2**20
@@ -102,7 +106,8 @@ def fit_examples(examples: Sequence[tuple[bytes, int]], training: Training = Tra
     bias = np.log((per_class + 1) / (per_class.sum() + 2)).astype(np.float32)
 
     bags = [(*_bag(text, training.bucket_bits), label) for text, label in examples if text.strip() and per_class.all()]
-    visits = np.concatenate([random.permutation(len(bags)) for _ in range(training.max_epochs)])[: training.max_updates]
+    epochs = max(1, min(training.max_epochs, training.max_updates // max(len(bags), 1)))
+    visits = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for step, visit in enumerate(visits):
         buckets, shares, label = bags[visit]
         rate = training.learning_rate * (1 - step / len(visits))

@@ -1,6 +1,7 @@
 """Writing web pages to ``.warc.zst`` archives, and reading such archives as a table of validated records.
 
-Executors stream the files, on any file system that PyArrow reaches, so an archive may be of any size.
+Executors stream the files, on any file system that PyArrow reaches, so an archive may be of any size. A single
+record is held in memory, and the reader refuses one of more than ``warc_format.MAX_RECORD_BYTES``, 1 GiB, as damaged.
 
 A null html is an empty payload, a null url is written as ``about:blank``, and characters that no URI may hold are
 percent-encoded. Every row gets a record. Rows that repeat the id and payload of a response are responses too, and
