@@ -88,12 +88,12 @@ class Relay:
         self._options = options or {}
         self._folder: NewFolder | None = None
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
         spark = rows.sparkSession
         folder, cleanup = NewFolder(spark, _scratch_folder(spark).uri, "step"), spark.conf.get(_SHUFFLE_CLEANUP)
         spark.conf.set(_SHUFFLE_CLEANUP, True)
         try:
-            rows.write.options(**self._options).parquet(folder / "rows")
+            rows.write.options(**self._options, maxRecordsPerFile=rows_per_file).parquet(folder / "rows")
         finally:
             spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
         self.clear()
