@@ -31,6 +31,9 @@ _LEFT_THE_SORT = -1
 _FIRST_WIDTH = 7
 _SAMPLES_PER_RANGE = 32
 
+# Spark deals files to tasks by their size, and a block of copies takes as long as any other but hardly any room.
+_BLOCKS_PER_FILE = 4
+
 _SAMPLE = "sample array<struct<left: bigint, right: bigint>>"
 _RANKED = f"block bigint, {CONTENTS}, codes binary, ranks binary, {_SAMPLE}"
 _SPANS = f"{DOCUMENT}, start bigint, stop bigint"
@@ -53,13 +56,15 @@ def later_occurrences(stretches: DataFrame, depth: int, block_bytes: int, relay:
     offsets = [wider - width for width, wider in pairwise(widths)]
     start = partial(_first_blocks, size=block_bytes, depth=depth, width=widths[0], offset=offsets[0])
     blocks = map_batches(stretches, start, f"{CONTENTS}, text binary, {_SAMPLE}")
-    blocks, replies = relay.store(blocks.withColumn("block", F.monotonically_increasing_id())), relay.beside()
+    blocks = relay.store(blocks.withColumn("block", F.monotonically_increasing_id()), _BLOCKS_PER_FILE)
+    replies = relay.beside()
     for width, offset, next_offset in zip(widths, offsets, [*offsets[1:], None]):
         splitters = pair_sort.choose_splitters(blocks.select(F.inline("sample")), _SAMPLES_PER_RANGE)
         step = _Round(width, offset, next_offset, block_bytes)
         answers = replies.store(pair_sort.rank_pairs(blocks, step.pairs, splitters))
         finish = (step.spans, _SPANS) if next_offset is None else (step.rerank, _RANKED)
-        blocks = relay.store(pair_sort.with_answers(blocks, answers, *finish))
+        per_file = 0 if next_offset is None else _BLOCKS_PER_FILE
+        blocks = relay.store(pair_sort.with_answers(blocks, answers, *finish), per_file)
         replies.clear()
     return blocks
 
@@ -71,6 +76,16 @@ def _first_ranks(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndar
     return positions, words.view(np.int64)[positions]
 
 
+def _compress(numbers: np.ndarray) -> bytes:
+    """All lowest bytes come first, then all second ones and so on, since those of one place are alike."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
+
+def _decompress(stored: pa.BinaryScalar, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(stored.as_buffer()), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.column_stack(planes).view(kind).ravel()
+
+
 def _spread(codes: np.ndarray, positions: np.ndarray, size: int) -> np.ndarray:
     spread = np.full(size, _LEFT_THE_SORT, np.int32)
     spread[positions] = codes
@@ -124,8 +139,8 @@ class _Round:
         renumbered = np.where(repeated, np.cumsum(repeated, dtype=np.int32) - 1, _LEFT_THE_SORT)
         codes, ranks = _spread(np.repeat(renumbered, counts), positions[order], len(codes)), answers.rank[repeated]
         state = {
-            "codes": [zstandard.compress(codes.tobytes(), 1)],
-            "ranks": [zstandard.compress(np.diff(ranks, prepend=0).tobytes(), 1)],
+            "codes": [_compress(codes - _LEFT_THE_SORT)],
+            "ranks": [_compress(np.diff(ranks, prepend=0))],
             "sample": _sample(codes, ranks, self._next_offset, self._block_bytes),
         }
         return pa.table({"block": block["block"], "contents": block["contents"], **state})[: min(len(ranks), 1)]
@@ -145,8 +160,8 @@ class _Round:
             positions, first_ranks = _first_ranks(block, self._width)
             ranks, codes = np.unique(first_ranks, return_inverse=True)
             return _spread(codes, positions, Contents.of(block).offsets[-1]), ranks
-        codes, steps = (zstandard.decompress(block[name][0].as_buffer()) for name in ("codes", "ranks"))
-        return np.frombuffer(codes, np.int32), np.cumsum(np.frombuffer(steps, np.int64))
+        codes, steps = _decompress(block["codes"][0], np.int32), _decompress(block["ranks"][0], np.int64)
+        return codes + _LEFT_THE_SORT, np.cumsum(steps)
 
     def _sort(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions that have a pair, the order that sorts them by it, and where in that a new pair begins."""
