@@ -8,7 +8,7 @@ from deedflow import load_tables
 from deedflow.plans import commands as jobs
 from deedflow.workflow import listing_replay
 from deedflow.workflow import requests as request_workflow
-from deedflow.workflow.mixed_queue import histories
+from deedflow.workflow.mixed_queue import histories, transactions
 from tests import samples
 from tests.one_by_one import FIELDS, Market, distinct_commands
 from tests.samples import NOW, command, table
@@ -219,6 +219,20 @@ def test_a_long_chain_of_requests_alternates(spark, tmp_path, monkeypatch, range
     assert [request["committed"] for request in requests] == [True, False] * 200 and len(passes) <= most_passes
 
 
+def test_chains_of_transactions_take_a_few_passes(spark, tmp_path, monkeypatch):
+    """400 requests that each accept an offer of the next, after one that fails, and 100 that sell and cancel by
+    turns."""
+    tables = _row_of_houses(502, [[999, 0], *([n, n + 1] for n in range(400))])
+    tables["commands"] += [
+        command(2 * n + step, "property", ["sell", "cancel"][n % 2], property_id=n + step, request_id=n)
+        for n in range(401, 501)
+        for step in (0, 1)
+    ]
+    passes = _sizes_passed_to(monkeypatch, transactions, "_with_listing")
+    reasons = check_transactions(spark, write_extract(tmp_path / "in", tables), tmp_path / "out")
+    assert [reason is None for reason in reasons.values()] == [False] + [True, False] * 250 and len(passes) <= 3
+
+
 def test_later_passes_replay_only_the_listings_in_doubt(spark, crowded_extract, monkeypatch):
     passes = _sizes_passed_to(monkeypatch, histories, "replay_listing_calls")
     jobs.apply_command_log(spark, crowded_extract)
