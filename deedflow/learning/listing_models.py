@@ -5,6 +5,7 @@ train row and every word reaches the fit. Words are hashed, categories have colu
 lets amounts typed in the wrong unit pull no harder than any other miss.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,29 +28,48 @@ REWEIGHTINGS = 4
 _FULL_WEIGHT_MEDIANS, _FULL_WEIGHT_MISS = 2.0, 0.01
 
 _CATEGORIES = ["property_type_id", "bedrooms", "garden", "number_known"]
-_FEWEST_HASH_BITS, _MOST_HASH_BITS = 12, 18
-_PASSES = 20
+_FEWEST_HASH_BITS = 12
 
 # The exponential of anything further from zero is not a positive, finite double.
 _LOG_RANGE = 700.0
 
 
-def selling_price_model(listings: DataFrame, path: str, test_from: datetime = TEST_FROM) -> Scored:
+@dataclass(frozen=True)
+class Limits:
+    """The most bits of a word's hash, beyond which words share their weights, and the most passes of each fit."""
+
+    hash_bits: int = 18
+    passes: int = 20
+
+
+def selling_price_model(
+    listings: DataFrame, path: str, test_from: datetime = TEST_FROM, limits: Limits = Limits()
+) -> Scored:
     """Value listings from their description and when they were listed; the asking price is deliberately not used."""
     target = F.when(rules.is_priced_sale(), F.col("selling_price"))
     years = days_between(instant(test_from), F.col("create_date")) / 365.25
-    return _fit_log_linear(listings, "selling_price", target, years, "predicted_price", path, test_from)
+    return _fit_log_linear(listings, "selling_price", target, years, "predicted_price", path, test_from, limits)
 
 
-def days_to_sell_model(listings: DataFrame, path: str, test_from: datetime = TEST_FROM) -> Scored:
+def days_to_sell_model(
+    listings: DataFrame, path: str, test_from: datetime = TEST_FROM, limits: Limits = Limits()
+) -> Scored:
     """Predict the report's days to sell from the description and the asking price."""
     timed = listings.withColumn("days_to_sell", rules.days_to_sell())
     target = F.when(F.col("days_to_sell") > 0, F.col("days_to_sell"))
-    return _fit_log_linear(timed, "days_to_sell", target, F.log("expected_price"), "predicted_days", path, test_from)
+    price = F.log("expected_price")
+    return _fit_log_linear(timed, "days_to_sell", target, price, "predicted_days", path, test_from, limits)
 
 
 def _fit_log_linear(
-    listings: DataFrame, shown: str, target: Column, number: Column, predicted: str, path: str, test_from: datetime
+    listings: DataFrame,
+    shown: str,
+    target: Column,
+    number: Column,
+    predicted: str,
+    path: str,
+    test_from: datetime,
+    limits: Limits,
 ) -> Scored:
     rows = listings.withColumn("number_known", number.isNotNull()).select(
         "id",
@@ -62,9 +82,12 @@ def _fit_log_linear(
     )
     train = rows.where(in_split(TRAIN))
     train_rows, median = train.agg(F.count("*"), F.percentile_approx("label", 0.5)).first()
+    converged = False
     if train_rows:
-        encoder = _encoder(train)
-        regression = _fit_huber(materialize(encoder.transform(train).select("label", "features")), median)
+        encoder = _encoder(train, limits.hash_bits)
+        examples = materialize(encoder.transform(train).select("label", "features"))
+        regression = _fit_huber(examples, median, limits.passes)
+        converged = regression.summary.totalIterations < limits.passes
         estimate = f"SELECT *, exp(least(greatest(prediction, -{_LOG_RANGE}), {_LOG_RANGE})) AS estimate FROM __THIS__"
         model = PipelineModel([*encoder.stages, regression, SQLTransformer(statement=estimate)])
         scored = reloaded(model, path).transform(rows)
@@ -81,15 +104,16 @@ def _fit_log_linear(
         F.count_if(in_split(TEST)).alias("test_rows"),
         median_error(F.log(predicted)).alias("median_log_error"),
         median_error(F.lit(median)).alias("baseline_log_error"),
+        F.lit(converged).alias("converged"),
     )
     return Scored(predictions, quality, fitted=train_rows > 0)
 
 
-def _encoder(train: DataFrame) -> PipelineModel:
+def _encoder(train: DataFrame, most_bits: int) -> PipelineModel:
     """A column for the number and for each category, and about as many hash buckets as there are words."""
     indexes, columns = ([f"{name}_{form}" for name in _CATEGORIES] for form in ("index", "columns"))
     words = train.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0]
-    buckets = 2 ** min(max(words.bit_length(), _FEWEST_HASH_BITS), _MOST_HASH_BITS)
+    buckets = 2 ** min(max(words.bit_length(), _FEWEST_HASH_BITS), most_bits)
     stages = [
         StringIndexer(inputCols=_CATEGORIES, outputCols=indexes, handleInvalid="keep"),
         OneHotEncoder(inputCols=indexes, outputCols=columns),
@@ -99,7 +123,7 @@ def _encoder(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(train)
 
 
-def _fit_huber(examples: DataFrame, median: float) -> LinearRegressionModel:
+def _fit_huber(examples: DataFrame, median: float, passes: int) -> LinearRegressionModel:
     """Least squares, reweighted so that a row which the last fit missed by far pulls with a fixed force.
 
     The first guess is the median. MLlib's own Huber solver starts every weight at 1, and with this many of them it
@@ -111,6 +135,6 @@ def _fit_huber(examples: DataFrame, median: float) -> LinearRegressionModel:
         usual = max(_FULL_WEIGHT_MEDIANS * median_miss, _FULL_WEIGHT_MISS)
         weighted = fitted.withColumn("weight", usual / F.greatest(miss, F.lit(usual))).drop("prediction")
         penalty = {"regParam": PRIOR_STRENGTH * usual / rows, "standardization": False}
-        model = LinearRegression(weightCol="weight", solver="l-bfgs", maxIter=_PASSES, **penalty).fit(weighted)
+        model = LinearRegression(weightCol="weight", solver="l-bfgs", maxIter=passes, **penalty).fit(weighted)
         fitted = model.transform(examples)
     return model

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedflow.learning import acceptance, listing_models, recommendations, segments
+from deedflow.learning.listing_models import Limits
 from deedflow.learning.training import TEST_FROM, Scored
 from deedflow.sources.scratch import output_folder
 from deedflow.sources.snapshots import load_tables, publish_once
@@ -28,32 +29,45 @@ def _train_and_score(
     source: str,
     output: str | None,
     test_from: datetime,
+    *options: object,
 ) -> DataFrame:
     output = output_folder(spark, fit.__name__, output)
 
     def work(tables: Tables) -> Changes:
         path = f"{output}/models/{uuid.uuid4().hex}"
-        scored = fit(*(tables[name] for name in inputs), path, test_from)
+        scored = fit(*(tables[name] for name in inputs), path, test_from, *options)
         quality = scored.quality.withColumn("model_path", F.when(F.lit(scored.fitted), path))
         return {"predictions": scored.predictions, "quality": quality}
 
-    published = publish_once(spark, fit.__name__, source, output, work, test_from)
+    published = publish_once(spark, fit.__name__, source, output, work, test_from, *options)
     log.info("held-out quality of %s: %s", fit.__name__, published.quality.first().asDict())
     return published.predictions
 
 
 def selling_price_model(
-    spark: SparkSession, source: str, output: str | None = None, test_from: datetime = TEST_FROM
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    test_from: datetime = TEST_FROM,
+    hash_bits: int = Limits.hash_bits,
+    passes: int = Limits.passes,
 ) -> DataFrame:
     """Learn what properties sell for, and value every listing independently of its asking price."""
-    return _train_and_score(listing_models.selling_price_model, ["listings"], spark, source, output, test_from)
+    fit, limits = listing_models.selling_price_model, Limits(hash_bits, passes)
+    return _train_and_score(fit, ["listings"], spark, source, output, test_from, limits)
 
 
 def days_to_sell_model(
-    spark: SparkSession, source: str, output: str | None = None, test_from: datetime = TEST_FROM
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    test_from: datetime = TEST_FROM,
+    hash_bits: int = Limits.hash_bits,
+    passes: int = Limits.passes,
 ) -> DataFrame:
     """Learn how long properties take to sell, and predict it for every listing."""
-    return _train_and_score(listing_models.days_to_sell_model, ["listings"], spark, source, output, test_from)
+    fit, limits = listing_models.days_to_sell_model, Limits(hash_bits, passes)
+    return _train_and_score(fit, ["listings"], spark, source, output, test_from, limits)
 
 
 def offer_acceptance_model(
