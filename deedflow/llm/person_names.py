@@ -161,7 +161,7 @@ class _Reader:
             return 0
         before, after = _WORD_BEFORE.search(text, max(start - _CONTEXT, 0), start), _WORD_AFTER.match(text, end)
         before, after = (found[1].lower() if found else "" for found in (before, after))
-        capitals = [at for at, word in words if not word.isupper() and (at > start or not self._opens_sentence(at))]
+        capitals = [at for at, word in words if not word.isupper() and not self._opens_sentence(at)]
         signs_off = text[start - 1 : start] in "\n" and not text[end : end + _CONTEXT].strip() and bool(capitals)
         hints = len(capitals) + marks + signs_off + (before in _CUES_BEFORE) + (after in _CUES_AFTER)
         return (

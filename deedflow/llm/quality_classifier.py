@@ -7,6 +7,7 @@ labelled documents. Scoring is one pass over whole texts without a shuffle, and
 A null or empty text has no features and scores the share of label 1 in the sample. Without any label every text
 scores 0.5, and with a single class every text scores that class's smoothed share. Labels that are null, that are not
 0 or 1, or that contradict each other teach nothing. Repeated rows are one example, and each gets its score.
+Other columns are neither read nor changed.
 """
 
 import io

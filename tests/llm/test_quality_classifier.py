@@ -1,3 +1,7 @@
+import math
+import zlib
+from functools import reduce
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,8 +56,15 @@ def test_a_saved_model_rejects_unseen_junk_and_columns_stay(spark, tmp_path):
 def test_a_score_is_the_softmax_of_the_mean_embedding(spark):
     model = quality_classifier.fit_examples([(text.encode(), label) for _, text, label in examples(range(20))], SMALL)
     text = prose("mixed", 60_000) + spoiled(1) * 1_200
-    buckets, shares = quality_classifier._bag(text.encode(), SMALL.bucket_bits)
-    expected = quality_classifier._softmax(model.output @ (shares @ model.embeddings[buckets]) + model.bias)[1]
+    words, hashes, multiplier = text.split(), [], 0x9E3779B1
+    for before, word in zip([None, *words], words):
+        padded = " \N{DITTO MARK}\N{DITTO MARK} " if word == before else f" {word} "
+        grams = (padded[start : start + size] for size in (3, 4, 5) for start in range(len(padded) - size + 1))
+        hashes.append(zlib.crc32(padded.strip().encode()))
+        hashes.extend(reduce(lambda so_far, letter: so_far * multiplier + ord(letter), gram, 0) for gram in grams)
+    buckets = [value * multiplier % 2**32 >> 32 - SMALL.bucket_bits for value in hashes]
+    junk, fine = model.output @ model.embeddings[buckets].astype(float).mean(axis=0) + model.bias
+    expected = 1 / (1 + math.exp(junk - fine))
     assert frame(spark, [(1, text)]).select(model.score()).first()[0] == pytest.approx(expected, abs=1e-4)
 
 
