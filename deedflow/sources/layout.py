@@ -62,6 +62,8 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str) -> tuple[Layout, tuple[str, ...]]:
         """Write into a new folder. Returns the layout with any newly crowded listings, and the folders with files."""
+        # A key's bucket depends on its type, so rows from any source must have the one that readers expect.
+        rows = rows.withColumn(self.key, F.col(self.key).cast("bigint"))
         spark, crowded = rows.sparkSession, self._crowded_after(rows)
         is_crowded, name = among(self.key, crowded), f"deedflow_writing_{uuid.uuid4().hex}"
         if self.by_due_month:

@@ -7,7 +7,7 @@ import pytest
 
 from deedflow import load_tables
 from deedflow.model import ENTITY_TABLES, SCHEMAS
-from deedflow.plans import csv_files, reports
+from deedflow.plans import csv_files, loading, reports
 from deedflow.sources import csv_records
 from deedflow.sources.csv_tables import BrokenHeader, read_csv, write_csv
 from tests import samples
@@ -118,3 +118,5 @@ def test_an_imported_export_serves_the_other_jobs(spark, tmp_path):
     assert all(tuples(after[name]) == tuples(before[name]) for name in ENTITY_TABLES)
     assert tuples(after.damaged_records.drop("file")) == [("partners", 3, "wrong_field_count", "3")]
     assert tuples(reports.group_report(spark, output)) == tuples(reports.group_report(spark, source))
+    # Without the invoices, two sold listings and their three offers point at nothing.
+    assert loading.load_snapshot(spark, output).where("reason IS NULL").count() == 6 + 8 + 4 + 2 - 5

@@ -12,7 +12,7 @@ from tests import samples
 from tests.support import assert_matches_sql, final_plan, tuples, write_extract
 
 
-def test_other_sessions_see_the_report_and_later_changes(spark, tmp_path):
+def test_other_sessions_see_the_report_and_later_changes(spark, large_tables, tmp_path):
     source = write_extract(tmp_path / "in", samples.village(samples.command(1, "offer", "accept", offer_id=1)))
     stored, sold = str(tmp_path / "stored"), str(tmp_path / "sold")
     installed = warehouse.install_report_view(spark, source, stored, "village")
