@@ -1,7 +1,7 @@
 """Writing web pages to ``.warc.zst`` archives, and reading such archives as a table of validated records.
 
 Executors stream the files, on any file system that PyArrow reaches, so an archive may be of any size. A single
-record is held in memory, and the reader refuses one of more than ``warc_format.MAX_RECORD_BYTES``, 1 GiB, as damaged.
+record is held in memory, so writer and reader both refuse one of more than ``max_record_bytes``, by default 1 GiB.
 
 A null html is an empty payload, a null url is written as ``about:blank``, and characters that no URI may hold are
 percent-encoded. Every row gets a record. Rows that repeat the id and payload of a response are responses too, and
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from deedflow.llm import documents, warc_format
 from deedflow.llm.batches import Batches, chunks, map_batches
-from deedflow.llm.warc_format import Record, WarcError
+from deedflow.llm.warc_format import MAX_RECORD_BYTES, Record, WarcError
 from deedflow.scaling.joins import salted_lookup
 from deedflow.sources.files import Folder
 from deedflow.sources.scratch import materialize
@@ -43,12 +43,18 @@ _BUFFER_BYTES = 2**20
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime = UNKNOWN_DATE, min_revisit_bytes: int = 100, level: int = 3
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime = UNKNOWN_DATE,
+    min_revisit_bytes: int = 100,
+    level: int = 3,
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> None:
     """Write a record for each ``(page_id, url, html)`` into a new or empty folder, one archive per task.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the smallest id gets the response record and the
     others revisit it. An archive gets its name when it is complete, and a repeated task replaces its own archive.
+    A record that exceeds ``max_record_bytes``, headers included, fails the job.
     """
     target = Folder(pages.sparkSession, folder)
     if target.names():
@@ -59,24 +65,27 @@ def write_archives(
     records = pages.join(_revisits(pages, min_revisit_bytes).hint("shuffle_hash"), "page", "left")
 
     date = captured_at.replace(tzinfo=captured_at.tzinfo or UTC).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_archive, folder=target.uri, date=date, level=level)
+    write = partial(_write_archive, folder=target.uri, date=date, level=level, max_bytes=max_record_bytes)
     written = map_batches(records.select("page.page_id", "url", "payload", "original"), write, "archive string")
     written.write.format("noop").mode("append").save()
     target.create("_SUCCESS", b"")
 
 
-def read_archives(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, strict: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """One row per record of the folder's archives.
 
     The columns are ``archive``, the frame's ``offset``, ``record_type``, ``url``, ``page_id``, ``refers_to``, all
     ``fields`` by lower-case name, the ``payload``, and ``payload_bytes`` and ``payload_digest`` (SHA-256), which for
-    a revisit describe the payload that it stands for. An invalid record fails the job, or, if not ``strict``, becomes
-    a row with an ``error``.
+    a revisit describe the payload that it stands for. A record that is invalid or exceeds ``max_record_bytes`` fails
+    the job, or, if not ``strict``, becomes a row with an ``error``.
     """
     source = Folder(spark, folder)
     paths = [source / name for name in source.names() if name.endswith(SUFFIX)]
     files = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())})).repartition(max(len(paths), 1))
-    read = partial(_read_archives, schema=to_arrow_schema(StructType.fromDDL(_RECORDS)), strict=strict)
+    schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
+    read = partial(_read_archives, schema=schema, strict=strict, max_bytes=max_record_bytes)
     field = F.col("fields")
     return map_batches(files, read, _RECORDS).withColumns(
         {
@@ -102,7 +111,9 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest}').urn}>"
 
 
-def _format_page(date: str, page_id: int | None, url: bytes | None, payload: bytes, original: int | None) -> bytes:
+def _format_page(
+    date: str, max_bytes: int, page_id: int | None, url: bytes | None, payload: bytes, original: int | None
+) -> bytes:
     digest, revisit = hashlib.sha256(payload).hexdigest(), original is not None
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
@@ -118,7 +129,9 @@ def _format_page(date: str, page_id: int | None, url: bytes | None, payload: byt
     }
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
     block = warc_format.format_head("HTTP/1.1 200 OK", http) + (b"" if revisit else payload)
-    return warc_format.format_record(fields, block)
+    if len(record := warc_format.format_record(fields, block)) > max_bytes:
+        raise WarcError(f"the record of page {page_id} holds more than {max_bytes} bytes")
+    return record
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -126,9 +139,9 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
 
 
-def _write_archive(batches: Batches, folder: str, date: str, level: int) -> Batches:
+def _write_archive(batches: Batches, folder: str, date: str, level: int, max_bytes: int) -> Batches:
     pages = (page for chunk in chunks(batches, _BUFFER_BYTES, "payload") for page in chunk.to_pylist())
-    records = (_format_page(date, **page) for page in pages)
+    records = (_format_page(date, max_bytes, **page) for page in pages)
     samples, sampled = [], 0
     while sampled < _BUFFER_BYTES and (record := next(records, None)):
         samples.append(record)
@@ -147,9 +160,10 @@ def _write_archive(batches: Batches, folder: str, date: str, level: int) -> Batc
     yield pa.record_batch({"archive": [name]})
 
 
-def _read_archives(batches: Batches, schema: pa.Schema, strict: bool) -> Batches:
+def _read_archives(batches: Batches, schema: pa.Schema, strict: bool, max_bytes: int) -> Batches:
+    uris = (uri for batch in batches for uri in batch["path"].to_pylist())
     rows, held = [], 0
-    for row in (row for batch in batches for uri in batch["path"].to_pylist() for row in _read_rows(uri, strict)):
+    for row in (row for uri in uris for row in _read_rows(uri, strict, max_bytes)):
         rows.append(row)
         held += len(row.get("payload") or b"") + 1024
         if held >= 4 * _BUFFER_BYTES:
@@ -158,10 +172,10 @@ def _read_archives(batches: Batches, schema: pa.Schema, strict: bool) -> Batches
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _read_rows(uri: str, strict: bool) -> Iterator[dict]:
+def _read_rows(uri: str, strict: bool, max_bytes: int) -> Iterator[dict]:
     system, path = _locate(uri)
     with system.open_input_stream(path, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        for offset, found in warc_format.read_archive(stream):
+        for offset, found in warc_format.read_archive(stream, max_bytes):
             place = {"archive": uri, "offset": offset}
             if isinstance(found, Record):
                 sizes = {"payload_bytes": found.payload_bytes, "payload_digest": found.payload_sha256}

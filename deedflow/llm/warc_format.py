@@ -21,6 +21,7 @@ _FRAME = zstandard.FRAME_HEADER
 _DICTIONARY_FRAME = struct.pack("<I", 0x184D2A5D)
 _SKIPPABLE_FRAMES = {struct.pack("<I", magic) for magic in range(0x184D2A50, 0x184D2A60)}
 _RUN_LENGTH_BLOCK = 1
+_MAX_DICTIONARY_BYTES = 2**30
 
 _VERSIONS = ("WARC/1.0", "WARC/1.1")
 _MANDATORY_FIELDS = ("warc-record-id", "content-length", "warc-date", "warc-type")
@@ -65,18 +66,20 @@ def open_archive(stream: BinaryIO, samples: Sequence[bytes], level: int) -> zsta
     return zstandard.ZstdCompressor(level, dict_data=dictionary, write_checksum=True)
 
 
-def read_archive(stream: BinaryIO) -> Iterator[tuple[int, Record | WarcError]]:
+def read_archive(
+    stream: BinaryIO, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[tuple[int, Record | WarcError]]:
     """Each record with the offset of its frame, or what is wrong with it. One frame is in memory at a time.
 
-    Frames are delimited without decoding them, so a damaged record doesn't cost the later ones. Only a break in the
-    framing itself ends the file.
+    Frames are delimited without decoding them, so a record that is damaged, or inflates to more than
+    ``max_record_bytes``, doesn't cost the later ones. Only a break in the framing itself ends the file.
     """
     decompressor, offset = zstandard.ZstdDecompressor(), 0
     try:
         while magic := stream.read(4):
             if magic == _FRAME:
                 frame = _read_frame(stream)
-                yield offset, _decode(frame, decompressor)
+                yield offset, _decode(frame, decompressor, max_record_bytes)
                 offset += len(frame)
             elif magic in _SKIPPABLE_FRAMES:
                 content = _read(stream, *struct.unpack("<I", _read(stream, 4)))
@@ -118,7 +121,7 @@ def parse_record(content: bytes) -> Record:
 
 
 def _read(stream: BinaryIO, size: int) -> bytes:
-    if size > MAX_RECORD_BYTES or len(data := stream.read(size)) < size:
+    if size > _MAX_DICTIONARY_BYTES or len(data := stream.read(size)) < size:
         raise WarcError("the file ends inside a frame")
     return data
 
@@ -136,23 +139,23 @@ def _read_frame(stream: BinaryIO) -> bytes:
     return bytes(frame + _read(stream, checksum_bytes))
 
 
-def _inflate(frame: bytes, decompressor: zstandard.ZstdDecompressor) -> bytes:
-    if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
-        raise WarcError("the frame's content is too large")
-    return decompressor.decompress(frame, max_output_size=MAX_RECORD_BYTES)
+def _inflate(frame: bytes, decompressor: zstandard.ZstdDecompressor, max_bytes: int) -> bytes:
+    if zstandard.frame_content_size(frame) > max_bytes:
+        raise WarcError(f"the frame holds more than {max_bytes} bytes")
+    return decompressor.decompress(frame, max_output_size=max_bytes)
 
 
 def _with_dictionary(content: bytes, offset: int) -> zstandard.ZstdDecompressor:
     if offset:
         raise WarcError("a dictionary that doesn't lead the file")
     if content.startswith(_FRAME):
-        content = _inflate(content, zstandard.ZstdDecompressor())
+        content = _inflate(content, zstandard.ZstdDecompressor(), _MAX_DICTIONARY_BYTES)
     return zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
 
 
-def _decode(frame: bytes, decompressor: zstandard.ZstdDecompressor) -> Record | WarcError:
+def _decode(frame: bytes, decompressor: zstandard.ZstdDecompressor, max_bytes: int) -> Record | WarcError:
     try:
-        return parse_record(_inflate(frame, decompressor))
+        return parse_record(_inflate(frame, decompressor, max_bytes))
     except (WarcError, zstandard.ZstdError) as error:
         return WarcError(str(error))
 

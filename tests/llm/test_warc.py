@@ -71,6 +71,23 @@ def test_odd_pages_make_the_round_trip(spark, large_tables, tmp_path):
         warc.write_archives(pages(spark, rows), folder)
 
 
+def test_writer_and_reader_agree_on_the_largest_record(spark, tmp_path):
+    rows = pages(spark, [(1, None, "short"), (2, None, "x" * 2_000)])
+    with pytest.raises(PythonException, match="page 2 holds more than 1000 bytes"):
+        warc.write_archives(rows, tmp_path / "refused", max_record_bytes=1_000)
+    warc.write_archives(rows, tmp_path / "all", max_record_bytes=3_000)
+    assert bag(warc.read_archives(spark, tmp_path / "all", max_record_bytes=3_000), "page_id") == {(1,): 1, (2,): 1}
+    records = warc.read_archives(spark, tmp_path / "all", strict=False, max_record_bytes=1_000)
+    assert bag(records, "page_id", "error") == {(1, None): 1, (None, "the frame holds more than 1000 bytes"): 1}
+
+
+@pytest.mark.parametrize("states_its_size", [True, False])
+def test_a_frame_is_never_inflated_beyond_the_limit(states_its_size):
+    large = frame_of(warc_format.format_record(FIELDS, b"a" * 10_000), write_content_size=states_its_size)
+    (_, refused), (_, record) = warc_format.read_archive(io.BytesIO(large + frame_of(GOOD)), len(GOOD))
+    assert isinstance(refused, warc_format.WarcError) and record.payload == b"hello"
+
+
 def test_no_rows(spark, tmp_path):
     warc.write_archives(pages(spark, []), tmp_path)
     assert warc.read_archives(spark, tmp_path).collect() == []
