@@ -233,6 +233,23 @@ def test_chains_of_transactions_take_a_few_passes(spark, tmp_path, monkeypatch):
     assert [reason is None for reason in reasons.values()] == [False] + [True, False] * 250 and len(passes) <= 3
 
 
+def test_a_chain_of_dependent_transactions_falls_with_its_head(spark, tmp_path, monkeypatch):
+    """Each of 300 requests raises an offer above the price floor and accepts the one that the request before it raised.
+    A rival takes the first listing. 200 sales elsewhere have nothing to do with that, and are judged only once."""
+    tables = _row_of_houses(501, [[0], *([n] for n in range(301, 501))])
+    tables["offers"] = table("offers", *((n, n, 1, 1.0 if 0 < n <= 300 else 10.0) for n in range(501)))
+    for n in range(300):
+        raised = {"offer_id": n + 1, "set_cols": ["price"], "price": 10.0}
+        tables["commands"] += [
+            command(1_000 + 2 * n, "offer", "write", request_id=1_000 + n, **raised),
+            command(1_001 + 2 * n, *ACCEPT, request_id=1_000 + n, offer_id=n),
+        ]
+    passes = _sizes_passed_to(monkeypatch, transactions, "_with_listing")
+    reasons = check_transactions(spark, write_extract(tmp_path / "in", tables), tmp_path / "out")
+    assert list(reasons.values()) == [None] * 201 + ["already_sold"] + ["below_price_floor"] * 299
+    assert passes == [801, 601]
+
+
 def test_later_passes_replay_only_the_listings_in_doubt(spark, crowded_extract, monkeypatch):
     passes = _sizes_passed_to(monkeypatch, histories, "replay_listing_calls")
     jobs.apply_command_log(spark, crowded_extract)
