@@ -62,7 +62,7 @@ def write_archives(
     payload, page_id = documents.utf8("html"), F.col("page_id").cast("bigint").alias("page_id")
     page = F.struct(page_id, F.xxhash64(payload).alias("payload_hash")).alias("page")
     pages = pages.select(page, F.col("url").cast("string").cast("binary").alias("url"), payload.alias("payload"))
-    records = pages.join(_revisits(pages, min_revisit_bytes).hint("shuffle_hash"), "page", "left")
+    records = pages.join(documents.beside_texts(_revisits(pages, min_revisit_bytes)), "page", "left")
 
     date = captured_at.replace(tzinfo=captured_at.tzinfo or UTC).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, folder=target.uri, date=date, level=level, max_bytes=max_record_bytes)
