@@ -12,7 +12,7 @@ def _marks(name: str, table: str, order: str) -> str:
 INDEX_PAGES = " UNION ALL ".join(
     [
         _marks("listings", "listings", "id DESC"),
-        _marks("offers", "offers", "price DESC, id"),
+        _marks("offers", "offers", "price DESC NULLS FIRST, id"),
         _marks("report", "listings", "create_date DESC NULLS FIRST, id"),
     ]
 )

@@ -46,7 +46,7 @@ SELECT o.id, property_id, l.name AS property_name, partner_id, p.name AS buyer_n
 FROM offers o JOIN listings l ON l.id = o.property_id JOIN partners p ON p.id = o.partner_id"""
 
 _NESTED_OFFERS = """coalesce(
-    list(struct_pack(id := o.id, partner_id, price, validity, deadline, status) ORDER BY price DESC, o.id)
+    list(struct_pack(id := o.id, partner_id, price, validity, deadline, status) ORDER BY price DESC NULLS FIRST, o.id)
         FILTER (o.id IS NOT NULL), []) AS offers"""
 
 PROPERTY_OFFERS = f"""
@@ -55,7 +55,7 @@ FROM listings l LEFT JOIN offers o ON o.property_id = l.id GROUP BY l.id, name,
 
 PROPERTY_OFFER_PAGES = f"""
 WITH o AS (
-    SELECT *, (row_number() OVER (PARTITION BY property_id ORDER BY price DESC, id) + 79) // 80 AS page,
+    SELECT *, (row_number() OVER (PARTITION BY property_id ORDER BY price DESC NULLS FIRST, id) + 79) // 80 AS page,
            count(*) OVER (PARTITION BY property_id) AS total
     FROM offers)
 SELECT l.id AS property_id, name, state, coalesce(page, 1) AS page, coalesce(total, 0) AS offer_count, {_NESTED_OFFERS}
@@ -76,7 +76,7 @@ SALE_INVOICES = f"WITH {POSTINGS} SELECT * FROM sale_invoices"
 COMPETING_OFFERS = """
 SELECT id, property_id, partner_id, price, deadline,
        min(id) FILTER (status = 'accepted') OVER (PARTITION BY property_id) AS winner_id
-FROM offers QUALIFY status IS NULL AND winner_id IS NOT NULL"""
+FROM offers WHERE property_id IS NOT NULL QUALIFY status IS NULL AND winner_id IS NOT NULL"""
 
 ORDERED = "SELECT row_number() OVER (ORDER BY id DESC) AS position, * FROM listings"
 
@@ -90,7 +90,7 @@ entries AS (
     SELECT 'report', row_number() OVER (ORDER BY create_date DESC NULLS FIRST, id), * EXCLUDE (create_date)
     FROM described
     UNION ALL
-    SELECT 'offer', row_number() OVER (ORDER BY price DESC, o.id), o.id, l.name, p.name, price, status
+    SELECT 'offer', row_number() OVER (ORDER BY price DESC NULLS FIRST, o.id), o.id, l.name, p.name, price, status
     FROM offers o LEFT JOIN listings l ON l.id = o.property_id LEFT JOIN partners p ON p.id = o.partner_id
     UNION ALL
     SELECT 'property_type', row_number() OVER (ORDER BY id), id, name, NULL, NULL, NULL FROM property_types)"""
@@ -106,7 +106,7 @@ SELECT list_name, (position + 79) // 80 AS page, (sum(count(*)) OVER (PARTITION
 FROM entries GROUP BY list_name, page"""
 
 ORDERED_OFFERS = """
-SELECT row_number() OVER (ORDER BY price DESC, id) AS position, id, property_id, partner_id, price, status
+SELECT row_number() OVER (ORDER BY price DESC NULLS FIRST, id) AS position, id, property_id, partner_id, price, status
 FROM offers"""
 
 COMPUTE_DEADLINES = f"""
