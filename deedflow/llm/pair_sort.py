@@ -4,8 +4,13 @@ The pairs belong to *blocks*, rows that stand for a bounded number of them. Each
 so a pair that fills a third of the corpus is sent once per block. Splitters cut that run into ranges, Spark shuffles
 the pieces to one group per range, where they are merged, and shuffles the answers back in the order of the questions.
 Neither way do positions travel, and a Spark row holds a whole piece, which costs far less than a row for each pair.
+
+Blocks and ranges both grow with the corpus, so pieces would shrink to single pairs. A large sort therefore has two
+levels. Blocks are cut into wide ranges only, and a *hub* merges what some of them have in one such range. It then asks
+the narrow ranges within, as if it were a block, and passes their answers back. That also pools a pair of many blocks.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -21,6 +26,9 @@ from deedflow.llm.batches import Batches, binaries, flatten, map_batches, run_st
 # The most ranges of one sort, which keeps the broadcast splitters within 16 MB.
 MAX_RANGES = 2**20
 
+# A sort with more ranges than this goes through hubs. At that point a piece still has some hundreds of pairs.
+DIRECT_RANGES = 4_096
+
 _PLACE_BITS = 32
 _QUESTIONS = "range int, block bigint, left binary, right binary, value binary"
 _ANSWERS = "range int, block bigint, steps binary, least binary"
@@ -52,8 +60,10 @@ def choose_splitters(sample: DataFrame, every: int) -> np.ndarray:
 
 def rank_pairs(blocks: DataFrame, pairs_of: Callable[[pa.RecordBatch], Pairs], splitters: np.ndarray) -> DataFrame:
     """Sort the pairs of all blocks. Store the result, and hand it to ``with_answers``."""
-    ask = partial(_ask, pairs_of=pairs_of, splitters=blocks.sparkSession.sparkContext.broadcast(splitters))
-    return map_batches(blocks, ask, _QUESTIONS).groupBy("range").applyInArrow(_merge_range, _ANSWERS)
+    stride = 1 if len(splitters) < DIRECT_RANGES else math.isqrt(len(splitters)) + 1
+    shared = blocks.sparkSession.sparkContext.broadcast(splitters)
+    questions = map_batches(blocks, partial(_ask, pairs_of=pairs_of, splitters=shared, stride=stride), _QUESTIONS)
+    return _answered(questions) if stride == 1 else _through_hubs(questions, shared, stride)
 
 
 def with_answers(
@@ -67,15 +77,41 @@ def with_answers(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
-def _ask(batches: Batches, pairs_of: Callable[[pa.RecordBatch], Pairs], splitters: Broadcast) -> Batches:
+def _answered(questions: DataFrame) -> DataFrame:
+    return questions.groupBy("range").applyInArrow(_merge_range, _ANSWERS)
+
+
+def _through_hubs(questions: DataFrame, splitters: Broadcast, stride: int) -> DataFrame:
+    """A wide range spans ``stride`` narrow ones and has as many hubs, so a hub gets as many pairs as a narrow range."""
+
+    def ask_on(pieces: pa.Table) -> pa.Table:
+        first = pieces["range"][0].as_py() * stride
+        within = splitters.value[first : first + stride - 1]
+        return pa.Table.from_batches([_cut(_Merge(pieces).distinct(), within, pieces["hub"][0], first)])
+
+    def pass_back(pieces: pa.Table, replies: pa.Table) -> pa.Table:
+        first, merge = pieces["range"][0].as_py() * stride, _Merge(pieces)
+        rank, shared, least = _read_answers(replies.sort_by("range"))
+        return merge.answers(first, rank[merge.places] - (first << _PLACE_BITS), shared | merge.shared, least)
+
+    hub = F.col("range").cast("bigint") * stride + F.pmod(F.xxhash64("block"), F.lit(stride))
+    hubs = questions.withColumn("hub", hub).groupBy("hub")
+    replies = _answered(hubs.applyInArrow(ask_on, _QUESTIONS))
+    return hubs.cogroup(replies.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+
+
+def _ask(batches: Batches, pairs_of: Callable[[pa.RecordBatch], Pairs], splitters: Broadcast, stride: int) -> Batches:
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        pairs = pairs_of(block)
-        bounds = np.concatenate([[0], _count_below(pairs, splitters.value), [len(pairs.left)]])
-        ranges = np.flatnonzero(np.diff(bounds))
-        offsets = np.append(bounds[ranges], bounds[-1])
-        pieces = {name: binaries(offsets, values) for name, values in pairs._asdict().items()}
-        sender = pa.repeat(block["block"][0], len(ranges))
-        yield pa.record_batch({"range": ranges.astype(np.int32), "block": sender, **pieces})
+        yield _cut(pairs_of(block), splitters.value[stride - 1 :: stride], block["block"][0])
+
+
+def _cut(pairs: Pairs, splitters: np.ndarray, sender: pa.Scalar, first_range: int = 0) -> pa.RecordBatch:
+    bounds = np.concatenate([[0], _count_below(pairs, splitters), [len(pairs.left)]])
+    ranges = np.flatnonzero(np.diff(bounds))
+    offsets = np.append(bounds[ranges], bounds[-1])
+    pieces = {name: binaries(offsets, values) for name, values in pairs._asdict().items()}
+    ranges = (first_range + ranges).astype(np.int32)
+    return pa.record_batch({"range": ranges, "block": pa.repeat(sender, len(ranges)), **pieces})
 
 
 def _count_below(pairs: Pairs, splitters: np.ndarray) -> np.ndarray:
@@ -93,26 +129,46 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarra
     return data.view(kind), offsets // np.dtype(kind).itemsize
 
 
+class _Merge:
+    """Some pieces' pairs in one order. ``places`` has each one's place among the distinct pairs, and for each of those
+    ``shared`` tells whether several pieces have it, and ``least`` its least value."""
+
+    def __init__(self, pieces: pa.Table) -> None:
+        (left, offsets), (right, _), (value, _) = (_numbers(pieces[name], np.int64) for name in Pairs._fields)
+        by_right = np.argsort(right)
+        by_left = np.sort(np.unique(left, return_inverse=True)[1][by_right] << _PLACE_BITS | np.arange(len(left)))
+        order = by_right[by_left & (2**_PLACE_BITS - 1)]
+        new = run_starts(by_left >> _PLACE_BITS) | run_starts(right[order])
+        self.places = np.empty(len(left), np.int32)
+        self.places[order] = np.cumsum(new, dtype=np.int32) - 1
+
+        firsts = np.flatnonzero(new)
+        self.shared, self.least = np.diff(firsts, append=len(left)) > 1, np.minimum.reduceat(value[order], firsts)
+        self._senders, self._offsets = pieces["block"], offsets
+        self._left, self._right, self._firsts = left, right, order[firsts]
+
+    def distinct(self) -> Pairs:
+        return Pairs(self._left[self._firsts], self._right[self._firsts], self.least)
+
+    def answers(self, first_range: int, places: np.ndarray, shared: np.ndarray, least: np.ndarray) -> pa.Table:
+        """``places`` count from the start of ``first_range``. Those of a piece rise, so it gets the small ``steps``
+        between them, doubled, and odd if the pair is shared."""
+        steps, starts = np.diff(places, prepend=places.dtype.type(0)), self._offsets[:-1]
+        steps[starts] = places[starts]
+        steps, least = (binaries(self._offsets, part) for part in (steps * 2 + shared[self.places], least[self.places]))
+        ranges = np.full(len(starts), first_range, np.int32)
+        return pa.table({"range": ranges, "block": self._senders, "steps": steps, "least": least})
+
+
 def _merge_range(pieces: pa.Table) -> pa.Table:
-    """A piece's places rise, so it gets the small ``steps`` between them, doubled, and odd if the pair is shared."""
-    (left, offsets), (right, _), (value, _) = (_numbers(pieces[name], np.int64) for name in Pairs._fields)
-    by_right = np.argsort(right)
-    by_left = np.sort(np.unique(left, return_inverse=True)[1][by_right] << _PLACE_BITS | np.arange(len(left)))
-    order = by_right[by_left & (2**_PLACE_BITS - 1)]
-    new = run_starts(by_left >> _PLACE_BITS) | run_starts(right[order])
-    places = np.empty(len(left), np.int32)
-    places[order] = np.cumsum(new, dtype=np.int32) - 1
-
-    firsts = np.flatnonzero(new)
-    shared, least = np.diff(firsts, append=len(left)) > 1, np.minimum.reduceat(value[order], firsts)
-    steps = np.diff(places, prepend=np.int32(0))
-    steps[offsets[:-1]] = places[offsets[:-1]]
-    answers = {"steps": binaries(offsets, steps * 2 + shared[places]), "least": binaries(offsets, least[places])}
-    return pa.table({"range": pieces["range"], "block": pieces["block"], **answers})
+    merge = _Merge(pieces)
+    return merge.answers(pieces["range"][0].as_py(), merge.places, merge.shared, merge.least)
 
 
 def _read_answers(pieces: pa.Table) -> Answers:
-    (steps, offsets), (least, _) = _numbers(pieces["steps"], np.int32), _numbers(pieces["least"], np.int64)
+    (steps, _), (least, offsets) = _numbers(pieces["steps"], np.int32), _numbers(pieces["least"], np.int64)
+    # A hub's steps cross from one narrow range into the next, and so are twice as wide.
+    steps = steps.view(np.int64) if len(steps) > len(least) else steps
     climbed = np.cumsum(steps >> 1, dtype=np.int64)
     before = climbed[offsets[:-1]] - (steps[offsets[:-1]] >> 1)
     bases = (pieces["range"].to_numpy().astype(np.int64) << _PLACE_BITS) - before

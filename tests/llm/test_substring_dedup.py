@@ -65,6 +65,23 @@ def test_any_width_and_cut_into_blocks(spark, width, block_bytes):
         assert found(frame(spark, rows), width, block_bytes) == by_all_windows(rows, width)
 
 
+def test_sorting_through_hubs_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(pair_sort, "DIRECT_RANGES", 2)
+    rows = borrowing_rows(90) + [(500, "ab" * 2_000), (501, "ba" * 1_700)]
+    assert found(frame(spark, rows), 50, 700) == by_all_windows(rows)
+
+
+def test_hubs_keep_the_pieces_of_a_block_few(spark, monkeypatch):
+    def pairs_of(block):
+        left = np.arange(block["block"][0].as_py(), 20_000, 20)
+        return pair_sort.Pairs(left, left, left)
+
+    blocks, splitters = spark.range(20, numPartitions=2).toDF("block"), np.arange(1, 400)[:, None] * [50, 0]
+    assert pair_sort.rank_pairs(blocks, pairs_of, splitters).count() == 20 * 400
+    monkeypatch.setattr(pair_sort, "DIRECT_RANGES", 2)
+    assert pair_sort.rank_pairs(blocks, pairs_of, splitters).count() == 20 * 20
+
+
 def test_odd_rows(spark):
     rows = odd_rows()
     rows += [(doc_id, rows[source][1]) for doc_id, source in [(9100, 3), (9101, 4), (9101, 4), (None, 6), (9102, 8)]]
@@ -98,7 +115,8 @@ def test_a_minimizer_depends_on_its_window_alone(width):
     assert minimizers.window_minimizers(text, width).tolist() == alone
 
 
-def test_ranks_compare_as_their_pairs_do(spark):
+@pytest.mark.parametrize("direct_ranges", [pair_sort.DIRECT_RANGES, 2])
+def test_ranks_compare_as_their_pairs_do(spark, monkeypatch, direct_ranges):
     def pairs_of(block):
         number = block["block"][0].as_py()
         left, right = np.unique(np.random.default_rng(number).integers(0, [3, 40], (50, 2)), axis=0).T
@@ -107,6 +125,7 @@ def test_ranks_compare_as_their_pairs_do(spark):
     def listed(block, answers):
         return pa.table(pairs_of(block)._asdict() | answers._asdict())
 
+    monkeypatch.setattr(pair_sort, "DIRECT_RANGES", direct_ranges)
     blocks = spark.range(6).toDF("block")
     answers = materialize(pair_sort.rank_pairs(blocks, pairs_of, np.array([[0, 9], [1, 5], [1, 6], [1, 30], [7, 0]])))
     schema = "left bigint, right bigint, value bigint, rank bigint, shared boolean, least bigint"
