@@ -4,16 +4,20 @@ buckets."""
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from deedflow.scaling.joins import restrict
 from deedflow.scaling.key_filters import among
-from deedflow.tables import Tables
+from deedflow.sources.scratch import materialize_counting
+from deedflow.tables import Tables, union_all
 
 
-def by_listing(tables: Tables, compute: Callable[..., DataFrame], *names: str) -> DataFrame:
+def by_listing(tables: Tables, compute: Callable[..., DataFrame], *names: str, key: str = "id") -> DataFrame:
     """What ``compute`` makes of the named tables, by default the listings and the offers.
 
-    Its rows for a listing may depend on that listing's rows alone. Crowded listings are then given to it apart from
-    the others and unbucketed, so that their offers still spread over many tasks.
+    Its rows name their listing in ``key``, and may depend on that listing's rows alone. Two kinds of listings are then
+    given to it apart from the others and unbucketed: crowded ones, so that their offers still spread over many tasks,
+    and those that a stream has changed since the buckets were written. Only their rows are shuffled.
     """
     names = names or ("listings", "offers")
     buckets = [tables.bucketed(name) for name in names]
@@ -22,7 +26,14 @@ def by_listing(tables: Tables, compute: Callable[..., DataFrame], *names: str) -
     layouts = [tables.layout(name) for name in names]
     crowded = {listing for layout in layouts for listing in layout.crowded}
     is_crowded = [among(layout.key, crowded) for layout in layouts]
-    ordinary = compute(*(rows.where(~apart) for rows, apart in zip(buckets, is_crowded)))
-    if not crowded:
-        return ordinary
-    return ordinary.unionByName(compute(*(tables[name].where(apart) for name, apart in zip(names, is_crowded))))
+    result = compute(*(rows.where(~apart) for rows, apart in zip(buckets, is_crowded)))
+
+    outdated = union_all(*map(tables.outdated_listings, names))
+    if outdated is not None:
+        outdated, count = materialize_counting(outdated.where(~among("id", crowded)).distinct().toDF(key))
+        redone = compute(*(restrict(tables[name], layout.key, outdated, count) for name, layout in zip(names, layouts)))
+        still_right = result.join(F.broadcast(outdated), key, "left_anti")
+        result = still_right.unionByName(redone.join(F.broadcast(outdated), key, "left_semi")).select(result.columns)
+    if crowded:
+        result = result.unionByName(compute(*(tables[name].where(apart) for name, apart in zip(names, is_crowded))))
+    return result

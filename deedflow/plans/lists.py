@@ -134,7 +134,8 @@ def competing_offers(spark: SparkSession, source: str) -> DataFrame:
     def rivals(offers: DataFrame) -> DataFrame:
         return relations.competing_offers(offers, offers.where(F.col("status") == ACCEPTED))
 
-    return by_listing(load_tables(spark, source), rivals, "offers").select(*_OPEN_OFFER, "winner_id")
+    found = by_listing(load_tables(spark, source), rivals, "offers", key="property_id")
+    return found.select(*_OPEN_OFFER, "winner_id")
 
 
 def ordered(

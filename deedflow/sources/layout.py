@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -37,6 +38,18 @@ _BLOOM_SETTINGS = {"enabled": "true", "adaptive.enabled": "true", "fpp": "0.0000
 _BLOOM_BYTES_PER_ROW = 5
 
 
+def key_filter_options(columns: Iterable[str], rows_per_group: int) -> dict[str, str | int]:
+    """Options that have Parquet write row groups of this size, each with a Bloom filter on every one of ``columns``."""
+    options = {
+        f"parquet.bloom.filter.{setting}#{column}": value
+        for column in columns
+        for setting, value in _BLOOM_SETTINGS.items()
+    }
+    options["parquet.bloom.filter.max.bytes"] = 2 ** (_BLOOM_BYTES_PER_ROW * rows_per_group).bit_length()
+    options["parquet.block.row.count.limit"] = rows_per_group
+    return options
+
+
 @dataclass(frozen=True)
 class Layout:
     """``key`` is the column that holds the listing's id. A listing with ``crowd`` rows or more becomes ``crowded``."""
@@ -94,13 +107,7 @@ class Layout:
         return [_DUE] if self.by_due_month else []
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        options = {
-            f"parquet.bloom.filter.{setting}#{column}": value
-            for column in self.sort_keys
-            for setting, value in _BLOOM_SETTINGS.items()
-        }
-        options["parquet.bloom.filter.max.bytes"] = 2 ** (_BLOOM_BYTES_PER_ROW * self.rows_per_group).bit_length()
-        options["parquet.block.row.count.limit"] = self.rows_per_group
+        options = key_filter_options(self.sort_keys, self.rows_per_group)
         return rows.write.format("parquet").options(**options, **LITERAL_LOCATION).partitionBy(*self._partitions)
 
     def _crowded_after(self, rows: DataFrame) -> tuple[int, ...]:

@@ -147,7 +147,7 @@ class Snapshot(Mapping[str, DataFrame]):
         folder, as_delta = delta_folder or NewFolder(self.spark, f"{path}/data", f"{version:010d}"), bool(delta_folder)
         direct = {name: change for name, change in changes.items() if not callable(change)}
         edited = self._written(direct, folder, as_delta)
-        stored = edited._written(Tables(edited).derive(changes), folder, as_delta).stored
+        stored = edited._written(SnapshotTables(edited).derive(changes), folder, as_delta).stored
         tables = {name: table.to_json() for name, table in stored.items()}
         manifest = json.dumps({"origin": origin, "version": version, "notes": notes, "tables": tables})
         Folder(self.spark, f"{path}/{_MANIFESTS}").create_text(_manifest_name(version), manifest)
@@ -160,9 +160,9 @@ class Snapshot(Mapping[str, DataFrame]):
             if isinstance(change, StoredTable):
                 return change
             if isinstance(change, DataFrame):
-                return StoredTable.write(change, path)
+                return StoredTable.write(change, path, searched=as_delta)
             if name not in self:
-                return StoredTable.write(change.apply(None), path)
+                return StoredTable.write(change.apply(None), path, searched=as_delta)
             return self.stored[name].edited(self.spark, change, path, as_delta)
 
         return Snapshot(self.spark, self.stored | for_each_table(self.spark, write, changes))
@@ -179,6 +179,12 @@ class SnapshotTables(Tables):
     def bucketed(self, name: str) -> DataFrame | None:
         return self._frames.stored[name].read_buckets(self._frames.spark)
 
+    def outdated_listings(self, name: str) -> DataFrame | None:
+        return self._frames.stored[name].outdated_listings(self._frames.spark)
+
+    def has_key_filters(self, name: str) -> bool:
+        return self._frames.stored[name].searched or self.layout(name) is not None
+
     def maybe_overdue(self, today: date) -> DataFrame:
         return self._frames.stored["offers"].maybe_overdue(today).read(self._frames.spark)
 

@@ -5,7 +5,8 @@ afford that for every small batch, whose changes are scattered over all files. I
 changed rows, which readers lay over the table, and rewrites the table only once the deltas have grown to a share of it.
 
 Appended folders are merged in tiers, so their number grows only with the logarithm of the number of appends. A table
-that has a layout keeps it through all of this.
+that has a layout keeps it through all of this. Any other table that a stream writes is *searched* by every later batch,
+and so gets Bloom filters on its keys, which it keeps as well.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from dataclasses import dataclass, replace
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedflow.scaling.joins import is_large, stored_bytes
+from deedflow.scaling.joins import is_large, restrict, stored_bytes
 from deedflow.sources.external_tables import external_table, sql_name, sql_string
 from deedflow.sources.files import Folder, literal_glob
-from deedflow.sources.layout import Layout
+from deedflow.sources.layout import ROWS_PER_GROUP, Layout, key_filter_options
 from deedflow.tables import Edit, Patch, Sweep, union_all
 
 # Deltas are merged into one when there are this many, and into the table when they reach this share of its bytes.
@@ -35,7 +36,11 @@ MAX_REPLACED_FILES = 4_096
 # So many appended folders of one tier are merged into one of the next.
 APPENDS_PER_TIER = 8
 
+# Buckets are read under deltas of up to so many rows. Each row outdates at most two listings, whose ids are broadcast.
+MAX_ROWS_OVER_BUCKETS = 250_000
+
 _DELTA_COLUMNS = "_deleted boolean, _layer int"
+_SEARCH_KEYS = ("id", "property_id", "cmd_id")
 
 
 @dataclass(frozen=True)
@@ -50,22 +55,24 @@ class StoredTable:
     replaced: tuple[str, ...] = ()
     layout: Layout | None = None
     appends: tuple[tuple[str, int], ...] = ()
+    searched: bool = False
 
     @classmethod
     def from_json(cls, entry: dict) -> StoredTable:
         paths, deltas, replaced = (tuple(entry.get(name, ())) for name in ("paths", "deltas", "replaced"))
         schema, layout = StructType.fromJson(entry["schema"]), entry.get("layout") and Layout.from_json(entry["layout"])
         appends = tuple(map(tuple, entry.get("appends", ())))
-        return cls(schema, paths, deltas, entry.get("key", "id"), replaced, layout, appends)
+        key, searched = entry.get("key", "id"), entry.get("searched", False)
+        return cls(schema, paths, deltas, key, replaced, layout, appends, searched)
 
     def to_json(self) -> dict:
         return vars(self) | {"schema": self.schema.jsonValue(), "layout": self.layout and vars(self.layout)}
 
     @classmethod
-    def write(cls, rows: DataFrame, path: str, layout: Layout | None = None) -> StoredTable:
+    def write(cls, rows: DataFrame, path: str, layout: Layout | None = None, searched: bool = False) -> StoredTable:
         if layout is None:
-            rows.write.parquet(path)
-            return cls(rows.schema, (path,))
+            _writer(rows, searched).parquet(path)
+            return cls(rows.schema, (path,), searched=searched)
         layout, paths = layout.write(rows, path)
         return cls(rows.schema, paths, layout=layout)
 
@@ -90,10 +97,24 @@ class StoredTable:
         return kept.select(rows.columns).union(self._last_entries(spark).where(~F.col("_deleted")).select(rows.columns))
 
     def read_buckets(self, spark: SparkSession) -> DataFrame | None:
-        """The rows in buckets, read so that Spark knows of those. None without any, or under deltas, which have
-        none."""
-        folders = tuple(filter(self.layout.is_bucketed, self.paths)) if self.layout and not self.deltas else ()
-        return spark.sql(self._select(spark, folders, self.layout.bucket_clause)) if folders else None
+        """The rows in buckets, read so that Spark knows of those, and as they were before any deltas. None without
+        buckets, or under more deltas than can be worked around."""
+        folders = tuple(filter(self.layout.is_bucketed, self.paths)) if self.layout else ()
+        if not folders or self.deltas and self._read_deltas(spark).count() > MAX_ROWS_OVER_BUCKETS:
+            return None
+        return spark.sql(self._select(spark, folders, self.layout.bucket_clause))
+
+    def outdated_listings(self, spark: SparkSession) -> DataFrame | None:
+        """As ``id``, the listings that the deltas give a row to or take one from. None without deltas."""
+        if not self.deltas:
+            return None
+        entries, listing = self._read_deltas(spark), self.layout.key
+        listings = entries.select(listing).dropna()
+        if listing != self.key:
+            keys = entries.select(self.key)
+            below = restrict(replace(self, deltas=()).read(spark), self.key, keys)
+            listings = listings.union(below.join(keys, self.key, "left_semi").select(listing))
+        return listings.toDF("id")
 
     def as_sql(self, spark: SparkSession, database: str) -> str:
         """A query for all rows of a table without deltas, over an external table that is defined in ``database``."""
@@ -127,8 +148,10 @@ class StoredTable:
             return self._extended(edit.inserts.select(self.schema.names), path)
         if as_delta and isinstance(edit, Patch) and edit.updates is None and not self._needs_compaction(spark):
             return self._with_delta(spark, edit, path)
-        if isinstance(edit, Sweep) and edit.overdue_on and self.layout and not self.deltas:
+        if isinstance(edit, Sweep) and edit.overdue_on and self.layout and not self._needs_compaction(spark):
             due = self.maybe_overdue(edit.overdue_on)
+            if self.deltas:
+                return self._with_delta(spark, Patch(upserts=edit.apply(due.read(spark).where(edit.where))), path)
             return self._without(due)._extended(edit.apply(due.read(spark)), path)
         table = self.read(spark)
         if self.deltas or not is_large(table):
@@ -142,7 +165,7 @@ class StoredTable:
 
     def rewritten(self, rows: DataFrame, path: str) -> StoredTable:
         """A table of just these rows in the same layout. Which listings are crowded is decided afresh."""
-        return self.write(rows, path, self.layout and replace(self.layout, crowded=()))
+        return self.write(rows, path, self.layout and replace(self.layout, crowded=()), self.searched)
 
     def _extended(self, rows: DataFrame, path: str, instead_of: Iterable[str] = ()) -> StoredTable:
         """Like a carry in counting, an append that fills a tier takes that tier's rows along into the next."""
@@ -152,7 +175,8 @@ class StoredTable:
             rows = rows.unionByName(merged.read(rows.sparkSession))
             table, tier = table._without(merged), tier + 1
         # Merged rows are sorted by the leading column, their key, so that a search for recent keys skips the old files.
-        added = self.write(rows.orderBy(rows.columns[0]) if tier and not self.layout else rows, path, self.layout)
+        rows = rows.orderBy(rows.columns[0]) if tier and not self.layout else rows
+        added = self.write(rows, path, self.layout, self.searched)
         appends = (*table.appends, (path, tier))
         return replace(table, paths=table.paths + added.paths, layout=added.layout, appends=appends)
 
@@ -182,7 +206,7 @@ class StoredTable:
         below = self.deltas
         if len(below) >= MAX_DELTAS:
             entries, below = self._last_entries(spark).join(entries, patch.key, "left_anti").unionByName(entries), ()
-        entries.withColumn("_layer", F.lit(len(below))).hint("rebalance").write.parquet(path)
+        _writer(entries.withColumn("_layer", F.lit(len(below))).hint("rebalance"), searched=True).parquet(path)
         return replace(self, deltas=(*below, path), key=patch.key)
 
     def _delta_schema(self) -> StructType:
@@ -202,5 +226,10 @@ def _lies_in(folder: str, parents: Iterable[str]) -> bool:
     return f"{folder}/".startswith(tuple(f"{parent}/" for parent in parents))
 
 
+def _writer(rows: DataFrame, searched: bool) -> DataFrameWriter:
+    keys = [column for column in _SEARCH_KEYS if searched and column in rows.columns]
+    return rows.write.options(**key_filter_options(keys, ROWS_PER_GROUP)) if keys else rows.write
+
+
 def _read(spark: SparkSession, schema: StructType, paths: Iterable[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*map(literal_glob, paths))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedflow.model import INBOUND_TABLES, SCHEMAS
 from deedflow.sources.files import Folder, NewFolder
 from deedflow.sources.scratch import materialize, scratch_scope
-from deedflow.sources.snapshots import Snapshot, locate_run, stream_versions
+from deedflow.sources.snapshots import Snapshot, SnapshotTables, locate_run, stream_versions
 from deedflow.tables import Changes, Tables
 
 # Gives the new rows of a table of the source, by name.
@@ -133,7 +133,7 @@ class _Versions:
         with self._lock, scratch_scope(spark):
             before = self.current if source is None else Snapshot(spark, self.current.stored | source.stored)
             version, notes = self.current.version + 1, {"batches": batches, "period": self._period()}
-            changes = self._step(Tables(before), rows)
+            changes = self._step(SnapshotTables(before), rows)
             folder = NewFolder(spark, f"{self._output}/data", f"{version:010d}")
             self.current = before.publish(changes, self._output, self._origin, version, notes, folder)
             self._expire(folder)

@@ -10,8 +10,10 @@ from deedflow.functions import rules
 from deedflow.functions.dates import day, local_day, month_label, month_of
 from deedflow.model import CHANGE_COLUMNS, OFFER
 from deedflow.operators import changelog, dashboard, relations
+from deedflow.operators.co_located import by_listing
 from deedflow.operators.report import property_report
-from deedflow.scaling.joins import narrow
+from deedflow.operators.search import read_by_ids
+from deedflow.scaling.joins import is_large, narrow
 from deedflow.sources.scratch import materialize
 from deedflow.tables import Changes, Patch, Tables, union_all
 from deedflow.workflow import commands as cmd
@@ -47,8 +49,9 @@ def revise_sale_winners(tables: Tables, commands: DataFrame) -> Changes:
         .select("property_id", *terms, F.lit(0).alias("outrun_commands"))
     )
     if "sale_winners" in tables:
+        contenders, standing = narrow(contenders, tables.sale_winners, "property_id")
         contested = contenders.select("property_id").distinct()
-        contenders = contenders.unionByName(tables.sale_winners.join(contested, "property_id", "left_semi"))
+        contenders = contenders.unionByName(standing.join(contested, "property_id", "left_semi"))
     outrun = F.sum(F.col("outrun_commands") + 1) - 1
     winners = (
         contenders.groupBy("property_id")
@@ -111,7 +114,7 @@ def refresh_kpis(tables: Tables, log: DataFrame, clock: Clock) -> Changes:
     totals_of = partial(dashboard.kpi_totals, clock=clock, sum_type=dashboard.EXACT_SUM)
     patch = Patch(upserts=newest)
     if "kpi_totals" in tables and tables.kpi_totals.first().month == clock.first_of_month:
-        stored, changed = (rows.join(newest, "id", "left_semi") for rows in (tables.listings, earlier))
+        stored, changed = (read_by_ids(rows, newest.select("id"), rows.columns) for rows in (tables.listings, earlier))
         outgoing = totals_of(changelog.as_patch(changed).apply(stored))
         negated = outgoing.withColumns({column: -F.col(column) for column in outgoing.columns})
         parts = union_all(tables.kpi_totals.drop("month"), negated, totals_of(changelog.as_patch(newest).upserts))
@@ -126,11 +129,18 @@ def refresh_kpis(tables: Tables, log: DataFrame, clock: Clock) -> Changes:
 
 
 def refresh_report(tables: Tables, listing_log: DataFrame, offer_log: DataFrame) -> Changes:
-    """Merge both logs and recompute the report rows of the listings that they touch."""
+    """Merge both logs and recompute the report rows of the listings that they touch.
+
+    The first batch has to read both tables whole. It copies a large one that lacks key filters, so that no later batch
+    has to do that again.
+    """
     changes = changelog.merge_listing_changes(tables, listing_log) | changelog.merge_offer_changes(tables, offer_log)
     if "report" in tables:
         return changes | {"report": changelog.report_patch(tables, changes["listings"], changes["offers"])}
-    return changes | {"report": lambda merged: property_report(merged.listings, merged.offers)}
+    for name in ("listings", "offers"):
+        if is_large(tables[name]) and not tables.has_key_filters(name):
+            changes[name] = changes[name].apply(tables[name])
+    return changes | {"report": lambda merged: by_listing(merged, property_report)}
 
 
 def _accumulated(tables: Tables, name: str, rows: DataFrame, keys: list[str], **totals: Column) -> Changes:

@@ -138,6 +138,15 @@ class Tables:
         """A table as Spark reads it bucket by bucket, if it can be. Rows of crowded listings may be missing."""
         return None
 
+    def outdated_listings(self, name: str) -> DataFrame | None:
+        """As ``id``, the listings whose ``bucketed`` rows are out of date, if any are. They are few enough to
+        broadcast."""
+        return None
+
+    def has_key_filters(self, name: str) -> bool:
+        """Whether a scan for a few keys is known to skip most of a table."""
+        return False
+
     def maybe_overdue(self, today: date) -> DataFrame:
         """The offers, less any that can be told not to be overdue without reading them."""
         return self.offers

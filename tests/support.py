@@ -125,15 +125,22 @@ def final_plan(frame: DataFrame) -> str:
 
 def scan_metric(frame: DataFrame, metric: str) -> int:
     """Run the query, and add up a metric of its file scans, such as ``numOutputRows`` or ``filesSize``."""
+    return _metric(frame, "Scan parquet", metric)
 
+
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run the query, and count the rows that all its shuffles write."""
+    return _metric(frame, "Exchange", "shuffleRecordsWritten")
+
+
+def _metric(frame: DataFrame, operator: str, metric: str) -> int:
     def total(node) -> int:
         if node.nodeName() == "AdaptiveSparkPlan":
             return total(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return total(node.plan())
-        if node.nodeName().startswith("Scan parquet"):
-            return node.metrics().apply(metric).value()
-        return sum(total(node.children().apply(n)) for n in range(node.children().size()))
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(operator) else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
 
     frame.collect()
     return total(frame._jdf.queryExecution().executedPlan())
