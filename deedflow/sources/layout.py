@@ -34,9 +34,12 @@ _BUCKETED, _CROWDED = "bucketed", "crowded"
 _DUE, _NEVER = "due", "never"
 
 # A row group is read if any of the wanted keys seems to be in it, so the rate for one key has to be tiny.
-_BLOOM_SETTINGS = {"enabled": "true", "adaptive.enabled": "true", "fpp": "0.00001", "candidates.number": "10"}
+_BLOOM_SETTINGS = {"enabled": "true", "fpp": "0.00001", "candidates.number": "10"}
 _BLOOM_BYTES_PER_ROW = 5
 
+# Parquet sizes a filter in steps of 500 keys. Given room for less than one step, it falls back on a useless 32 bytes.
+_BLOOM_LEAST_ROWS = 500
+
 
 def key_filter_options(columns: Iterable[str], rows_per_group: int) -> dict[str, str | int]:
     """Options that have Parquet write row groups of this size, each with a Bloom filter on every one of ``columns``."""
@@ -45,7 +48,10 @@ def key_filter_options(columns: Iterable[str], rows_per_group: int) -> dict[str,
         for column in columns
         for setting, value in _BLOOM_SETTINGS.items()
     }
-    options["parquet.bloom.filter.max.bytes"] = 2 ** (_BLOOM_BYTES_PER_ROW * rows_per_group).bit_length()
+    room = _BLOOM_BYTES_PER_ROW * max(rows_per_group, _BLOOM_LEAST_ROWS)
+    options["parquet.bloom.filter.max.bytes"] = 2 ** room.bit_length()
+    # This shrinks each filter to the keys that it holds. It has no effect when it is set for single columns.
+    options["parquet.bloom.filter.adaptive.enabled"] = "true"
     options["parquet.block.row.count.limit"] = rows_per_group
     return options
 

@@ -103,6 +103,11 @@ def test_a_thousand_keys_read_a_small_share_of_the_row_groups(spark, large_table
     assert scan_metric(remaining, "numOutputRows") < 0.01 * 800_000 and remaining.count() == 60
 
 
+def test_a_small_file_gets_small_filters(spark, tmp_path):
+    StoredTable.write(made_up_offers(spark, 10), str(tmp_path), Layout("property_id", 1))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("part-*")) < 10_000
+
+
 def test_a_sweep_reads_and_writes_the_same_bytes_against_ten_times_the_history(spark, tmp_path):
     def sweep(settled: int) -> tuple[int, int, list]:
         extract, copy, swept = (str(tmp_path / f"{step}-{settled}") for step in ("extract", "copy", "swept"))
