@@ -73,7 +73,7 @@ def _runs(block: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, n
 def _distinct(block: pa.RecordBatch, window: int) -> Pairs:
     hashes = np.sort(_runs(block, window)[2])
     hashes = hashes[run_starts(hashes)]
-    return Pairs(hashes, np.zeros_like(hashes), np.zeros_like(hashes))
+    return Pairs(hashes, np.zeros_like(hashes))
 
 
 def _cut_stretches(block: pa.RecordBatch, answers: Answers, window: int) -> pa.Table:

@@ -31,15 +31,15 @@ DIRECT_RANGES = 4_096
 
 _PLACE_BITS = 32
 _QUESTIONS = "range int, block bigint, left binary, right binary, value binary"
-_ANSWERS = "range int, block bigint, steps binary, least binary"
+_ANSWERS = "range int, block bigint, wide boolean, steps binary, least binary"
 
 
 class Pairs(NamedTuple):
-    """A block's distinct pairs in ascending order, each with a value. All are 64-bit integers."""
+    """A block's distinct pairs in ascending order, each with a value if the sort has any. All are 64-bit integers."""
 
     left: np.ndarray
     right: np.ndarray
-    value: np.ndarray
+    value: np.ndarray = np.empty(0, np.int64)
 
 
 class Answers(NamedTuple):
@@ -109,7 +109,7 @@ def _cut(pairs: Pairs, splitters: np.ndarray, sender: pa.Scalar, first_range: in
     bounds = np.concatenate([[0], _count_below(pairs, splitters), [len(pairs.left)]])
     ranges = np.flatnonzero(np.diff(bounds))
     offsets = np.append(bounds[ranges], bounds[-1])
-    pieces = {name: binaries(offsets, values) for name, values in pairs._asdict().items()}
+    pieces = {name: binaries(offsets * (len(values) > 0), values) for name, values in pairs._asdict().items()}
     ranges = (first_range + ranges).astype(np.int32)
     return pa.record_batch({"range": ranges, "block": pa.repeat(sender, len(ranges)), **pieces})
 
@@ -143,21 +143,24 @@ class _Merge:
         self.places[order] = np.cumsum(new, dtype=np.int32) - 1
 
         firsts = np.flatnonzero(new)
-        self.shared, self.least = np.diff(firsts, append=len(left)) > 1, np.minimum.reduceat(value[order], firsts)
+        self.shared = np.diff(firsts, append=len(left)) > 1
+        self.least = np.minimum.reduceat(value[order], firsts) if len(value) else value
         self._senders, self._offsets = pieces["block"], offsets
-        self._left, self._right, self._firsts = left, right, order[firsts]
+        self._left, self._right, self._order, self._new = left, right, order, new
 
     def distinct(self) -> Pairs:
-        return Pairs(self._left[self._firsts], self._right[self._firsts], self.least)
+        firsts = self._order[self._new]
+        return Pairs(self._left[firsts], self._right[firsts], self.least)
 
     def answers(self, first_range: int, places: np.ndarray, shared: np.ndarray, least: np.ndarray) -> pa.Table:
         """``places`` count from the start of ``first_range``. Those of a piece rise, so it gets the small ``steps``
         between them, doubled, and odd if the pair is shared."""
         steps, starts = np.diff(places, prepend=places.dtype.type(0)), self._offsets[:-1]
         steps[starts] = places[starts]
-        steps, least = (binaries(self._offsets, part) for part in (steps * 2 + shared[self.places], least[self.places]))
-        ranges = np.full(len(starts), first_range, np.int32)
-        return pa.table({"range": ranges, "block": self._senders, "steps": steps, "least": least})
+        steps = binaries(self._offsets, steps * 2 + shared[self.places])
+        least = binaries(self._offsets, least[self.places]) if len(least) else binaries(self._offsets * 0, least)
+        ranges, wide = np.full(len(starts), first_range, np.int32), np.full(len(starts), places.dtype == np.int64)
+        return pa.table({"range": ranges, "block": self._senders, "wide": wide, "steps": steps, "least": least})
 
 
 def _merge_range(pieces: pa.Table) -> pa.Table:
@@ -166,9 +169,9 @@ def _merge_range(pieces: pa.Table) -> pa.Table:
 
 
 def _read_answers(pieces: pa.Table) -> Answers:
-    (steps, _), (least, offsets) = _numbers(pieces["steps"], np.int32), _numbers(pieces["least"], np.int64)
     # A hub's steps cross from one narrow range into the next, and so are twice as wide.
-    steps = steps.view(np.int64) if len(steps) > len(least) else steps
+    kind = np.int64 if pieces["wide"].to_numpy().any() else np.int32
+    (steps, offsets), (least, _) = _numbers(pieces["steps"], kind), _numbers(pieces["least"], np.int64)
     climbed = np.cumsum(steps >> 1, dtype=np.int64)
     before = climbed[offsets[:-1]] - (steps[offsets[:-1]] >> 1)
     bases = (pieces["range"].to_numpy().astype(np.int64) << _PLACE_BITS) - before

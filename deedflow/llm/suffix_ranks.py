@@ -125,7 +125,7 @@ class _Round:
         codes, ranks = self._decode(block)
         positions, order, new = self._sort(codes)
         firsts = positions[order[new]]
-        holders = np.zeros(len(firsts), np.int64)
+        holders = np.empty(0, np.int64)
         if self._next_offset is None:
             holders = np.minimum.reduceat(Contents.of(block).doc_ids(positions)[order], np.flatnonzero(new))
         return Pairs(ranks[codes[firsts]], ranks[codes[firsts + self._offset]], holders)
