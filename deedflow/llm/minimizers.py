@@ -30,12 +30,14 @@ def shared_stretches(texts: DataFrame, window: int, block_bytes: int, relay: Rel
     Each has the least of its minimizers as ``likeness``, on which copies and near copies mostly agree.
     """
     blocks = map_batches(texts, partial(text_blocks.pack, size=block_bytes, window=window), f"{CONTENTS}, text binary")
-    blocks, replies = relay.store(blocks.withColumn("block", F.monotonically_increasing_id())), relay.beside()
+    blocks = relay.store(blocks.withColumn("block", F.monotonically_increasing_id()), wave=pair_sort.wave_of_block())
     n_ranges = min(max(blocks.count(), 4 * shuffle_tasks(texts.sparkSession)), pair_sort.MAX_RANGES)
     splitters = np.arange(n_ranges)[:, None] * [2**_HASH_BITS // n_ranges, 0]
-    answers = replies.store(pair_sort.rank_pairs(blocks, partial(_distinct, window=window), splitters))
-    cut = partial(_cut_stretches, window=window)
-    stretches = relay.store(pair_sort.with_answers(blocks, answers, cut, f"{STRETCHES}, likeness bigint"))
+    replies = relay.beside()
+    # Minimizers take less room than their text, and every further wave would have to find them all again.
+    answers = pair_sort.rank_in_waves(blocks, lambda block, *_: _distinct(block, window), splitters, replies, waves=1)
+    cut, schema = partial(_cut_stretches, window=window), f"{STRETCHES}, likeness bigint"
+    stretches = relay.store_parts(pair_sort.answered_in_waves(blocks, answers, cut, schema, (relay, replies)))
     replies.clear()
     return stretches
 

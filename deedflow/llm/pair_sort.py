@@ -8,20 +8,26 @@ Neither way do positions travel, and a Spark row holds a whole piece, which cost
 Blocks and ranges both grow with the corpus, so pieces would shrink to single pairs. A large sort therefore has two
 levels. Blocks are cut into wide ranges only, and a *hub* merges what some of them have in one such range. It then asks
 the narrow ranges within, as if it were a block, and passes their answers back. That also pools a pair of many blocks.
+
+In a shuffle, pairs take several times the room of the text that they come from. So they travel in *waves*, a share of
+the ranges at a time on the way out and a share of the blocks on the way back, and each wave's files go before the next.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deedflow.llm.batches import Batches, binaries, flatten, map_batches, run_starts
+from deedflow.scaling.joins import stored_bytes
+from deedflow.sources.scratch import Relay
 
 # The most ranges of one sort, which keeps the broadcast splitters within 16 MB.
 MAX_RANGES = 2**20
@@ -29,6 +35,13 @@ MAX_RANGES = 2**20
 # A sort with more ranges than this goes through hubs. At that point a piece still has some hundreds of pairs.
 DIRECT_RANGES = 4_096
 
+# Blocks travel in so many waves, once their files hold this many bytes.
+WAVES = 3
+WAVE_BYTES = 32 * 2**20
+
+# Through hubs a pair is in three shuffles at once, so such a sort takes three times the waves.
+_HUB_SHUFFLES = 3
+
 _PLACE_BITS = 32
 _QUESTIONS = "range int, block bigint, left binary, right binary, value binary"
 _ANSWERS = "range int, block bigint, wide boolean, steps binary, least binary"
@@ -51,6 +64,10 @@ class Answers(NamedTuple):
     least: np.ndarray
 
 
+# Gives at least those of a block's pairs whose left part lies between two bounds, both included.
+PairsWithin = Callable[[pa.RecordBatch, int, int], Pairs]
+
+
 def choose_splitters(sample: DataFrame, every: int) -> np.ndarray:
     """Every so-manieth of the sampled ``(left, right)``, or fewer if that would exceed ``MAX_RANGES``."""
     every = max(every, 2 * sample.count() // MAX_RANGES)
@@ -59,11 +76,47 @@ def choose_splitters(sample: DataFrame, every: int) -> np.ndarray:
 
 
 def rank_pairs(blocks: DataFrame, pairs_of: Callable[[pa.RecordBatch], Pairs], splitters: np.ndarray) -> DataFrame:
-    """Sort the pairs of all blocks. Store the result, and hand it to ``with_answers``."""
-    stride = 1 if len(splitters) < DIRECT_RANGES else math.isqrt(len(splitters)) + 1
-    shared = blocks.sparkSession.sparkContext.broadcast(splitters)
-    questions = map_batches(blocks, partial(_ask, pairs_of=pairs_of, splitters=shared, stride=stride), _QUESTIONS)
-    return _answered(questions) if stride == 1 else _through_hubs(questions, shared, stride)
+    """Sort the pairs of all blocks at once. Store the result, and hand it to ``with_answers``."""
+    [answers] = _ranked(blocks, lambda block, *_: pairs_of(block), splitters, 1)
+    return answers
+
+
+def rank_in_waves(
+    blocks: DataFrame, pairs_within: PairsWithin, splitters: np.ndarray, relay: Relay, waves: int = WAVES
+) -> DataFrame:
+    """Sort the pairs of all blocks, and store the answers in ``relay`` by the waves of their blocks."""
+    waves *= _HUB_SHUFFLES if _stride(splitters) > 1 else 1
+    parts = _ranked(blocks, pairs_within, splitters, waves if takes_waves(blocks) else 1)
+    return relay.store_parts(parts, wave=wave_of_block())
+
+
+def takes_waves(table: DataFrame) -> bool:
+    return stored_bytes(table) >= WAVE_BYTES
+
+
+def wave_of_block() -> Column:
+    """Deals out evenly the blocks that ``monotonically_increasing_id`` has numbered."""
+    return F.pmod(F.col("block") + F.shiftright("block", 33), F.lit(WAVES))
+
+
+def answered_in_waves(
+    blocks: DataFrame,
+    answers: DataFrame,
+    function: Callable[[pa.RecordBatch, Answers], pa.Table],
+    schema: str,
+    relays: tuple[Relay, Relay],
+) -> Iterator[DataFrame]:
+    """The rows of ``with_answers`` in parts, each of which must be stored before the next is asked for.
+
+    The ``relays`` hold the blocks and the answers by ``wave_of_block``, and release every wave that is done.
+    """
+    if not takes_waves(blocks):
+        yield with_answers(blocks, answers, function, schema)
+        return
+    for wave in range(WAVES):
+        yield with_answers(*(rows.where(F.col("wave") == wave) for rows in (blocks, answers)), function, schema)
+        for relay in relays:
+            relay.release(wave)
 
 
 def with_answers(
@@ -77,6 +130,20 @@ def with_answers(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
+def _stride(splitters: np.ndarray) -> int:
+    """How many narrow ranges a wide one spans; 1 in a sort without hubs."""
+    return 1 if len(splitters) < DIRECT_RANGES else math.isqrt(len(splitters)) + 1
+
+
+def _ranked(blocks: DataFrame, pairs_within: PairsWithin, splitters: np.ndarray, waves: int) -> Iterator[DataFrame]:
+    stride, shared = _stride(splitters), blocks.sparkSession.sparkContext.broadcast(splitters)
+    n_ranges = len(splitters) // stride + 1
+    for first, stop in pairwise(sorted({n_ranges * wave // waves for wave in range(waves + 1)})):
+        ask = partial(_ask, pairs_within=pairs_within, splitters=shared, stride=stride, first=first, stop=stop)
+        questions = map_batches(blocks, ask, _QUESTIONS)
+        yield _answered(questions) if stride == 1 else _through_hubs(questions, shared, stride)
+
+
 def _answered(questions: DataFrame) -> DataFrame:
     return questions.groupBy("range").applyInArrow(_merge_range, _ANSWERS)
 
@@ -100,9 +167,17 @@ def _through_hubs(questions: DataFrame, splitters: Broadcast, stride: int) -> Da
     return hubs.cogroup(replies.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
 
 
-def _ask(batches: Batches, pairs_of: Callable[[pa.RecordBatch], Pairs], splitters: Broadcast, stride: int) -> Batches:
+def _ask(
+    batches: Batches, pairs_within: PairsWithin, splitters: Broadcast, stride: int, first: int, stop: int
+) -> Batches:
+    """Each block's pieces in the ranges ``first:stop``."""
+    cuts, below = splitters.value[stride - 1 :: stride], max(first - 1, 0)
+    lefts = np.concatenate([[-(2**63)], cuts[:, 0], [2**63 - 1]])
     for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-        yield _cut(pairs_of(block), splitters.value[stride - 1 :: stride], block["block"][0])
+        pieces = _cut(pairs_within(block, lefts[first], lefts[stop]), cuts[below:stop], block["block"][0], below)
+        start, end = np.searchsorted(pieces["range"].to_numpy(), [first, stop])
+        if start < end:
+            yield pieces[start:end]
 
 
 def _cut(pairs: Pairs, splitters: np.ndarray, sender: pa.Scalar, first_range: int = 0) -> pa.RecordBatch:
@@ -129,6 +204,15 @@ def _numbers(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarra
     return data.view(kind), offsets // np.dtype(kind).itemsize
 
 
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Numbers of 31 bits that compare as these do. The ranks within one range mostly lie that close already."""
+    lowest = numbers.min()
+    if int(numbers.max()) - int(lowest) < 2**31:
+        return numbers - lowest
+    firsts = np.flatnonzero(run_starts(numbers))
+    return np.repeat(np.unique(numbers[firsts], return_inverse=True)[1], np.diff(firsts, append=len(numbers)))
+
+
 class _Merge:
     """Some pieces' pairs in one order. ``places`` has each one's place among the distinct pairs, and for each of those
     ``shared`` tells whether several pieces have it, and ``least`` its least value."""
@@ -136,7 +220,7 @@ class _Merge:
     def __init__(self, pieces: pa.Table) -> None:
         (left, offsets), (right, _), (value, _) = (_numbers(pieces[name], np.int64) for name in Pairs._fields)
         by_right = np.argsort(right)
-        by_left = np.sort(np.unique(left, return_inverse=True)[1][by_right] << _PLACE_BITS | np.arange(len(left)))
+        by_left = np.sort(_narrowed(left)[by_right] << _PLACE_BITS | np.arange(len(left)))
         order = by_right[by_left & (2**_PLACE_BITS - 1)]
         new = run_starts(by_left >> _PLACE_BITS) | run_starts(right[order])
         self.places = np.empty(len(left), np.int32)

@@ -35,7 +35,9 @@ _SAMPLES_PER_RANGE = 32
 _BLOCKS_PER_FILE = 4
 
 _SAMPLE = "sample array<struct<left: bigint, right: bigint>>"
-_RANKED = f"block bigint, {CONTENTS}, codes binary, ranks binary, {_SAMPLE}"
+_PACKED = f"{CONTENTS}, text binary"
+_CODED = f"{CONTENTS}, codes binary, ranks binary, {_SAMPLE}"
+_RANKED = f"block bigint, {_CODED}"
 _SPANS = f"{DOCUMENT}, start bigint, stop bigint"
 
 
@@ -54,17 +56,21 @@ def later_occurrences(stretches: DataFrame, depth: int, block_bytes: int, relay:
     """
     widths = prefix_widths(depth)
     offsets = [wider - width for width, wider in pairwise(widths)]
-    start = partial(_first_blocks, size=block_bytes, depth=depth, width=widths[0], offset=offsets[0])
-    blocks = map_batches(stretches, start, f"{CONTENTS}, text binary, {_SAMPLE}")
-    blocks = relay.store(blocks.withColumn("block", F.monotonically_increasing_id()), _BLOCKS_PER_FILE)
+    texts = map_batches(stretches, partial(text_blocks.pack, size=block_bytes, window=depth), _PACKED)
+    # A task with the copies of a long text packs far more blocks than others, so they are dealt out anew for ranking.
+    start = partial(_first_blocks, size=block_bytes, width=widths[0], offset=offsets[0])
+    blocks = map_batches(texts.hint("rebalance"), start, _CODED).withColumn("block", F.monotonically_increasing_id())
+    blocks = relay.store(blocks, _BLOCKS_PER_FILE, pair_sort.wave_of_block())
     replies = relay.beside()
     for width, offset, next_offset in zip(widths, offsets, [*offsets[1:], None]):
         splitters = pair_sort.choose_splitters(blocks.select(F.inline("sample")), _SAMPLES_PER_RANGE)
         step = _Round(width, offset, next_offset, block_bytes)
-        answers = replies.store(pair_sort.rank_pairs(blocks, step.pairs, splitters))
+        blocks = blocks.drop("sample")
+        asking = blocks if next_offset is None else blocks.drop("contents")
+        answers = pair_sort.rank_in_waves(asking, step.pairs, splitters, replies)
         finish = (step.spans, _SPANS) if next_offset is None else (step.rerank, _RANKED)
-        per_file = 0 if next_offset is None else _BLOCKS_PER_FILE
-        blocks = relay.store(pair_sort.with_answers(blocks, answers, *finish), per_file)
+        filing = () if next_offset is None else (_BLOCKS_PER_FILE, pair_sort.wave_of_block())
+        blocks = relay.store_parts(pair_sort.answered_in_waves(blocks, answers, *finish, (relay, replies)), *filing)
         replies.clear()
     return blocks
 
@@ -78,7 +84,7 @@ def _first_ranks(block: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndar
 
 def _compress(numbers: np.ndarray) -> bytes:
     """All lowest bytes come first, then all second ones and so on, since those of one place are alike."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+    return zstandard.compress(np.concatenate([*numbers.view(np.uint8).reshape(-1, numbers.itemsize).T]), 1)
 
 
 def _decompress(stored: pa.BinaryScalar, kind: type) -> np.ndarray:
@@ -92,10 +98,10 @@ def _spread(codes: np.ndarray, positions: np.ndarray, size: int) -> np.ndarray:
     return spread
 
 
-def _paired(codes: np.ndarray, offset: int) -> np.ndarray:
-    """The positions that are still in the sort, as is the one ``offset`` further on."""
-    sorting = codes != _LEFT_THE_SORT
-    return np.flatnonzero(sorting[: len(codes) - offset] & sorting[offset:])
+def _paired(codes: np.ndarray, offset: int, first: int = 0, stop: int = MAX_BLOCK_BYTES) -> np.ndarray:
+    """The positions with a code in ``first:stop`` for which the one ``offset`` further on is still in the sort too."""
+    left = codes[: len(codes) - offset]
+    return np.flatnonzero((left >= first) & (left < stop) & (codes[offset:] != _LEFT_THE_SORT))
 
 
 def _sample(codes: np.ndarray, ranks: np.ndarray, offset: int, block_bytes: int) -> pa.ListArray:
@@ -107,11 +113,26 @@ def _sample(codes: np.ndarray, ranks: np.ndarray, offset: int, block_bytes: int)
     return lists(np.array([0, count]), pairs)
 
 
-def _first_blocks(stretches: Batches, size: int, depth: int, width: int, offset: int) -> Batches:
-    for block in text_blocks.pack(stretches, size, depth):
-        positions, ranks = _first_ranks(block, width)
-        codes = _spread(np.arange(len(positions)), positions, size)
-        yield block.append_column("sample", _sample(codes, ranks, offset, size))
+def _first_blocks(texts: Batches, size: int, width: int, offset: int) -> Batches:
+    for block in (batch.slice(row, 1) for batch in texts for row in range(len(batch))):
+        positions, first_ranks = _first_ranks(block, width)
+        ranks, codes = np.unique(first_ranks, return_inverse=True)
+        codes = _spread(codes, positions, Contents.of(block).offsets[-1])
+        yield pa.record_batch({"contents": block["contents"], **_encode(codes, ranks, offset, size)})
+
+
+def _encode(codes: np.ndarray, ranks: np.ndarray, offset: int, block_bytes: int) -> dict[str, list | pa.Array]:
+    return {
+        "codes": [_compress(codes - _LEFT_THE_SORT)],
+        "ranks": [_compress(np.diff(ranks, prepend=0))],
+        "sample": _sample(codes, ranks, offset, block_bytes),
+    }
+
+
+def _codes(block: pa.RecordBatch) -> np.ndarray:
+    codes = _decompress(block["codes"][0], np.int32)
+    codes += _LEFT_THE_SORT
+    return codes
 
 
 class _Round:
@@ -120,10 +141,15 @@ class _Round:
     def __init__(self, width: int, offset: int, next_offset: int | None, block_bytes: int) -> None:
         self._width, self._offset, self._next_offset, self._block_bytes = width, offset, next_offset, block_bytes
 
-    def pairs(self, block: pa.RecordBatch) -> Pairs:
-        """In the last round, a pair's value is the smallest id of a document that has it."""
-        codes, ranks = self._decode(block)
-        positions, order, new = self._sort(codes)
+    def pairs(self, block: pa.RecordBatch, lowest: int, highest: int) -> Pairs:
+        """The pairs whose left rank lies within bounds; the others aren't even sorted.
+
+        In the last round, a pair's value is the smallest id of a document that has it.
+        """
+        codes, ranks = _codes(block), np.cumsum(_decompress(block["ranks"][0], np.int64))
+        first, stop = int(ranks.searchsorted(lowest)), int(ranks.searchsorted(highest, "right"))
+        positions = _paired(codes, self._offset, first, stop)
+        order, new = self._sort(codes, positions)
         firsts = positions[order[new]]
         holders = np.empty(0, np.int64)
         if self._next_offset is None:
@@ -132,22 +158,20 @@ class _Round:
 
     def rerank(self, block: pa.RecordBatch, answers: Answers) -> pa.Table:
         """The block with the new ranks of the prefixes that aren't unique, or no row if there are none."""
-        codes, _ = self._decode(block)
-        positions, order, new = self._sort(codes)
+        codes = _codes(block)
+        positions = _paired(codes, self._offset)
+        order, new = self._sort(codes, positions)
         counts = np.diff(np.flatnonzero(new), append=len(new))
         repeated = answers.shared | (counts > 1)
         renumbered = np.where(repeated, np.cumsum(repeated, dtype=np.int32) - 1, _LEFT_THE_SORT)
         codes, ranks = _spread(np.repeat(renumbered, counts), positions[order], len(codes)), answers.rank[repeated]
-        state = {
-            "codes": [_compress(codes - _LEFT_THE_SORT)],
-            "ranks": [_compress(np.diff(ranks, prepend=0))],
-            "sample": _sample(codes, ranks, self._next_offset, self._block_bytes),
-        }
+        state = _encode(codes, ranks, self._next_offset, self._block_bytes)
         return pa.table({"block": block["block"], "contents": block["contents"], **state})[: min(len(ranks), 1)]
 
     def spans(self, block: pa.RecordBatch, answers: Answers) -> pa.Table:
-        contents = Contents.of(block)
-        positions, order, new = self._sort(self._decode(block)[0])
+        contents, codes = Contents.of(block), _codes(block)
+        positions = _paired(codes, self._offset)
+        order, new = self._sort(codes, positions)
         first_holders = np.empty(len(positions), np.int64)
         first_holders[order] = answers.least[np.cumsum(new) - 1]
         later = positions[first_holders < contents.doc_ids(positions)]
@@ -155,20 +179,11 @@ class _Round:
         places = contents.locate(starts)
         return pa.table(places | {"stop": places["start"] + stops - starts})
 
-    def _decode(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        if "text" in block.column_names:
-            positions, first_ranks = _first_ranks(block, self._width)
-            ranks, codes = np.unique(first_ranks, return_inverse=True)
-            return _spread(codes, positions, Contents.of(block).offsets[-1]), ranks
-        codes, steps = _decompress(block["codes"][0], np.int32), _decompress(block["ranks"][0], np.int64)
-        return codes + _LEFT_THE_SORT, np.cumsum(steps)
-
-    def _sort(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The positions that have a pair, the order that sorts them by it, and where in that a new pair begins."""
-        positions = _paired(codes, self._offset)
-        keys = codes[positions].astype(np.int64)
-        for part in (codes[self._offset :][positions], np.arange(len(positions), dtype=np.int32)):
+    def _sort(self, codes: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that sorts positions by their pairs, and where in that a new pair begins."""
+        keys = codes.take(positions).astype(np.int64)
+        for part in (codes[self._offset :].take(positions), np.arange(len(positions), dtype=np.int32)):
             keys <<= _CODE_BITS
             keys |= part
         keys.sort()
-        return positions, keys & (MAX_BLOCK_BYTES - 1), run_starts(keys >> _CODE_BITS)
+        return keys & (MAX_BLOCK_BYTES - 1), run_starts(keys >> _CODE_BITS)

@@ -18,6 +18,7 @@ PARQUET_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
     "parquet.page.size.row.check.min": "1",
     "parquet.block.size": str(8 * 2**20),
 }

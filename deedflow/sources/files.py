@@ -68,6 +68,10 @@ class NewFolder(Folder):
         self._system.cancelDeleteOnExit(self._path(self.uri))
         self._system.delete(self._path(self.uri), True)
 
+    def remove_wave(self, wave: int) -> None:
+        """Remove one partition of the table that was written here by ``wave``."""
+        self._system.delete(self._path(self / f"wave={wave:d}"), True)
+
 
 class TemporaryFolder(NewFolder):
     """A new folder that is removed when the Spark application ends, unless that is done sooner."""

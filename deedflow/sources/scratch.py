@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -13,7 +13,11 @@ from deedflow.sources.files import NewFolder, TemporaryFolder, literal_glob
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch folder", default=None)
 _local_folder: str | None = None
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A step's shuffle files go as soon as it is written, and its rows reach the files of their waves without being sorted.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def use_local_folder(folder: str | None) -> None:
@@ -77,6 +81,18 @@ def materialize_counting(rows: DataFrame, where: Column | None = None) -> tuple[
     return written, (written if where is None else written.where(where)).count()
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 class Relay:
     """Materializes the steps of an iteration, and takes up the room of only the last one.
 
@@ -88,17 +104,28 @@ class Relay:
         self._options = options or {}
         self._folder: NewFolder | None = None
 
-    def store(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
-        spark = rows.sparkSession
-        folder, cleanup = NewFolder(spark, _scratch_folder(spark).uri, "step"), spark.conf.get(_SHUFFLE_CLEANUP)
-        spark.conf.set(_SHUFFLE_CLEANUP, True)
-        try:
-            rows.write.options(**self._options, maxRecordsPerFile=rows_per_file).parquet(folder / "rows")
-        finally:
-            spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    def store(self, rows: DataFrame, rows_per_file: int = 0, wave: Column | None = None) -> DataFrame:
+        return self.store_parts([rows], rows_per_file, wave)
+
+    def store_parts(self, parts: Iterable[DataFrame], rows_per_file: int = 0, wave: Column | None = None) -> DataFrame:
+        """Store one or more parts as one step. Only one part at a time has shuffle files.
+
+        Given a number for each row, the table has it as the column ``wave``, by which it can be read and released.
+        """
+        folder = None
+        for part in parts:
+            spark, rows = part.sparkSession, part if wave is None else part.withColumn("wave", wave)
+            folder = folder or NewFolder(spark, _scratch_folder(spark).uri, "step")
+            writer = rows.write.options(**self._options, maxRecordsPerFile=rows_per_file)
+            with _settings(spark, _STEP_SETTINGS):
+                writer.parquet(folder.uri, "append", None if wave is None else "wave")
         self.clear()
         self._folder = folder
-        return spark.read.schema(rows.schema).parquet(literal_glob(folder / "rows"))
+        return spark.read.schema(rows.schema).parquet(literal_glob(folder.uri))
+
+    def release(self, wave: int) -> None:
+        """Remove one wave of the last step, which the next one is done with."""
+        self._folder.remove_wave(wave)
 
     def beside(self) -> "Relay":
         """Another relay with the same options, for tables that are needed at the same time as this one's."""

@@ -4,13 +4,14 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from deedflow.llm import jobs, minimizers, pair_sort, substring_dedup, suffix_ranks
-from deedflow.sources.scratch import materialize
+from deedflow.sources.scratch import Relay, materialize, shared_folder
 from tests.llm.corpus import FINELY_CUT, bag, frame, odd_rows, prose, with_clashing_columns
 from tests.support import settings, tuples
 
@@ -71,6 +72,41 @@ def test_sorting_through_hubs_changes_nothing(spark, monkeypatch):
     assert found(frame(spark, rows), 50, 700) == by_all_windows(rows)
 
 
+@pytest.mark.parametrize("direct_ranges", [pair_sort.DIRECT_RANGES, 2])
+def test_sorting_in_waves_changes_nothing(spark, monkeypatch, direct_ranges):
+    monkeypatch.setattr(pair_sort, "DIRECT_RANGES", direct_ranges)
+    monkeypatch.setattr(pair_sort, "WAVE_BYTES", 0)
+    rows = borrowing_rows(60) + [(500, "ab" * 2_000), (501, "ba" * 1_700)]
+    assert found(frame(spark, rows), 26, 2_000) == by_all_windows(rows, 26)
+
+
+def test_a_wave_moves_its_share_of_the_pairs_and_frees_its_files(spark):
+    def pairs_within(block, *_):
+        right = np.arange(block["block"][0].as_py(), 600, 6)
+        return pair_sort.Pairs(right // 300, right)
+
+    class Counting(Relay):
+        def store_parts(self, parts, **how):
+            parts = list(parts)
+            assert [part.count() for part in parts] == [6 * 10] * 3
+            return super().store_parts(parts, **how)
+
+    def waves_on_disk() -> int:
+        return len(list(Path(shared_folder(spark)).glob("*/step-*/wave=*")))
+
+    def ranks(_, answers):
+        return pa.table({"rank": answers.rank})
+
+    relays, earlier, seen = (Relay(), Counting()), waves_on_disk(), []
+    blocks = relays[0].store(spark.range(6).toDF("block"), wave=pair_sort.wave_of_block())
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(pair_sort, "WAVE_BYTES", 0)
+        answers = pair_sort.rank_in_waves(blocks, pairs_within, np.arange(20, 600, 20)[:, None] // [300, 1], relays[1])
+        for part in pair_sort.answered_in_waves(blocks, answers, ranks, "rank bigint", relays):
+            seen.append((waves_on_disk() - earlier, part.distinct().count()))
+    assert seen == [(6, 200), (4, 200), (2, 200)]
+
+
 def test_hubs_keep_the_pieces_of_a_block_few(spark, monkeypatch):
     def pairs_of(block):
         left = np.arange(block["block"][0].as_py(), 20_000, 20)
