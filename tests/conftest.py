@@ -36,6 +36,12 @@ def large_tables(monkeypatch) -> None:
     monkeypatch.setattr(joins, "SAMPLES_PER_SALT", 4)
 
 
+@pytest.fixture
+def sieved_tables(monkeypatch) -> None:
+    """Lead the rows without a match past a join, however small their table is."""
+    monkeypatch.setattr(joins, "SIEVED_TABLE_BYTES", 0)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
