@@ -250,6 +250,17 @@ def test_a_chain_of_dependent_transactions_falls_with_its_head(spark, tmp_path,
     assert passes == [801, 601]
 
 
+def test_calls_that_nobody_can_see_cause_no_further_pass(spark, tmp_path, monkeypatch):
+    """Ten sales are followed by ten offers that come too late, and by ten acceptances of offers that don't exist."""
+    tables = _row_of_houses(10, [[n] for n in range(10)])
+    tables["commands"] += [command(100 + n, "offer", "create", property_id=n, price=1.0) for n in range(10)]
+    tables["commands"] += [command(200 + n, *ACCEPT, offer_id=999) for n in range(10)]
+    passes = _sizes_passed_to(monkeypatch, transactions, "_with_listing")
+    reasons = check_transactions(spark, write_extract(tmp_path / "in", tables), tmp_path / "out")
+    assert list(reasons.values()) == [None] * 10 + ["offer_on_sold"] * 10 + ["not_found"] * 10
+    assert passes == [20]
+
+
 def test_later_passes_replay_only_the_listings_in_doubt(spark, crowded_extract, monkeypatch):
     passes = _sizes_passed_to(monkeypatch, histories, "replay_listing_calls")
     jobs.apply_command_log(spark, crowded_extract)
