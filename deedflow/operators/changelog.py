@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deedflow.model import CHANGE_COLUMNS
 from deedflow.operators.report import offers_on, property_report, with_offer_measures
 from deedflow.operators.search import read_by_ids
-from deedflow.scaling.joins import fetch, is_large, restrict
+from deedflow.scaling.joins import fetch, is_large, restrict, thinned
 from deedflow.scaling.running import Ordering, latest, total
 from deedflow.sources.scratch import materialize
 from deedflow.tables import Changes, InOrder, Patch, Tables, union_all
@@ -56,8 +56,9 @@ def merge_offers_and_cascade(tables: Tables, offer_log: DataFrame, listing_log:
     """Merge the offer log, then drop the offers that end up on a listing whose last change deletes it."""
     changes = merge_offer_changes(tables, offer_log)
     listing_fates = union_all(listing_log.select(*CHANGE_COLUMNS, "id"), tables.get("merged_listing_changes"))
-    deleted_listings = newest_changes(listing_fates).where(_is_delete())
-    orphans = materialize(offers_on(tables.after(changes).offers, deleted_listings).select("id"))
+    deleted_listings = materialize(newest_changes(listing_fates).where(_is_delete()).select("id"))
+    nearby = thinned(tables.offers, deleted_listings.toDF("property_id"))
+    orphans = materialize(offers_on(changes["offers"].apply(nearby), deleted_listings).select("id"))
     return changes | {"offers": InOrder(changes["offers"], Patch(deletes=orphans))}
 
 
